@@ -34,6 +34,7 @@ class JobConfig:
     features: tuple[str, ...] = ()
     scaling: str = "none"
     truncate_fills: bool = False
+    audit_missing: bool = False
     folds: int = 10
     train_from: str = "records"
     model: Mapping = field(default_factory=dict)

@@ -22,6 +22,10 @@ ROW_OVERHEAD_BYTES = 32
 # some 20,000 hot keys, and any other key holds about a 20,000th of the rows at most.
 HOT_KEY_SAMPLE = 400_000
 HOT_KEY_HITS = 20
+# Spark fuses a chain of joins into one method, and the JVM compiles no method above 8 KB. A
+# coalesce that merges nothing ends the chain without a shuffle.
+JOINS_PER_METHOD = 9
+_KEEP_ALL_PARTITIONS = 2**30
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -56,35 +60,43 @@ class Dictionary:
         ``key`` identifies a row. The smallest fields share one broadcast and cost no shuffle; only
         the tokens of the others leave their rows to be joined.
         """
-        small, room = [], broadcast_limit(rows.sparkSession)
+        small, large = self.split_by_size(fields)
+        return self.through_broadcast(self.through_shuffle(rows, large, key), small)
+
+    def split_by_size(self, fields: Sequence[str]) -> tuple[list[str], list[str]]:
+        """As many fields as fit into one broadcast together, and the remaining ones."""
+        small, room = [], broadcast_limit(self.entries.sparkSession)
         for field in sorted(fields, key=lambda name: self._field_bytes.get(name, 0)):
             room -= self._field_bytes.get(field, 0)
             if room >= 0:
                 small.append(field)
-        large = [field for field in fields if field not in small]
-        found = self._through_shuffle(rows, large, key) if large else rows
-        return self._through_broadcast(found, small) if small else found
+        return small, [field for field in fields if field not in small]
 
-    def _through_broadcast(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    def through_broadcast(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Look up fields that :meth:`split_by_size` found small."""
+        if not fields:
+            return rows
         # One key column for all fields lets Spark build the hash table once and reuse it.
-        entries = self.entries.where(F.col("field").isin(fields)).selectExpr(
-            f"concat(array_position({literal(fields)}, field), ':', token) AS entry", "value"
-        )
-        alias = {field: f"e{no}" for no, field in enumerate(fields, 1)}
-        joins = " ".join(
-            f"LEFT JOIN {{entries}} e{no} ON e{no}.entry = concat('{no}:', r.{quote(field)})"
-            for no, field in enumerate(fields, 1)
+        entries = self.entries.where(F.col("field").isin(*fields)).selectExpr(
+            f"concat(array_position({literal(fields)}, field) - 1, ':', token)", "value"
         )
-        columns = ", ".join(
-            f"{alias[name]}.value AS {quote(name)}" if name in alias else f"r.{quote(name)}"
-            for name in rows.columns
-        )
-        query = f"SELECT {columns} FROM {{rows}} r {joins}"
-        return rows.sparkSession.sql(query, rows=rows.select("*"), entries=F.broadcast(entries))
-
-    def _through_shuffle(
+        entries = F.broadcast(entries)
+        others = [name for name in rows.columns if name not in fields]
+        found = rows.select(*others, *expressions(_tokens=f"array({quote_all(fields)})"))
+        for no, field in enumerate(fields):
+            if no % JOINS_PER_METHOD == 0:
+                found = found.coalesce(_KEEP_ALL_PARTITIONS)
+            matching = F.expr(f"_entry_{no} = concat('{no}:', get(_tokens, {no}))")
+            found = found.join(entries.toDF(f"_entry_{no}", field), matching, "left")
+        return found.select(*map(quote, rows.columns))
+
+    def through_shuffle(
         self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
+        """Look up fields of any size. Their columns of ``rows`` are read several times."""
+        if not fields:
+            return rows
+
         def tokens(wide: DataFrame) -> DataFrame:
             pairs = f"posexplode(array({quote_all(fields)})) AS (_field_no, _token)"
             return wide.select(*key, F.expr(pairs)).where("_token IS NOT NULL")

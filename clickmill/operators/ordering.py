@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from clickmill.functions.sql import expressions, quote, with_expressions
 
@@ -27,24 +28,25 @@ def slice_bits(spark: SparkSession, row_count: int) -> int:
     return min(math.ceil(math.log2(slices)), MAX_SLICE_BITS)
 
 
-def with_slices(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Add a slice number that never falls along ``by`` and then the SQL expressions ``order``.
 
     The boundaries come from a sample of bounded size and become constants of the plan, so a
-    recomputed row always lands in the same slice. A large group spans many slices.
+    recomputed row always lands in the same slice. A large group spans many slices. Passing a known
+    ``row_count`` saves counting the rows.
     """
-    row_count = rows.count()
+    row_count = rows.count() if row_count is None else row_count
     bits = slice_bits(rows.sparkSession, row_count)
     parts = [*map(quote, by), *order]
     key = F.expr(f"struct({', '.join(f'{part} AS k{no}' for no, part in enumerate(parts))})")
-    share = min(1.0, SAMPLES_PER_SLICE * 2**bits / max(row_count, 1))
-    sample = rows.select(key.alias("key")).sample(share, seed=0)
-    boundaries = sample.selectExpr("sort_array(collect_list(key)) AS keys").selectExpr(
-        f"array_compact(transform(sequence(1L, {2**bits - 1}),"
-        f" no -> get(keys, int(no * size(keys) div {2**bits})))) AS keys"
-    )
-    as_json = boundaries.select(F.to_json("keys")).first()[0]
-    constants = F.sort_array(F.from_json(F.lit(as_json), boundaries.schema["keys"].dataType))
+    keys, size = rows.select(key.alias("key")), SAMPLES_PER_SLICE * 2**bits
+    drawn = keys.sample(min(1.0, size / max(row_count, 1)), seed=0).orderBy("key").limit(2 * size)
+    sample = [text for (text,) in drawn.select(F.to_json("key")).collect()]
+    boundaries = [sample[no * len(sample) >> bits] for no in range(1, 2**bits) if sample]
+    listed = F.from_json(F.lit(f"[{','.join(boundaries)}]"), ArrayType(keys.schema[0].dataType))
+    constants = F.sort_array(listed)
 
     sliced = rows.withColumns({"_key": key, "_boundaries": constants, SLICE: F.lit(0)})
     for stride in (2**bit for bit in reversed(range(bits))):

@@ -12,9 +12,13 @@ from clickmill.functions.losses import class_weight, is_binary
 from clickmill.functions.sql import literal, quote, with_expressions
 from clickmill.operators.counting import label_counts
 from clickmill.operators.joins import attach
-from clickmill.operators.ordering import SLICE, slice_bits, with_position
+from clickmill.operators.ordering import SLICE, slice_bits, with_position, with_slices
 from clickmill.sources.workspace import materialize
 
+# The fold that is held out where only one model is trained, and the filters for both sides.
+HELD_OUT_FOLD = 0
+HELD_OUT, TRAINING = f"fold = {HELD_OUT_FOLD}", f"fold != {HELD_OUT_FOLD}"
+
 
 def labelled(rows: DataFrame, label: str) -> DataFrame:
     """The rows whose label is 0 or 1."""
@@ -99,7 +103,8 @@ def epoch_batches(rows: DataFrame, key: str, epochs: int, batch_size: int) -> Da
     A batch can span two epochs, and only the very last one is dropped if it is short.
     """
     row_count = rows.count()
-    repeated = _with_epochs(with_position(rows, [quote(key)], name="_position"), epochs)
+    sliced = with_slices(rows, (), [quote(key)], row_count)
+    repeated = _with_epochs(with_position(sliced, [quote(key)], name="_position"), epochs)
     running = f"(epoch * bigint({row_count}) + _position)"
     batched = with_expressions(
         repeated, batch_no=f"{running} div {batch_size}", place=f"int({running} % {batch_size})"

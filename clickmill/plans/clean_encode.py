@@ -56,7 +56,7 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
     indexes come from the balanced rows, which are the ones that a model will see.
     """
     (key,), label, seed = config.key, config.roles.label, config.training.seed
-    log = read_impressions(spark, config).drop("shard")
+    log = read_impressions(spark, config, keyed=False).drop("shard")
     fields = FeatureSpec.from_schema(log.schema, label, [key]).fields
     actions = dict(null_triage(log, fields).select("field", "action").collect())
     log = cleaning.flag_sparse(cleaning.drop_sparse(log, actions), actions)

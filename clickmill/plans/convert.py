@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickmill.functions.sql import with_expressions
+from clickmill.functions.sql import expressions, quote, with_expressions
+from clickmill.operators.ordering import SLICE, with_slices
 from clickmill.operators.splitting import with_new_shard
-from clickmill.sources.delimited import parse_quoted, validate_logs, write_logs
-from clickmill.sources.files import FILE
+from clickmill.sources.delimited import log_line, parse_quoted, shard_folder, validate_logs
+from clickmill.sources.files import FILE, write_files
 from clickmill.sources.lines import glob_pattern, read_lines
 from clickmill.sources.records import write_record_files
 from clickmill.sources.store import Append, Store
@@ -27,9 +28,17 @@ log = logging.getLogger(__name__)
 def split_log(
     rows: DataFrame, output: str, lines: int, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Write a log, in key order, as shard folders of ``lines`` lines; returns where each row went."""
-    placed = with_new_shard(rows, key, lines)
-    write_logs(placed, output, columns, "new_shard", "line_no")
+    """Write a log, in key order, as shard folders of ``lines`` lines; returns where each row went.
+
+    The lines are shuffled only once. A shard that spans several slices of the sort gets a file
+    from each, and the names of these files sort in line order.
+    """
+    sliced = with_slices(rows, (), [quote(key)])
+    texts = sliced.select(key, SLICE, *expressions(file_no=SLICE, line=log_line(columns)))
+    placed, folder = with_new_shard(texts, key, lines), shard_folder("new_shard")
+    name = f"concat({folder}, '/raw/', {folder}, '-', lpad(file_no, 5, '0'), '.txt')"
+    ordered = placed.sortWithinPartitions(key)
+    write_files(ordered.select(*expressions({FILE: name}), "line"), output)
     return placed.select(key, "new_shard", "line_no")
 
 

@@ -9,16 +9,20 @@ from clickmill.functions.sql import with_expressions
 from clickmill.operators.click_history import with_click_history
 from clickmill.operators.joins import attach
 from clickmill.sources.delimited import scan_logs
-from clickmill.sources.tables import read_parquet, read_table
+from clickmill.sources.tables import Effort, read_parquet, read_table
 
 
 def read_impressions(spark: SparkSession, config: JobConfig, keyed: bool = True) -> DataFrame:
-    """Read the configured source. A job that needs no row key saves text logs a counting pass."""
+    """Read the configured source.
+
+    A job that only aggregates needs no ``keyed`` rows, which saves numbering the lines of text logs
+    and spreading a small table over the cores.
+    """
     if config.source == "logs":
         numbered = keyed and "line_no" in config.key
         return scan_logs(spark, config.input, config.schema, numbered=numbered)
     if config.source == "table":
-        return read_parquet(spark, config.input, config.key)
+        return read_parquet(spark, config.input, config.key, Effort.HEAVY if keyed else Effort.LIGHT)
     if config.source == "search":
         log = with_click_history(read_table(spark, config.input, "search_log"))
         detailed = with_ad_details(log, config.input)

@@ -8,7 +8,7 @@ from clickmill.config import JobConfig
 from clickmill.models.scoring import Scorer
 from clickmill.models.stored import ClickModel
 from clickmill.sources.store import Store
-from clickmill.sources.tables import read_parquet
+from clickmill.sources.tables import Effort, read_parquet
 
 # The header of a prediction file.
 PREDICTION_COLUMNS = ("Id", "Predicted")
@@ -25,7 +25,8 @@ def run_inference(spark: SparkSession, config: JobConfig) -> DataFrame:
         model = ClickModel.restore(spark, options["checkpoints"], options["fold"], options["step"])
     else:
         model = ClickModel.from_tables(spark, options["weights"], config.roles)
-    scored = Scorer(model, key).probabilities(read_parquet(spark, options["input"], [key]))
+    rows = read_parquet(spark, options["input"], [key], Effort.HEAVY)
+    scored = Scorer(model, key).probabilities(rows)
     predictions = scored.select(key, "score").toDF(*PREDICTION_COLUMNS)
 
     store = Store(spark, config.folder("predictions"))

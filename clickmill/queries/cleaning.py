@@ -253,7 +253,7 @@ FROM {_with_statistics("log", "log", "shard")}"""
 
 def prepare_scaled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and standardize every shard, write training records, and read those back."""
-    config = table_config(spark, data_dir, scaling="standard")
+    config = table_config(spark, data_dir, scaling="standard", audit_missing=True)
     run_profile(spark, config)
     records = prepare.read_prepared(prepare.run_prepare(spark, config), config.records)
     return records.select(KEY, "shard", LABEL, *FIELDS)

@@ -27,7 +27,7 @@ from clickmill.queries.shared import (
 from clickmill.queries.vocabularies import FREQUENCY_INDEX_SQL
 from clickmill.sources import folders
 from clickmill.sources.store import Replace
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import Effort, read_table
 from clickmill.sources.workspace import materialize, scratch
 
 HASHED_FEATURES = 1000
@@ -54,8 +54,8 @@ FROM widths"""
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector per impression: the numbers, then a one-hot block per category."""
-    log = train_log(spark, data_dir, spread=True)
-    index = materialize(vocabulary.index_by_frequency(log, CATEGORIES), "token-index")
+    index = vocabulary.index_by_frequency(train_log(spark, data_dir), CATEGORIES)
+    index, log = materialize(index, "token-index"), train_log(spark, data_dir, Effort.MODERATE)
     layout = encoding.Layout.of(DISPLAY, index)
     vectors = encoding.assemble(encoding.with_slots(log, index, layout, KEY), layout)
     return vectors.select(KEY, LABEL, "width", "slots", "slot_values")

@@ -22,7 +22,7 @@ from clickmill.queries.shared import (
 from clickmill.sources import delimited, records
 from clickmill.sources.archives import unpack_contents, unpack_lines, with_archived_path
 from clickmill.sources.lines import read_lines
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import Effort, read_table
 from clickmill.sources.workspace import scratch
 from clickmill.spec import RecordField
 
@@ -73,8 +73,8 @@ FROM {JUDGED_LOG_LINES} WHERE reason IS NOT NULL"""
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and role of each column of the log files, inferred from their text alone."""
-    lines = delimited.log_lines(read_table(spark, data_dir, "raw_lines", ["path", "line_no"]))
-    return delimited.infer_column_types(lines)
+    lines = read_table(spark, data_dir, "raw_lines", ["path", "line_no"], Effort.MODERATE)
+    return delimited.infer_column_types(delimited.log_lines(lines))
 
 
 _NUMBER = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
@@ -175,5 +175,5 @@ def audit_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the record files hold, with their kinds, lengths, gaps and NaN values."""
-    files = read_table(spark, data_dir, "record_files", ["path"])
+    files = read_table(spark, data_dir, "record_files", ["path"], Effort.HEAVY)
     return inspect_records.infer_record_schema(records.features_of_contents(files))

@@ -26,6 +26,7 @@ from clickmill.queries.shared import (
     train_log,
 )
 from clickmill.sources.store import Append
+from clickmill.sources.tables import Effort
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ FROM grid LEFT JOIN counted USING (field, bins, bin)"""
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation of every pair of numbers, over the rows where both are present."""
-    return distributions.correlations(train_log(spark, data_dir, spread=True), NUMBERS)
+    return distributions.correlations(train_log(spark, data_dir, Effort.MODERATE), NUMBERS)
 
 
 CORRELATION_MATRIX_SQL = f"""

@@ -20,6 +20,7 @@ from clickmill.queries.shared import (
     train_log,
     unlabelled_log,
 )
+from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import scratch
 
 
@@ -73,7 +74,7 @@ SELECT row_id, field, {", ".join(f"embedding[{d + 1}] AS e{d}" for d in range(10
 
 def score_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first-order logit of every logged impression."""
-    return stored_scorer(spark, data_dir).linear_logits(train_log(spark, data_dir, spread=True))
+    return stored_scorer(spark, data_dir).linear_logits(train_log(spark, data_dir, Effort.MODERATE))
 
 
 LINEAR_LOGITS_SQL = f"""
@@ -87,24 +88,24 @@ JOIN (SELECT row_id, sum(linear_weight) AS of_tokens, sum(is_unknown::INT)::INT
 
 def score_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logit of the explicit field interactions, split by their order."""
-    rows = unlabelled_log(spark, data_dir, spread=True)
+    rows = unlabelled_log(spark, data_dir, Effort.HEAVY)
     return stored_scorer(spark, data_dir).interaction_logits(rows)
 
 
 def score_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logit of the dense layers over each impression's embeddings."""
-    return stored_scorer(spark, data_dir).deep_logits(unlabelled_log(spark, data_dir, spread=True))
+    return stored_scorer(spark, data_dir).deep_logits(unlabelled_log(spark, data_dir, Effort.HEAVY))
 
 
 def score_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click probability under the normalized form of the model, with its three logits."""
-    rows = unlabelled_log(spark, data_dir, spread=True)
+    rows = unlabelled_log(spark, data_dir, Effort.HEAVY)
     return stored_scorer(spark, data_dir).probabilities(rows)
 
 
 def score_clicks_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click probability under the plain form of the model, with its three logits."""
-    rows = unlabelled_log(spark, data_dir, spread=True)
+    rows = unlabelled_log(spark, data_dir, Effort.HEAVY)
     return stored_scorer(spark, data_dir, plain=True).probabilities(rows)
 
 
@@ -117,7 +118,7 @@ def predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's loss, ROC area and calibration in every shard of the labelled log."""
-    rows = labelled(train_log(spark, data_dir, spread=True), LABEL)
+    rows = labelled(train_log(spark, data_dir, Effort.HEAVY), LABEL)
     scored = stored_scorer(spark, data_dir).probabilities(rows, keep=["shard", LABEL])
     return evaluate(scored, ["shard"], thresholds=200).selectExpr(
         "shard", "row_count", "click_rate", "mean_score", "log_loss", "auc_trapezoid AS auc"

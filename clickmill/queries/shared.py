@@ -10,7 +10,7 @@ from clickmill.config import JobConfig
 from clickmill.presets import DISPLAY, preset
 from clickmill.sources.archives import unpack_lines
 from clickmill.sources.store import Store
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import Effort, read_table
 from clickmill.sources.workspace import scratch
 
 KEY = "row_id"
@@ -20,14 +20,14 @@ CLASS_WEIGHTS = (0.25, 0.75)
 FOLDS = 10
 
 
-def train_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """The labelled display-ad log; ``spread`` is for queries with heavy work per row."""
-    return read_table(spark, data_dir, "train_log", [KEY] if spread else ())
+def train_log(spark: SparkSession, data_dir: str, effort: Effort = Effort.LIGHT) -> DataFrame:
+    """The labelled display-ad log."""
+    return read_table(spark, data_dir, "train_log", [KEY], effort)
 
 
-def unlabelled_log(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+def unlabelled_log(spark: SparkSession, data_dir: str, effort: Effort = Effort.LIGHT) -> DataFrame:
     """The display ads of the following day, which have no labels."""
-    return read_table(spark, data_dir, "test_log", [KEY] if spread else ())
+    return read_table(spark, data_dir, "test_log", [KEY], effort)
 
 
 def new_store(spark: SparkSession, purpose: str) -> Store:

@@ -17,6 +17,7 @@ from clickmill.queries.shared import (
     unlabelled_log,
 )
 from clickmill.sources.store import Replace
+from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import scratch
 
 EPOCHS = 5
@@ -42,7 +43,7 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write ten random folds as record data sets, and list the rows as read back from them."""
     root = scratch(spark, "folds")
-    folded = splitting.with_random_fold(train_log(spark, data_dir, spread=True), KEY, FOLDS)
+    folded = splitting.with_random_fold(train_log(spark, data_dir, Effort.HEAVY), KEY, FOLDS)
     write_folds(folded, root)
     return read_folds(spark, root, folded.select(KEY, "shard", LABEL).schema)
 

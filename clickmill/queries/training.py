@@ -14,9 +14,9 @@ from clickmill.models.scoring import Scorer
 from clickmill.models.settings import Recipe
 from clickmill.models.training import TrainingRun
 from clickmill.models.trees import CategoryEncoding, TreeSettings
-from clickmill.operators.splitting import labelled, with_shard_fold
+from clickmill.operators.splitting import HELD_OUT, TRAINING, labelled, with_shard_fold
+from clickmill.operators.vocabulary import build_vocabulary
 from clickmill.plans import baselines, model_search
-from clickmill.plans.baselines import HELD_OUT, TRAINING
 from clickmill.plans.chain import run_chain
 from clickmill.plans.cross_validate import fold_report, run_cross_validation
 from clickmill.plans.train import publish, start_training
@@ -31,7 +31,7 @@ from clickmill.queries.shared import (
     train_log,
 )
 from clickmill.sources.store import Replace, Store
-from clickmill.sources.tables import small_table
+from clickmill.sources.tables import Effort, small_table
 from clickmill.sources.workspace import concurrently, scratch
 
 
@@ -75,18 +75,18 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from an unbroken run, beside those from a run that was stopped and started again."""
     rows, recipe = _folded(spark, data_dir), preset("display_table").recipe
-    training, settings = rows.where(TRAINING), recipe.settings
+    settings = recipe.settings
     # Even a short run gets a checkpoint half-way, so that there is somewhere to stop.
-    batches = settings.epochs * training.count() // settings.batch_size
+    batches = settings.epochs * rows.where(TRAINING).count() // settings.batch_size
     half_way = max(1, min(batches, settings.min_steps) // 2)
     recipe = replace(recipe, settings=replace(settings, sync_steps=half_way))
 
     def scores(name: str) -> DataFrame:
-        run = start_training(new_store(spark, "run"), training, recipe, [KEY])
+        run = start_training(new_store(spark, "run"), rows, recipe, [KEY])
         if name == "resumed_score":
             stopped = run.train(until_step=1)
             run = TrainingRun(Store(spark, stopped.store.path))
-        return _score_held_out(run.train(), rows).withColumnRenamed("score", name)
+        return run.train().score_held_out().selectExpr(KEY, LABEL, f"score AS {name}")
 
     unbroken, resumed = concurrently(spark, scores, ["score", "resumed_score"])
     return unbroken.join(resumed.drop(LABEL), KEY)
@@ -94,7 +94,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One converged, readable weight per number and token, stored with the objective's history."""
-    fit = LinearProblem(DISPLAY, KEY).fit(train_log(spark, data_dir, spread=True))
+    fit = LinearProblem(DISPLAY, KEY).fit(train_log(spark, data_dir, Effort.MODERATE))
     objectives = small_table(spark, enumerate(fit.objectives), "iteration int, objective double")
     store = new_store(spark, "linear-model")
     store.commit({"weights": Replace(fit.weights), "objectives": Replace(objectives.coalesce(1))})
@@ -115,44 +115,42 @@ def factorization_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def boosted_counts_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of gradient-boosted trees on the numbers alone."""
-    rows, store = _folded(spark, data_dir, spread=True), new_store(spark, "trees")
+    rows, store = _folded(spark, data_dir), new_store(spark, "trees")
     return baselines.boosted_baseline(store, rows, DISPLAY, KEY).select(KEY, LABEL, "score")
 
 
 def boosted_hashed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of gradient-boosted trees on the numbers and 1,000 hashed features."""
-    rows, store = _folded(spark, data_dir, spread=True), new_store(spark, "trees")
-    scores = baselines.boosted_baseline(store, rows, DISPLAY, KEY, CategoryEncoding("hashed", 1000))
+    rows, store = _folded(spark, data_dir), new_store(spark, "trees")
+    encoding, settings = CategoryEncoding("hashed", 1000), TreeSettings(feature_share=0.33)
+    scores = baselines.boosted_baseline(store, rows, DISPLAY, KEY, encoding, settings)
     return scores.select(KEY, LABEL, "score")
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank category encodings and tree settings by cross-validated loss, and keep the best model."""
     encodings = [
-        CategoryEncoding("hashed", 64),
-        CategoryEncoding("hashed", 256),
+        CategoryEncoding("hashed", 32),
+        CategoryEncoding("hashed", 128),
         CategoryEncoding("frequent", 5),
     ]
-    candidates = [TreeSettings(trees=10, depth=2), TreeSettings(trees=6, depth=4)]
-    rows, store = _folded(spark, data_dir, folds=2, spread=True), new_store(spark, "tree-search")
+    candidates = [TreeSettings(trees=8, depth=2), TreeSettings(trees=4, depth=4)]
+    rows, store = _folded(spark, data_dir, folds=2), new_store(spark, "tree-search")
     return model_search.tune_trees(store, rows, DISPLAY, encodings, candidates)
 
 
 def compare_numeric_binnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank squared-logarithm, quantile and skew-aware bins of the counts by held-out loss."""
-    return model_search.compare_binnings(_folded(spark, data_dir, spread=True), DISPLAY)
+    return model_search.compare_binnings(_folded(spark, data_dir), DISPLAY)
 
 
-def _folded(spark: SparkSession, data_dir: str, folds: int = FOLDS, spread: bool = False) -> DataFrame:
-    return labelled(with_shard_fold(train_log(spark, data_dir, spread), folds), LABEL)
+def _folded(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+    return labelled(with_shard_fold(train_log(spark, data_dir), folds), LABEL)
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, recipe: Recipe, numbers: str) -> DataFrame:
     rows = _folded(spark, data_dir)
-    run = start_training(new_store(spark, "run"), rows.where(TRAINING), recipe, [KEY], numbers)
-    return _score_held_out(run.train(), rows)
-
-
-def _score_held_out(run: TrainingRun, rows: DataFrame) -> DataFrame:
-    scorer = Scorer(publish(run, scratch(run.spark, "checkpoints")), KEY)
+    run = start_training(new_store(spark, "run"), rows, recipe, [KEY], numbers).train()
+    vocabulary = build_vocabulary(rows.where(TRAINING), recipe.spec.categories)
+    scorer = Scorer(publish(run, vocabulary, scratch(spark, "checkpoints")), KEY)
     return scorer.probabilities(rows.where(HELD_OUT), keep=[LABEL]).select(KEY, LABEL, "score")

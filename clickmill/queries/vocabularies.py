@@ -24,6 +24,7 @@ from clickmill.queries.shared import (
     widened,
 )
 from clickmill.sources.store import Replace
+from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import materialize
 
 
@@ -76,9 +77,9 @@ LEFT JOIN ({MERGED_VOCABULARY_SQL}) USING (field, token) GROUP BY row_id"""
 
 def index_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number every category's tokens by falling count, and store the index and the indexed log."""
-    log, store = train_log(spark, data_dir, spread=True), new_store(spark, "indexed")
+    log, store = train_log(spark, data_dir), new_store(spark, "indexed")
     store.commit({"index": Replace(vocabulary.index_by_frequency(log, CATEGORIES))})
-    index = store.read("index")
+    index, log = store.read("index"), train_log(spark, data_dir, Effort.MODERATE)
     store.commit({"log": Replace(vocabulary.look_up_indexes(log, index, CATEGORIES, KEY))})
     return index
 

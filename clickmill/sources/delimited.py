@@ -9,7 +9,6 @@ from pyspark.sql.types import StringType, StructType
 
 from clickmill.functions import parsing
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
-from clickmill.sources.files import FILE, write_files
 from clickmill.sources.lines import read_lines
 from clickmill.spec import RecordField
 
@@ -131,21 +130,15 @@ def parse_quoted(lines: DataFrame, fields: Sequence[RecordField], delimiter: str
     return with_expressions(judged, accepted).drop("_texts", *texts)
 
 
-def write_logs(rows: DataFrame, root: str, columns: Sequence[str], shard: str, order: str) -> int:
-    """Write each shard as one log file in its own folder, and return the number of lines.
+def log_line(columns: Sequence[str]) -> str:
+    """SQL for a row as a line of a log file, with its line end and null as an empty field.
 
     The format has no quoting, so a tab or line break inside a token is written as a space.
     """
     texts = array_of(f"string({quote(column)})" for column in columns)
-    is_plain = rf"NOT rlike(array_join({texts}, ''), '[\t\n\r]')"
-    mended = rf"transform({texts}, text -> translate(text, '\t\n\r', '   '))"
-    line = rf"concat(array_join(if({is_plain}, {texts}, {mended}), '\t', ''), '\n')"
-    folder = shard_folder(quote(shard))
-    lines = rows.selectExpr(quote(shard), quote(order), f"{line} AS _line")
-    ordered = lines.repartition(shard).sortWithinPartitions(shard, order)
-    return write_files(
-        ordered.selectExpr(f"concat({folder}, '/raw/', {folder}, '.txt') AS {FILE}", "_line"), root
-    )
+    breaks = " OR ".join(f"contains(text, '{mark}')" for mark in (r"\t", r"\n", r"\r"))
+    mended = rf"transform({texts}, text -> if({breaks}, translate(text, '\t\n\r', '   '), text))"
+    return rf"concat(array_join({mended}, '\t', ''), '\n')"
 
 
 def _with_typed_columns(lines: DataFrame, schema: StructType) -> DataFrame:

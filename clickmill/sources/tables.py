@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import enum
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -15,26 +16,40 @@ from clickmill.sources import folders
 ROW_GROUP_BYTES = 128 << 20
 
 
-def read_parquet(spark: SparkSession, path: str, spread_by: Sequence[str] = ()) -> DataFrame:
+class Effort(enum.IntEnum):
+    """How costly a job's work per row is, as the bytes of Parquet that are worth a task."""
+
+    LIGHT = ROW_GROUP_BYTES
+    MODERATE = 4 << 20
+    HEAVY = 128 << 10
+
+
+def read_parquet(
+    spark: SparkSession, path: str, key: Sequence[str] = (), effort: Effort = Effort.LIGHT
+) -> DataFrame:
     """Read a Parquet table.
 
-    Jobs with heavy per-row work name a unique key in ``spread_by``. A table with too few row
-    groups to occupy all cores is then dealt out by that key; a larger one is not shuffled.
+    A table with too few row groups to occupy the cores is dealt out by its unique ``key`` if the
+    ``effort`` makes that worthwhile. A large table is never shuffled.
     """
     rows = spark.read.parquet(path)
-    if spread_by:
-        cores = spark.sparkContext.defaultParallelism
+    if effort != Effort.LIGHT:
         files, size = folders.measure(spark, path)
-        if max(files, size // ROW_GROUP_BYTES) < cores:
-            return rows.repartition(cores, *spread_by)
+        tasks = min(spark.sparkContext.defaultParallelism, size // effort)
+        if tasks > max(files, size // ROW_GROUP_BYTES):
+            return rows.repartition(tasks, *key)
     return rows
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    key: Sequence[str] = (),
+    effort: Effort = Effort.LIGHT,
 ) -> DataFrame:
-    """Read the table ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", spread_by)
+    """Read the table ``<data_dir>/<name>.parquet``; see :func:`read_parquet`."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", key, effort)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
