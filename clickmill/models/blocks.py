@@ -3,7 +3,7 @@
 All weights live in a table of ``(slot, state)``. A token's slot is a non-negative hash. Slot
 ``-1 - f`` is the entry for the unknown tokens of category f, and the slots below those hold the
 layers, cut into pieces as wide as a token. A state is the weights followed by their two Adam
-moments; it is null until the slot is first trained.
+moments, as packed 32-bit floats. A null state marks a token that must stay unknown.
 """
 
 from __future__ import annotations
@@ -18,12 +18,14 @@ import pyarrow.compute as pc
 
 from clickmill.models.networks import Layer, Layers, Network, sigmoid
 from clickmill.models.settings import FoldPlan, Recipe
+from clickmill.sources.buffers import matrix, pack_rows, unpack_rows
 
 # Adam's decay rates for the two moments, and the term that keeps its divisor above zero.
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-7
 INITIAL_SCALE = 0.05
-SCORED_AT_ONCE = 64
+# Field interactions take far more memory than their rows, so larger batches go through in slices.
+ROWS_AT_ONCE = 128
 
 
 def shared_slots(network: Network) -> int:
@@ -32,82 +34,102 @@ def shared_slots(network: Network) -> int:
     return network.categories + math.ceil(layer_weights / network.token_width)
 
 
-def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of equally long lists as rows x width; a null number becomes NaN."""
-    return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), width)
-
-
-def lists(rows: np.ndarray) -> pa.Array:
-    """The rows of a matrix as a column of lists."""
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-
-
-def chunks(length: int, size: int) -> Iterator[slice]:
+def chunks(length: int, size: int = ROWS_AT_ONCE) -> Iterator[slice]:
     """Consecutive slices of at most ``size`` that cover ``length`` items."""
     return (slice(start, start + size) for start in range(0, length, size))
 
 
+def average_copies(copies: pa.Table) -> pa.Table:
+    """The mean ``state`` of each ``slot`` of one fold, always summed in the order of ``block``."""
+    copies = copies.sort_by([("slot", "ascending"), ("block", "ascending")])
+    _, first, counts = np.unique(copies["slot"].to_numpy(), return_index=True, return_counts=True)
+    means = np.add.reduceat(unpack_rows(copies["state"]), first) / counts[:, None]
+    return copies.select(["fold", "slot"]).take(first).append_column("state", pack_rows(means))
+
+
 class Replica:
-    """A private copy of the weights in a table of ``(slot, state)``."""
+    """A private copy of the weights in a table of ``(slot, state)``.
+
+    Tokens in ``learn`` that the table lacks get starting weights; all others stay unknown.
+    """
 
-    def __init__(self, recipe: Recipe, plan: FoldPlan, weights: pa.Table) -> None:
+    def __init__(
+        self, recipe: Recipe, plan: FoldPlan, weights: pa.Table, learn: np.ndarray | None = None
+    ) -> None:
         self.network, self.settings, self.plan = recipe.network, recipe.settings, plan
-        width = self.network.token_width
-        weights = weights.select(["slot", "state"]).sort_by("slot")
-        self.slots = weights["slot"].to_numpy()
-        self._pieces = shared_slots(self.network) - self.network.categories
+        width, shared = self.network.token_width, shared_slots(self.network)
+        trained = weights.select(["slot", "state"]).drop_null()
+        self.slots = np.union1d(np.arange(-shared, 0), trained["slot"].to_numpy())
+        if learn is not None:
+            self.slots = np.union1d(self.slots, np.setdiff1d(learn, weights["slot"].to_numpy()))
+
+        self._pieces = shared - self.network.categories
         self._state = np.zeros((3, len(self.slots), width), np.float32)
         self.layers = self._as_layers(self._state[0, : self._pieces])
+        self._layer_penalty, self._token_penalty = self._penalties()
         self._initialize()
-        trained = matrix(weights["state"].drop_null(), 3 * width).reshape(-1, 3, width)
-        self._state[:, weights["state"].is_valid().to_numpy()] = trained.swapaxes(0, 1)
+        if len(trained):
+            places = np.searchsorted(self.slots, trained["slot"].to_numpy())
+            states = unpack_rows(trained["state"]).reshape(-1, 3, width)
+            self._state[:, places] = states.swapaxes(0, 1)
 
     def states(self) -> pa.Array:
         """The current state of each slot."""
-        return lists(self._state.swapaxes(0, 1).reshape(len(self.slots), -1))
+        return pack_rows(self._state.swapaxes(0, 1).reshape(len(self.slots), -1))
 
     def score(self, rows: pa.Table) -> np.ndarray:
         """The click probability of each row."""
         numbers, tokens = self._inputs(rows)
         logits = [
             self.network.forward(self.layers, numbers[part], self._state[0][tokens[part]])[0]
-            for part in chunks(len(rows), SCORED_AT_ONCE)
+            for part in chunks(len(rows))
         ]
         return sigmoid(np.concatenate(logits).astype(np.float64))
 
     def train(self, rows: pa.Table, first_step: int) -> np.ndarray:
-        """Take one Adam step per batch of rows; returns each batch's scores before its update.
-
-        A step moves and penalizes only the tokens that occur in its batch.
-        """
-        settings, width = self.settings, self.network.token_width
+        """Take one Adam step per batch; returns the scores before each update (steps x rows)."""
         numbers, tokens = self._inputs(rows)
         labels = rows["label"].to_numpy()
-        shares = np.float32(settings.class_weights)[labels] / settings.batch_size
-        layer_slopes = np.zeros((self._pieces, width), np.float32)
-        gradients = self._as_layers(layer_slopes)
-        layer_penalty, token_penalty = self._penalties()
-        scores = np.empty(len(rows))
-        for step, part in enumerate(chunks(len(rows), settings.batch_size), first_step):
-            used, places = np.unique(tokens[part], return_inverse=True)
-            state = self._state.take(used, axis=1)
-            logits, backward = self.network.forward(self.layers, numbers[part], state[0][places])
-            scores[part] = sigmoid(logits.astype(np.float64))
+        batches = enumerate(chunks(len(rows), self.settings.batch_size), first_step)
+        return np.array([self._step(no, numbers[b], tokens[b], labels[b]) for no, b in batches])
 
-            layer_slopes[:] = 0
-            per_row = backward(np.float32((scores[part] - labels[part]) * shares[part]), gradients)
-            cells = (places[:, :, None] * width + np.arange(width)).ravel()
-            token_slopes = np.float32(np.bincount(cells, per_row.ravel())).reshape(-1, width)
-            token_slopes += token_penalty * state[0]
-            layer_slopes += layer_penalty * self._state[0, : self._pieces]
-            for tensor in (token_slopes, *itertools.chain(*gradients.values())):
-                self._clip(tensor)
-
-            self._adam(self._state[:, : self._pieces], layer_slopes, step)
-            self._adam(state, token_slopes, step)
-            self._state[:, used] = state
+    def _step(
+        self, step: int, numbers: np.ndarray, tokens: np.ndarray, labels: np.ndarray
+    ) -> np.ndarray:
+        """Move and penalize the layers and only those tokens that occur in the batch."""
+        width = self.network.token_width
+        used, places = np.unique(tokens, return_inverse=True)
+        layer_state, token_state = self._state[:, : self._pieces], self._state.take(used, axis=1)
+        scores, layer_slopes, per_row = self._slopes(numbers, token_state[0][places], labels)
+
+        cells = (places[:, :, None] * width + np.arange(width)).ravel()
+        token_slopes = np.float32(np.bincount(cells, per_row.ravel())).reshape(-1, width)
+        token_slopes += self._token_penalty * token_state[0]
+        layer_slopes += self._layer_penalty * layer_state[0]
+        for tensor in (token_slopes, *itertools.chain(*self._as_layers(layer_slopes).values())):
+            self._clip(tensor)
+
+        self._adam(layer_state, layer_slopes, step)
+        self._adam(token_state, token_slopes, step)
+        self._state[:, used] = token_state
         return scores
 
+    def _slopes(
+        self, numbers: np.ndarray, tokens: np.ndarray, labels: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A batch's scores, and the gradients of its mean loss for layers and per row's tokens."""
+        shares = np.float32(self.settings.class_weights)[labels] / len(labels)
+        scores, per_row = np.empty(len(labels)), np.empty_like(tokens)
+        of_batch, of_slice = np.zeros((2, self._pieces, self.network.token_width), np.float32)
+        gradients = self._as_layers(of_slice)
+        for part in chunks(len(labels)):
+            logits, backward = self.network.forward(self.layers, numbers[part], tokens[part])
+            scores[part] = sigmoid(logits.astype(np.float64))
+            slope = np.float32((scores[part] - labels[part]) * shares[part])
+            per_row[part] = backward(slope, gradients)
+            of_batch += of_slice
+        return scores, of_batch, per_row
+
     def _clip(self, gradient: np.ndarray) -> None:
         limit = self.settings.clip_norm
         if limit and (norm := math.sqrt(np.vdot(gradient, gradient))) > limit:
@@ -143,7 +165,8 @@ class Replica:
     def _as_layers(self, pieces: np.ndarray) -> Layers:
         flat, layers = pieces.reshape(-1), {}
         for name, (units, inputs) in self.network.layer_shapes().items():
-            weights, bias, flat = np.split(flat, [units * inputs, units * (inputs + 1)])
+            weights, flat = flat[: units * inputs], flat[units * inputs :]
+            bias, flat = flat[:units], flat[units:]
             layers[name] = Layer(weights.reshape(units, inputs), bias)
         return layers
 

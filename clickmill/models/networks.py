@@ -1,8 +1,8 @@
 """The arithmetic of the click models on one mini-batch, as tasks run it.
 
 A network sees ``numbers`` (rows x numbers) and ``tokens`` (rows x categories x weights), where a
-token's first weight is its linear weight. Inside, rows are the last axis, so that every layer is one
-matrix product.
+token's first weight is its linear weight. Inside, rows are the last axis, so that every layer is
+one matrix product. The click network is the xDeepFM of Lian et al. (2018).
 """
 
 from __future__ import annotations
@@ -100,27 +100,27 @@ class ClickNetwork:
         first_units = np.cumsum((0, *self.cross))
         logits, trail = np.zeros((len(self.cross), rows), fields.dtype), []
         for no, units in enumerate(self.cross):
-            layer, own = layers[f"cross{no + 1}"], slice(*first_units[no : no + 2])
-            mixed = (layer.weights.reshape(-1, len(below)) @ below).reshape(units, count, -1)
-            raw = np.einsum("hfn,fn->hn", mixed, base) + layer.bias[:, None]
+            name, own = f"cross{no + 1}", slice(*first_units[no : no + 2])
+            cube = layers[name].weights.reshape(units, count, len(below))
+            products, unmix = _weighted_products(cube, base, below)
+            raw = products + layers[name].bias[:, None]
             output, unscale = self._normalize(raw.reshape(-1, rows))
             pooled = output.reshape(units, dimensions, rows).sum(axis=1)
             logits[no] = layers["cross_out"].weights[0, own] @ pooled
-            trail.append((f"cross{no + 1}", own, below, mixed, unscale, pooled))
+            trail.append((name, own, unmix, unscale, pooled))
             below = output.reshape(units, -1)
 
         def backward(slope: np.ndarray, gradients: Layers) -> np.ndarray:
-            d_base, d_output = np.zeros_like(base), 0
-            for name, own, below, mixed, unscale, pooled in reversed(trail):
+            d_fields, d_output = np.zeros_like(base), 0
+            for name, own, unmix, unscale, pooled in reversed(trail):
                 gradients["cross_out"].weights[0, own] = pooled @ slope
                 d_pooled = np.outer(layers["cross_out"].weights[0, own], np.tile(slope, dimensions))
                 d_raw = unscale((d_output + d_pooled).reshape(-1, rows)).reshape(len(pooled), -1)
-                d_mixed = (d_raw[:, None, :] * base).reshape(-1, base.shape[1])
-                gradients[name].weights[:] = (d_mixed @ below.T).reshape(len(pooled), -1)
+                d_cube, d_base, d_output = unmix(d_raw)
+                gradients[name].weights[:] = d_cube.reshape(len(pooled), -1)
                 gradients[name].bias[:] = d_raw.sum(axis=1)
-                d_base += np.einsum("hfn,hn->fn", mixed, d_raw)
-                d_output = layers[name].weights.reshape(-1, len(below)).T @ d_mixed
-            return (d_base + d_output).reshape(fields.shape)
+                d_fields += d_base
+            return (d_fields + d_output).reshape(fields.shape)
 
         return logits, backward
 
@@ -238,6 +238,33 @@ Network = ClickNetwork | FactorizationNetwork
 NETWORKS = {"click": ClickNetwork, "factorization": FactorizationNetwork}
 
 
+def _weighted_products(
+    cube: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, Callable]:
+    """``sum(cube[h, i, j] * left[i] * right[j])`` per unit h, and the way back to all three inputs.
+
+    The longer side is summed first, by a matrix product, which keeps the intermediate result small.
+    """
+    if len(left) > len(right):
+        products, mirrored = _weighted_products(cube.swapaxes(1, 2), right, left)
+
+        def swapped_back(slope: np.ndarray) -> tuple[np.ndarray, ...]:
+            d_cube, d_right, d_left = mirrored(slope)
+            return d_cube.swapaxes(1, 2), d_left, d_right
+
+        return products, swapped_back
+
+    flat = cube.reshape(-1, len(right))
+    mixed = (flat @ right).reshape(len(cube), len(left), -1)
+
+    def backward(slope: np.ndarray) -> tuple[np.ndarray, ...]:
+        d_mixed = (slope[:, None, :] * left).reshape(len(flat), -1)
+        d_cube = (d_mixed @ right.T).reshape(cube.shape)
+        return d_cube, np.einsum("hin,hn->in", mixed, slope), flat.T @ d_mixed
+
+    return np.einsum("hin,in->hn", mixed, left), backward
+
+
 def _token_gradients(slope: np.ndarray, d_embeddings: np.ndarray) -> np.ndarray:
     d_linear = np.broadcast_to(slope[:, None, None], (*d_embeddings.shape[:2], 1))
     return np.concatenate([d_linear, d_embeddings], axis=2)

@@ -82,13 +82,13 @@ class Dictionary:
         )
         entries = F.broadcast(entries)
         others = [name for name in rows.columns if name not in fields]
-        found = rows.select(*others, *expressions(_tokens=f"array({quote_all(fields)})"))
+        found = rows.select(*others, *expressions(_asked=f"array({quote_all(fields)})"))
         for no, field in enumerate(fields):
             if no % JOINS_PER_METHOD == 0:
                 found = found.coalesce(_KEEP_ALL_PARTITIONS)
-            matching = F.expr(f"_entry_{no} = concat('{no}:', get(_tokens, {no}))")
+            matching = F.expr(f"_entry_{no} = concat('{no}:', get(_asked, {no}))")
             found = found.join(entries.toDF(f"_entry_{no}", field), matching, "left")
-        return found.select(*map(quote, rows.columns))
+        return found.select(*map(quote, rows.columns)).coalesce(_KEEP_ALL_PARTITIONS)
 
     def through_shuffle(
         self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]

@@ -6,6 +6,7 @@ import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clickmill.functions.draws import DEFAULT_SEED, random_bits, uniform
 from clickmill.functions.losses import class_weight, is_binary
@@ -13,11 +14,14 @@ from clickmill.functions.sql import literal, quote, with_expressions
 from clickmill.operators.counting import label_counts
 from clickmill.operators.joins import attach
 from clickmill.operators.ordering import SLICE, slice_bits, with_position, with_slices
+from clickmill.sources.tables import small_table
 from clickmill.sources.workspace import materialize
 
 # The fold that is held out where only one model is trained, and the filters for both sides.
 HELD_OUT_FOLD = 0
 HELD_OUT, TRAINING = f"fold = {HELD_OUT_FOLD}", f"fold != {HELD_OUT_FOLD}"
+# Up to this many shards are dealt into folds from a list; more are numbered as a table.
+MAX_LISTED_SHARDS = 10_000
 
 
 def labelled(rows: DataFrame, label: str) -> DataFrame:
@@ -70,7 +74,12 @@ def shard_folds(rows: DataFrame, folds: int, shard: str = "shard") -> DataFrame:
 
 def with_shard_fold(rows: DataFrame, folds: int, shard: str = "shard") -> DataFrame:
     """Add the ``fold`` of each row's shard, from 0; a shard is never divided."""
-    return attach(rows, materialize(shard_folds(rows, folds, shard), "shard-folds"), [shard])
+    listed = sorted(rows.select(shard).distinct().take(MAX_LISTED_SHARDS + 1))
+    if len(listed) > MAX_LISTED_SHARDS:
+        return attach(rows, materialize(shard_folds(rows, folds, shard), "shard-folds"), [shard])
+    dealt = [(number, place % folds) for place, (number,) in enumerate(listed)]
+    schema = f"{quote(shard)} {dict(rows.dtypes)[shard]}, fold int"
+    return rows.join(F.broadcast(small_table(rows.sparkSession, dealt, schema)), shard, "left")
 
 
 def with_class_weight(rows: DataFrame, label: str, weights: tuple[float, float]) -> DataFrame:

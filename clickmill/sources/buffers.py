@@ -1,4 +1,4 @@
-"""Moving between Arrow columns of byte strings and flat NumPy buffers, without per-row Python."""
+"""Moving between Arrow columns and flat NumPy buffers, without per-row Python."""
 
 from __future__ import annotations
 
@@ -43,3 +43,24 @@ def join(*parts: pa.Array | bytes) -> pa.Array:
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of the given sizes start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long lists as rows x width; a null number becomes NaN."""
+    return pc.list_flatten(column).to_numpy(zero_copy_only=False).reshape(len(column), width)
+
+
+def lists(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of lists."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+
+
+def pack_rows(rows: np.ndarray) -> pa.Array:
+    """Each row of a matrix as the bytes of its 32-bit floats, which Spark moves as one value."""
+    data = np.ascontiguousarray(rows, "<f4").view(np.uint8)
+    return from_offsets(data.ravel(), np.arange(len(rows) + 1) * data.shape[1]).cast(pa.binary())
+
+
+def unpack_rows(column: pa.ChunkedArray) -> np.ndarray:
+    """The inverse of :func:`pack_rows`."""
+    return flat_bytes(column.combine_chunks())[0].view("<f4").reshape(len(column), -1)

@@ -136,9 +136,9 @@ def log_line(columns: Sequence[str]) -> str:
     The format has no quoting, so a tab or line break inside a token is written as a space.
     """
     texts = array_of(f"string({quote(column)})" for column in columns)
-    breaks = " OR ".join(f"contains(text, '{mark}')" for mark in (r"\t", r"\n", r"\r"))
-    mended = rf"transform({texts}, text -> if({breaks}, translate(text, '\t\n\r', '   '), text))"
-    return rf"concat(array_join({mended}, '\t', ''), '\n')"
+    mended = rf"transform({texts}, text -> translate(text, '\t\n\r', '   '))"
+    needs_mending = rf"rlike(array_join({texts}, ''), '[\t\n\r]')"
+    return rf"concat(array_join(if({needs_mending}, {mended}, {texts}), '\t', ''), '\n')"
 
 
 def _with_typed_columns(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.parsing import matches
 from clickmill.functions.sql import expressions
 from clickmill.operators.joins import attach
+from clickmill.session import tuned
 from clickmill.sources import folders
 from clickmill.sources.files import relative_to
 from clickmill.sources.workspace import materialize
@@ -38,13 +39,15 @@ def read_lines(
     """
 
     def scan() -> DataFrame:
-        return _matching(spark.read.option("recursiveFileLookup", True).text(root), root, pattern)
+        text = tuned(spark).read.option("recursiveFileLookup", True).text(root)
+        return _matching(text, root, pattern)
 
     if not numbered:
         return scan().select("path", "line")
 
     place = expressions(
-        _file="_metadata.file_path", _split="_metadata.file_block_start",
+        _file="_metadata.file_path",
+        _split="_metadata.file_block_start",
         _id="monotonically_increasing_id()",
     )
     splits = scan().select(*place).groupBy("_file", "_split")

@@ -1,11 +1,13 @@
 """A folder of Parquet tables that change together or not at all.
 
 Every commit writes new folders and then publishes a manifest naming the folders that count.
-Nothing is overwritten or removed, so a job that stops half-way leaves the last version intact.
+Nothing is overwritten, so a job that stops half-way leaves the last version intact.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.sources import folders
-from clickmill.sources.workspace import concurrently
+from clickmill.sources.workspace import QUICK_WRITE, concurrently
 
 _PART = "_part"
 
@@ -29,12 +31,13 @@ class NotStored(LookupError):
 class Change:
     """New rows for a table; the SQL expression ``part_by`` divides them into separate folders.
 
-    The rows are regrouped by part, to avoid many small files, unless they are ``clustered`` already.
+    The rows are regrouped by part, to avoid many small files. A ``bulk`` table, which is large and
+    short-lived, is written as fast as possible instead: as its rows come and without dictionaries.
     """
 
     rows: DataFrame
     part_by: str | None = None
-    clustered: bool = False
+    bulk: bool = False
 
     def keeps(self, part: str | None, written: Collection[str | None]) -> bool:
         """Whether a stored part still counts once the parts in ``written`` are added."""
@@ -68,13 +71,11 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        if version is None:
-            names = folders.children(spark, f"{self.path}/versions")
-            version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
-        self.version = version
+        self.version = version = self._latest_version() if version is None else version
         manifest = folders.read_json(spark, self._manifest_path(version)) if version else {}
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict = manifest.get("tables", {})
+        self._own_folders: set[str] = set()
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -98,24 +99,30 @@ class Store:
         """The name of an unused subfolder for files that the next commit will publish."""
         return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, changes: Mapping[str, Change], **notes) -> None:
-        """Apply all changes and update the JSON notes in one atomic step.
+    def commit(self, changes: Mapping[str, Change | None], **notes) -> None:
+        """Apply all changes and update the JSON notes in one atomic step; None forgets a table.
 
         A store has one writer at a time: the commit fails if another was made since this object
         was created.
         """
         draft = self.new_folder()
+        names = [name for name, change in changes.items() if change is not None]
         entries = concurrently(
-            self.spark, lambda name: self._write(name, changes[name], f"{draft}/{name}"), changes
+            self.spark, lambda name: self._write(name, changes[name], f"{draft}/{name}"), names
         )
-        manifest = {
-            "notes": {**self.notes, **notes},
-            "tables": {**self._tables, **dict(zip(changes, entries))},
-        }
+        unchanged = {name: entry for name, entry in self._tables.items() if name not in changes}
+        manifest = {"notes": self.notes | notes, "tables": unchanged | dict(zip(names, entries))}
         folders.write_json(self.spark, self._manifest_path(self.version + 1), manifest)
         self.version += 1
         self.notes, self._tables = manifest["notes"], manifest["tables"]
 
+    def discard_superseded(self) -> None:
+        """Free the folders that this very object has written and then replaced."""
+        current = {folder for table in self._tables.values() for _, folder in table["folders"]}
+        for folder in self._own_folders - current:
+            folders.remove(self.spark, f"{self.path}/{folder}")
+        self._own_folders &= current
+
     def merge(
         self,
         table: str,
@@ -137,23 +144,33 @@ class Store:
             arrivals.unpersist()
 
     def _write(self, table: str, change: Change, folder: str) -> dict:
-        target = f"{self.path}/{folder}"
+        target, options = f"{self.path}/{folder}", QUICK_WRITE if change.bulk else {}
         if change.part_by is None:
-            change.rows.write.parquet(target)
+            change.rows.write.options(**options).parquet(target)
             written = {None: folder}
         else:
             parted = change.rows.withColumn(_PART, F.expr(f"string({change.part_by})"))
-            if not change.clustered:
+            if not change.bulk:
                 parted = parted.hint("rebalance", _PART)
-            parted.write.partitionBy(_PART).parquet(target)
+            parted.write.options(**options).partitionBy(_PART).parquet(target)
             written = {
                 unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
                 for name in folders.children(self.spark, target)
                 if name.startswith(f"{_PART}=")
             }
+        self._own_folders.update(written.values())
         earlier = self._tables.get(table, {}).get("folders", [])
         kept = [(part, path) for part, path in earlier if change.keeps(part, written)]
         return {"schema": change.rows.schema.jsonValue(), "folders": [*kept, *written.items()]}
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last of however many there are."""
+
+        def is_absent(version: int) -> bool:
+            return not folders.exists(self.spark, self._manifest_path(version))
+
+        absent = next(filter(is_absent, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(1, absent), True, lo=absent // 2, key=is_absent)
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:06d}.json"

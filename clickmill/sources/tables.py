@@ -3,24 +3,29 @@
 from __future__ import annotations
 
 import enum
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from clickmill.session import tuned
 from clickmill.sources import folders
+from clickmill.sources.files import locate
 
-# A Parquet file cannot be read in smaller pieces than its row groups, which are about this large.
+# A Parquet file cannot be read in smaller pieces than its row groups, which are at most this large.
 ROW_GROUP_BYTES = 128 << 20
+MIN_SPLIT_BYTES = 4 << 20
 
 
 class Effort(enum.IntEnum):
     """How costly a job's work per row is, as the bytes of Parquet that are worth a task."""
 
     LIGHT = ROW_GROUP_BYTES
-    MODERATE = 4 << 20
+    MODERATE = 2 << 20
     HEAVY = 128 << 10
 
 
@@ -29,14 +34,14 @@ def read_parquet(
 ) -> DataFrame:
     """Read a Parquet table.
 
-    A table with too few row groups to occupy the cores is dealt out by its unique ``key`` if the
-    ``effort`` makes that worthwhile. A large table is never shuffled.
+    A table with far too few row groups to occupy the cores is dealt out by its unique ``key`` if
+    the ``effort`` makes that worthwhile. A large table is never shuffled.
     """
-    rows = spark.read.parquet(path)
+    rows = tuned(spark).read.parquet(path)
     if effort != Effort.LIGHT:
         files, size = folders.measure(spark, path)
         tasks = min(spark.sparkContext.defaultParallelism, size // effort)
-        if tasks > max(files, size // ROW_GROUP_BYTES):
+        if tasks > 2 * max(files, size // ROW_GROUP_BYTES) and tasks > 2 * _splits(spark, path, size):
             return rows.repartition(tasks, *key)
     return rows
 
@@ -57,3 +62,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _splits(spark: SparkSession, path: str, size: int) -> int:
+    """How many tasks get rows when Spark reads a table of a few files."""
+    file_system, location = locate(folders.qualified(spark, path))
+    fragments = ds.dataset(location, filesystem=file_system).get_fragments()
+    return min(sum(file.num_row_groups for file in fragments), math.ceil(size / MIN_SPLIT_BYTES))

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# Building dictionaries is half the cost of writing Parquet, and a short-lived table never repays it.
+QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -35,7 +37,7 @@ def scratch(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into a shared table and continue from there, which cuts their lineage."""
     path = scratch(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**QUICK_WRITE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
