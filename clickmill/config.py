@@ -13,15 +13,36 @@ from pyspark.sql.types import StructType
 from clickmill.models.settings import Recipe, TrainingSettings, with_tuples
 from clickmill.spec import FeatureSpec, RecordField, load_record_fields, load_schema
 
+PRESET_FOLDER = Path(__file__).resolve().parent / "presets"
+SOURCES = ("logs", "table", "search")
+TRAINING_INPUTS = ("records", "input")
+
+
+@dataclass(frozen=True)
+class InferenceSettings:
+    """The unlabelled ``input`` to score, which is laid out like the training input, and the model.
+
+    The model is the pair of tables in the folder ``weights``, or else the ``fold`` and ``step``
+    under ``checkpoints``, or else the latest weights of that fold in the work folder.
+    """
+
+    input: str = ""
+    weights: str = ""
+    checkpoints: str = ""
+    fold: int = 0
+    step: int = 0
+
 
 @dataclass(frozen=True)
 class JobConfig:
     """One data set and the settings of all jobs on it.
 
     ``source`` says what lies at ``input``: shard folders of text ``logs``, a Parquet ``table`` with
-    a shard column, or a folder with the three ``search`` tables. ``key`` names the columns that
-    identify and order the rows of a shard; they are carried into the training records. Every job
-    stores its results below ``work_dir``.
+    a shard column, or a folder with the three ``search`` tables. The types of text logs are
+    inferred if there is no ``schema``. ``key`` names the columns that identify and order the rows
+    of a shard; they are carried into the training records. Models learn from the prepared
+    ``records`` or straight from the ``input``, as ``train_from`` says. Every job stores its results
+    below ``work_dir``.
     """
 
     roles: FeatureSpec
@@ -35,17 +56,38 @@ class JobConfig:
     scaling: str = "none"
     truncate_fills: bool = False
     audit_missing: bool = False
+    dense_vectors: bool = False
     folds: int = 10
     train_from: str = "records"
     model: Mapping = field(default_factory=dict)
     training: TrainingSettings = TrainingSettings()
-    inference: Mapping = field(default_factory=dict)
+    inference: InferenceSettings = InferenceSettings()
+
+    def __post_init__(self) -> None:
+        for name, choices in (("source", SOURCES), ("train_from", TRAINING_INPUTS)):
+            if getattr(self, name) not in choices:
+                raise ValueError(f"{name} is {getattr(self, name)!r}; choose from {choices}")
+        if not self.key and (self.source != "logs" or self.train_from == "input"):
+            raise ValueError("the configuration must name the key of its rows")
+        if self.folds < 1:
+            raise ValueError("folds must be at least 1")
 
     @property
     def selected(self) -> FeatureSpec:
         """The features that the model uses."""
         return self.roles.select(self.features)
 
+    @property
+    def feature_fields(self) -> tuple[RecordField, ...]:
+        """The record fields of the selected features; only vectors have to be declared."""
+        spec = self.selected
+        fields = {name: RecordField(name, "float32", default=0.0) for name in spec.numbers}
+        fields |= {name: RecordField(name, "string", default="") for name in spec.categories}
+        fields |= {declared.name: declared for declared in self.records}
+        if undeclared := set(spec.vectors) - set(fields):
+            raise ValueError(f"the record specification lacks the vectors {sorted(undeclared)}")
+        return tuple(fields[name] for name in (*spec.fields, *spec.vectors))
+
     @property
     def recipe(self) -> Recipe:
         """The click model to train."""
@@ -62,11 +104,12 @@ def load_config(path: str | Path, **overrides) -> JobConfig:
     """Read a TOML, JSON or YAML configuration; keyword arguments override its entries.
 
     The ``roles``, ``schema`` and ``records`` files, and a configuration that this one ``extends``,
-    are found relative to it.
+    are found relative to it. ``extends = "preset:display"`` names one that comes with the package.
     """
     entries = with_tuples(_merged(_read_entries(Path(path)), overrides))
     entries["model"] = with_tuples(entries.get("model", {}))
     entries["training"] = TrainingSettings(**with_tuples(entries.get("training", {})))
+    entries["inference"] = InferenceSettings(**entries.get("inference", {}))
     return JobConfig(**entries)
 
 
@@ -75,8 +118,11 @@ def _read_entries(path: Path) -> dict:
     loaders = {"roles": FeatureSpec.from_json, "schema": load_schema, "records": load_record_fields}
     for name in loaders.keys() & entries.keys():
         entries[name] = loaders[name](path.parent / entries[name])
-    base = _read_entries(path.parent / entries.pop("extends")) if "extends" in entries else {}
-    return _merged(base, entries)
+    if not (base := entries.pop("extends", None)):
+        return entries
+    if base.startswith("preset:"):
+        base = PRESET_FOLDER / f"{base.removeprefix('preset:')}.toml"
+    return _merged(_read_entries(path.parent / base), entries)
 
 
 def _merged(base: dict, changes: dict) -> dict:

@@ -6,9 +6,14 @@ from clickmill.functions.sql import literal
 from clickmill.spec import MISSING_TOKEN
 
 
-def or_missing(token: str) -> str:
-    """The token, or the missing token in place of null."""
-    return f"coalesce({token}, {literal(MISSING_TOKEN)})"
+def or_missing(value: str, missing: str = MISSING_TOKEN) -> str:
+    """A category's value as a token, with the missing token in place of null."""
+    return f"coalesce(string({value}), {literal(missing)})"
+
+
+def nan_as_null(number: str) -> str:
+    """A number of any type, with null in place of NaN."""
+    return f"if(isnan({number}), NULL, {number})"
 
 
 def hashed_slot(field: str, value: str, slots: int) -> str:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
@@ -33,8 +33,11 @@ from clickmill.spec import FeatureSpec
 
 BIAS = "bias"
 MAX_VECTOR_TOKENS = 4_000_000
+# The largest second derivative of the logistic loss.
+MAX_CURVATURE = 0.25
+BALLAST_SHARE = 1e-16
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,7 @@ class LinearFit:
 
 @dataclass(frozen=True)
 class LinearProblem:
-    """The features and the objective; ``tolerance`` is the relative distance left to its minimum."""
+    """The features and the objective, which is to end within ``tolerance`` of its minimum."""
 
     spec: FeatureSpec
     key: str
@@ -69,7 +72,7 @@ class LinearProblem:
         present = dict(statistics.select("field", "present").collect()) | {BIAS: counts.total}
         others = small_table(
             rows.sparkSession,
-            [(name, "", present[name], slot) for slot, name in enumerate((BIAS, *spec.numbers), -1)],
+            [(name, "", present[name], no) for no, name in enumerate((BIAS, *spec.numbers), -1)],
             "field string, token string, row_count bigint, slot bigint",
         )
         if not (counts.clicked and counts.non_clicked):
@@ -88,42 +91,45 @@ class LinearProblem:
         frequent = with_expressions(frequent, slot=f"slot + {len(spec.numbers)}")
         frequent = materialize(frequent, "slots")
 
-        negative, positive = self.class_weights
-        mean_weight = (negative * counts.non_clicked + positive * counts.clicked) / counts.total
-        solution, objectives = self._fit_vector(examples, frequent, mean_weight)
+        solution, objectives = self._fit_vector(examples, frequent, counts)
         weights = others.unionByName(frequent).join(solution, "slot").drop("slot")
         if not all_fit:
             rare = with_expressions(tokens.where(f"row_count < {least_count}"), weight="0D")
             weights = self._refine(examples, weights.unionByName(rare), counts.total, objectives)
         for iteration, objective in enumerate(objectives):
-            log.info("iteration %d: objective %.9f", iteration, objective)
+            logger.info("iteration %d: objective %.9f", iteration, objective)
         return LinearFit(weights, objectives)
 
     def _fit_vector(
-        self, examples: DataFrame, frequent: DataFrame, mean_weight: float
+        self, examples: DataFrame, frequent: DataFrame, counts: Row
     ) -> tuple[DataFrame, list[float]]:
         """``(slot, weight)`` with the bias in slot -1, and the objective of each iteration."""
         spec, numbers = self.spec, len(self.spec.numbers)
+        negative, positive = self.class_weights
+        total_weight = negative * counts.non_clicked + positive * counts.clicked
+        mean_weight, width = total_weight / counts.total, numbers + frequent.count()
+        # MLlib divides the loss by the sum of the row weights and halves the penalty.
+        penalty = 2 * self.l2 / mean_weight
+
         dictionary = Dictionary(frequent.withColumnRenamed("slot", "value"))
         slotted = dictionary.look_up(examples, spec.categories, [self.key])
         listed = [*map(str, range(numbers)), *(f"nvl({quote(c)}, -1)" for c in spec.categories)]
-        ones = f"array_repeat(1D, size(_slots) - {numbers})"
-        vectors = store_vectors(
-            with_expressions(slotted, _slots=f"array_remove({array_of(listed)}, -1)"),
-            numbers + frequent.count(),
-            "_slots",
-            f"concat({array_of(map(quote, spec.numbers))}, {ones})",
-            [spec.label, "weight"],
+        ones = f"array_repeat(1D, size(slots) - {numbers})"
+        slotted = with_expressions(slotted, slots=f"array_remove({array_of(listed)}, -1)")
+        sparse = slotted.selectExpr(
+            f"{quote(spec.label)} AS label",
+            "weight",
+            "slots",
+            f"concat({array_of(map(quote, spec.numbers))}, {ones}) AS values",
         )
-        # MLlib divides the loss by the sum of the row weights and halves the penalty.
+        ballast = _ballast(examples.sparkSession, width, total_weight, penalty / MAX_CURVATURE)
         model = LogisticRegression(
-            labelCol=spec.label,
             weightCol="weight",
-            regParam=2 * self.l2 / mean_weight,
+            regParam=penalty,
             standardization=False,
             tol=self.tolerance / 10,
             maxIter=1000,
-        ).fit(vectors)
+        ).fit(store_vectors(sparse.union(ballast), width, "slots", "values", ["label", "weight"]))
         values = np.append(model.intercept, model.coefficients.toArray())
         solution = pa.table({"slot": np.arange(-1, len(values) - 1), "weight": values})
         history = [objective * mean_weight for objective in model.summary.objectiveHistory]
@@ -133,7 +139,8 @@ class LinearProblem:
         self, examples: DataFrame, weights: DataFrame, row_count: int, objectives: list[float]
     ) -> DataFrame:
         """Accelerated gradient descent, each weight stepping by a bound on its own curvature."""
-        curvature = literal(max(self.class_weights) / 4 * (len(self.spec.fields) + 1) / row_count)
+        per_row = MAX_CURVATURE * max(self.class_weights) * (len(self.spec.fields) + 1)
+        curvature = literal(per_row / row_count)
         penalty = f"if(field = {literal(BIAS)}, 0D, {literal(self.l2)})"
         stepped = f"(weight - slope / ({curvature} * row_count + 2 * {penalty}))"
         state = materialize(with_expressions(weights, settled="weight"), "linear-weights")
@@ -184,3 +191,18 @@ class LinearProblem:
             .agg(*sums)
             .selectExpr(f"{field} AS field", "token", "slope", "loss")
         )
+
+
+def _ballast(spark: SparkSession, width: int, total_weight: float, variance: float) -> DataFrame:
+    """A practically weightless row that adds the same variance to every feature.
+
+    MLlib scales each feature by its deviation before solving. That magnifies the penalty on rare
+    tokens, so the number of iterations would grow with the log. With the penalty's share of the
+    curvature added to each variance, the same scaling evens all weights out instead.
+    """
+    return spark.range(1, numPartitions=1).selectExpr(
+        "0 AS label",
+        f"{literal(total_weight * BALLAST_SHARE)} AS weight",
+        f"sequence(id, {width - 1}) AS slots",
+        f"array_repeat(id + {literal(math.sqrt(variance / BALLAST_SHARE))}, {width}) AS values",
+    )

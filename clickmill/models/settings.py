@@ -36,6 +36,11 @@ class TrainingSettings:
     min_steps: int = 100
     max_workers: int = 0
 
+    def __post_init__(self) -> None:
+        for name in ("decay_steps", "batch_size", "epochs", "sync_steps", "min_steps"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1")
+
     def rate_at(self, step: int) -> float:
         """The learning rate of a step, counted from 1."""
         return self.learning_rate * self.decay ** ((step - 1) // self.decay_steps)

@@ -10,7 +10,6 @@ import string
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType
 
 from clickmill.functions.features import or_missing
@@ -46,6 +45,26 @@ def chain(*formulas: str) -> str:
     return combined
 
 
+def attach_statistics(
+    rows: DataFrame,
+    statistics: DataFrame,
+    fields: Sequence[str],
+    names: Sequence[str],
+    by: Sequence[str],
+) -> DataFrame:
+    """Give each row the named statistics of its group, in columns such as ``mean(i1)``.
+
+    A row whose group has no statistics at all fails the job, since any result would be a guess.
+    """
+    per_field = f"map_from_entries(collect_list(struct(field, struct({quote_all(names)}))))"
+    columns = {f"{n}({f})": f"per_field[{literal(f)}].{n}" for f in fields for n in names}
+    wide = statistics.groupBy(*by).agg(*expressions(per_field=per_field))
+    wide = materialize(wide.select(*by, *expressions(columns, _fitted="true")), "statistics")
+    complaint = f"concat('no statistics are stored for ', to_json(struct({quote_all(by)})))"
+    checked = attach(rows, wide, by).where(f"if(_fitted, true, raise_error({complaint}))")
+    return checked.drop("_fitted")
+
+
 def apply_statistics(
     rows: DataFrame,
     statistics: DataFrame,
@@ -60,24 +79,11 @@ def apply_statistics(
     """
     needed = sorted({name for _, name, _, _ in string.Formatter().parse(formula) if name} - {"x"})
     if by:
-        per_field = f"map_from_entries(collect_list(struct(field, struct({quote_all(needed)}))))"
-        values = [{name: f"_{name}_{no}" for name in needed} for no in range(len(fields))]
-        columns = {
-            column: f"per_field[{literal(field)}].{name}"
-            for field, named in zip(fields, values)
-            for name, column in named.items()
-        }
-        wide = statistics.groupBy(*by).agg(*expressions(per_field=per_field))
-        source = attach(rows, materialize(wide.select(*by, *expressions(columns)), "statistics"), by)
+        source = attach_statistics(rows, statistics, fields, needed, by)
+        values = {field: {n: quote(f"{n}({field})") for n in needed} for field in fields}
     else:
-        types = dict(statistics.dtypes)
-        found = {row.field: row.asDict() for row in statistics.select("field", *needed).collect()}
-        values = [
-            {n: f"cast({literal(found.get(field, {}).get(n))} AS {types[n]})" for n in needed}
-            for field in fields
-        ]
-        source = rows
-    rewritten = {f: formula.format(x=quote(f), **named) for f, named in zip(fields, values)}
+        source, values = rows, _as_constants(statistics.select("field", *needed), fields)
+    rewritten = {field: formula.format(x=quote(field), **values[field]) for field in fields}
     return source.selectExpr(
         *(f"{rewritten.get(name, quote(name))} AS {quote(name)}" for name in rows.columns)
     )
@@ -132,9 +138,9 @@ def replace_outliers(
     return apply_statistics(rows, statistics, fields, chain(*steps))
 
 
-def fill_tokens(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+def fill_tokens(rows: DataFrame, fields: Sequence[str], token: str = MISSING_TOKEN) -> DataFrame:
     """Turn null categories into the missing token."""
-    return with_expressions(rows, {field: or_missing(quote(field)) for field in fields})
+    return with_expressions(rows, {field: or_missing(quote(field), token) for field in fields})
 
 
 def label_modes(rows: DataFrame, fields: Sequence[str], label: str) -> dict[tuple[int, str], str]:
@@ -178,10 +184,17 @@ def nan_to_zero(rows: DataFrame) -> DataFrame:
         kind = field.dataType.elementType if is_vector else field.dataType
         if isinstance(kind, (FloatType, DoubleType)):
             name, zero = quote(field.name), f"{kind.simpleString()}(0)"
-            cleaned[field.name] = F.expr(
-                f"transform({name}, x -> nanvl(x, {zero}))" if is_vector else f"nanvl({name}, {zero})"
-            )
-    return rows.withColumns(cleaned)
+            each = f"transform({name}, x -> nanvl(x, {zero}))"
+            cleaned[field.name] = each if is_vector else f"nanvl({name}, {zero})"
+    return with_expressions(rows, cleaned)
+
+
+def _as_constants(statistics: DataFrame, fields: Sequence[str]) -> dict[str, dict[str, str]]:
+    found, types = {row.field: row.asDict() for row in statistics.collect()}, statistics.dtypes
+    return {
+        field: {n: f"cast({literal(found.get(field, {}).get(n))} AS {kind})" for n, kind in types}
+        for field in fields
+    }
 
 
 def _scaling(name: str) -> str:

@@ -42,8 +42,8 @@ def counted_impressions(log: DataFrame, *columns: str) -> DataFrame:
 
 def position_click_rates(log: DataFrame) -> DataFrame:
     """Impressions, clicks and click rate per channel and position, and the position's own rate."""
-    cells = counted_impressions(log, "channel_id", "ad_position").groupBy("channel_id", "ad_position")
-    cells = cells.agg(*expressions(CLICK_COUNTS))
+    key = ("channel_id", "ad_position")
+    cells = counted_impressions(log, *key).groupBy(*key).agg(*expressions(CLICK_COUNTS))
     return cells.join(_position_rates(cells), "ad_position").selectExpr(
         "channel_id", "ad_position", "imp", "clk", "clk / imp AS chnlxposition_ctr", "position_ctr"
     )
@@ -56,7 +56,7 @@ def click_history(log: DataFrame) -> DataFrame:
     cells = materialize(cells, "click-cells")
 
     def grouping(name: str, used: tuple[str, ...]) -> str:
-        keys = ", ".join(f"if({column in used}, {column}, NULL) AS {column}" for column in KEY_COLUMNS)
+        keys = ", ".join(f"if({key in used}, {key}, NULL) AS {key}" for key in KEY_COLUMNS)
         return f"struct({literal(name)} AS key_set, {keys}, {_all_present(used)} AS complete)"
 
     groupings = ", ".join(grouping(name, used) for name, used in AD_KEY_SETS.items())
@@ -98,7 +98,7 @@ def with_click_history(log: DataFrame) -> DataFrame:
     for name in key_sets:
         rate = {f"{name}_ctr": f"try_divide({name}.clk, {name}.imp)"}
         if name in AD_KEY_SETS:
-            features |= {f"{name}_{count}": f"coalesce({name}.{count}, 0)" for count in CLICK_COUNTS}
+            features |= {f"{name}_{count}": f"nvl({name}.{count}, 0)" for count in CLICK_COUNTS}
             features |= rate | {f"{name}_coec": f"try_divide({name}.clk, {name}.expected)"}
         else:
             features |= rate

@@ -70,15 +70,15 @@ def null_counts(rows: DataFrame, fields: Sequence[str], count_nan: bool = False)
     )
 
 
-def null_triage(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Rank fields by their null percentage and decide whether to drop, flag or fill each.
+def null_percentages(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The null counts with their ``null_pct``, which is truncated, not rounded, to two decimals."""
+    percentage = "floor(try_divide(nulls, total) * 10000) / 100D"
+    return with_expressions(null_counts(rows, fields), null_pct=percentage)
 
-    The percentage is truncated, not rounded, to two decimals.
-    """
-    shares = with_expressions(
-        null_counts(rows, fields), null_pct="floor(try_divide(nulls, total) * 10000) / 100D"
-    )
-    return shares.select(
+
+def null_triage(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Rank fields by their null percentage and decide whether to drop, flag or fill each."""
+    return null_percentages(rows, fields).select(
         "field",
         "nulls",
         "null_pct",
@@ -90,6 +90,11 @@ def null_triage(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def triage_actions(rows: DataFrame, fields: Sequence[str]) -> dict[str, str]:
+    """The action that :func:`null_triage` decides on for each field."""
+    return dict(null_triage(rows, fields).select("field", "action").collect())
+
+
 def missing_by_label(rows: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
     """Clicks, non-clicks and click rate of each field's rows with and without a value."""
     # One grouping by label and a mostly empty second aggregate keep the scan at one counter per
@@ -140,6 +145,11 @@ def top_token_coverage(rows: DataFrame, fields: Sequence[str], keep: int = 20) -
     ).drop("present")
 
 
+def total_coverage(leaders: DataFrame) -> DataFrame:
+    """``(field, coverage_pct)`` of each field's whole list in :func:`top_token_coverage`."""
+    return leaders.groupBy("field").agg(F.max("coverage_pct").alias("coverage_pct"))
+
+
 def _token_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     counts = value_counts(rows, fields).where("value IS NOT NULL")
     return counts.selectExpr("field", "string(value) AS token", "row_count")

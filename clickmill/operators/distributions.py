@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.features import equal_width_bin
+from clickmill.functions.features import equal_width_bin, nan_as_null
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
 from clickmill.operators.counting import field_name, unpivot
 
@@ -71,7 +71,8 @@ def correlations(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
     ``r`` is null where it is undefined. Only one triangle of the matrix is computed.
     """
-    numbers = rows.selectExpr(f"cast({array_of(map(quote, fields))} AS array<double>) AS entries")
+    entries = array_of(nan_as_null(quote(field)) for field in fields)
+    numbers = rows.selectExpr(f"cast({entries} AS array<double>) AS entries")
     triangle = list(itertools.combinations_with_replacement(range(len(fields)), 2))
     moments = (
         _field_pairs(numbers, triangle)
@@ -91,7 +92,7 @@ def correlations(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 
 def _bins(ranges: Ranges, bins: int) -> list[str]:
-    return [equal_width_bin(quote(field), *ends, bins) for field, ends in ranges.items()]
+    return [equal_width_bin(nan_as_null(quote(f)), *ends, bins) for f, ends in ranges.items()]
 
 
 def _field_pairs(rows: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:

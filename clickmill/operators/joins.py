@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from clickmill.functions.sql import expressions, literal, quote, quote_all, with_expressions
 from clickmill.sources.workspace import materialize
@@ -39,11 +39,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a stored table with unique keys to rows; a null key matches nothing."""
+def attach(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a stored table with unique keys to rows; a null key matches nothing.
+
+    If the rows are costly to compute, ``skewed_like`` names a stored table to find hot keys in.
+    """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    return _attach_large(rows, table, list(keys), _sample(rows, HOT_KEY_SAMPLE))
+    sample = _sample(rows if skewed_like is None else skewed_like, HOT_KEY_SAMPLE)
+    return _attach_large(rows, table, list(keys), sample)
 
 
 class Dictionary:
@@ -142,6 +148,8 @@ def _bytes(value: str, kind: DataType) -> str:
         return f"8 + coalesce(octet_length({value}), 0)"
     if isinstance(kind, StructType):
         return " + ".join(_bytes(f"{value}.{quote(f.name)}", f.dataType) for f in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"8 + 8 * coalesce(array_size({value}), 0)"
     if isinstance(kind, ArrayType):
         each = _bytes("item", kind.elementType)
         return f"8 + coalesce(aggregate({value}, 0L, (total, item) -> total + {each}), 0)"

@@ -140,7 +140,8 @@ def compare_folds(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def trivial_baselines(rows: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """The log loss of always predicting a click, never predicting one, and tossing a coin."""
-    guesses = {"always_one": "1", "always_zero": "0", "coin": f"int({uniform('coin', seed, key)} * 2)"}
+    coin = f"int({uniform('coin', seed, key)} * 2)"
+    guesses = {"always_one": "1", "always_zero": "0", "coin": coin}
     losses = {
         name: f"avg(int({quote(label)} != {guess})) * {literal(CERTAIN_MISTAKE_LOSS)}"
         for name, guess in guesses.items()

@@ -23,8 +23,10 @@ DISTINCT_SKETCH_BITS = 14
 FREQUENT_ITEMS_ERROR = 3.5
 
 
-def approximate_quartiles(rows: DataFrame, fields: Sequence[str], shard: str = "shard") -> DataFrame:
-    """``(shard, field, present, q1, q2, q3)`` per shard, and with a null shard for the whole log."""
+def approximate_quartiles(
+    rows: DataFrame, fields: Sequence[str], shard: str = "shard"
+) -> DataFrame:
+    """``(shard, field, present, q1, q2, q3)`` per shard, and with a null shard for all rows."""
 
     def merged(sketches: DataFrame, *keys: str) -> DataFrame:
         return sketches.groupBy(*keys, "field").agg(
@@ -36,7 +38,8 @@ def approximate_quartiles(rows: DataFrame, fields: Sequence[str], shard: str = "
     grouped = per_shard.withColumn("_group", F.pmod(F.hash(shard), F.lit(MERGE_GROUPS)))
     overall = merged(merged(grouped, "_group"))
     kind = rows.selectExpr(f"{array_of(map(quote, fields))}[0]").dtypes[0][1]
-    quartiles = "if(present > 0, kll_sketch_get_quantile_double(sketch, array(.25D, .5D, .75D)), NULL)"
+    picked = "kll_sketch_get_quantile_double(sketch, array(.25D, .5D, .75D))"
+    quartiles = f"if(present > 0, {picked}, NULL)"
     return (
         per_shard.unionByName(overall, allowMissingColumns=True)
         .selectExpr(quote(shard), "field", "present", f"cast({quartiles} AS array<{kind}>) AS q")
@@ -45,7 +48,7 @@ def approximate_quartiles(rows: DataFrame, fields: Sequence[str], shard: str = "
 
 
 def token_sketches(rows: DataFrame, fields: Sequence[str], shard: str = "shard") -> DataFrame:
-    """``(shard, field, present, sketch)``: a few kilobytes that stand for a shard's distinct tokens."""
+    """``(shard, field, present, sketch)``: a few kilobytes for a shard's distinct tokens."""
     # Tokens are hashed first because the sketch would ignore an empty text.
     sketch = f"hll_sketch_agg(if({{x}} IS NULL, NULL, xxhash64({{x}})), {DISTINCT_SKETCH_BITS})"
     return (

@@ -97,12 +97,12 @@ def hold_out(rows: DataFrame, fold: int, label: str, weights: tuple[float, float
     )
 
 
-def with_new_shard(rows: DataFrame, key: str, lines: int) -> DataFrame:
-    """Cut the rows, in key order, into shards of ``lines`` rows: ``new_shard`` and ``line_no``."""
+def with_new_shard(rows: DataFrame, key: Sequence[str], lines: int) -> DataFrame:
+    """Cut the rows, in key order, into shards of ``lines``: ``new_shard`` and ``new_line_no``."""
     return with_expressions(
-        with_position(rows, [quote(key)], name="_position"),
+        with_position(rows, [*map(quote, key)], name="_position"),
         new_shard=f"int(_position div {lines})",
-        line_no=f"int(_position % {lines}) + 1",
+        new_line_no=f"int(_position % {lines}) + 1",
     ).drop("_position")
 
 

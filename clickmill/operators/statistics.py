@@ -10,9 +10,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from clickmill.functions.parsing import FLOATING_TYPES
+from clickmill.functions.features import nan_as_null
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
 from clickmill.operators.counting import field_name, unpivot, value_counts
+from clickmill.operators.joins import attach
 from clickmill.operators.ordering import SLICE, running_sums, with_slices
 from clickmill.sources.workspace import materialize
 
@@ -23,6 +24,7 @@ FENCE_RANGES = 1.5
 STATISTIC_DECIMALS = 2
 
 _NARROW_INTEGERS = ("tinyint", "smallint", "int")
+_MODE = "min(struct(-row_count, value)) FILTER (WHERE value IS NOT NULL).value"
 
 
 def describe(
@@ -32,7 +34,7 @@ def describe(
     decimals: int | None = STATISTIC_DECIMALS,
 ) -> DataFrame:
     """The statistics of :func:`describe_counts` for numeric fields of wide rows."""
-    return describe_counts(value_counts(rows, fields, by), by, decimals)
+    return describe_counts(_counts(rows, fields, by), by, decimals)
 
 
 def describe_counts(
@@ -43,25 +45,29 @@ def describe_counts(
     The columns are total, present, nulls, min_value, max_value, q1, median, q3, mode (the smallest
     most frequent value), mean, stddev (sample form), lower_fence and upper_fence.
     """
-    # Sums of 32-bit integers are kept exact, so that rounding does not depend on the row order.
-    exact = dict(counts.dtypes)["value"] in _NARROW_INTEGERS
-    number = "decimal(10, 0)" if exact else "double"
-    weighted = f"cast(value AS {number}) * cast(row_count AS decimal(16, 0))"
-    summary = (
-        _ranked(counts, by)
-        .groupBy(*by, "field")
-        .agg(
-            *expressions(
-                total="sum(row_count)",
-                present="max(rank_total)",
-                nulls="sum(row_count) - max(rank_total)",
-                min_value="min(value)",
-                max_value="max(value)",
-                **{name: _quantile(share) for name, share in QUARTILES.items()},
-                mode="min(struct(-row_count, value)) FILTER (WHERE value IS NOT NULL).value",
-                _sum=f"sum({weighted})",
-                _squares=f"sum({weighted} * cast(value AS {number}))",
-            )
+    group, kind = [*by, "field"], dict(counts.dtypes)["value"]
+    if kind in _NARROW_INTEGERS:
+        # Sums of 32-bit integers are kept exact, so that rounding does not depend on the row order.
+        number, ranked = "decimal(10, 0)", with_expressions(_ranked(counts, by), _origin="0")
+    else:
+        # Other sums are taken from the mode, or a large offset would drown a small spread.
+        counts = _stored_without_nan(counts)
+        origins = modes(counts, by).select(*group, *expressions(_origin="mode"))
+        number, ranked = "double", attach(_ranked(counts, by), materialize(origins, "modes"), group)
+    offset = f"cast(cast(value AS {number}) - _origin AS {number})"
+    weighted = f"{offset} * cast(row_count AS decimal(16, 0))"
+    summary = ranked.groupBy(*group).agg(
+        *expressions(
+            total="sum(row_count)",
+            present="max(rank_total)",
+            nulls="sum(row_count) - max(rank_total)",
+            min_value="min(value)",
+            max_value="max(value)",
+            **{name: _quantile(share) for name, share in QUARTILES.items()},
+            mode=_MODE,
+            _origin="max(_origin)",
+            _sum=f"sum({weighted})",
+            _squares=f"sum({weighted} * {offset})",
         )
     )
     # The squares are moved to a centre next to the mean before anything is rounded.
@@ -69,7 +75,7 @@ def describe_counts(
     centred = with_expressions(centred, _rest="_sum - present * _centre")
     spread = "double(_squares - _centre * (_sum + _rest)) - pow(double(_rest), 2) / present"
     moments = {
-        "mean": "double(_sum) / present",
+        "mean": "_origin + double(_sum) / present",
         "stddev": f"if(present > 1, sqrt(greatest({spread}, 0D) / (present - 1)), NULL)",
     }
     if decimals is not None:
@@ -77,17 +83,19 @@ def describe_counts(
     reach = f"{literal(FENCE_RANGES)} * (double(q3) - q1)"
     return with_expressions(
         centred, moments, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}"
-    ).drop("_sum", "_squares", "_centre", "_rest")
+    ).drop("_origin", "_sum", "_squares", "_centre", "_rest")
 
 
 def quantiles(rows: DataFrame, fields: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
     """``(field, quantiles)``, the array holding the exact quantile at each of the shares."""
-    picks = array_of(map(_quantile, shares))
-    return _ranked(value_counts(rows, fields), ()).groupBy("field").agg(*expressions(quantiles=picks))
+    counts, picks = _counts(rows, fields), array_of(map(_quantile, shares))
+    if dict(counts.dtypes)["value"] not in _NARROW_INTEGERS:
+        counts = _stored_without_nan(counts)
+    return _ranked(counts, ()).groupBy("field").agg(*expressions(quantiles=picks))
 
 
 def moments(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """``(field, present, mean, stddev)``, unrounded; much cheaper than statistics that need ranks."""
+    """``(field, present, mean, stddev)``, unrounded; far cheaper than statistics with ranks."""
     per_field = array_of(
         f"struct({literal(field)} AS field, count({x}) AS present, avg(double({x})) AS mean,"
         f" stddev_samp({x}) AS stddev)"
@@ -98,83 +106,71 @@ def moments(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def modes(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., field, mode, nulls)`` from value counts; the smallest value wins a tie."""
-    return counts.groupBy(*by, "field").agg(
-        *expressions(
-            mode="min(struct(-row_count, value)) FILTER (WHERE value IS NOT NULL).value",
-            nulls="sum(if(value IS NULL, row_count, 0))",
-        )
-    )
+    figures = expressions(mode=_MODE, nulls="sum(if(value IS NULL, row_count, 0))")
+    return counts.groupBy(*by, "field").agg(*figures)
 
 
 def count_outliers(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The statistics of each field, plus how many values lie ``below`` and ``above`` its fences."""
-    counts = materialize(value_counts(rows, fields), "value-counts")
-    statistics = for_every_field(describe_counts(counts), fields, present=0)
+    """The statistics of each field, and how many values lie ``below`` and ``above`` its fences."""
+    counts = materialize(_counts(rows, fields), "value-counts")
     # The statistics have one row per field, which bounds the broadcast.
-    statistics = rows.sparkSession.createDataFrame(statistics.toArrow(), statistics.schema)
-    outside = (
-        counts.join(statistics.hint("broadcast"), "field")
-        .groupBy("field")
-        .agg(
-            *expressions(
-                below="sum(if(value < lower_fence, row_count, 0))",
-                above="sum(if(value > upper_fence AND NOT isnan(value), row_count, 0))",
-            )
-        )
+    statistics = describe_counts(counts).hint("broadcast")
+    outside = expressions(
+        below="sum(if(value < lower_fence, row_count, 0))",
+        above="sum(if(value > upper_fence AND NOT isnan(value), row_count, 0))",
     )
-    return statistics.join(outside, "field", "left").fillna(0, ["below", "above"])
+    return counts.join(statistics, "field").groupBy(*statistics.columns).agg(*outside)
 
 
 def column_profile(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
     """Distinct values, the shares of unique, missing and zero values, and population skewness."""
-
-    def shares(fields: Sequence[str]) -> DataFrame:
-        return (
-            value_counts(rows, fields)
-            .groupBy("field")
-            .agg(
-                *expressions(
-                    distinct_values="count(value)",
-                    unique_share="count(value) / sum(row_count) FILTER (WHERE value IS NOT NULL)",
-                    missing_share="sum(if(value IS NULL, row_count, 0)) / sum(row_count)",
-                )
-            )
-        )
-
+    figures = expressions(
+        distinct_values="count(value)",
+        unique_share="count(value) / sum(row_count) FILTER (WHERE value IS NOT NULL)",
+        missing_share="try_divide(sum(if(value IS NULL, row_count, 0)), sum(row_count))",
+    )
+    of_numbers, of_categories = (
+        _counts(rows, fields).groupBy("field").agg(*figures) for fields in (numbers, categories)
+    )
     shapes = (
         unpivot(rows, [*map(quote, numbers)])
         .groupBy("field_no")
         .agg(*expressions(zero_share="count_if(value = 0) / count(*)", skewness="skewness(value)"))
         .selectExpr(f"{field_name(numbers)} AS field", "zero_share", "skewness")
     )
-    profile = shares(numbers).unionByName(shares(categories)).join(shapes, "field", "left")
-    return for_every_field(profile, [*numbers, *categories], distinct_values=0)
-
-
-def for_every_field(table: DataFrame, fields: Sequence[str], **defaults: int) -> DataFrame:
-    """Give a per-field table a row for each field even if the log had no rows at all."""
-    names = table.sparkSession.sql(f"SELECT explode({literal(fields)}) AS field")
-    return names.join(table, "field", "left").fillna(dict(defaults))
+    return of_numbers.unionByName(of_categories).join(shapes, "field", "left")
 
 
 def ranges(rows: DataFrame, fields: Sequence[str]) -> Mapping[str, tuple]:
     """The smallest and largest value of each field; ``(None, None)`` without values."""
-    extremes = {field: f"struct(min({quote(field)}), max({quote(field)}))" for field in fields}
+    numbers = {field: nan_as_null(quote(field)) for field in fields}
+    extremes = {field: f"struct(min({x}), max({x}))" for field, x in numbers.items()}
     found = rows.agg(*expressions(extremes, _rows="count(*)")).first()
     return {field: tuple(found[field]) for field in fields}
 
 
+def _counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Value counts in which, without groups, every field appears even if there are no rows."""
+    counts = value_counts(rows, fields, by)
+    if by:
+        return counts
+    names = f"explode(cast({literal(fields)} AS array<string>)) AS field"
+    nothing = rows.sparkSession.sql(f"SELECT {names}, NULL AS value, 0L AS row_count")
+    return counts.unionByName(nothing)
+
+
+def _stored_without_nan(counts: DataFrame) -> DataFrame:
+    return materialize(with_expressions(counts, value=nan_as_null("value")), "value-counts")
+
+
 def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each value's highest ``rank``, and the group's number of values as ``rank_total``."""
     group = [*by, "field"]
-    kind = dict(counts.dtypes)["value"]
-    if kind in _NARROW_INTEGERS:
+    if dict(counts.dtypes)["value"] in _NARROW_INTEGERS:
         # At most 65,536 slices of at most 65,536 distinct values each, whatever the data.
         sliced = with_expressions(counts, {SLICE: "shiftright(value, 16)"})
     else:
-        if kind in FLOATING_TYPES:
-            counts = with_expressions(counts, value="if(isnan(value), NULL, value)")
-        sliced = with_slices(materialize(counts, "value-counts"), group, ["value"])
+        sliced = with_slices(counts, group, ["value"])
     return running_sums(sliced, group, ["value"], {"rank": "if(value IS NULL, 0, row_count)"})
 
 

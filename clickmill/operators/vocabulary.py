@@ -1,4 +1,4 @@
-"""Vocabularies as tables of ``(field, token, ...)``. They grow with the log and are never collected."""
+"""Vocabularies as tables of ``(field, token, ...)``, since they grow with the log."""
 
 from __future__ import annotations
 
@@ -38,9 +38,10 @@ def with_missing_token(tokens: DataFrame, groups: DataFrame, fields: Sequence[st
 
 
 def build_vocabulary(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., field, token)``: the distinct tokens of each field and, always, the missing token."""
+    """``(by..., field, token)``: each field's distinct tokens and, always, the missing token."""
     groups = rows.select(*by).distinct() if by else rows.sparkSession.range(1, numPartitions=1)
-    return with_missing_token(logged_tokens(rows, fields, by).distinct(), groups.select(*by), fields)
+    tokens = logged_tokens(rows, fields, by).distinct()
+    return with_missing_token(tokens, groups.select(*by), fields)
 
 
 def vocabulary_sizes(vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -50,7 +51,7 @@ def vocabulary_sizes(vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def index_by_token(vocabulary: DataFrame) -> DataFrame:
-    """Add ``idx``: each field's tokens numbered from 1 by UTF-8 bytes, leaving 0 for unknown ones."""
+    """Add ``idx``: each field's tokens numbered from 1 by UTF-8 bytes; 0 is for unknown ones."""
     numbered = with_position(materialize(vocabulary, "vocabulary"), ["token"], ["field"], "idx")
     return with_expressions(numbered, idx="idx + 1")
 

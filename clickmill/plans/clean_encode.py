@@ -9,22 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.config import JobConfig
 from clickmill.functions.sql import array_of, expressions, quote, with_expressions
 from clickmill.operators import cleaning
-from clickmill.operators.counting import field_name, null_triage
-from clickmill.operators.encoding import Layout, assemble, with_slots
+from clickmill.operators.counting import field_name, triage_actions
+from clickmill.operators.encoding import Layout, assemble, densify, with_slots
 from clickmill.operators.splitting import balance_classes, with_random_fold
 from clickmill.operators.statistics import describe
 from clickmill.operators.vocabulary import index_by_frequency
 from clickmill.plans.folds import read_folds, write_folds
-from clickmill.plans.inputs import read_impressions
+from clickmill.plans.inputs import read_identified
 from clickmill.sources import folders
 from clickmill.sources.store import Replace, Store
+from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import materialize
 from clickmill.spec import FeatureSpec
 
 
 @dataclass(frozen=True)
 class EncodedFolds:
-    """Rows whose numbers are cleaned and whose categories are slots, with their layout and files."""
+    """Rows with cleaned numbers and with slots for categories, their layout and their files."""
 
     rows: DataFrame
     layout: Layout
@@ -55,10 +56,13 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
     What to drop or flag and the statistics of numbers come from the whole log. Modes and token
     indexes come from the balanced rows, which are the ones that a model will see.
     """
-    (key,), label, seed = config.key, config.roles.label, config.training.seed
-    log = read_impressions(spark, config, keyed=False).drop("shard")
+    label, seed = config.roles.label, config.training.seed
+    log, key = read_identified(spark, config, Effort.LIGHT)
+    log = log.drop("shard")
+    if config.source != "table":
+        log = materialize(log, "typed-log")
     fields = FeatureSpec.from_schema(log.schema, label, [key]).fields
-    actions = dict(null_triage(log, fields).select("field", "action").collect())
+    actions = triage_actions(log, fields)
     log = cleaning.flag_sparse(cleaning.drop_sparse(log, actions), actions)
     spec = FeatureSpec.from_schema(log.schema, label, [key])
 
@@ -76,6 +80,8 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
     name = store.new_folder()
     folder = f"{store.path}/{name}"
     vectors = assemble(slotted, layout).select("fold", label, "slots", "slot_values")
+    if config.dense_vectors:
+        vectors = densify(vectors, layout)
     if write_folds(vectors, f"{folder}/folds"):
         _check_one_fold(vectors, f"{folder}/folds")
     folders.write_json(spark, f"{folder}/layout.json", layout.to_json())
@@ -85,7 +91,10 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
 
 def _check_one_fold(vectors: DataFrame, root: str) -> None:
     fold = vectors.select("fold").first().fold
-    summary = expressions(records="count(*)", checksum="bit_xor(xxhash64(slots))")
+    # Records hold single precision, so both sides are compared in that.
+    types = {name: kind.replace("double", "float") for name, kind in vectors.dtypes}
+    stored = [f"cast({quote(name)} AS {kind})" for name, kind in types.items()]
+    summary = expressions(records="count(*)", checksum=f"bit_xor(xxhash64({', '.join(stored)}))")
     found = read_folds(vectors.sparkSession, root, vectors.schema, fold)
     if found.agg(*summary).first() != vectors.where(f"fold = {fold}").agg(*summary).first():
         raise RuntimeError(f"fold {fold} in {root} does not read back as it was written")

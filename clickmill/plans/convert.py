@@ -22,28 +22,24 @@ from clickmill.spec import RecordField
 LINES_PER_RECORD_FILE = 200_000
 _LINE_IF_FAULTY = "if(reason IS NULL, NULL, line)"
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 def split_log(
     rows: DataFrame, output: str, lines: int, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Write a log, in key order, as shard folders of ``lines`` lines; returns where each row went.
+    """Write a log, in key order, as shard folders of ``lines`` lines; says where each row went."""
+    return _write_shards(rows, [key], log_line(columns), output, lines)
 
-    The lines are shuffled only once. A shard that spans several slices of the sort gets a file
-    from each, and the names of these files sort in line order.
-    """
-    sliced = with_slices(rows, (), [quote(key)])
-    texts = sliced.select(key, SLICE, *expressions(file_no=SLICE, line=log_line(columns)))
-    placed, folder = with_new_shard(texts, key, lines), shard_folder("new_shard")
-    name = f"concat({folder}, '/raw/', {folder}, '-', lpad(file_no, 5, '0'), '.txt')"
-    ordered = placed.sortWithinPartitions(key)
-    write_files(ordered.select(*expressions({FILE: name}), "line"), output)
-    return placed.select(key, "new_shard", "line_no")
+
+def split_files(spark: SparkSession, root: str, pattern: str, output: str, lines: int) -> DataFrame:
+    """Like :func:`split_log`, for the lines of the text files below ``root`` that match."""
+    numbered = read_lines(spark, root, glob_pattern(pattern))
+    return _write_shards(numbered, ["path", "line_no"], r"concat(line, '\n')", output, lines)
 
 
 def sort_out_lines(store: Store, lines: DataFrame, schema: StructType, label: str, **notes) -> None:
-    """Add log lines to the typed table ``accepted``, by shard, or with a reason to ``quarantine``."""
+    """Add log lines to the typed table ``accepted``, or with a reason to ``quarantine``."""
     origin = [name for name in lines.columns if name != "line"]
     checked = with_expressions(validate_logs(lines, schema, label), line=_LINE_IF_FAULTY)
     checked = materialize(checked, "checked-lines")
@@ -78,7 +74,7 @@ def convert_lines(
     """Write numbered lines to ``<output>/records``, and list the unreadable ones in ``rejected``.
 
     Each stretch of ``lines_per_file`` lines of a file gives one record file, in line order. Returns
-    every line that is neither skipped nor empty, with its fields and ``out_file`` or its ``reason``.
+    every line that is neither skipped nor empty, with its fields and ``out_file`` or a ``reason``.
     """
     names = [field.name for field in fields]
     parsed = parse_quoted(lines.where(f"line_no > {skip_lines} AND line != ''"), fields, delimiter)
@@ -93,5 +89,22 @@ def convert_lines(
     written = write_record_files(ordered.select(FILE, *names), f"{output}/records")
     rejected = judged.where("reason IS NOT NULL").select("path", "line_no", "reason", "line")
     rejected.write.json(f"{output}/rejected")
-    log.info("converted %d lines; rejected ones are listed in %s/rejected", written, output)
+    logger.info("converted %d lines; rejected ones are listed in %s/rejected", written, output)
     return judged.select("path", "line_no", "reason", "out_file", *names)
+
+
+def _write_shards(
+    rows: DataFrame, key: Sequence[str], text: str, output: str, lines: int
+) -> DataFrame:
+    """Shuffle the lines only once.
+
+    A shard that spans several slices of the sort gets a file from each, and the names of these
+    files sort in line order.
+    """
+    sliced = with_slices(rows, (), [*map(quote, key)])
+    texts = sliced.select(*key, SLICE, *expressions(_file_no=SLICE, _text=text))
+    placed, folder = with_new_shard(texts, key, lines), shard_folder("new_shard")
+    name = f"concat({folder}, '/raw/', {folder}, '-', lpad(_file_no, 5, '0'), '.txt')"
+    ordered = placed.sortWithinPartitions(*key)
+    write_files(ordered.select(*expressions({FILE: name}), "_text"), output)
+    return placed.select(*key, "new_shard", "new_line_no")

@@ -2,42 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.operators.counting import label_ratio, null_triage, top_token_coverage
+from clickmill.config import JobConfig
+from clickmill.operators import counting
 from clickmill.operators.distributions import correlations, histograms, pair_density
 from clickmill.operators.statistics import describe, ranges
+from clickmill.plans.inputs import read_impressions
 from clickmill.sources.store import Replace, Store
+from clickmill.sources.workspace import materialize
 from clickmill.spec import FeatureSpec
 
 HISTOGRAM_BINS = 10
 TOP_TOKENS = 20
 
 
+def run_explore(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """Decide which fields to drop, flag or fill, and store the tables behind each plot."""
+    rows = read_impressions(spark, config)
+    if config.source != "table":
+        rows = materialize(rows, "typed-log")
+    return explore(Store(spark, config.folder("exploration")), rows, config.roles)
+
+
 def explore(store: Store, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Decide which fields to drop, flag or fill, and store the tables behind each plot.
+    """Store the null triage of all fields, and the distributions of the fields to fill.
 
-    Only the fields to fill are examined further. Returns one row per field with its nulls and
-    action, the fences of a number and the coverage of a category's most frequent tokens.
+    Returns one row per field with its nulls and action, the fences of a number and the coverage of
+    a category's most frequent tokens.
     """
-    triage = store.spark.createDataFrame(null_triage(rows, spec.fields).toArrow())
+    triage = store.spark.createDataFrame(counting.null_triage(rows, spec.fields).toArrow())
     to_fill = {row.field for row in triage.collect() if row.action == "fill"}
     numbers = [field for field in spec.numbers if field in to_fill]
     categories = [field for field in spec.categories if field in to_fill]
     extremes = ranges(rows, numbers)
     tables = {
         "triage": triage.coalesce(1),
-        "labels": label_ratio(rows, spec.label),
+        "labels": counting.label_ratio(rows, spec.label),
         "statistics": describe(rows, numbers),
         "histograms": histograms(rows, extremes, [HISTOGRAM_BINS]),
         "correlations": correlations(rows, numbers),
         "pair_density": pair_density(rows, extremes, HISTOGRAM_BINS),
-        "top_tokens": top_token_coverage(rows, categories, TOP_TOKENS),
+        "top_tokens": counting.top_token_coverage(rows, categories, TOP_TOKENS),
     }
     store.commit({name: Replace(table) for name, table in tables.items()})
 
     fences = store.read("statistics").select("field", "lower_fence", "upper_fence")
-    leaders = store.read("top_tokens").groupBy("field")
-    coverage = leaders.agg(F.max("coverage_pct").alias(f"top{TOP_TOKENS}_pct"))
+    coverage = counting.total_coverage(store.read("top_tokens"))
+    coverage = coverage.withColumnRenamed("coverage_pct", f"top{TOP_TOKENS}_pct")
     return triage.join(fences, "field", "left").join(coverage, "field", "left")

@@ -50,3 +50,11 @@ def learning_curves(lines: DataFrame, files_per_curve: int = CURVE_FILES) -> Dat
         f"min(loss) OVER ({curve}) AS min_loss",
         f"max(auc) OVER ({curve}) AS max_auc",
     )
+
+
+def best_of_runs(curves: DataFrame) -> DataFrame:
+    """Each run's folds and points, and the lowest loss and highest AUC on any of its curves."""
+    figures = expressions(
+        folds="count_if(point = 1)", points="count(*)", min_loss="min(loss)", max_auc="max(auc)"
+    )
+    return curves.groupBy("run_name").agg(*figures)

@@ -1,38 +1,85 @@
-"""The impressions that a configuration points to, as typed rows with a ``shard``."""
+"""The impressions that a configuration points to, as typed rows and as input of its model."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.config import JobConfig
-from clickmill.functions.sql import with_expressions
+from clickmill.functions.losses import is_binary
+from clickmill.functions.sql import quote, quote_all, with_expressions
 from clickmill.operators.click_history import with_click_history
+from clickmill.operators.conforming import with_defaults
 from clickmill.operators.joins import attach
-from clickmill.sources.delimited import scan_logs
+from clickmill.sources.delimited import infer_schema, scan_logs
 from clickmill.sources.tables import Effort, read_parquet, read_table
+from clickmill.spec import FeatureSpec
+
+# What identifies a row of a text log, which has no key of its own.
+LINE_KEY = ("path", "line_no")
+COMBINED_KEY = "row_id"
 
 
-def read_impressions(spark: SparkSession, config: JobConfig, keyed: bool = True) -> DataFrame:
-    """Read the configured source.
+def read_impressions(
+    spark: SparkSession, config: JobConfig, effort: Effort | None = None, labelled: bool = True
+) -> DataFrame:
+    """Read the configured source as rows with a ``shard``.
 
-    A job that only aggregates needs no ``keyed`` rows, which saves numbering the lines of text logs
-    and spreading a small table over the cores.
+    A job that works row by row names its ``effort`` and gets the configured key. One that only
+    aggregates does not, which saves numbering the lines of text logs.
     """
-    if config.source == "logs":
-        numbered = keyed and "line_no" in config.key
-        return scan_logs(spark, config.input, config.schema, numbered=numbered)
     if config.source == "table":
-        return read_parquet(spark, config.input, config.key, Effort.HEAVY if keyed else Effort.LIGHT)
+        return read_parquet(spark, config.input, config.key, effort or Effort.LIGHT)
     if config.source == "search":
         log = with_click_history(read_table(spark, config.input, "search_log"))
+        if labelled:
+            log = log.where(is_binary(quote(config.roles.label)))
         detailed = with_ad_details(log, config.input)
         return with_expressions(detailed, shard="unix_date(date(shown_at))")
-    raise ValueError(f"unknown source {config.source!r}; choose logs, table or search")
+    roles = config.roles
+    names = (roles.label, *roles.fields) if labelled else roles.fields
+    schema = config.schema or infer_schema(spark, config.input, names)
+    numbered = effort is not None and "line_no" in config.key
+    return scan_logs(spark, config.input, schema, () if labelled else [roles.label], numbered)
+
+
+def read_identified(
+    spark: SparkSession, config: JobConfig, effort: Effort, labelled: bool = True
+) -> tuple[DataFrame, str]:
+    """The impressions and the one column that identifies them, made of the key's if need be."""
+    key = config.key or LINE_KEY
+    rows = read_impressions(spark, replace(config, key=key), effort, labelled)
+    if len(key) == 1:
+        return rows, key[0]
+    combined = with_expressions(rows, _key=f"concat_ws(':', {quote_all(key)})").drop(*key)
+    return combined.withColumnRenamed("_key", COMBINED_KEY), COMBINED_KEY
 
 
 def with_ad_details(impressions: DataFrame, data_dir: str) -> DataFrame:
     """Add each search impression's business codes and headline and keyword vectors, where known."""
-    spark = impressions.sparkSession
-    ads = read_table(spark, data_dir, "ad_catalog").drop("bid_keywords")
-    keywords = read_table(spark, data_dir, "keyword_vectors")
-    return attach(attach(impressions, ads, ["ad_id"]), keywords, ["keyword"])
+    names = ("search_log", "ad_catalog", "keyword_vectors")
+    log, ads, keywords = (read_table(impressions.sparkSession, data_dir, name) for name in names)
+    with_ads = attach(impressions, ads.drop("bid_keywords"), ["ad_id"], skewed_like=log)
+    return attach(with_ads, keywords, ["keyword"], skewed_like=log)
+
+
+def model_spec(config: JobConfig) -> FeatureSpec:
+    """The selected features as the model sees them: each entry of a vector is a number."""
+    spec = config.selected
+    return FeatureSpec(spec.label, (*spec.numbers, *_vector_entries(config)), spec.categories)
+
+
+def model_input(rows: DataFrame, config: JobConfig) -> DataFrame:
+    """Rows with the columns of :func:`model_spec`, in their declared types and with defaults."""
+    conformed = with_defaults(rows, config.feature_fields)
+    return with_expressions(conformed, _vector_entries(config)).drop(*config.selected.vectors)
+
+
+def _vector_entries(config: JobConfig) -> dict[str, str]:
+    return {
+        f"{field.name}_{no}": f"{quote(field.name)}[{no}]"
+        for field in config.feature_fields
+        if field.name in config.selected.vectors
+        for no in range(field.length)
+    }

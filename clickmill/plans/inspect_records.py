@@ -24,9 +24,10 @@ def import_records(store: Store, root: str, fields: Sequence[RecordField]) -> Da
 
 
 def infer_record_schema(records: DataFrame) -> DataFrame:
-    """Per feature name and kind: the records that hold it, lack it or hold a NaN, and its lengths."""
+    """Per feature name and kind: the records that hold it, lack it or hold NaN, and its lengths."""
     features = records.where("fault IS NULL").selectExpr("posexplode_outer(features) AS (place, f)")
-    length = "coalesce(array_size(f.bytes_list), array_size(f.float_list), array_size(f.int64_list))"
+    sizes = (f"array_size(f.{kind}_list)" for kind in ("int64", "float", "bytes"))
+    length = f"coalesce({', '.join(sizes)})"
     kinds = features.groupBy(*expressions(feature="f.name", kind="f.kind")).agg(
         *expressions(
             records="count(*)",

@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.config import JobConfig
 from clickmill.models.scoring import Scorer
 from clickmill.models.stored import ClickModel
+from clickmill.models.training import TrainingRun
+from clickmill.plans.inputs import model_input, read_identified
+from clickmill.plans.prepare import fill_like_latest_shard
+from clickmill.plans.train import publish
+from clickmill.plans.vocabularies import VOCABULARY
 from clickmill.sources.store import Store
-from clickmill.sources.tables import Effort, read_parquet
+from clickmill.sources.tables import Effort
 
 # The header of a prediction file.
 PREDICTION_COLUMNS = ("Id", "Predicted")
 
+logger = logging.getLogger(__name__)
+
 
 def run_inference(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """Score ``inference.input``, write CSV files, and return the predictions as written.
+    """Score unlabelled impressions and write their click probabilities as CSV.
 
-    The model is the ``fold`` and ``step`` under ``inference.checkpoints``, or the tables in the
-    folder ``inference.weights``. Every task writes its own file, each with the header.
+    Every task writes its own file, each with the header. Returns the predictions as written.
     """
-    options, (key,) = config.inference, config.key
-    if "checkpoints" in options:
-        model = ClickModel.restore(spark, options["checkpoints"], options["fold"], options["step"])
+    wanted = config.inference
+    if not wanted.input:
+        raise ValueError("the configuration names no inference.input")
+    unlabelled = replace(config, input=wanted.input)
+    rows, key = read_identified(spark, unlabelled, Effort.HEAVY, labelled=False)
+    if wanted.weights:
+        model = ClickModel.from_tables(spark, wanted.weights, config.roles)
+    elif wanted.checkpoints:
+        model = ClickModel.restore(spark, wanted.checkpoints, wanted.fold, wanted.step)
     else:
-        model = ClickModel.from_tables(spark, options["weights"], config.roles)
-    rows = read_parquet(spark, options["input"], [key], Effort.HEAVY)
+        model, rows = _own_model(spark, config), _as_in_training(rows, config)
     scored = Scorer(model, key).probabilities(rows)
     predictions = scored.select(key, "score").toDF(*PREDICTION_COLUMNS)
 
@@ -33,4 +47,16 @@ def run_inference(spark: SparkSession, config: JobConfig) -> DataFrame:
     folder = store.new_folder()
     predictions.write.csv(f"{store.path}/{folder}", header=True)
     store.commit({}, folder=folder)
+    logger.info("wrote the predictions to %s/%s", store.path, folder)
     return spark.read.csv(f"{store.path}/{folder}", predictions.schema, header=True)
+
+
+def _own_model(spark: SparkSession, config: JobConfig) -> ClickModel:
+    run = TrainingRun(Store(spark, config.folder("models")))
+    vocabulary = Store(spark, config.folder(VOCABULARY)).read(VOCABULARY)
+    return publish(run, vocabulary, config.folder("checkpoints"), config.inference.fold)
+
+
+def _as_in_training(rows: DataFrame, config: JobConfig) -> DataFrame:
+    filled = fill_like_latest_shard(rows, config) if config.train_from == "records" else rows
+    return model_input(filled, config)

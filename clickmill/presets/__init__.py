@@ -1,14 +1,11 @@
 """Configurations and column descriptions for display-ad and search-ad logs."""
 
-from pathlib import Path
-
-from clickmill.config import JobConfig, load_config
+from clickmill.config import PRESET_FOLDER, JobConfig, load_config
 from clickmill.spec import FeatureSpec
 
-FOLDER = Path(__file__).parent
-DISPLAY = FeatureSpec.from_json(FOLDER / "display_roles.json")
+DISPLAY = FeatureSpec.from_json(PRESET_FOLDER / "display_roles.json")
 
 
 def preset(name: str, **overrides) -> JobConfig:
     """The configuration ``<name>.toml`` of this folder, with some entries replaced."""
-    return load_config(FOLDER / f"{name}.toml", **overrides)
+    return load_config(PRESET_FOLDER / f"{name}.toml", **overrides)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.functions.sql import expressions
 from clickmill.operators import cleaning, splitting
-from clickmill.operators.counting import null_counts, null_triage
+from clickmill.operators.counting import null_counts, triage_actions
 from clickmill.operators.statistics import describe
 from clickmill.plans import prepare
 from clickmill.plans.profile import run_profile
@@ -31,7 +31,7 @@ from clickmill.queries.shared import (
     widened,
 )
 from clickmill.sources.store import Replace
-from clickmill.sources.tables import read_table
+from clickmill.sources.tables import Effort, read_table
 from clickmill.spec import FeatureSpec
 
 _FILLED_TOKENS = each("coalesce({f}, '__MISSING__') AS {f}", CATEGORIES)
@@ -43,7 +43,8 @@ def _with_statistics(rows: str, fitted_on: str, by: str = "") -> str:
     """DuckDB rows with the statistics of each number ``f`` in a struct ``s_f``."""
     figures = "fill_value, mean, stddev, min_value, max_value, median, lower_fence, upper_fence"
     structs = each(f"max(struct_pack({figures})) FILTER (field = '{{f}}') AS s_{{f}}", NUMBERS)
-    wide = f"(SELECT {by and by + ','} {structs} FROM {number_statistics(fitted_on, by)} GROUP BY ALL)"
+    fitted = number_statistics(fitted_on, by)
+    wide = f"(SELECT {by and by + ','} {structs} FROM {fitted} GROUP BY ALL)"
     return f"{rows} LEFT JOIN {wide} " + (f"USING ({by})" if by else "ON true")
 
 
@@ -81,7 +82,28 @@ def fill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FILL_PLAN_SQL = f"""
-SELECT shard, field, total, nulls, mode, strategy, fill_value FROM {number_statistics(by="shard")}"""
+SELECT shard, field, total, nulls, mode, strategy, fill_value
+FROM {number_statistics(by="shard")}"""
+
+
+def attach_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row with the mean and deviation of each number in its shard; 0 and 1 where absent."""
+    log, defaults = train_log(spark, data_dir), {"mean": 0, "stddev": 1}
+    fitted = describe(log, NUMBERS, ["shard"])
+    attached = cleaning.attach_statistics(log, fitted, NUMBERS, list(defaults), ["shard"])
+    columns = {
+        f"{field}_{name}": f"coalesce(`{name}({field})`, {default})"
+        for field in NUMBERS
+        for name, default in defaults.items()
+    }
+    return attached.select(KEY, "shard", *expressions(columns))
+
+
+_MOMENTS = "coalesce(s_{f}.mean, 0) AS {f}_mean, coalesce(s_{f}.stddev, 1) AS {f}_stddev"
+
+SHARD_MOMENTS_SQL = f"""
+SELECT row_id, shard, {each(_MOMENTS, NUMBERS)}
+FROM {_with_statistics("train_log", "train_log", "shard")}"""
 
 
 def impute_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,13 +143,25 @@ SELECT field, count(*) AS total, count(*) - count(value) AS nulls
 FROM {cells("filled", (LABEL, *FIELDS))} GROUP BY field"""
 
 
+def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without the fields that are mostly missing; its columns depend on the data."""
+    log = train_log(spark, data_dir)
+    return cleaning.drop_sparse(log, triage_actions(log, FIELDS))
+
+
+def presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log with '0' or '1' in place of each half-missing field; its types depend on the data."""
+    log = train_log(spark, data_dir)
+    return cleaning.flag_sparse(log, triage_actions(log, FIELDS))
+
+
 def cleanup_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log without its mostly missing fields and with flags for the half-missing ones.
 
     The stored columns depend on the data, so the result shows all fields as text.
     """
-    log, store = train_log(spark, data_dir), new_store(spark, "cleaned-log")
-    actions = dict(null_triage(log, FIELDS).select("field", "action").collect())
+    actions = triage_actions(train_log(spark, data_dir), FIELDS)
+    log, store = train_log(spark, data_dir, Effort.MODERATE), new_store(spark, "cleaned-log")
     cleaned = cleaning.flag_sparse(cleaning.drop_sparse(log, actions), actions)
     store.commit({"log": Replace(cleaned)})
     texts = {field: f"string({'NULL' if actions[field] == 'drop' else field})" for field in FIELDS}
@@ -162,7 +196,8 @@ SELECT row_id, label, {widened("token", CATEGORIES)} FROM filled GROUP BY row_id
 def impute_median_floor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number with the median in place of null and 0 in place of a negative value."""
     log = train_log(spark, data_dir).select(KEY, *NUMBERS)
-    return cleaning.apply_statistics(log, describe(log, NUMBERS), NUMBERS, cleaning.MEDIAN_AND_FLOOR)
+    fitted = describe(log, NUMBERS)
+    return cleaning.apply_statistics(log, fitted, NUMBERS, cleaning.MEDIAN_AND_FLOOR)
 
 
 _FLOORED = "if({f} IS NULL, coalesce(s_{f}.median, 0), greatest({f}, 0))"

@@ -52,11 +52,23 @@ SELECT field, list_position({list(FIELDS)}, field) - 1 AS field_no, role, width,
 FROM widths"""
 
 
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category of every impression as a one-hot vector, most frequent token first."""
+    index, layout = _frequency_layout(spark, data_dir)
+    return encoding.one_hot(train_log(spark, data_dir, Effort.MODERATE), index, layout, KEY)
+
+
+ONE_HOT_SLOTS_SQL = f"""
+SELECT row_id, field, width, idx AS slot
+FROM (SELECT *, coalesce(value, '__MISSING__') AS token
+      FROM {cells("train_log", CATEGORIES, "row_id")})
+JOIN ({FREQUENCY_INDEX_SQL}) USING (field, token) JOIN ({FEATURE_LAYOUT_SQL}) USING (field)"""
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One sparse vector per impression: the numbers, then a one-hot block per category."""
-    index = vocabulary.index_by_frequency(train_log(spark, data_dir), CATEGORIES)
-    index, log = materialize(index, "token-index"), train_log(spark, data_dir, Effort.MODERATE)
-    layout = encoding.Layout.of(DISPLAY, index)
+    index, layout = _frequency_layout(spark, data_dir)
+    log = train_log(spark, data_dir, Effort.MODERATE)
     vectors = encoding.assemble(encoding.with_slots(log, index, layout, KEY), layout)
     return vectors.select(KEY, LABEL, "width", "slots", "slot_values")
 
@@ -146,3 +158,9 @@ LEFT JOIN {RANKED_TOKENS} USING (field, token) GROUP BY row_id"""
 def clean_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write balanced, cleaned, one-hot encoded folds, and list each kept row field by field."""
     return run_clean_encode(spark, table_config(spark, data_dir)).by_field(KEY)
+
+
+def _frequency_layout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, encoding.Layout]:
+    index = vocabulary.index_by_frequency(train_log(spark, data_dir), CATEGORIES)
+    stored = materialize(index, "token-index")
+    return stored, encoding.Layout.of(DISPLAY, stored)

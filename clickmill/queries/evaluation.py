@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import metrics
-from clickmill.plans.history_report import learning_curves
+from clickmill.plans.history_report import best_of_runs, learning_curves
 from clickmill.queries.shared import CLASS_WEIGHTS, KEY, LABEL, new_store, train_log
 from clickmill.sources.store import Replace
 from clickmill.sources.tables import read_table
@@ -15,7 +15,8 @@ RUN_AND_FOLD = ("run_name", "fold")
 _CLIPPED = "least(greatest(score, 1e-7), 1 - 1e-7)"
 ROW_LOSS = f"-ln(if(label = 1, {_CLIPPED}, 1 - {_CLIPPED}))"
 _USABLE_SCORES = """(
-    SELECT run_name, fold, score, if(label IN (0, 1) AND score BETWEEN 0 AND 1, label, NULL) AS label
+    SELECT run_name, fold, score,
+           if(label IN (0, 1) AND score BETWEEN 0 AND 1, label, NULL) AS label
     FROM holdout_scores)"""
 
 
@@ -88,15 +89,19 @@ def evaluate_chunks(
 ) -> DataFrame:
     """Store the loss and ROC area of each fold's consecutive chunks, up to the first NaN."""
     scores, store = read_table(spark, data_dir, "holdout_scores"), new_store(spark, "evaluation")
-    chunks = metrics.evaluate_chunks(scores, RUN_AND_FOLD, "score_id", chunk_rows, 5, drop_remainder)
-    store.commit({"chunks": Replace(chunks, "concat(run_name, '.fold', fold)")})
+    chunks = metrics.evaluate_chunks(
+        scores, RUN_AND_FOLD, "score_id", chunk_rows, thresholds=5, drop_remainder=drop_remainder
+    )
+    folder = "concat(left(url_encode(run_name), 64), '.fold', fold)"
+    store.commit({"chunks": Replace(chunks, folder)})
     return store.read("chunks")
 
 
 CHUNK_METRICS_SQL = f"""
 WITH chunked AS (
     SELECT *, 5 AS thresholds,
-           (row_number() OVER (PARTITION BY run_name, fold ORDER BY score_id) - 1) // 128 AS chunk_no
+           (row_number() OVER (PARTITION BY run_name, fold ORDER BY score_id) - 1) // 128
+               AS chunk_no
     FROM holdout_scores WHERE label IN (0, 1) AND score IS NOT NULL
 ), losses AS (
     SELECT run_name, fold, chunk_no, count(*) AS row_count, avg({ROW_LOSS}) AS log_loss,
@@ -104,7 +109,8 @@ WITH chunked AS (
     FROM chunked GROUP BY ALL
 )
 SELECT run_name, fold, chunk_no, row_count, log_loss, auc_upper
-FROM losses JOIN {grid_areas("chunked", "run_name, fold, chunk_no")} USING (run_name, fold, chunk_no)
+FROM losses
+JOIN {grid_areas("chunked", "run_name, fold, chunk_no")} USING (run_name, fold, chunk_no)
 QUALIFY bool_and(sound) OVER (PARTITION BY run_name, fold ORDER BY chunk_no)"""
 
 
@@ -122,7 +128,8 @@ SELECT * FROM (
     FROM ({LOG_LOSS_SQL}) WHERE row_count > 0 GROUP BY run_name
 )
 JOIN (SELECT run_name, avg({ROW_LOSS}) AS pooled_loss FROM usable GROUP BY 1) USING (run_name)
-JOIN (SELECT run_name, avg({ROW_LOSS}) AS baseline_loss FROM constant GROUP BY 1) USING (run_name)"""
+JOIN (SELECT run_name, avg({ROW_LOSS}) AS baseline_loss FROM constant GROUP BY 1) USING (run_name)
+"""
 
 
 def trivial_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +152,18 @@ WITH files AS (
     WHERE regexp_full_match(path, '[^/]+/fold[0-9]+/history/history[0-9]+\.csv') GROUP BY path
     QUALIFY row_number() OVER (PARTITION BY run_name, fold ORDER BY file_no, path) <= 51
 )
-SELECT run_name, fold, row_number() OVER (curve ORDER BY file_no, path)::INT AS point, file_no, loss,
-       if(isfinite(second), second, NULL) AS auc, min(loss) OVER curve AS min_loss,
+SELECT run_name, fold, row_number() OVER (curve ORDER BY file_no, path)::INT AS point, file_no,
+       loss, if(isfinite(second), second, NULL) AS auc, min(loss) OVER curve AS min_loss,
        max(auc) OVER curve AS max_auc
 FROM files WHERE isfinite(loss) WINDOW curve AS (PARTITION BY run_name, fold)"""
+
+
+def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best loss and AUC that every earlier run reached in any of its folds."""
+    return best_of_runs(history_report_job(spark, data_dir))
+
+
+BEST_OF_RUNS_SQL = f"""
+SELECT run_name, count(DISTINCT fold) AS folds, count(*) AS points, min(loss) AS min_loss,
+       max(auc) AS max_auc
+FROM ({LEARNING_CURVES_SQL}) GROUP BY run_name"""

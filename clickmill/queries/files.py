@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.functions.sql import expressions
+from clickmill.operators.splitting import with_new_shard
 from clickmill.plans import convert, inspect_records
 from clickmill.presets import preset
 from clickmill.queries.shared import (
@@ -47,6 +49,18 @@ def scan_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 TYPED_LOG_LINES_SQL = f"SELECT * FROM {RAW_LOG}"
 
 
+def scan_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard folders that hold logs, with the files, rows and bytes of each."""
+    root = raw_logs_config(spark, data_dir).input
+    return delimited.shard_inventory(read_lines(spark, root, delimited.LOG_FILES, numbered=False))
+
+
+SHARD_INVENTORY_SQL = f"""
+SELECT shard, count(DISTINCT path) AS files, count(*) AS row_count,
+       sum(strlen(line))::BIGINT AS text_bytes
+FROM {RAW_LOG_LINES} WHERE NOT blank GROUP BY shard"""
+
+
 def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid log lines as a typed table, and return the quarantined rest."""
     lines = delimited.log_lines(read_table(spark, data_dir, "raw_lines"))
@@ -55,7 +69,7 @@ def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("quarantine").drop("shard")
 
 
-_UNREADABLE = "CASE WHEN parts[{n}] != '' AND " + strict_integer("parts[{n}]") + " IS NULL THEN '{f}' END"
+_UNREADABLE = "if(parts[{n}] != '' AND " + strict_integer("parts[{n}]") + " IS NULL, '{f}', NULL)"
 
 JUDGED_LOG_LINES = f"""(
     SELECT *, coalesce({each(_UNREADABLE, (LABEL, *NUMBERS))}) AS unreadable,
@@ -67,7 +81,8 @@ JUDGED_LOG_LINES = f"""(
 
 QUARANTINED_LINES_SQL = f"""
 SELECT path, line_no, reason,
-       CASE reason WHEN 'bad_integer' THEN unreadable WHEN 'bad_label' THEN 'label' END AS field, line
+       CASE reason WHEN 'bad_integer' THEN unreadable WHEN 'bad_label' THEN 'label' END AS field,
+       line
 FROM {JUDGED_LOG_LINES} WHERE reason IS NOT NULL"""
 
 
@@ -94,8 +109,9 @@ GROUP BY column_no"""
 
 def split_log_job(spark: SparkSession, data_dir: str, lines: int = 10_000) -> DataFrame:
     """Cut the ordered log into shard folders of equal length, and say where each row went."""
-    log, output = train_log(spark, data_dir), scratch(spark, "shards")
-    return convert.split_log(log, output, lines, KEY, (LABEL, *FIELDS))
+    log, output = train_log(spark, data_dir, Effort.MODERATE), scratch(spark, "shards")
+    placed = convert.split_log(log, output, lines, KEY, (LABEL, *FIELDS))
+    return placed.withColumnRenamed("new_line_no", "line_no")
 
 
 NEW_SHARDS_SQL = """
@@ -103,6 +119,18 @@ SELECT row_id, (place // 10000)::INT AS new_shard, (place % 10000 + 1)::INT AS l
 FROM (SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS place FROM train_log)"""
 
 
+def split_shards(spark: SparkSession, data_dir: str, lines: int = 10_000) -> DataFrame:
+    """The lines and the range of ids that each shard would get, without writing anything."""
+    placed = with_new_shard(train_log(spark, data_dir).select(KEY), [KEY], lines)
+    figures = expressions(lines="count(*)", first_row_id=f"min({KEY})", last_row_id=f"max({KEY})")
+    return placed.groupBy("new_shard").agg(*figures)
+
+
+SHARD_RANGES_SQL = f"""
+SELECT new_shard, count(*) AS lines, min(row_id) AS first_row_id, max(row_id) AS last_row_id
+FROM ({NEW_SHARDS_SQL}) GROUP BY new_shard"""
+
+
 def convert_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the comma-separated exports to record files, setting bad lines aside."""
     root = unpack_lines(read_table(spark, data_dir, "csv_lines"), scratch(spark, "exports"))
@@ -112,6 +140,7 @@ def convert_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return converted.withColumn("reason", rejected).withColumnRenamed("reason", "rejected")
 
 
+_EXPORT_NAMES = [field.name for field in EXPORT_FIELDS]
 _SEVEN_FIELDS = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * 7)
 
 CONVERTED_LINES_SQL = f"""
@@ -126,17 +155,31 @@ WITH split AS (
            {strict_integer("f[5]", "BIGINT")} AS ad_position, f[6] AS biz_ctgr_nm,
            CASE WHEN regexp_full_match(f[7], '{_NUMBER}') AND isfinite(try_cast(f[7] AS FLOAT))
                 THEN try_cast(f[7] AS FLOAT) END AS bid,
-           NOT well_formed OR {each("(f[{n}] IS NULL) != ({f} IS NULL)", [f.name for f in EXPORT_FIELDS], " OR ")}
+           NOT well_formed OR {each("(f[{n}] IS NULL) != ({f} IS NULL)", _EXPORT_NAMES, " OR ")}
                AS rejected
     FROM split
 )
 SELECT path, line_no, rejected,
-       if(rejected, NULL, parse_filename(path, true) || '.' || (line_no - 2) // 200000 || '.tfrecord')
-           AS out_file,
-       {each("if(rejected, NULL, {f}) AS {f}", [f.name for f in EXPORT_FIELDS])}
+       if(rejected, NULL,
+          parse_filename(path, true) || '.' || (line_no - 2) // 200000 || '.tfrecord') AS out_file,
+       {each("if(rejected, NULL, {f}) AS {f}", _EXPORT_NAMES)}
 FROM typed"""
 
 
+def convert_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the exported lines to record files, and read every record back from its file."""
+    lines, output = read_table(spark, data_dir, "csv_lines"), scratch(spark, "converted")
+    convert.convert_lines(lines, EXPORT_FIELDS, output)
+    return records.read_sound_records(spark, f"{output}/records", EXPORT_FIELDS)
+
+
+CONVERTED_RECORDS_SQL = f"""
+SELECT out_file AS record_file,
+       row_number() OVER (PARTITION BY out_file ORDER BY path, line_no) AS record_no,
+       {each("{f}", _EXPORT_NAMES)}
+FROM ({CONVERTED_LINES_SQL}) WHERE NOT rejected"""
+
+
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ad catalog as record files, and list every value that those files hold."""
     root = scratch(spark, "ad-records")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.operators import counting, distributions, sketches, statistics
 from clickmill.operators.ordering import first_rows, with_position
@@ -20,12 +21,15 @@ from clickmill.queries.shared import (
     RANKED_TOKENS,
     RAW_LOG,
     cells,
+    each,
     new_store,
     number_statistics,
     raw_logs_config,
+    table_config,
     train_log,
+    unlabelled_log,
 )
-from clickmill.sources.store import Append
+from clickmill.sources.store import Append, Store
 from clickmill.sources.tables import Effort
 
 
@@ -71,6 +75,23 @@ def mode_and_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 MODE_AND_NULLS_SQL = f"SELECT shard, field, mode, nulls FROM {number_statistics(by='shard')}"
 
 
+def null_percentages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field's null percentage in the labelled week, highest first, and on the next day."""
+    week, day = (
+        counting.null_percentages(log(spark, data_dir), FIELDS).select("field", "null_pct")
+        for log in (train_log, unlabelled_log)
+    )
+    both = week.join(day.withColumnRenamed("null_pct", "next_day_pct"), "field")
+    return both.orderBy(F.desc("null_pct"), "field")
+
+
+_DAY_AS_TEXT = f"(SELECT {each('{f}::VARCHAR AS {f}', FIELDS)} FROM test_log)"
+
+NULL_PERCENTAGES_SQL = f"""
+SELECT field, null_pct, floor(avg((value IS NULL)::INT) * 10000) / 100 AS next_day_pct
+FROM {NULL_TRIAGE} JOIN {cells(_DAY_AS_TEXT, FIELDS)} USING (field) GROUP BY ALL"""
+
+
 def null_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field's null percentage and rank, and whether to drop, flag or fill it."""
     return counting.null_triage(train_log(spark, data_dir), FIELDS)
@@ -102,7 +123,8 @@ def quartile_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUARTILE_FENCES_SQL = f"""
 SELECT field, present, q1, median AS q2, q3, lower_fence, upper_fence,
-       count(*) FILTER (value < lower_fence) AS below, count(*) FILTER (value > upper_fence) AS above
+       count(*) FILTER (value < lower_fence) AS below,
+       count(*) FILTER (value > upper_fence) AS above
 FROM {number_statistics()} JOIN {cells("train_log", NUMBERS)} USING (field) GROUP BY ALL"""
 
 
@@ -150,7 +172,8 @@ def pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAIR_DENSITY_SQL = f"""
 WITH v AS (
-    SELECT row_id, field, least(coalesce(above * 10 // span, 0), 9)::INT AS bin FROM {_RANGED_VALUES}
+    SELECT row_id, field, least(coalesce(above * 10 // span, 0), 9)::INT AS bin
+    FROM {_RANGED_VALUES}
 )
 SELECT x.field AS field_x, y.field AS field_y, x.bin AS bin_x, y.bin AS bin_y, count(*) AS row_count
 FROM v x JOIN v y USING (row_id) WHERE x.field[2:]::INT < y.field[2:]::INT GROUP BY ALL"""
@@ -185,6 +208,15 @@ SELECT field, token_rank, token, row_count, row_count / present AS share,
 FROM {RANKED_TOKENS} WHERE token_rank <= 20"""
 
 
+def top_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The percentage of every category's non-null rows that its 20 most frequent tokens cover."""
+    return counting.total_coverage(top_categories(spark, data_dir))
+
+
+TOP_COVERAGE_SQL = f"""
+SELECT field, max(coverage_pct) AS coverage_pct FROM ({TOP_CATEGORIES_SQL}) GROUP BY field"""
+
+
 def head_rows(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The first rows of the log in time order, as a preview."""
     return first_rows(train_log(spark, data_dir), KEY, count)
@@ -199,11 +231,10 @@ def explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EXPLORATION_SQL = f"""
-SELECT t.*, s.lower_fence, s.upper_fence, c.top20_pct
+SELECT t.*, s.lower_fence, s.upper_fence, c.coverage_pct AS top20_pct
 FROM {NULL_TRIAGE} t
 LEFT JOIN {number_statistics()} s ON s.field = t.field AND action = 'fill'
-LEFT JOIN (SELECT field, max(coverage_pct) AS top20_pct FROM ({TOP_CATEGORIES_SQL}) GROUP BY field) c
-       ON c.field = t.field AND action = 'fill'"""
+LEFT JOIN ({TOP_COVERAGE_SQL}) c ON c.field = t.field AND action = 'fill'"""
 
 
 def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +262,15 @@ FROM labels JOIN fields USING (shard)"""
 SHARD_PROFILES_SQL = _shard_profiles(RAW_LOG)
 
 
+def profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the profile of the labelled log's shards, and load it as a later job would."""
+    stored = profile.run_profile(spark, table_config(spark, data_dir))
+    return profile.profile_report(Store(spark, stored.path))
+
+
+STORED_PROFILE_SQL = _shard_profiles("train_log")
+
+
 def refresh_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the earlier half of the log, then bring the store up to date with the rest."""
     log, store = train_log(spark, data_dir), new_store(spark, "profile")
@@ -261,7 +301,7 @@ def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocab_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each vocabulary grows from shard to shard, from stored sketches that new shards add to."""
+    """How each vocabulary grows from shard to shard, from sketches that are stored per shard."""
     store = new_store(spark, "token-sketches")
     summaries = sketches.token_sketches(train_log(spark, data_dir), CATEGORIES)
     store.commit({"sketches": Append(summaries)})

@@ -35,7 +35,8 @@ def _weighted_tokens(table: str) -> str:
            coalesce(own.linear_weight, other.linear_weight)::DOUBLE AS linear_weight,
            coalesce(own.embedding, other.embedding)::DOUBLE[] AS embedding
     FROM {cells(table, CATEGORIES, "row_id")} v
-    LEFT JOIN token_weights own ON own.field = v.field AND own.token = coalesce(value, '__MISSING__')
+    LEFT JOIN token_weights own
+           ON own.field = v.field AND own.token = coalesce(value, '__MISSING__')
     JOIN token_weights other ON other.field = v.field AND other.token = '[UNK]')"""
 
 

@@ -26,7 +26,7 @@ def conform_to_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = [field for field in config.records if field.name not in config.roles.numbers]
     impressions = click_history.distinct_impressions(log, "clicked", *click_history.KEY_COLUMNS)
     conformed = conform(with_ad_details(impressions, data_dir), fields)
-    rejected = conformed.where("rejected_field IS NOT NULL").select("impression_id", "rejected_field")
+    rejected = conformed.select("impression_id", "rejected_field").dropna()
     new_store(spark, "conformed").commit({"rejected": Replace(rejected)})
     accepted = conformed.where("rejected_field IS NULL")
     return accepted.select("impression_id", *(field.name for field in fields))
@@ -52,11 +52,12 @@ def position_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 POSITION_CLICK_RATES_SQL = f"""
 SELECT channel_id, ad_position, count(*) AS imp, sum(clicked)::BIGINT AS clk,
        avg(clicked) AS chnlxposition_ctr, sum(clk) OVER same / sum(imp) OVER same AS position_ctr
-FROM {COUNTED_IMPRESSIONS} GROUP BY channel_id, ad_position WINDOW same AS (PARTITION BY ad_position)"""
+FROM {COUNTED_IMPRESSIONS} GROUP BY channel_id, ad_position
+WINDOW same AS (PARTITION BY ad_position)"""
 
 
 def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Impressions, clicks, click rate and COEC of each ad and its crosses with channel and keyword."""
+    """Impressions, clicks, click rate and COEC of each ad, alone and by channel and keyword."""
     return click_history.click_history(read_table(spark, data_dir, "search_log"))
 
 
@@ -104,7 +105,7 @@ FROM shown {"".join(_known_history(name, keys) for name, keys in _ALL_KEY_SETS.i
 
 
 def upsert_click_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily counts after merging the earlier and then the later half of the deliveries."""
+    """The stored daily counts after merging the earlier and then the later deliveries."""
     log, store = read_table(spark, data_dir, "search_log"), new_store(spark, "daily-clicks")
     days = delivery_days(log)
     for deliveries in (days[: len(days) // 2], days[len(days) // 2 :]):

@@ -65,7 +65,7 @@ def widened(value: str, fields: Sequence[str]) -> str:
 
 
 def number_statistics(table: str = "train_log", by: str = "") -> str:
-    """A DuckDB subquery with the statistics, fences and fill of every number, optionally by group."""
+    """A DuckDB subquery with the statistics, fences and fill of every number and group."""
     return f"""(
     WITH sorted AS (
         SELECT {by and by + ","} field, count(*) AS total, count(value) AS present,
@@ -76,7 +76,8 @@ def number_statistics(table: str = "train_log", by: str = "") -> str:
     ), picked AS (
         SELECT *, vs[1] AS min_value, vs[-1] AS max_value, vs[(present + 3) // 4] AS q1,
                vs[(present + 1) // 2] AS median, vs[(3 * present + 3) // 4] AS q3,
-               list_min([[-e.value::BIGINT, e.key] FOR e IN map_entries(frequencies)])[2]::INT AS mode,
+               list_min([[-e.value::BIGINT, e.key] FOR e IN map_entries(frequencies)])[2]::INT
+                   AS mode,
                sign(value_sum) * ((abs(value_sum) * 200 + present) // (2 * present)) / 100 AS mean
         FROM sorted
     ), planned AS (
@@ -114,7 +115,8 @@ NULL_TRIAGE = f"""(
     SELECT field, nulls, floor(nulls / total * 10000) / 100 AS null_pct,
            row_number() OVER (ORDER BY null_pct DESC, list_position({list(FIELDS)}, field))::INT
                AS null_rank,
-           CASE WHEN null_pct > 70 THEN 'drop' WHEN null_pct > 40 THEN 'flag' ELSE 'fill' END AS action
+           CASE WHEN null_pct > 70 THEN 'drop' WHEN null_pct > 40 THEN 'flag' ELSE 'fill' END
+               AS action
     FROM (SELECT field, count(*) AS total, count(*) - count(value) AS nulls
           FROM {cells(LOG_AS_TEXT, FIELDS)} GROUP BY field))"""
 

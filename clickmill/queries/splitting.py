@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import splitting
+from clickmill.operators.counting import label_counts
 from clickmill.plans.folds import read_folds, write_folds
 from clickmill.queries.shared import (
     CLASS_WEIGHTS,
@@ -56,6 +57,20 @@ def partition_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 SHARD_FOLDS_SQL = f"SELECT DISTINCT shard, fold FROM {FOLDED_LOG}"
 
 
+def write_shard_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each fold of whole shards as its own Parquet data set, and count what they hold."""
+    folded = splitting.with_shard_fold(train_log(spark, data_dir), FOLDS)
+    store = new_store(spark, "folds")
+    store.commit({"log": Replace(folded, "fold")})
+    return label_counts(store.read("log"), LABEL, ["fold"])
+
+
+FOLD_LABEL_COUNTS_SQL = f"""
+SELECT fold, count(*) AS total, count(*) FILTER (label = 1) AS clicked,
+       count(*) FILTER (label = 0) AS non_clicked
+FROM {FOLDED_LOG} GROUP BY fold"""
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row with the training weight of its label."""
     log = train_log(spark, data_dir).select(KEY, LABEL)

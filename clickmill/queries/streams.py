@@ -30,7 +30,7 @@ from clickmill.streaming.replay import files_per_batch, replay
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the raw log files as a stream, and count each shard's accepted and quarantined lines."""
+    """Ingest the raw log files as a stream, and count the accepted and quarantined lines."""
     config, path = raw_logs_config(spark, data_dir), scratch(spark, "ingested")
     files, _ = folders.measure(spark, config.input)
     lines = stream_lines(spark, config.input, LOG_FILES, files_per_batch(files))
@@ -49,7 +49,7 @@ FROM {JUDGED_LOG_LINES} WHERE NOT blank GROUP BY shard"""
 
 
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label counts and running statistics of every number per shard, kept up to date by a stream."""
+    """Label counts and running statistics of every shard and number, kept by a stream."""
     log, path = train_log(spark, data_dir), scratch(spark, "running-profile")
     stream = replay(log.select("shard", LABEL, *NUMBERS))
     jobs.profile_numbers(stream, path, DISPLAY).awaitTermination()

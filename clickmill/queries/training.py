@@ -14,11 +14,19 @@ from clickmill.models.scoring import Scorer
 from clickmill.models.settings import Recipe
 from clickmill.models.training import TrainingRun
 from clickmill.models.trees import CategoryEncoding, TreeSettings
-from clickmill.operators.splitting import HELD_OUT, TRAINING, labelled, with_shard_fold
+from clickmill.operators.splitting import (
+    HELD_OUT,
+    HELD_OUT_FOLD,
+    TRAINING,
+    labelled,
+    shard_folds,
+    with_shard_fold,
+)
 from clickmill.operators.vocabulary import build_vocabulary
 from clickmill.plans import baselines, model_search
 from clickmill.plans.chain import run_chain
 from clickmill.plans.cross_validate import fold_report, run_cross_validation
+from clickmill.plans.predict import run_inference
 from clickmill.plans.train import publish, start_training
 from clickmill.presets import DISPLAY, preset
 from clickmill.queries.shared import (
@@ -52,7 +60,30 @@ def raw_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw log files to two evaluated models, each stage handing over through files."""
     config = raw_logs_config(spark, data_dir, "display_chain")
     run_chain(spark, config)
-    return fold_report(spark, config)
+    profiled = Store(spark, config.folder("profile")).read("counts")
+    return fold_report(spark, config, shard_folds(profiled, config.folds))
+
+
+def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+    """Each fold's loss and ROC area under models that learn straight from the table."""
+    config = table_config(spark, data_dir, train_from="input", folds=folds)
+    run_cross_validation(spark, config)
+    return fold_report(spark, config, shard_folds(train_log(spark, data_dir), folds))
+
+
+def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the whole labelled week, and write the prediction file for the following day."""
+    log, recipe = train_log(spark, data_dir, Effort.MODERATE), preset("display_table").recipe
+    run = start_training(new_store(spark, "run"), log, recipe, [KEY]).train()
+    root = scratch(spark, "checkpoints")
+    publish(run, build_vocabulary(log, recipe.spec.categories), root)
+    inference = {
+        "input": f"{data_dir}/test_log.parquet",
+        "checkpoints": root,
+        "fold": HELD_OUT_FOLD,
+        "step": run.step_of(HELD_OUT_FOLD),
+    }
+    return run_inference(spark, table_config(spark, data_dir, inference=inference))
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +98,7 @@ def train_plain_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss, ROC area and learning rate at every step of five epochs over the whole log."""
-    log, recipe = train_log(spark, data_dir), preset("display_history").recipe
+    log, recipe = train_log(spark, data_dir, Effort.MODERATE), preset("display_history").recipe
     run = start_training(new_store(spark, "run"), log, recipe, [KEY])
     return run.train().history().drop("fold")
 
@@ -104,7 +135,8 @@ def fit_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated scores of a logistic regression on hashed fields."""
     rows, store = _folded(spark, data_dir), new_store(spark, "logistic")
-    return baselines.logistic_baseline(store, rows, DISPLAY, KEY).select(KEY, "fold", LABEL, "score")
+    scores = baselines.logistic_baseline(store, rows, DISPLAY, KEY)
+    return scores.select(KEY, "fold", LABEL, "score")
 
 
 def factorization_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +160,7 @@ def boosted_hashed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank category encodings and tree settings by cross-validated loss, and keep the best model."""
+    """Rank category encodings and tree settings by cross-validated loss, and keep the best."""
     encodings = [
         CategoryEncoding("hashed", 32),
         CategoryEncoding("hashed", 128),
@@ -145,7 +177,7 @@ def compare_numeric_binnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _folded(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
-    return labelled(with_shard_fold(train_log(spark, data_dir), folds), LABEL)
+    return labelled(with_shard_fold(train_log(spark, data_dir, Effort.MODERATE), folds), LABEL)
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, recipe: Recipe, numbers: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import vocabulary
-from clickmill.operators.splitting import with_shard_fold
+from clickmill.operators.splitting import concatenate, with_shard_fold
 from clickmill.plans.profile import run_profile
 from clickmill.plans.vocabularies import VOCABULARY, extend_vocabulary, run_merge_vocabularies
 from clickmill.presets import DISPLAY
@@ -50,17 +50,34 @@ FROM ({SHARD_VOCABULARIES_SQL}) GROUP BY field"""
 
 
 def merge_vocabs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every shard's vocabularies, then merge them into one indexed vocabulary per category."""
+    """Store every shard's vocabularies, then merge them into an indexed one per category."""
     config = table_config(spark, data_dir, roles=replace(DISPLAY, numbers=()))
     run_profile(spark, config)
     return run_merge_vocabularies(spark, config).read(VOCABULARY)
 
 
 MERGED_VOCABULARY_SQL = f"""
-SELECT field, token, row_number() OVER (PARTITION BY field ORDER BY token) AS idx, count(*) AS shards
+SELECT field, token, row_number() OVER (PARTITION BY field ORDER BY token) AS idx,
+       count(*) AS shards
 FROM ({SHARD_VOCABULARIES_SQL}) GROUP BY field, token"""
 
 
+def merge_vocabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One indexed vocabulary for the labelled week and the following day, with their overlap."""
+    logs = (train_log(spark, data_dir), unlabelled_log(spark, data_dir))
+    both = concatenate([vocabulary.build_vocabulary(log, CATEGORIES) for log in logs])
+    return vocabulary.merge_vocabularies(both).withColumnRenamed("shards", "logs")
+
+
+JOINT_VOCABULARY_SQL = f"""
+SELECT field, token, row_number() OVER (PARTITION BY field ORDER BY token) AS idx,
+       count(DISTINCT log) AS logs
+FROM (SELECT log, field, unnest([coalesce(value, '__MISSING__'), '__MISSING__']) AS token
+      FROM (SELECT 1 AS log, * FROM {cells("train_log", CATEGORIES)}
+            UNION ALL SELECT 2, * FROM {cells("test_log", CATEGORIES)}))
+GROUP BY field, token"""
+
+
 def vocab_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of unlabelled rows as indexes into the training vocabulary; 0 if unknown."""
     tokens = vocabulary.build_vocabulary(train_log(spark, data_dir), CATEGORIES)
@@ -71,7 +88,8 @@ def vocab_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOKEN_INDEXES_SQL = f"""
 SELECT row_id, {widened("coalesce(idx, 0)", CATEGORIES)}
-FROM (SELECT *, coalesce(value, '__MISSING__') AS token FROM {cells("test_log", CATEGORIES, "row_id")})
+FROM (SELECT *, coalesce(value, '__MISSING__') AS token
+      FROM {cells("test_log", CATEGORIES, "row_id")})
 LEFT JOIN ({MERGED_VOCABULARY_SQL}) USING (field, token) GROUP BY row_id"""
 
 
@@ -115,7 +133,8 @@ def fold_unknown_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNKNOWN_TOKENS_SQL = f"""
 WITH v AS (
-    SELECT *, value IS NOT NULL AND count(DISTINCT fold) OVER (PARTITION BY field, value) = 1 AS alone,
+    SELECT *,
+           value IS NOT NULL AND count(DISTINCT fold) OVER (PARTITION BY field, value) = 1 AS alone,
            count(DISTINCT value) OVER (PARTITION BY field) AS all_tokens
     FROM {cells(FOLDED_LOG, CATEGORIES, "fold")}
 )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# Settings that a running session accepts.
 WIDE_LOG_SETTINGS = {
     # The JVM only interprets a method above 8 KB, which a projection of forty fields soon exceeds.
     # With this limit Spark divides such code into small methods instead.
@@ -11,6 +14,12 @@ WIDE_LOG_SETTINGS = {
     # Equal stages of different jobs then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
+# Settings that must be made before a session starts.
+STARTUP_SETTINGS = {
+    # One training period uses more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def tuned(spark: SparkSession) -> SparkSession:
@@ -19,3 +28,9 @@ def tuned(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or a new one; the master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))
+    return tuned(SparkSession.getActiveSession() or builder.getOrCreate())

@@ -1,18 +1,25 @@
 """Restoring files that were archived in a table, line by line or whole.
 
 Archived paths may hold anything, so they are percent-escaped on disk. No path can then leave the
-target folder or be taken for a hidden file.
+target folder or be taken for a hidden or compressed file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from clickmill.functions.sql import quote, with_expressions
+from clickmill.functions.sql import literal, quote, with_expressions
 from clickmill.sources.files import FILE, write_files
 from clickmill.sources.lines import PIECE_MARK
 
 LINES_PER_PIECE = 250_000
+_BOM = "\\ufeff"
+# Parts of a file name that make Spark skip or decompress the file, and their escapes.
+_MEANINGFUL = {
+    "(?<![^/])[.]": "%2E",
+    "(?<![^/])_": "%5F",
+    "(?i)[.](?=(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$)": "%2E",
+}
 
 
 def unpack_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_PIECE) -> str:
@@ -26,7 +33,9 @@ def unpack_lines(lines: DataFrame, root: str, lines_per_piece: int = LINES_PER_P
     suffix = f"if(first > 1, concat('{PIECE_MARK}', first), '')"
     named = with_expressions(pieces, {FILE: f"concat({_escaped('path')}, {suffix})"})
     previous = f"coalesce(lag(line_no) OVER (PARTITION BY {FILE} ORDER BY line_no), first - 1)"
-    text = rf"concat(repeat('\n', int(line_no - {previous} - 1)), line, '\n')"
+    # Spark skips a byte-order mark at the start of a file, so a line that has one gets a second.
+    mark = f"if(line_no = first AND startswith(line, '{_BOM}'), '{_BOM}', '')"
+    text = rf"concat(repeat('\n', int(line_no - {previous} - 1)), {mark}, line, '\n')"
     ordered = with_expressions(named, text=text).sortWithinPartitions(FILE, "line_no")
     write_files(ordered.select(FILE, "text"), root)
     return root
@@ -45,6 +54,6 @@ def with_archived_path(rows: DataFrame, column: str = "path") -> DataFrame:
 
 def _escaped(path: str) -> str:
     name = f"regexp_replace(url_encode({path}), '(?<!^|%2F)%2F(?!$)', '/')"
-    for hidden, escape in (("[.]", "%2E"), ("_", "%5F")):
-        name = f"regexp_replace({name}, '(?<![^/]){hidden}', '{escape}')"
+    for pattern, escape in _MEANINGFUL.items():
+        name = f"regexp_replace({name}, {literal(pattern)}, '{escape}')"
     return name

@@ -50,7 +50,7 @@ def scan_logs(
 def parse_logs(lines: DataFrame, schema: StructType) -> DataFrame:
     """Typed rows with their ``shard``, read leniently.
 
-    Blank lines are skipped. A field that is empty, unreadable or beyond the end of its line is null,
+    Blank lines are skipped. A field that is empty, unreadable or past the end of its line is null,
     and extra fields are ignored. Tokens stay byte for byte.
     """
     filled = lines.where(f"NOT {parsing.is_blank('line')}")
@@ -58,9 +58,9 @@ def parse_logs(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def validate_logs(lines: DataFrame, schema: StructType, label: str) -> DataFrame:
-    """Every line with its typed columns, the ``reason`` to quarantine it and the offending ``field``.
+    """Every line with its typed columns, the ``reason`` to quarantine it and the faulty ``field``.
 
-    The reason is null for a line that a lenient read takes over unchanged and whose label is 0 or 1.
+    The reason is null if a lenient read takes the line over unchanged and its label is 0 or 1.
     """
     unreadable = [
         f"if({quote(field.name)} IS NULL AND _texts[{no}] != '', {literal(field.name)}, NULL)"
@@ -108,7 +108,28 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_quoted(lines: DataFrame, fields: Sequence[RecordField], delimiter: str = ",") -> DataFrame:
+def infer_schema(spark: SparkSession, root: str, names: Sequence[str]) -> StructType:
+    """A schema for the logs below ``root``: the given names, each with its inferred type."""
+    columns = infer_column_types(read_lines(spark, root, LOG_FILES, numbered=False))
+    named = columns.where(f"column_no <= {len(names)}").select("column_no", "inferred_type")
+    types = dict(named.collect())
+    fields = (f"{quote(name)} {types.get(no, 'string')}" for no, name in enumerate(names, 1))
+    return StructType.fromDDL(", ".join(fields))
+
+
+def shard_inventory(lines: DataFrame) -> DataFrame:
+    """``(shard, files, row_count, text_bytes)`` of the log lines that are not blank."""
+    filled = lines.where(f"NOT {parsing.is_blank('line')}")
+    return filled.groupBy(*expressions(shard=shard_of("path"))).agg(
+        *expressions(
+            files="count(DISTINCT path)", row_count="count(*)", text_bytes="sum(octet_length(line))"
+        )
+    )
+
+
+def parse_quoted(
+    lines: DataFrame, fields: Sequence[RecordField], delimiter: str = ","
+) -> DataFrame:
     """Add the typed fields of lines that may hold double quotes, and the ``reason`` to reject one.
 
     All fields of a rejected line are null.

@@ -78,7 +78,8 @@ def write_files(
     if summary.files != summary.names:
         raise ValueError("the rows of one file must follow each other in one partition")
     row_count = summary.row_count or 0
-    folders.write_json(spark, f"{root}/{COMPLETION_MARKER}", {"files": summary.files, "rows": row_count})
+    totals = {"files": summary.files, "rows": row_count}
+    folders.write_json(spark, f"{root}/{COMPLETION_MARKER}", totals)
     return row_count
 
 

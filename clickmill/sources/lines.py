@@ -24,7 +24,7 @@ _PIECE_SUFFIX = f"'{PIECE_MARK}([0-9]+)$'"
 
 
 def glob_pattern(glob: str) -> str:
-    """A file pattern such as ``export/*.csv`` as a regular expression; only ``**`` spans folders."""
+    """A pattern such as ``export/*.csv`` as a regular expression; only ``**`` spans folders."""
     wildcards = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
     return "".join(wildcards.get(part, re.escape(part)) for part in re.split(r"(\*\*|\*|\?)", glob))
 

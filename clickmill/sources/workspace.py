@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
-# Building dictionaries is half the cost of writing Parquet, and a short-lived table never repays it.
+# Dictionaries are half the cost of writing Parquet, and a short-lived table never repays that.
 QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 
 Item = TypeVar("Item")

@@ -20,6 +20,8 @@ def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     dealt.write.partitionBy("delivery").parquet(inbox)
     options = {"recursiveFileLookup": True}
     files = len(spark.read.schema(rows.schema).options(**options).parquet(inbox).inputFiles())
+    if not files:
+        rows.limit(0).write.parquet(f"{inbox}/delivery=0")
     options["maxFilesPerTrigger"] = files_per_batch(files, batches)
     return spark.readStream.schema(rows.schema).options(**options).parquet(inbox)
 

@@ -34,6 +34,15 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
         assert found == wanted or _close(found, wanted, tolerance), f"{found} is not {wanted}"
 
 
+def values(rows, name="x", order="row_id"):
+    """One column of a DataFrame, in the order of another."""
+    return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _tuples(table):
     return zip(*(column.to_pylist() for column in table.columns))
 
