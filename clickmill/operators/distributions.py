@@ -60,7 +60,8 @@ def pair_density(rows: DataFrame, ranges: Ranges, bins: int = 10) -> DataFrame:
     ).count()
     cells = _field_pairs(patterns, list(itertools.combinations(range(len(fields)), 2)))
     return (
-        cells.groupBy("x_no", "y_no", "x", "y")
+        cells.where("x IS NOT NULL")
+        .groupBy("x_no", "y_no", "x", "y")
         .agg(F.sum("count").alias("row_count"))
         .select(*_pair_names(fields), *expressions(bin_x="x", bin_y="y"), "row_count")
     )
@@ -79,7 +80,7 @@ def correlations(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
         .groupBy("x_no", "y_no")
         .agg(
             *expressions(
-                pairs="count(*)",
+                pairs="count(x)",
                 r="try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))",
             )
         )
@@ -96,14 +97,14 @@ def _bins(ranges: Ranges, bins: int) -> list[str]:
 
 
 def _field_pairs(rows: DataFrame, pairs: Sequence[tuple[int, int]]) -> DataFrame:
-    """The non-null values ``x`` and ``y`` of the array ``entries`` at each pair of places."""
+    """The values ``x`` and ``y`` of ``entries`` at each pair of places; null unless both exist."""
     firsts, seconds = (
         f"cast({literal([pair[side] for pair in pairs])} AS array<int>)" for side in (0, 1)
     )
     paired = rows.selectExpr("*", f"posexplode({firsts}) AS (pair_no, x_no)")
     paired = with_expressions(paired, y_no=f"{seconds}[pair_no]")
     paired = with_expressions(paired, x="entries[x_no]", y="entries[y_no]")
-    return paired.where("x IS NOT NULL AND y IS NOT NULL")
+    return with_expressions(paired, x="if(y IS NULL, NULL, x)", y="if(x IS NULL, NULL, y)")
 
 
 def _pair_names(fields: Sequence[str]) -> list:

@@ -41,7 +41,7 @@ def read_parquet(
     if effort != Effort.LIGHT:
         files, size = folders.measure(spark, path)
         tasks = min(spark.sparkContext.defaultParallelism, size // effort)
-        is_small = tasks > 2 * max(files, size // ROW_GROUP_BYTES)
+        is_small = tasks > max(files, size // ROW_GROUP_BYTES)
         if is_small and tasks > 2 * _splits(spark, path, size):
             return rows.repartition(tasks, *key)
     return rows
