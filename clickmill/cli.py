@@ -17,17 +17,22 @@ from clickmill.plans.explore import run_explore
 from clickmill.plans.history_report import HISTORY_FILES, learning_curves
 from clickmill.plans.predict import run_inference
 from clickmill.plans.prepare import run_prepare
-from clickmill.plans.profile import run_export_profile, run_profile
+from clickmill.plans.profile import run_export_profile, run_profile, run_refresh_profile
 from clickmill.plans.vocabularies import run_merge_vocabularies
 from clickmill.session import get_session
 from clickmill.sources.lines import read_lines
 from clickmill.sources.store import NotStored
 from clickmill.sources.tables import Effort, read_parquet
+from clickmill.sources.workspace import own_scratch
 from clickmill.spec import RECORD_TYPES, RecordField
+from clickmill.streaming.jobs import run_ingest
 
 CONFIGURED_TASKS = {
+    "validate": convert.run_validate,
+    "ingest": run_ingest,
     "explore": run_explore,
     "profile": run_profile,
+    "refresh": run_refresh_profile,
     "export-profile": run_export_profile,
     "prepare": run_prepare,
     "vocab": run_merge_vocabularies,
@@ -43,8 +48,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("clickmill").setLevel(logging.INFO)
+    spark = get_session(f"clickmill {arguments.task}")
     try:
-        arguments.run(get_session(f"clickmill {arguments.task}"), arguments)
+        with own_scratch(spark):
+            arguments.run(spark, arguments)
     except (NotStored, FileExistsError) as error:
         raise SystemExit(f"clickmill {arguments.task}: {error}") from error
 

@@ -13,12 +13,12 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
+from clickmill.models.blocks import chunks
 from clickmill.models.vectors import store_vectors
 from clickmill.operators.cleaning import fill_tokens, scale_numbers
 from clickmill.operators.counting import field_name, label_counts
@@ -33,6 +33,7 @@ from clickmill.spec import FeatureSpec
 
 BIAS = "bias"
 MAX_VECTOR_TOKENS = 4_000_000
+WEIGHTS_PER_ROW = 50_000
 # The largest second derivative of the logistic loss.
 MAX_CURVATURE = 0.25
 BALLAST_SHARE = 1e-16
@@ -131,9 +132,8 @@ class LinearProblem:
             maxIter=1000,
         ).fit(store_vectors(sparse.union(ballast), width, "slots", "values", ["label", "weight"]))
         values = np.append(model.intercept, model.coefficients.toArray())
-        solution = pa.table({"slot": np.arange(-1, len(values) - 1), "weight": values})
         history = [objective * mean_weight for objective in model.summary.objectiveHistory]
-        return examples.sparkSession.createDataFrame(solution), history
+        return _numbered_weights(examples.sparkSession, values), history
 
     def _refine(
         self, examples: DataFrame, weights: DataFrame, row_count: int, objectives: list[float]
@@ -193,6 +193,14 @@ class LinearProblem:
         )
 
 
+def _numbered_weights(spark: SparkSession, weights: np.ndarray) -> DataFrame:
+    """``(slot, weight)`` from slot -1 on; the vector enters the plan as a few long rows."""
+    pieces = [(part.start - 1, weights[part]) for part in chunks(len(weights), WEIGHTS_PER_ROW)]
+    table = small_table(spark, pieces, "first_slot bigint, weights array<double>")
+    exploded = table.selectExpr("first_slot", "posexplode(weights) AS (place, weight)")
+    return exploded.selectExpr("first_slot + place AS slot", "weight")
+
+
 def _ballast(spark: SparkSession, width: int, total_weight: float, variance: float) -> DataFrame:
     """A practically weightless row that adds the same variance to every feature.
 

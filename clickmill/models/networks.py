@@ -2,7 +2,7 @@
 
 A network sees ``numbers`` (rows x numbers) and ``tokens`` (rows x categories x weights), where a
 token's first weight is its linear weight. Inside, rows are the last axis, so that every layer is
-one matrix product. The click network is the xDeepFM of Lian et al. (2018).
+one matrix product. The click network follows Lian et al. (KDD 2018).
 """
 
 from __future__ import annotations

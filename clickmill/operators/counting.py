@@ -21,6 +21,11 @@ def field_name(fields: Sequence[str], field_no: str = "field_no") -> str:
     return f"cast({literal(fields)} AS array<string>)[{field_no}]"
 
 
+def common_type(rows: DataFrame, numbers: Sequence[str]) -> str:
+    """The SQL type that holds the values of all the given numeric fields."""
+    return rows.selectExpr(array_of(["0Y", *map(quote, numbers)]) + "[0]").dtypes[0][1]
+
+
 def unpivot(rows: DataFrame, values: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(keep..., field_no, value)`` per row and SQL expression in ``values``."""
     return rows.select(*keep, F.expr(f"posexplode({array_of(values)}) AS (field_no, value)"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.features import equal_width_bin, nan_as_null
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
-from clickmill.operators.counting import field_name, unpivot
+from clickmill.operators.counting import common_type, field_name, unpivot
 
 Ranges = Mapping[str, tuple]
 
@@ -34,7 +34,7 @@ def histograms(rows: DataFrame, ranges: Ranges, resolutions: Sequence[int]) -> D
     grid = cells.selectExpr("*", f"explode({literal(resolutions)}) AS bins").selectExpr(
         "*", "explode(sequence(0, bins - 1)) AS bin"
     )
-    kind = rows.selectExpr(array_of(["0", *map(quote, fields)])).schema[0].dataType.simpleString()
+    kind = f"array<{common_type(rows, fields)}>"
     lows, highs = ([ends[side] for ends in ranges.values()] for side in (0, 1))
     in_bin = f"if(c.cell * bins div {finest} = bin, c.count, 0)"
     return grid.select(

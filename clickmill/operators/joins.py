@@ -24,7 +24,7 @@ HOT_KEY_SAMPLE = 400_000
 HOT_KEY_HITS = 20
 # Spark fuses a chain of joins into one method, and the JVM compiles no method above 8 KB. A
 # coalesce that merges nothing ends the chain without a shuffle.
-JOINS_PER_METHOD = 9
+JOINS_PER_METHOD = 13
 _KEEP_ALL_PARTITIONS = 2**30
 
 
@@ -61,7 +61,7 @@ class Dictionary:
         self._field_bytes = dict(sizes.collect())
 
     def look_up(self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]) -> DataFrame:
-        """Replace the token in each field by its value, or by null if it has no entry.
+        """Replace the token in each text field by its value, or by null if it has no entry.
 
         ``key`` identifies a row. The smallest fields share one broadcast and cost no shuffle; only
         the tokens of the others leave their rows to be joined.
@@ -82,19 +82,21 @@ class Dictionary:
         """Look up fields that :meth:`split_by_size` found small."""
         if not fields:
             return rows
-        # One key column for all fields lets Spark build the hash table once and reuse it.
-        entries = self.entries.where(F.col("field").isin(*fields)).selectExpr(
-            f"concat(array_position({literal(fields)}, field) - 1, ':', token)", "value"
-        )
-        entries = F.broadcast(entries)
-        others = [name for name in rows.columns if name not in fields]
-        found = rows.select(*others, *expressions(_asked=f"array({quote_all(fields)})"))
+        # One numeric key for all fields lets Spark build its fastest hash table once and reuse it.
+        # The tokens are compared as well, by a range so that they do not become part of that key.
+        hashed = f"xxhash64(token) ^ (array_position({literal(fields)}, field) - 1)"
+        entries = self.entries.where(F.col("field").isin(*fields))
+        entries = F.broadcast(entries.selectExpr(hashed, "token", "value"))
+        found = rows
         for no, field in enumerate(fields):
             if no % JOINS_PER_METHOD == 0:
                 found = found.coalesce(_KEEP_ALL_PARTITIONS)
-            matching = F.expr(f"_entry_{no} = concat('{no}:', get(_asked, {no}))")
-            found = found.join(entries.toDF(f"_entry_{no}", field), matching, "left")
-        return found.select(*map(quote, rows.columns)).coalesce(_KEEP_ALL_PARTITIONS)
+            key, token, asked = f"_key_{no}", f"_entry_{no}", quote(field)
+            matching = f"{key} = xxhash64({asked}) ^ {no} AND {token} BETWEEN {asked} AND {asked}"
+            found = found.join(entries.toDF(key, token, f"_value_{no}"), F.expr(matching), "left")
+        values = {field: f"_value_{no}" for no, field in enumerate(fields)}
+        columns = (f"{values.get(name, quote(name))} AS {quote(name)}" for name in rows.columns)
+        return found.selectExpr(*columns).coalesce(_KEEP_ALL_PARTITIONS)
 
     def through_shuffle(
         self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.sql import array_of, expressions, literal, quote
-from clickmill.operators.counting import field_name
+from clickmill.operators.counting import common_type, field_name
 
 MERGE_GROUPS = 256
 # The largest KLL sketch: exact up to 65,535 values, and within 0.005% of the ranks beyond.
@@ -37,7 +37,7 @@ def approximate_quartiles(
     per_shard = merged(_sketches(rows, fields, sketch, [shard]), shard)
     grouped = per_shard.withColumn("_group", F.pmod(F.hash(shard), F.lit(MERGE_GROUPS)))
     overall = merged(merged(grouped, "_group"))
-    kind = rows.selectExpr(f"{array_of(map(quote, fields))}[0]").dtypes[0][1]
+    kind = common_type(rows, fields)
     picked = "kll_sketch_get_quantile_double(sketch, array(.25D, .5D, .75D))"
     quartiles = f"if(present > 0, {picked}, NULL)"
     return (

@@ -8,15 +8,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickmill.config import JobConfig
 from clickmill.functions.sql import expressions, quote, with_expressions
 from clickmill.operators.ordering import SLICE, with_slices
 from clickmill.operators.splitting import with_new_shard
-from clickmill.sources.delimited import log_line, parse_quoted, shard_folder, validate_logs
+from clickmill.plans.inputs import log_schema
+from clickmill.sources.delimited import (
+    LOG_FILES,
+    log_line,
+    parse_quoted,
+    shard_folder,
+    validate_logs,
+)
 from clickmill.sources.files import FILE, write_files
 from clickmill.sources.lines import glob_pattern, read_lines
 from clickmill.sources.records import write_record_files
-from clickmill.sources.store import Append, Store
-from clickmill.sources.workspace import materialize
+from clickmill.sources.store import Append, Change, Replace, Store
+from clickmill.sources.workspace import cached, materialize
 from clickmill.spec import RecordField
 
 LINES_PER_RECORD_FILE = 200_000
@@ -38,14 +46,29 @@ def split_files(spark: SparkSession, root: str, pattern: str, output: str, lines
     return _write_shards(numbered, ["path", "line_no"], r"concat(line, '\n')", output, lines)
 
 
-def sort_out_lines(store: Store, lines: DataFrame, schema: StructType, label: str, **notes) -> None:
+def run_validate(spark: SparkSession, config: JobConfig) -> Store:
+    """Store the valid log lines as a typed table, and quarantine the others with a reason."""
+    store = Store(spark, config.folder("validated"))
+    lines = read_lines(spark, config.input, LOG_FILES)
+    sort_out_lines(store, lines, log_schema(spark, config), config.roles.label, Replace)
+    return store
+
+
+def sort_out_lines(
+    store: Store,
+    lines: DataFrame,
+    schema: StructType,
+    label: str,
+    change: type[Change] = Append,
+    **notes,
+) -> None:
     """Add log lines to the typed table ``accepted``, or with a reason to ``quarantine``."""
     origin = [name for name in lines.columns if name != "line"]
     checked = with_expressions(validate_logs(lines, schema, label), line=_LINE_IF_FAULTY)
-    checked = materialize(checked, "checked-lines")
     accepted = checked.where("reason IS NULL").select(*origin, "shard", *schema.names)
     faulty = checked.where("reason IS NOT NULL").select(*origin, "shard", "reason", "field", "line")
-    store.commit({"accepted": Append(accepted, "shard"), "quarantine": Append(faulty)}, **notes)
+    with cached(checked):
+        store.commit({"accepted": change(accepted, "shard"), "quarantine": change(faulty)}, **notes)
 
 
 def convert_files(

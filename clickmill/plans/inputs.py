@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clickmill.config import JobConfig
 from clickmill.functions.losses import is_binary
@@ -37,11 +38,15 @@ def read_impressions(
             log = log.where(is_binary(quote(config.roles.label)))
         detailed = with_ad_details(log, config.input)
         return with_expressions(detailed, shard="unix_date(date(shown_at))")
-    roles = config.roles
-    names = (roles.label, *roles.fields) if labelled else roles.fields
-    schema = config.schema or infer_schema(spark, config.input, names)
+    schema, without = log_schema(spark, config, labelled), () if labelled else [config.roles.label]
     numbered = effort is not None and "line_no" in config.key
-    return scan_logs(spark, config.input, schema, () if labelled else [roles.label], numbered)
+    return scan_logs(spark, config.input, schema, without, numbered)
+
+
+def log_schema(spark: SparkSession, config: JobConfig, labelled: bool = True) -> StructType:
+    """The declared schema of the text logs, or else the roles' names with inferred types."""
+    names = (config.roles.label, *config.roles.fields) if labelled else config.roles.fields
+    return config.schema or infer_schema(spark, config.input, names)
 
 
 def read_identified(

@@ -16,18 +16,20 @@ from clickmill.queries.shared import (
     FIELDS,
     KEY,
     LABEL,
-    LOG_AS_TEXT,
-    NULL_TRIAGE,
     NUMBERS,
-    RAW_LOG,
-    cells,
-    each,
     new_store,
-    number_statistics,
     raw_logs_config,
     table_config,
     train_log,
     unlabelled_log,
+)
+from clickmill.queries.statements import (
+    LOG_AS_TEXT,
+    NULL_TRIAGE,
+    RAW_LOG,
+    cells,
+    each,
+    number_statistics,
     widened,
 )
 from clickmill.sources.store import Replace

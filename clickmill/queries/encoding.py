@@ -15,15 +15,11 @@ from clickmill.queries.shared import (
     KEY,
     LABEL,
     NUMBERS,
-    RANKED_TOKENS,
-    cells,
-    each,
     new_store,
-    number_statistics,
     table_config,
     train_log,
-    widened,
 )
+from clickmill.queries.statements import RANKED_TOKENS, cells, each, number_statistics, widened
 from clickmill.queries.vocabularies import FREQUENCY_INDEX_SQL
 from clickmill.sources import folders
 from clickmill.sources.store import Replace

@@ -13,14 +13,11 @@ from clickmill.queries.shared import (
     KEY,
     LABEL,
     NUMBERS,
-    RAW_LOG,
-    RAW_LOG_LINES,
-    each,
     new_store,
     raw_logs_config,
-    strict_integer,
     train_log,
 )
+from clickmill.queries.statements import RAW_LOG, RAW_LOG_LINES, each, strict_integer
 from clickmill.sources import delimited, records
 from clickmill.sources.archives import unpack_contents, unpack_lines, with_archived_path
 from clickmill.sources.lines import read_lines

@@ -15,19 +15,21 @@ from clickmill.queries.shared import (
     FIELDS,
     KEY,
     LABEL,
+    NUMBERS,
+    new_store,
+    raw_logs_config,
+    table_config,
+    train_log,
+    unlabelled_log,
+)
+from clickmill.queries.statements import (
     LOG_AS_TEXT,
     NULL_TRIAGE,
-    NUMBERS,
     RANKED_TOKENS,
     RAW_LOG,
     cells,
     each,
-    new_store,
     number_statistics,
-    raw_logs_config,
-    table_config,
-    train_log,
-    unlabelled_log,
 )
 from clickmill.sources.store import Append, Store
 from clickmill.sources.tables import Effort

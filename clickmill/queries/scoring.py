@@ -15,11 +15,11 @@ from clickmill.queries.shared import (
     KEY,
     LABEL,
     NUMBERS,
-    cells,
     table_config,
     train_log,
     unlabelled_log,
 )
+from clickmill.queries.statements import cells
 from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import scratch
 

@@ -9,7 +9,8 @@ from clickmill.operators.conforming import conform
 from clickmill.plans.daily_clicks import DAILY_CLICKS, delivery_days, merge_deliveries
 from clickmill.plans.inputs import with_ad_details
 from clickmill.presets import preset
-from clickmill.queries.shared import each, new_store
+from clickmill.queries.shared import new_store
+from clickmill.queries.statements import each
 from clickmill.sources.store import Replace
 from clickmill.sources.tables import read_table
 

@@ -1,9 +1,7 @@
-"""The tables that the queries read, and the pieces that their DuckDB statements share."""
+"""The tables that the queries read, and the settings that they share."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.config import JobConfig
@@ -45,83 +43,3 @@ def raw_logs_config(spark: SparkSession, data_dir: str, name: str = "display") -
     """Unpack the archived log files, and configure jobs on them with a new work folder."""
     logs = unpack_lines(read_table(spark, data_dir, "raw_lines"), scratch(spark, "logs"))
     return preset(name, input=logs, work_dir=scratch(spark, "job"))
-
-
-def each(template: str, fields: Sequence[str], separator: str = ", ") -> str:
-    """A piece of SQL repeated for every field ``{f}``, whose place from 1 is ``{n}``."""
-    return separator.join(template.format(f=field, n=n) for n, field in enumerate(fields, 1))
-
-
-def cells(table: str, fields: Sequence[str], keep: str = "") -> str:
-    """A DuckDB subquery with one row ``(keep..., field, value)`` per row and field."""
-    names, values = each("'{f}'", fields), each("{f}", fields)
-    kept = f"{keep}, " if keep else ""
-    return f"(SELECT {kept}unnest([{names}]) AS field, unnest([{values}]) AS value FROM {table})"
-
-
-def widened(value: str, fields: Sequence[str]) -> str:
-    """DuckDB aggregates that turn one row per field back into one column per field."""
-    return each(f"max({value}) FILTER (field = '{{f}}') AS {{f}}", fields)
-
-
-def number_statistics(table: str = "train_log", by: str = "") -> str:
-    """A DuckDB subquery with the statistics, fences and fill of every number and group."""
-    return f"""(
-    WITH sorted AS (
-        SELECT {by and by + ","} field, count(*) AS total, count(value) AS present,
-               count(*) - count(value) AS nulls, sum(value) AS value_sum,
-               round(stddev_samp(value), 2) AS stddev, histogram(value) AS frequencies,
-               list(value ORDER BY value) FILTER (value IS NOT NULL) AS vs
-        FROM {cells(table, NUMBERS, by)} GROUP BY ALL
-    ), picked AS (
-        SELECT *, vs[1] AS min_value, vs[-1] AS max_value, vs[(present + 3) // 4] AS q1,
-               vs[(present + 1) // 2] AS median, vs[(3 * present + 3) // 4] AS q3,
-               list_min([[-e.value::BIGINT, e.key] FOR e IN map_entries(frequencies)])[2]::INT
-                   AS mode,
-               sign(value_sum) * ((abs(value_sum) * 200 + present) // (2 * present)) / 100 AS mean
-        FROM sorted
-    ), planned AS (
-        SELECT *, q1 - 1.5 * (q3::DOUBLE - q1) AS lower_fence,
-               q3 + 1.5 * (q3::DOUBLE - q1) AS upper_fence,
-               CASE WHEN mode IS DISTINCT FROM 0 OR 10 * nulls < total THEN 'zero'
-                    WHEN 10 * nulls > 6 * total THEN 'mean' ELSE 'median' END AS strategy
-        FROM picked
-    )
-    SELECT *, CASE strategy WHEN 'zero' THEN 0 WHEN 'mean' THEN mean ELSE median END AS fill_value
-    FROM planned)"""
-
-
-def strict_integer(text: str, kind: str = "INT") -> str:
-    """DuckDB SQL for a sign and ASCII digits as an integer, and null for any other text."""
-    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS {kind}) END"
-
-
-RAW_LOG_LINES = r"""(
-    SELECT *, regexp_extract(path, '[0-9]+')::INT AS shard, string_split(line, chr(9)) AS parts,
-           regexp_full_match(line, '[ \t]*') AS blank
-    FROM raw_lines WHERE regexp_full_match(path, 'part[0-9]+/raw/part[^/]*\.txt'))"""
-
-RAW_LOG = f"""(
-    SELECT path, shard, {each(strict_integer("parts[{n}]") + " AS {f}", (LABEL, *NUMBERS))},
-           {each("nullif(parts[14 + {n}], '') AS {f}", CATEGORIES)}
-    FROM {RAW_LOG_LINES} WHERE NOT blank)"""
-
-FOLDED_LOG = f"""(
-    SELECT *, ((dense_rank() OVER (ORDER BY shard) - 1) % {FOLDS})::INT AS fold FROM train_log)"""
-
-LOG_AS_TEXT = f"(SELECT row_id, label, {each('{f}::VARCHAR AS {f}', FIELDS)} FROM train_log)"
-
-NULL_TRIAGE = f"""(
-    SELECT field, nulls, floor(nulls / total * 10000) / 100 AS null_pct,
-           row_number() OVER (ORDER BY null_pct DESC, list_position({list(FIELDS)}, field))::INT
-               AS null_rank,
-           CASE WHEN null_pct > 70 THEN 'drop' WHEN null_pct > 40 THEN 'flag' ELSE 'fill' END
-               AS action
-    FROM (SELECT field, count(*) AS total, count(*) - count(value) AS nulls
-          FROM {cells(LOG_AS_TEXT, FIELDS)} GROUP BY field))"""
-
-RANKED_TOKENS = f"""(
-    SELECT field, value AS token, count(*) AS row_count,
-           row_number() OVER (PARTITION BY field ORDER BY count(*) DESC, value)::INT AS token_rank,
-           sum(count(*)) OVER (PARTITION BY field) AS present
-    FROM {cells("train_log", CATEGORIES)} WHERE value IS NOT NULL GROUP BY field, value)"""

@@ -9,7 +9,6 @@ from clickmill.operators.counting import label_counts
 from clickmill.plans.folds import read_folds, write_folds
 from clickmill.queries.shared import (
     CLASS_WEIGHTS,
-    FOLDED_LOG,
     FOLDS,
     KEY,
     LABEL,
@@ -17,6 +16,7 @@ from clickmill.queries.shared import (
     train_log,
     unlabelled_log,
 )
+from clickmill.queries.statements import FOLDED_LOG
 from clickmill.sources.store import Replace
 from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import scratch

@@ -14,11 +14,11 @@ from clickmill.queries.shared import (
     KEY,
     LABEL,
     NUMBERS,
-    cells,
     raw_logs_config,
     train_log,
     unlabelled_log,
 )
+from clickmill.queries.statements import cells
 from clickmill.sources import folders
 from clickmill.sources.delimited import LOG_FILES
 from clickmill.sources.lines import stream_lines

@@ -13,16 +13,14 @@ from clickmill.plans.vocabularies import VOCABULARY, extend_vocabulary, run_merg
 from clickmill.presets import DISPLAY
 from clickmill.queries.shared import (
     CATEGORIES,
-    FOLDED_LOG,
     FOLDS,
     KEY,
-    cells,
     new_store,
     table_config,
     train_log,
     unlabelled_log,
-    widened,
 )
+from clickmill.queries.statements import FOLDED_LOG, cells, widened
 from clickmill.sources.store import Replace
 from clickmill.sources.tables import Effort
 from clickmill.sources.workspace import materialize

@@ -33,11 +33,10 @@ def cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     return with_gaps.take(2 * np.arange(len(starts)))
 
 
-def join(*parts: pa.Array | bytes) -> pa.Array:
-    """Concatenate columns and constants row by row; null if any part is."""
-    kind = pa.large_binary()
-    columns = [pa.scalar(p, kind) if isinstance(p, bytes) else p.cast(kind) for p in (*parts, b"")]
-    return pc.binary_join_element_wise(*columns)
+def join(*columns: pa.Array) -> pa.Array:
+    """Concatenate the bytes of columns row by row; a null adds nothing."""
+    parts = [part.cast(pa.large_binary()) for part in (*columns, pa.scalar(b""))]
+    return pc.binary_join_element_wise(*parts, null_handling="replace")
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

@@ -158,7 +158,7 @@ def log_line(columns: Sequence[str]) -> str:
     """
     texts = array_of(f"string({quote(column)})" for column in columns)
     mended = rf"transform({texts}, text -> translate(text, '\t\n\r', '   '))"
-    needs_mending = rf"rlike(array_join({texts}, ''), '[\t\n\r]')"
+    needs_mending = " OR ".join(rf"contains(concat_ws('', {texts}), '\{c}')" for c in "tnr")
     return rf"concat(array_join(if({needs_mending}, {mended}, {texts}), '\t', ''), '\n')"
 
 

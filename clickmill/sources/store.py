@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.sources import folders
-from clickmill.sources.workspace import QUICK_WRITE, concurrently
+from clickmill.sources.workspace import QUICK_WRITE, cached, concurrently
 
 _PART = "_part"
 
@@ -135,13 +135,10 @@ class Store:
         if table not in self:
             self.commit({table: Replace(arrivals, part_by)}, **notes)
             return
-        arrivals.persist()
-        try:
+        with cached(arrivals):
             touched = arrivals.selectExpr(f"string({part_by})").distinct().collect()
             stored = self.read(table, [part for (part,) in touched])
             self.commit({table: ReplaceParts(combine(stored, arrivals), part_by)}, **notes)
-        finally:
-            arrivals.unpersist()
 
     def _write(self, table: str, change: Change, folder: str) -> dict:
         target, options = f"{self.path}/{folder}", QUICK_WRITE if change.bulk else {}

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import functools
 import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clickmill.sources import folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 # Dictionaries are half the cost of writing Parquet, and a short-lived table never repays that.
@@ -23,6 +26,8 @@ QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_open_scopes: list[list[str]] = []
+
 
 def scratch(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder below the shared folder named by ``spark.checkpoint.dir``."""
@@ -31,7 +36,31 @@ def scratch(spark: SparkSession, purpose: str) -> str:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = _single_machine_folder()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    application = f"clickmill-{spark.sparkContext.applicationId}"
+    path = f"{shared.rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
+    if _open_scopes:
+        _open_scopes[-1].append(path)
+    return path
+
+
+@contextlib.contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders made within this block at its end, when nothing reads them."""
+    _open_scopes.append([])
+    try:
+        yield
+    finally:
+        for path in _open_scopes.pop():
+            folders.remove(spark, path)
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the few actions in this block; what an executor loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from clickmill.config import JobConfig
 from clickmill.functions.parsing import is_blank
 from clickmill.functions.sql import expressions, quote, with_expressions
 from clickmill.models.scoring import Scorer
@@ -18,6 +19,9 @@ from clickmill.operators.click_history import CLICK_COUNTS, COUNTABLE
 from clickmill.operators.counting import field_name, unpivot
 from clickmill.operators.vocabulary import logged_tokens
 from clickmill.plans.convert import sort_out_lines
+from clickmill.plans.inputs import log_schema
+from clickmill.sources.delimited import LOG_FILES
+from clickmill.sources.lines import stream_lines
 from clickmill.sources.store import Append, Store
 from clickmill.spec import FeatureSpec
 from clickmill.streaming.runner import start_stream, state_on_disk
@@ -25,6 +29,12 @@ from clickmill.streaming.runner import start_stream, state_on_disk
 SHARDS_PER_PART = 100
 
 
+def run_ingest(spark: SparkSession, config: JobConfig) -> None:
+    """Ingest the log files that have arrived since the last run, each line exactly once."""
+    lines, schema = stream_lines(spark, config.input, LOG_FILES), log_schema(spark, config)
+    ingest_logs(lines, config.folder("ingested"), schema, config.roles.label).awaitTermination()
+
+
 def ingest_logs(
     lines: DataFrame, path: str, schema: StructType, label: str, every: str | None = None
 ) -> StreamingQuery:
@@ -111,10 +121,13 @@ def hourly_click_rates(log: DataFrame, path: str, every: str | None = None) -> S
     """
     key = ("hour_start", "channel_id", "ad_position")
     hour = "timestampadd(HOUR, hour(shown_at), cast(date(shown_at) AS timestamp_ntz))"
+    # Unlike dropping duplicates, an aggregate merges copies before the shuffle. An impression is
+    # new if all its copies so far carry the time of one and the same batch.
     first_copies = (
-        with_expressions(log.where(COUNTABLE), hour_start=hour)
-        .select("impression_id", "clicked", *key)
-        .dropDuplicates(["impression_id"])
+        with_expressions(log.where(COUNTABLE), hour_start=hour, batch_time="current_timestamp()")
+        .groupBy("impression_id", "clicked", *key)
+        .agg(*expressions(is_new="min(batch_time) = max(batch_time)"))
+        .where("is_new")
     )
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -126,4 +139,4 @@ def hourly_click_rates(log: DataFrame, path: str, every: str | None = None) -> S
         store.merge("click_rates", counts, "date(hour_start)", add_up, **notes)
 
     with state_on_disk(log.sparkSession):
-        return start_stream(first_copies, path, apply, every=every)
+        return start_stream(first_copies, path, apply, "update", every)

@@ -11,7 +11,7 @@ import pytest
 
 from clickmill.presets import DISPLAY
 from clickmill.queries import training
-from clickmill.queries.shared import RAW_LOG
+from clickmill.queries.statements import RAW_LOG
 from tests import brute_force
 
 

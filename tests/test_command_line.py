@@ -2,13 +2,16 @@
 
 import csv
 import json
+import posixpath
 import random
 from pathlib import Path
 
 import pytest
 
 from clickmill.cli import main
+from clickmill.sources import folders
 from clickmill.sources.store import Store
+from clickmill.sources.workspace import scratch
 from tests import brute_force
 
 CONFIG = """
@@ -108,6 +111,23 @@ def test_a_task_whose_input_is_not_stored_says_so(config, task):
         main([task, config])
 
 
+def test_new_files_are_validated_ingested_and_profiled(spark, config, tmp_path):
+    shared = posixpath.dirname(scratch(spark, "test"))
+    earlier_scratch = folders.children(spark, shared)
+    for task in ("ingest", "refresh"):
+        main([task, config])
+    write(tmp_path / "logs/part01/raw/part-late.txt", ["1\t4\tgood", "7\t4\tgood", "1\t4"])
+    for task in ("ingest", "refresh", "validate"):
+        main([task, config])
+    for name in ("ingested", "validated"):
+        store = Store(spark, str(tmp_path / "work" / name))
+        assert (store.read("accepted").count(), store.read("quarantine").count()) == (361, 2)
+    deliveries = Store(spark, str(tmp_path / "work" / "profile")).read("deliveries")
+    found = sorted(deliveries.select("shard", "total", "last_delivery").collect())
+    assert found == [(0, 120, 1), (1, 123, 2), (2, 120, 1)]
+    assert folders.children(spark, shared) == earlier_scratch
+
+
 def test_encoded_folds_come_with_their_layout(spark, config, tmp_path):
     main(["encode", config, "--work-dir", str(tmp_path / "elsewhere")])
     folder = published(spark, tmp_path / "elsewhere" / "encoded")

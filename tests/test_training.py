@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from clickmill.models import training
+from clickmill.models.export import token_weights
 from clickmill.models.linear import LinearProblem
 from clickmill.models.scoring import Scorer
 from clickmill.models.settings import Recipe, TrainingSettings
@@ -15,7 +16,7 @@ from clickmill.models.training import TrainingRun
 from clickmill.models.trees import CategoryEncoding, TreeSettings
 from clickmill.operators.splitting import HELD_OUT, TRAINING
 from clickmill.operators.vocabulary import build_vocabulary
-from clickmill.plans import baselines
+from clickmill.plans import baselines, model_search
 from clickmill.plans.train import publish, start_training
 from clickmill.sources.store import NotStored, Store
 from clickmill.sources.tables import small_table
@@ -83,6 +84,16 @@ def test_boosted_trees_learn_it_from_either_encoding(store, log, method):
     assert held_out_auc(scored) > 0.85 and store.notes["trees"] == 3
 
 
+def test_the_search_keeps_trees_that_are_deep_enough_for_it(store, log):
+    rows, spec = log.withColumn("fold", log.fold % 2), SPEC.select("ab")
+    candidates = [TreeSettings(trees=1, depth=depth) for depth in (1, 2)]
+    encodings = [CategoryEncoding("frequent", 2)]
+    ranked = model_search.tune_trees(store, rows, spec, encodings, candidates)
+    assert values(ranked, "depth", "loss_rank") == [2, 1]
+    scored = model_search.score_with_best_trees(store, log.where(HELD_OUT), spec, "row_id")
+    assert held_out_auc(scored.join(log, "row_id")) > 0.85
+
+
 def test_a_published_model_scores_raw_rows_as_its_run_does(finished, log, scores, tmp_path):
     vocabulary = build_vocabulary(log.where(TRAINING), SPEC.categories)
     model = publish(finished, vocabulary, str(tmp_path))
@@ -115,7 +126,7 @@ def test_tokens_outside_the_vocabulary_share_one_trained_entry(store, log, table
     known = table([("a", "x"), ("b", ""), ("b", "é")], "field string, token string")
     recipe = replace(RECIPE, spec=SPEC.select(SPEC.categories))
     run = TrainingRun.start(store, log, recipe, ["row_id"], [0], known).train()
-    weights = run.token_weights(0, build_vocabulary(log, SPEC.categories)).collect()
+    weights = token_weights(run, 0, build_vocabulary(log, SPEC.categories)).collect()
     unknown = {(field, "[UNK]") for field in SPEC.categories}
     assert {row[:2] for row in weights} == set(known.collect()) | unknown
     assert [row[:2] for row in weights if not any(row.embedding)] == [("b", "[UNK]")]
