@@ -41,6 +41,10 @@ class TrainingSettings:
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
 
+    def workers(self, batches: int, cores: int) -> int:
+        """How many batches of a run are trained side by side."""
+        return max(1, min(self.max_workers or 2 * cores, math.ceil(batches / self.min_steps)))
+
     def rate_at(self, step: int) -> float:
         """The learning rate of a step, counted from 1."""
         return self.learning_rate * self.decay ** ((step - 1) // self.decay_steps)

@@ -96,9 +96,10 @@ def plan_fills(statistics: DataFrame, truncate: bool = False) -> DataFrame:
     Otherwise the median stands in, or the mean once most values are missing. ``truncate`` cuts the
     mean to a whole number.
     """
+    missing = "try_divide(nulls, total)"
     strategy = (
-        f"CASE WHEN NOT mode <=> 0 OR nulls / total < {literal(RARELY_MISSING)} THEN 'zero'"
-        f" WHEN nulls / total > {literal(MOSTLY_MISSING)} THEN 'mean' ELSE 'median' END"
+        f"CASE WHEN NOT mode <=> 0 OR {missing} < {literal(RARELY_MISSING)} THEN 'zero'"
+        f" WHEN {missing} > {literal(MOSTLY_MISSING)} THEN 'mean' ELSE 'median' END"
     )
     mean = "bigint(mean)" if truncate else "mean"
     fill = f"double(CASE strategy WHEN 'mean' THEN {mean} WHEN 'median' THEN median ELSE 0 END)"

@@ -24,6 +24,7 @@ from clickmill.sources.files import FILE, write_files
 from clickmill.sources.lines import glob_pattern, read_lines
 from clickmill.sources.records import write_record_files
 from clickmill.sources.store import Append, Change, Replace, Store
+from clickmill.sources.tables import small_table
 from clickmill.sources.workspace import cached, materialize
 from clickmill.spec import RecordField
 
@@ -71,6 +72,21 @@ def sort_out_lines(
         store.commit({"accepted": change(accepted, "shard"), "quarantine": change(faulty)}, **notes)
 
 
+def lines_per_shard(store: Store, label: str) -> DataFrame:
+    """``(shard, accepted, clicked, quarantined)`` of the lines that were sorted out so far."""
+    # An accepted line has the label 0 or 1, so a null stands for a quarantined one.
+    lines = small_table(store.spark, [], "shard int, label bigint")
+    if store.version:
+        accepted = store.read("accepted").select("shard", label)
+        lines = lines.union(accepted).union(store.read("quarantine").selectExpr("shard", "NULL"))
+    counts = expressions(
+        accepted="count(label)",
+        clicked="count_if(label = 1)",
+        quarantined="count_if(label IS NULL)",
+    )
+    return lines.groupBy("shard").agg(*counts)
+
+
 def convert_files(
     spark: SparkSession,
     root: str,

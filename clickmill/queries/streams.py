@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators.vocabulary import build_vocabulary
+from clickmill.plans.convert import lines_per_shard
 from clickmill.presets import DISPLAY
 from clickmill.queries.files import JUDGED_LOG_LINES
 from clickmill.queries.scoring import stored_scorer
@@ -35,11 +36,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files, _ = folders.measure(spark, config.input)
     lines = stream_lines(spark, config.input, LOG_FILES, files_per_batch(files))
     jobs.ingest_logs(lines, path, config.schema, LABEL).awaitTermination()
-    store = Store(spark, path)
-    accepted = store.read("accepted").selectExpr("shard", "1 AS a", f"{LABEL} AS c", "0 AS q")
-    quarantined = store.read("quarantine").selectExpr("shard", "0", "0", "1")
-    totals = accepted.union(quarantined).groupBy("shard").sum("a", "c", "q")
-    return totals.toDF("shard", "accepted", "clicked", "quarantined")
+    return lines_per_shard(Store(spark, path), LABEL)
 
 
 INGESTED_LINES_SQL = f"""

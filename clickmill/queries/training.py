@@ -5,6 +5,7 @@ Shards are dealt into ten folds. A query that trains a single model holds out fo
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,8 +110,9 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = recipe.settings
     # Even a short run gets a checkpoint half-way, so that there is somewhere to stop.
     batches = settings.epochs * rows.where(TRAINING).count() // settings.batch_size
-    half_way = max(1, min(batches, settings.min_steps) // 2)
-    recipe = replace(recipe, settings=replace(settings, sync_steps=half_way))
+    steps = batches / settings.workers(batches, spark.sparkContext.defaultParallelism)
+    sync_steps = min(settings.sync_steps, max(1, math.ceil(steps / 2)))
+    recipe = replace(recipe, settings=replace(settings, sync_steps=sync_steps))
 
     def scores(name: str) -> DataFrame:
         run = start_training(new_store(spark, "run"), rows, recipe, [KEY])

@@ -43,6 +43,11 @@ def test_a_shard_without_statistics_is_named_in_the_failure(shards):
         cleaning.fill_numbers(shards, fitted, ["x"], ["shard"]).collect()
 
 
+def test_statistics_of_an_empty_log_fill_with_zero(column):
+    fitted = describe(column([]), ["x"])
+    assert values(cleaning.fill_numbers(column([3, None]), fitted, ["x"])) == [3, 0]
+
+
 def test_a_filled_zero_may_be_scaled_to_below_the_range(column):
     rows = column([10, 10, 20, None])
     scaled = cleaning.fill_numbers(rows, describe(rows, ["x"]), ["x"], scaling="minmax")
