@@ -17,6 +17,8 @@ from clickmill.functions.sql import expressions, quote, with_expressions
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 1_000_000
+# Slices are hashed to tasks, so it takes several per core to load the tasks evenly.
+SLICES_PER_CORE = 4
 # Beyond 2 ** MAX_SLICE_BITS slices, the slices grow instead of their number.
 MAX_SLICE_BITS = 15
 SAMPLES_PER_SLICE = 24
@@ -24,7 +26,8 @@ SAMPLES_PER_SLICE = 24
 
 def slice_bits(spark: SparkSession, row_count: int) -> int:
     """Log2 of a number of slices that keeps each one small and all cores busy."""
-    slices = max(2 * spark.sparkContext.defaultParallelism, row_count / ROWS_PER_SLICE)
+    cores = spark.sparkContext.defaultParallelism
+    slices = max(SLICES_PER_CORE * cores, row_count / ROWS_PER_SLICE)
     return min(math.ceil(math.log2(slices)), MAX_SLICE_BITS)
 
 

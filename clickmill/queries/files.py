@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.functions.sql import expressions
 from clickmill.operators.splitting import with_new_shard
 from clickmill.plans import convert, inspect_records
+from clickmill.plans.inputs import LINE_KEY
 from clickmill.presets import preset
 from clickmill.queries.shared import (
     FIELDS,
@@ -60,7 +61,7 @@ FROM {RAW_LOG_LINES} WHERE NOT blank GROUP BY shard"""
 
 def validate_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the valid log lines as a typed table, and return the quarantined rest."""
-    lines = delimited.log_lines(read_table(spark, data_dir, "raw_lines"))
+    lines = delimited.log_lines(read_table(spark, data_dir, "raw_lines", LINE_KEY, Effort.HEAVY))
     store = new_store(spark, "validated")
     convert.sort_out_lines(store, lines, preset("display").schema, LABEL)
     return store.read("quarantine").drop("shard")
@@ -85,7 +86,7 @@ FROM {JUDGED_LOG_LINES} WHERE reason IS NOT NULL"""
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type and role of each column of the log files, inferred from their text alone."""
-    lines = read_table(spark, data_dir, "raw_lines", ["path", "line_no"], Effort.MODERATE)
+    lines = read_table(spark, data_dir, "raw_lines", LINE_KEY, Effort.MODERATE)
     return delimited.infer_column_types(delimited.log_lines(lines))
 
 
@@ -165,7 +166,8 @@ FROM typed"""
 
 def convert_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the exported lines to record files, and read every record back from its file."""
-    lines, output = read_table(spark, data_dir, "csv_lines"), scratch(spark, "converted")
+    lines = read_table(spark, data_dir, "csv_lines", LINE_KEY, Effort.MODERATE)
+    output = scratch(spark, "converted")
     convert.convert_lines(lines, EXPORT_FIELDS, output)
     return records.read_sound_records(spark, f"{output}/records", EXPORT_FIELDS)
 

@@ -59,7 +59,8 @@ GROUP BY tensor"""
 
 def embed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedding of every field of every unlabelled impression."""
-    return stored_scorer(spark, data_dir).embeddings(unlabelled_log(spark, data_dir))
+    rows = unlabelled_log(spark, data_dir, Effort.MODERATE)
+    return stored_scorer(spark, data_dir).embeddings(rows)
 
 
 FIELD_EMBEDDINGS_SQL = f"""

@@ -9,7 +9,7 @@ from clickmill.sources.workspace import CHECKPOINT_DIR
 
 SETTINGS = {
     # A task gets a second attempt, as on a cluster.
-    "spark.master": "local[4,2]",
+    "spark.master": "local[6,2]",
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "6g",

@@ -11,7 +11,7 @@ import pytest
 from tests import odd_tables
 from tests.comparison import connect, physical_plan
 
-QUERIES_AT_ONCE = 4
+QUERIES_AT_ONCE = 6
 # Plan nodes that pair every row with every other, or that call Python once per row.
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
