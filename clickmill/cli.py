@@ -15,16 +15,17 @@ from clickmill.plans.clean_encode import run_clean_encode
 from clickmill.plans.cross_validate import run_cross_validation
 from clickmill.plans.explore import run_explore
 from clickmill.plans.history_report import HISTORY_FILES, learning_curves
+from clickmill.plans.inspect_records import import_records, infer_record_fields
 from clickmill.plans.predict import run_inference
 from clickmill.plans.prepare import run_prepare
 from clickmill.plans.profile import run_export_profile, run_profile, run_refresh_profile
 from clickmill.plans.vocabularies import run_merge_vocabularies
 from clickmill.session import get_session
 from clickmill.sources.lines import read_lines
-from clickmill.sources.store import NotStored
+from clickmill.sources.store import NotStored, Replace, Store
 from clickmill.sources.tables import Effort, read_parquet
 from clickmill.sources.workspace import own_scratch
-from clickmill.spec import RECORD_TYPES, RecordField
+from clickmill.spec import RECORD_TYPES, RecordField, load_record_fields
 from clickmill.streaming.jobs import run_ingest
 
 CONFIGURED_TASKS = {
@@ -69,7 +70,7 @@ def _split(spark: SparkSession, arguments: argparse.Namespace) -> None:
     convert.split_log(log, arguments.output, arguments.lines, key, columns)
 
 
-def _reshard(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _split_text(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Cut text logs, taken in the order of their paths, into shard folders."""
     convert.split_files(spark, arguments.root, arguments.pattern, arguments.output, arguments.lines)
 
@@ -89,6 +90,13 @@ def _convert(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
+def _import_records(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store record files as the typed table ``records``, and their damage as ``faults``."""
+    root, spec, store = arguments.root, arguments.spec, Store(spark, arguments.store)
+    fields = load_record_fields(spec) if spec else infer_record_fields(spark, root)
+    store.commit({"records": Replace(import_records(store, root, fields))})
+
+
 def _curves(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Gather the metric files of training runs into a table of learning curves."""
     lines = read_lines(spark, arguments.root, HISTORY_FILES)
@@ -115,7 +123,8 @@ def _parser() -> argparse.ArgumentParser:
     files = {"root": "the folder to read from", "pattern": "the files below it, such as 'a/*.csv'"}
     split = task("split", _split, _split.__doc__, log="a Parquet table", output=output)
     split.add_argument("--key", default="row_id", help="the unique column that orders the log")
-    for command in (split, task("split-text", _reshard, _reshard.__doc__, **files, output=output)):
+    split_text = task("split-text", _split_text, _split_text.__doc__, **files, output=output)
+    for command in (split, split_text):
         command.add_argument("--lines", type=int, default=1_000_000, help="lines per shard")
 
     command = task("convert", _convert, _convert.__doc__, **files, output=output)
@@ -124,5 +133,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--delimiter", default=",")
     command.add_argument("--skip-lines", type=int, default=1, help="header lines of each file")
 
+    places = {"root": "the folder of the files", "store": "the folder of the tables"}
+    command = task("import-records", _import_records, _import_records.__doc__, **places)
+    command.add_argument("--spec", help="a JSON record specification; inferred if left out")
+
     task("curves", _curves, _curves.__doc__, root="the folder of the runs", output=output)
     return parser

@@ -70,20 +70,9 @@ def describe_counts(
             _squares=f"sum({weighted} * {offset})",
         )
     )
-    # The squares are moved to a centre next to the mean before anything is rounded.
-    centred = with_expressions(summary, _centre=f"cast(double(_sum) / present AS {number})")
-    centred = with_expressions(centred, _rest="_sum - present * _centre")
-    spread = "double(_squares - _centre * (_sum + _rest)) - pow(double(_rest), 2) / present"
-    moments = {
-        "mean": "_origin + double(_sum) / present",
-        "stddev": f"if(present > 1, sqrt(greatest({spread}, 0D) / (present - 1)), NULL)",
-    }
-    if decimals is not None:
-        moments = {name: f"round({sql}, {decimals})" for name, sql in moments.items()}
     reach = f"{literal(FENCE_RANGES)} * (double(q3) - q1)"
-    return with_expressions(
-        centred, moments, lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}"
-    ).drop("_origin", "_sum", "_squares", "_centre", "_rest")
+    fences = {"lower_fence": f"q1 - {reach}", "upper_fence": f"q3 + {reach}"}
+    return with_expressions(_with_moments(summary, number, decimals), fences)
 
 
 def quantiles(rows: DataFrame, fields: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
@@ -174,6 +163,22 @@ def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return running_sums(sliced, group, ["value"], {"rank": "if(value IS NULL, 0, row_count)"})
 
 
+def _with_moments(sums: DataFrame, number: str, decimals: int | None) -> DataFrame:
+    """Turn the ``_sum`` and ``_squares`` of distances from ``_origin`` into mean and stddev."""
+    # The squares are moved to a centre next to the mean while they still have the type ``number``.
+    centred = with_expressions(sums, _centre=f"cast(double(_sum) / present AS {number})")
+    centred = with_expressions(centred, _rest="_sum - present * _centre")
+    spread = "double(_squares - _centre * (_sum + _rest)) - pow(double(_rest), 2) / present"
+    figures = {
+        "mean": "_origin + double(_sum) / present",
+        "stddev": f"if(present > 1, sqrt(greatest({spread}, 0D) / (present - 1)), NULL)",
+    }
+    if decimals is not None:
+        figures = {name: f"round({sql}, {decimals})" for name, sql in figures.items()}
+    helpers = ("_origin", "_sum", "_squares", "_centre", "_rest")
+    return with_expressions(centred, figures).drop(*helpers)
+
+
 def _quantile(share: Fraction) -> str:
     reached = f"rank * {share.denominator} >= rank_total * {share.numerator}"
     return f"min(if({reached}, value, NULL))"

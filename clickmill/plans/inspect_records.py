@@ -4,29 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.sql import expressions, literal, with_expressions
 from clickmill.operators.conforming import with_defaults
-from clickmill.sources.records import read_records
+from clickmill.sources.records import read_features, read_records
 from clickmill.sources.store import Replace, Store
 from clickmill.sources.workspace import materialize
-from clickmill.spec import RecordField
+from clickmill.spec import RecordField, natural_order
+
+MAX_INFERRED_FIELDS = 10_000
+TYPE_OF_KIND = {"int64": "int64", "float": "float32", "bytes": "string"}
 
 
 def import_records(store: Store, root: str, fields: Sequence[RecordField]) -> DataFrame:
     """The acceptable records below ``root`` with defaults applied; the rest go to ``faults``."""
     records = materialize(read_records(store.spark, root, fields), "records")
-    faults = records.where("fault IS NOT NULL").select("record_file", "record_no", "fault")
-    store.commit({"faults": Replace(faults)})
+    store.commit({"faults": Replace(records.select("record_file", "record_no", "fault").dropna())})
     return with_defaults(records.where("fault IS NULL").drop("fault"), fields)
 
 
+def infer_record_fields(spark: SparkSession, root: str) -> list[RecordField]:
+    """A specification for the files below ``root``: every feature in its most common kind."""
+    kinds = infer_record_schema(read_features(spark, root)).take(MAX_INFERRED_FIELDS + 1)
+    if len(kinds) > MAX_INFERRED_FIELDS:
+        raise ValueError(f"{root} holds too many different features to give each a column")
+    fields = {}
+    for row in sorted(kinds, key=lambda row: (row.records, row.kind)):
+        length = row.max_length if row.min_length == row.max_length > 0 else None
+        fields[row.feature] = RecordField(row.feature, TYPE_OF_KIND[row.kind], length)
+    return [fields[name] for name in natural_order(fields)]
+
+
 def infer_record_schema(records: DataFrame) -> DataFrame:
     """Per feature name and kind: the records that hold it, lack it or hold NaN, and its lengths."""
     features = records.where("fault IS NULL").selectExpr("posexplode_outer(features) AS (place, f)")
-    sizes = (f"array_size(f.{kind}_list)" for kind in ("int64", "float", "bytes"))
+    sizes = (f"array_size(f.{kind}_list)" for kind in TYPE_OF_KIND)
     length = f"coalesce({', '.join(sizes)})"
     kinds = features.groupBy(*expressions(feature="f.name", kind="f.kind")).agg(
         *expressions(
@@ -50,7 +64,7 @@ def infer_record_schema(records: DataFrame) -> DataFrame:
 def feature_values(records: DataFrame, key: str) -> DataFrame:
     """One row per record, feature and value, identified by the record's int64 feature ``key``."""
     own_key = f"filter(features, f -> f.name = {literal(key)})[0].int64_list[0]"
-    lists = ", ".join(f"coalesce({kind}_list, array())" for kind in ("int64", "float", "bytes"))
+    lists = ", ".join(f"coalesce({kind}_list, array())" for kind in TYPE_OF_KIND)
     values = (
         with_expressions(records, {key: own_key})
         .select(key, F.inline("features"))

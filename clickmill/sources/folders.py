@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -40,12 +41,6 @@ def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder that the caller has made itself."""
-    file_system, location = _locate(spark, path)
-    file_system.delete(location, True)
-
-
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)
@@ -67,3 +62,25 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} exists already")
+
+
+class OwnFolders:
+    """Names new folders, and can delete those again, but never any other path."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: list[str] = []
+
+    def new(self, parent: str, prefix: str) -> str:
+        """The path of a folder below ``parent`` that nobody else has used."""
+        path = f"{parent}/{prefix}-{uuid.uuid4().hex[:16]}"
+        self._made.append(path)
+        return path
+
+    def discard(self, but: Collection[str] = ()) -> None:
+        """Delete the folders that this object has named, but for the given ones."""
+        for path in self._made:
+            if path not in but:
+                file_system, location = _locate(self._spark, path)
+                file_system.delete(location, True)
+        self._made = [path for path in self._made if path in but]

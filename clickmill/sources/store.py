@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import posixpath
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
@@ -75,7 +76,7 @@ class Store:
         manifest = folders.read_json(spark, self._manifest_path(version)) if version else {}
         self.notes: dict = manifest.get("notes", {})
         self._tables: dict = manifest.get("tables", {})
-        self._own_folders: set[str] = set()
+        self._own_folders = folders.OwnFolders(spark)
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -105,11 +106,8 @@ class Store:
         A store has one writer at a time: the commit fails if another was made since this object
         was created.
         """
-        draft = self.new_folder()
         names = [name for name, change in changes.items() if change is not None]
-        entries = concurrently(
-            self.spark, lambda name: self._write(name, changes[name], f"{draft}/{name}"), names
-        )
+        entries = concurrently(self.spark, lambda name: self._write(name, changes[name]), names)
         unchanged = {name: entry for name, entry in self._tables.items() if name not in changes}
         manifest = {"notes": self.notes | notes, "tables": unchanged | dict(zip(names, entries))}
         folders.write_json(self.spark, self._manifest_path(self.version + 1), manifest)
@@ -118,10 +116,8 @@ class Store:
 
     def discard_superseded(self) -> None:
         """Free the folders that this very object has written and then replaced."""
-        current = {folder for table in self._tables.values() for _, folder in table["folders"]}
-        for folder in self._own_folders - current:
-            folders.remove(self.spark, f"{self.path}/{folder}")
-        self._own_folders &= current
+        current = (folder for table in self._tables.values() for _, folder in table["folders"])
+        self._own_folders.discard(but={f"{self.path}/{name.split('/')[0]}" for name in current})
 
     def merge(
         self,
@@ -140,8 +136,9 @@ class Store:
             stored = self.read(table, [part for (part,) in touched])
             self.commit({table: ReplaceParts(combine(stored, arrivals), part_by)}, **notes)
 
-    def _write(self, table: str, change: Change, folder: str) -> dict:
-        target, options = f"{self.path}/{folder}", QUICK_WRITE if change.bulk else {}
+    def _write(self, table: str, change: Change) -> dict:
+        target = self._own_folders.new(self.path, f"v{self.version + 1:06d}-{table}")
+        folder, options = posixpath.basename(target), QUICK_WRITE if change.bulk else {}
         if change.part_by is None:
             change.rows.write.options(**options).parquet(target)
             written = {None: folder}

@@ -8,7 +8,6 @@ import functools
 import re
 import shutil
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -16,7 +15,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from clickmill.sources import folders
+from clickmill.sources.folders import OwnFolders
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
@@ -26,7 +25,7 @@ QUICK_WRITE = {"parquet.enable.dictionary": "false"}
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_open_scopes: list[list[str]] = []
+_open_scopes: list[OwnFolders] = []
 
 
 def scratch(spark: SparkSession, purpose: str) -> str:
@@ -36,22 +35,18 @@ def scratch(spark: SparkSession, purpose: str) -> str:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = _single_machine_folder()
-    application = f"clickmill-{spark.sparkContext.applicationId}"
-    path = f"{shared.rstrip('/')}/{application}/{purpose}-{uuid.uuid4().hex}"
-    if _open_scopes:
-        _open_scopes[-1].append(path)
-    return path
+    owner = _open_scopes[-1] if _open_scopes else OwnFolders(spark)
+    return owner.new(f"{shared.rstrip('/')}/clickmill-{spark.sparkContext.applicationId}", purpose)
 
 
 @contextlib.contextmanager
 def own_scratch(spark: SparkSession) -> Iterator[None]:
     """Free the scratch folders made within this block at its end, when nothing reads them."""
-    _open_scopes.append([])
+    _open_scopes.append(OwnFolders(spark))
     try:
         yield
     finally:
-        for path in _open_scopes.pop():
-            folders.remove(spark, path)
+        _open_scopes.pop().discard()
 
 
 @contextlib.contextmanager

@@ -177,6 +177,22 @@ def test_converting_keeps_line_order_and_lists_rejected_lines(spark, tmp_path):
     assert rejected == {4: "bad_number: id", 7: "field_count"}
 
 
+def test_record_files_are_imported_under_an_inferred_specification(spark, tmp_path):
+    examples = [
+        {"id": ("int64", [1]), "tags": ("bytes", [b"a", b"b"]), "xy": ("float", [1, 2])},
+        {"id": ("int64", [2]), "tags": ("bytes", [])},
+        {"id": ("float", [3])},
+    ]
+    (tmp_path / "in").mkdir()
+    frames = (brute_force.frame(brute_force.encode_example(example)) for example in examples)
+    (tmp_path / "in" / "a").write_bytes(b"".join(frames))
+    main(["import-records", str(tmp_path / "in"), str(tmp_path / "out")])
+    store = Store(spark, str(tmp_path / "out"))
+    expected = [("a", 1, 1, ["a", "b"], [1, 2]), ("a", 2, 2, [], None)]
+    assert sorted(store.read("records").collect()) == expected
+    assert store.read("faults").collect() == [("a", 3, "wrong_kind: id")]
+
+
 def test_metric_files_become_learning_curves(spark, tmp_path):
     for no, line in ((10, "0.4,0.8"), (2, "0.6,0.7"), (3, ",0.9")):
         write(tmp_path / f"runs/first/fold0/history/history{no}.csv", [line, "0.1,1.0"])

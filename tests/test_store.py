@@ -52,7 +52,7 @@ def test_a_writer_discards_only_what_it_has_written_and_replaced_itself(store, c
         later.commit({"t": Replace(column([value]))})
     later.discard_superseded()
     assert (stored(store, version=1), stored(store)) == ([1], [3])
-    assert not list(Path(store.path).glob("v000002-*/t"))
+    assert sorted(path.name[:7] for path in Path(store.path).glob("v0*")) == ["v000001", "v000003"]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
