@@ -68,6 +68,7 @@ def running_sums(
     """
     rows = with_expressions(sliced, {name: f"bigint({sql})" for name, sql in amounts.items()})
     per_slice = rows.groupBy(*by, SLICE).agg(*expressions({n: f"sum({n})" for n in amounts}))
+    # One row per slice meets here, so this window stays small even without any groups.
     slices = Window.partitionBy(*by).orderBy(SLICE)
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -152,7 +152,6 @@ class Store:
                 for name in folders.children(self.spark, target)
                 if name.startswith(f"{_PART}=")
             }
-        self._own_folders.update(written.values())
         earlier = self._tables.get(table, {}).get("folders", [])
         kept = [(part, path) for part, path in earlier if change.keeps(part, written)]
         return {"schema": change.rows.schema.jsonValue(), "folders": [*kept, *written.items()]}

@@ -57,8 +57,9 @@ def test_a_writer_discards_only_what_it_has_written_and_replaced_itself(store, c
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
     cluster = Mock(**{"conf.get.return_value": None})
-    cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    cluster.sparkContext = Mock(master="yarn", applicationId="app7")
+    cluster.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch(cluster, "rows")
     cluster.conf.get.return_value = "hdfs:///shared/"
-    assert scratch(cluster, "rows").startswith("hdfs:///shared/rows-")
+    assert scratch(cluster, "rows").startswith("hdfs:///shared/clickmill-app7/rows-")
