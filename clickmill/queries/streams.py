@@ -20,7 +20,6 @@ from clickmill.queries.shared import (
     unlabelled_log,
 )
 from clickmill.queries.statements import cells
-from clickmill.sources import folders
 from clickmill.sources.delimited import LOG_FILES
 from clickmill.sources.lines import stream_lines
 from clickmill.sources.store import Store
@@ -33,8 +32,7 @@ from clickmill.streaming.replay import files_per_batch, replay
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw log files as a stream, and count the accepted and quarantined lines."""
     config, path = raw_logs_config(spark, data_dir), scratch(spark, "ingested")
-    files, _ = folders.measure(spark, config.input)
-    lines = stream_lines(spark, config.input, LOG_FILES, files_per_batch(files))
+    lines = stream_lines(spark, config.input, LOG_FILES, files_per_batch(spark, config.input))
     jobs.ingest_logs(lines, path, config.schema, LABEL).awaitTermination()
     return lines_per_shard(Store(spark, path), LABEL)
 
@@ -48,8 +46,8 @@ FROM {JUDGED_LOG_LINES} WHERE NOT blank GROUP BY shard"""
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label counts and running statistics of every shard and number, kept by a stream."""
     log, path = train_log(spark, data_dir), scratch(spark, "running-profile")
-    stream = replay(log.select("shard", LABEL, *NUMBERS))
-    jobs.profile_numbers(stream, path, DISPLAY).awaitTermination()
+    rows = log.select("shard", LABEL, *NUMBERS)
+    replay(rows, lambda stream: jobs.profile_numbers(stream, path, DISPLAY))
     return Store(spark, path).read("profile")
 
 
@@ -64,9 +62,11 @@ FROM {cells("train_log", NUMBERS, "shard, label")} GROUP BY shard, field"""
 def stream_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed tokens that the training vocabulary lacks, collected for the next model."""
     known = materialize(build_vocabulary(train_log(spark, data_dir), CATEGORIES), "vocabulary")
-    stream = replay(unlabelled_log(spark, data_dir).select(KEY, *CATEGORIES))
-    path = scratch(spark, "new-tokens")
-    jobs.collect_new_tokens(stream, path, known, CATEGORIES, KEY).awaitTermination()
+    rows, path = unlabelled_log(spark, data_dir), scratch(spark, "new-tokens")
+    replay(
+        rows.select(KEY, *CATEGORIES),
+        lambda stream: jobs.collect_new_tokens(stream, path, known, CATEGORIES, KEY),
+    )
     return Store(spark, path).read("new_tokens")
 
 
@@ -79,15 +79,16 @@ WHERE value != '__MISSING__' GROUP BY field, value"""
 
 def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's prediction for every streamed impression, each written exactly once."""
-    stream, path = replay(unlabelled_log(spark, data_dir)), scratch(spark, "predictions")
-    jobs.score_impressions(stream, path, stored_scorer(spark, data_dir)).awaitTermination()
+    rows, scorer = unlabelled_log(spark, data_dir), stored_scorer(spark, data_dir)
+    path = scratch(spark, "predictions")
+    replay(rows, lambda stream: jobs.score_impressions(stream, path, scorer))
     return Store(spark, path).read("predictions")
 
 
 def stream_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly click rates per channel and position from a stream with repeated and late rows."""
-    stream, path = replay(read_table(spark, data_dir, "search_log")), scratch(spark, "click-rates")
-    jobs.hourly_click_rates(stream, path).awaitTermination()
+    log, path = read_table(spark, data_dir, "search_log"), scratch(spark, "click-rates")
+    replay(log, lambda stream: jobs.hourly_click_rates(stream, path))
     return Store(spark, path).read("click_rates")
 
 

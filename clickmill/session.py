@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import contextlib
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -22,14 +23,31 @@ STARTUP_SETTINGS = {
 }
 
 
+def set_missing(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen for itself, and name them."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    return missing
+
+
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply those of ``WIDE_LOG_SETTINGS`` that the session has not chosen for itself."""
-    for name, value in WIDE_LOG_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    """The session, with ``WIDE_LOG_SETTINGS`` as its defaults."""
+    set_missing(spark, WIDE_LOG_SETTINGS)
     return spark
 
 
+@contextlib.contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`set_missing`, for the length of this block."""
+    applied = set_missing(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
+
+
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one; the master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | dict(settings or {}))

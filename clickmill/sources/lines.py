@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.functions.parsing import matches
-from clickmill.functions.sql import expressions
+from clickmill.functions.sql import expressions, with_expressions
 from clickmill.operators.joins import attach
-from clickmill.session import tuned
+from clickmill.session import set_missing, tuned
 from clickmill.sources import folders
 from clickmill.sources.files import relative_to
 from clickmill.sources.workspace import materialize
@@ -45,19 +45,24 @@ def read_lines(
     if not numbered:
         return scan().select("path", "line")
 
+    # Both passes must split the files alike, also if executors come or go in between.
+    cores = spark.sparkContext.defaultParallelism
+    set_missing(spark, {"spark.sql.files.minPartitionNum": str(cores)})
     place = expressions(
         _file="_metadata.file_path",
         _split="_metadata.file_block_start",
         _id="monotonically_increasing_id()",
     )
     splits = scan().select(*place).groupBy("_file", "_split")
-    splits = splits.agg(*expressions(lines="count(*)", first_id="min(_id)"))
+    splits = splits.agg(*expressions(_lines="count(*)", _first_id="min(_id)"))
     first_line = f"coalesce(try_cast(regexp_extract(_file, {_PIECE_SUFFIX}) AS bigint), 1)"
-    earlier = "sum(lines) OVER (PARTITION BY _file ORDER BY _split) - lines"
-    shifts = splits.selectExpr("_file", "_split", f"{first_line} + {earlier} - first_id AS _shift")
-    lines = scan().select("path", "line", *place)
-    shifted = attach(lines, materialize(shifts, "line-counts"), ["_file", "_split"])
-    return shifted.selectExpr("path", "_id + _shift AS line_no", "line")
+    earlier = "sum(_lines) OVER (PARTITION BY _file ORDER BY _split) - _lines"
+    starts = materialize(with_expressions(splits, _first_no=f"{first_line} + {earlier}"), "splits")
+    lines = attach(scan().select("path", "line", *place), starts, ["_file", "_split"])
+    complaint = "raise_error(concat(path, ' was changed or split anew while it was being read'))"
+    was_counted = "_id >= _first_id AND _id < _first_id + _lines"
+    line_no = f"if({was_counted}, _first_no + _id - _first_id, {complaint})"
+    return lines.select("path", *expressions(line_no=line_no), "line")
 
 
 def stream_lines(

@@ -20,13 +20,19 @@ from clickmill.operators.counting import field_name, unpivot
 from clickmill.operators.vocabulary import logged_tokens
 from clickmill.plans.convert import sort_out_lines
 from clickmill.plans.inputs import log_schema
+from clickmill.session import unless_set
 from clickmill.sources.delimited import LOG_FILES
 from clickmill.sources.lines import stream_lines
 from clickmill.sources.store import Append, Store
 from clickmill.spec import FeatureSpec
-from clickmill.streaming.runner import start_stream, state_on_disk
+from clickmill.streaming.runner import start_stream
 
 SHARDS_PER_PART = 100
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def run_ingest(spark: SparkSession, config: JobConfig) -> None:
@@ -138,5 +144,5 @@ def hourly_click_rates(log: DataFrame, path: str, every: str | None = None) -> S
         counts = batch.groupBy(*key).agg(*expressions(CLICK_COUNTS, ctr="avg(clicked)"))
         store.merge("click_rates", counts, "date(hour_start)", add_up, **notes)
 
-    with state_on_disk(log.sparkSession):
+    with unless_set(log.sparkSession, STATE_ON_DISK):
         return start_stream(first_copies, path, apply, "update", every)

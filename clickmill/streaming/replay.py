@@ -3,29 +3,40 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from clickmill.sources.workspace import scratch
+from clickmill.session import unless_set
+from clickmill.sources import folders
+from clickmill.sources.workspace import QUICK_WRITE, scratch
 
 REPLAY_BATCHES = 3
 
 
-def replay(rows: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """The same rows as a file stream that arrives in about ``batches`` batches, in no set order."""
+def replay(
+    rows: DataFrame, start: Callable[[DataFrame], StreamingQuery], batches: int = REPLAY_BATCHES
+) -> None:
+    """Feed all rows to the job that ``start`` begins, in about ``batches`` batches of any order."""
     spark = rows.sparkSession
     inbox = scratch(spark, "replay")
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % batches)
-    dealt.write.partitionBy("delivery").parquet(inbox)
-    options = {"recursiveFileLookup": True}
-    files = len(spark.read.schema(rows.schema).options(**options).parquet(inbox).inputFiles())
-    if not files:
+    dealt.write.options(**QUICK_WRITE).partitionBy("delivery").parquet(inbox)
+    if not any(name.startswith("delivery=") for name in folders.children(spark, inbox)):
+        # Even an empty table is one batch, so that the job creates its tables.
         rows.limit(0).write.parquet(f"{inbox}/delivery=0")
-    options["maxFilesPerTrigger"] = files_per_batch(files, batches)
-    return spark.readStream.schema(rows.schema).options(**options).parquet(inbox)
-
-
-def files_per_batch(files: int, batches: int = REPLAY_BATCHES) -> int:
-    """How many files to take at a time so that they arrive in about ``batches`` batches."""
-    return max(1, math.ceil(files / batches))
+    files = files_per_batch(spark, inbox, batches)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files)
+    # Partitions of a stream's state are never merged, so their number has to suit the rows.
+    partitions = max(spark.sparkContext.defaultParallelism, files // batches)
+    with unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        query = start(reader.schema(rows.schema).parquet(inbox))
+    query.awaitTermination()
+
+
+def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
+    """How many files of a finished folder to take at a time, for about ``batches`` batches."""
+    files_and_marker, _ = folders.measure(spark, folder)
+    return max(1, math.ceil((files_and_marker - 1) / batches))
