@@ -21,6 +21,15 @@ def test_changes_replace_append_or_rewrite_only_their_parts(store, column):
     assert Store(store.spark, store.path).notes == {"note": 1}
 
 
+def test_a_dominant_part_is_written_by_several_tasks(spark, store, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    ids = spark.range(0, 300_000, 1, 12)
+    rows = ids.selectExpr("if(id % 3 = 0, 0, id % 10) AS shard", "hash(id) AS x")
+    store.commit({"t": Replace(rows, "shard")})
+    dominant = store.read("t", [0])
+    assert dominant.count() == 120_000 and len(dominant.inputFiles()) > 1
+
+
 def test_the_latest_of_any_number_of_versions_is_found(store):
     for version in range(19):
         assert Store(store.spark, store.path).version == version
