@@ -9,16 +9,19 @@ import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.models.linear import LinearProblem
 from clickmill.models.scoring import Scorer
 from clickmill.models.settings import Recipe
 from clickmill.models.training import TrainingRun
 from clickmill.models.trees import CategoryEncoding, TreeSettings
+from clickmill.operators.metrics import evaluate
 from clickmill.operators.splitting import (
     HELD_OUT,
     HELD_OUT_FOLD,
     TRAINING,
+    concatenate,
     labelled,
     shard_folds,
     with_shard_fold,
@@ -161,6 +164,19 @@ def boosted_hashed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(KEY, LABEL, "score")
 
 
+def boosted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the categories add to boosted trees: held-out loss and ROC area without and with."""
+    variants = {"numbers": boosted_counts_baseline, "numbers_and_hashed": boosted_hashed_baseline}
+
+    def scores(name: str) -> DataFrame:
+        return variants[name](spark, data_dir).withColumn("features", F.lit(name))
+
+    both = concatenate(concurrently(spark, scores, variants))
+    return evaluate(both, ["features"]).selectExpr(
+        "features", "row_count", "log_loss", "auc_trapezoid AS auc"
+    )
+
+
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank category encodings and tree settings by cross-validated loss, and keep the best."""
     encodings = [

@@ -121,6 +121,14 @@ def test_linear_weights_minimize_their_objective(rows, read):
     assert objective(np.array([found[name]["weight"] for name in columns])) <= 1.001 * minimum
 
 
+@pytest.mark.parametrize("query", [training.boosted_baseline])
+def test_both_kinds_of_trees_are_evaluated_on_the_held_out_fold(rows, read):
+    held_out = sum(row["fold"] == 0 for row in folded(read("train_log")))
+    sizes = {row["features"]: row["row_count"] for row in rows}
+    assert sizes == {"numbers": held_out, "numbers_and_hashed": held_out}
+    assert all(0 < row["log_loss"] < math.inf and 0 <= row["auc"] <= 1 for row in rows)
+
+
 @pytest.mark.parametrize("query", [training.tune_boosted_trees])
 def test_tree_settings_are_ranked_by_their_mean_loss(rows):
     ranked = sorted(rows, key=lambda row: row["loss_rank"])
