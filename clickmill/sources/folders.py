@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import json
 import uuid
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +43,15 @@ def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     return summary.getFileCount(), summary.getLength()
 
 
+def row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of row groups in the Parquet file with this URI."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    _, location = _locate(spark, unquote(uri))
+    file = parquet.util.HadoopInputFile.fromPath(location, spark._jsc.hadoopConfiguration())
+    with contextlib.closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     file_system, location = _locate(spark, path)

@@ -7,14 +7,12 @@ import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-import pyarrow.dataset as ds
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickmill.session import tuned
 from clickmill.sources import folders
-from clickmill.sources.files import locate
 
 # A Parquet file cannot be read in smaller pieces than its row groups, which are at most this large.
 ROW_GROUP_BYTES = 128 << 20
@@ -42,7 +40,7 @@ def read_parquet(
         files, size = folders.measure(spark, path)
         tasks = min(spark.sparkContext.defaultParallelism, size // effort)
         is_small = tasks > max(files, size // ROW_GROUP_BYTES)
-        if is_small and tasks > 2 * _splits(spark, path, size):
+        if is_small and tasks > 2 * _splits(rows, size):
             return rows.repartition(tasks, *key)
     return rows
 
@@ -65,8 +63,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _splits(spark: SparkSession, path: str, size: int) -> int:
+def _splits(rows: DataFrame, size: int) -> int:
     """How many tasks get rows when Spark reads a table of a few files."""
-    file_system, location = locate(folders.qualified(spark, path))
-    fragments = ds.dataset(location, filesystem=file_system).get_fragments()
-    return min(sum(file.num_row_groups for file in fragments), math.ceil(size / MIN_SPLIT_BYTES))
+    row_groups = sum(folders.row_groups(rows.sparkSession, file) for file in rows.inputFiles())
+    return min(row_groups, math.ceil(size / MIN_SPLIT_BYTES))
