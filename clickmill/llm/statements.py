@@ -2,7 +2,7 @@
 
 EMBEDDING_COMPONENTS_SQL = """
     WITH RECURSIVE usable AS MATERIALIZED (
-        SELECT row_number() OVER () AS no, vec_id, embedding::DOUBLE[] AS v,
+        SELECT row_number() OVER () AS no, vec_id, [coalesce(x, 0)::DOUBLE FOR x IN embedding] AS v,
                list_count(embedding) = len(embedding)
                AND list_bool_and([isfinite(x) FOR x IN embedding])
                AND list_bool_or([x <> 0 FOR x IN embedding]) AS can_link
