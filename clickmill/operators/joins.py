@@ -48,14 +48,32 @@ def attach(
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
-    sample = _sample(rows if skewed_like is None else skewed_like, HOT_KEY_SAMPLE)
-    return _attach_large(rows, table, list(keys), sample)
+    keys, sample = list(keys), _sample(rows if skewed_like is None else skewed_like, HOT_KEY_SAMPLE)
+    frequent = sample.groupBy(*keys).count().where(f"count >= {HOT_KEY_HITS}")
+    hot = F.broadcast(materialize(frequent.select(F.struct(*keys).alias("_hot")), "hot-keys"))
+    is_hot = F.struct(*keys) == F.col("_hot")
+    hot_entries = F.broadcast(table.join(hot, is_hot, "left_semi"))
+    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, "left")
+    other_rows = rows.join(hot, is_hot, "left_anti").join(table.hint("merge"), keys, "left")
+    return hot_rows.unionByName(other_rows)
+
+
+def entries_for(keys: DataFrame, table: DataFrame) -> DataFrame:
+    """A large table without the rows that a stored list of ``keys`` does not ask for.
+
+    This is one scan and no shuffle if the keys fit a broadcast. Otherwise all rows stay.
+    """
+    return table.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else table
 
 
 class Dictionary:
-    """A stored table with one ``value`` per ``field`` and ``token``, for use on wide rows."""
+    """A stored table with one ``value`` per ``field`` and ``token``, for use on wide rows.
+
+    If the entries have a ``row_count``, it tells the hot tokens and saves sampling the rows.
+    """
 
     def __init__(self, entries: DataFrame) -> None:
+        self._counted = entries if "row_count" in entries.columns else None
         self.entries = entries.select("field", "token", "value")
         sizes = self.entries.groupBy("field").agg(F.expr(f"sum({_row_bytes(self.entries)})"))
         self._field_bytes = dict(sizes.collect())
@@ -101,21 +119,39 @@ class Dictionary:
     def through_shuffle(
         self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
-        """Look up fields of any size. Their columns of ``rows`` are read several times."""
+        """Look up fields of any size, reading ``rows`` once for the tokens and once for the rest."""
         if not fields:
             return rows
+        token = ["_field_no", "_token"]
 
         def tokens(wide: DataFrame) -> DataFrame:
             pairs = f"posexplode(array({quote_all(fields)})) AS (_field_no, _token)"
             return wide.select(*key, F.expr(pairs)).where("_token IS NOT NULL")
 
-        entries = self.entries.where(F.col("field").isin(fields)).selectExpr(
-            f"int(array_position({literal(fields)}, field) - 1) AS _field_no",
-            "token AS _token",
-            "value AS _value",
+        def numbered(table: DataFrame, column: str) -> DataFrame:
+            field_no = f"int(array_position({literal(fields)}, field) - 1) AS _field_no"
+            own = table.where(F.col("field").isin(fields))
+            return own.selectExpr(field_no, "token AS _token", column)
+
+        entries = numbered(self.entries, "value AS _value")
+        if self._counted is None:
+            hits = tokens(_sample(rows, HOT_KEY_SAMPLE // len(fields))).groupBy(token).count()
+        else:
+            counts = numbered(self._counted, "row_count")
+            share = F.col("row_count") / counts.agg(F.sum("row_count")).scalar()
+            hits = counts.withColumn("count", share * HOT_KEY_SAMPLE)
+        hot = hits.where(f"count >= {HOT_KEY_HITS}").select(token)
+        hot = F.broadcast(materialize(hot, "hot-keys"))
+        hot = hot.join(entries.join(hot, token, "semi"), token, "left")
+        hot = F.broadcast(hot.selectExpr(*token, "_value AS _hot_value", "true AS _hot"))
+        # A hot token has its value from the broadcast, and passes the join under its row's own key.
+        found = with_expressions(
+            tokens(rows).join(hot, token, "left"),
+            _spread=f"if(_hot, xxhash64({quote_all(key)}), 0L)",
         )
-        sample = tokens(_sample(rows, HOT_KEY_SAMPLE // len(fields)))
-        found = _attach_large(tokens(rows), entries, ["_field_no", "_token"], sample, "inner")
+        others = with_expressions(entries, _spread="bigint(_token IS NULL)").hint("merge")
+        found = found.join(others, [*token, "_spread"], "left")
+        found = with_expressions(found, _value="if(_hot, _hot_value, _value)")
         per_row = found.groupBy(*key).agg(
             *expressions(_found="map_from_entries(collect_list(struct(_field_no, _value)))")
         )
@@ -127,19 +163,6 @@ def _sample(rows: DataFrame, size: int) -> DataFrame:
     return rows.sample(min(1.0, size / max(rows.count(), 1)), seed=0)
 
 
-def _attach_large(
-    rows: DataFrame, table: DataFrame, keys: list[str], sample: DataFrame, how: str = "left"
-) -> DataFrame:
-    """Join hot keys by broadcast and the rest by shuffle; the sample only picks a row's route."""
-    frequent = sample.groupBy(*keys).count().where(f"count >= {HOT_KEY_HITS}")
-    hot = F.broadcast(materialize(frequent.select(F.struct(*keys).alias("_hot")), "hot-keys"))
-    is_hot = F.struct(*keys) == F.col("_hot")
-    hot_entries = F.broadcast(table.join(hot, is_hot, "left_semi"))
-    hot_rows = rows.join(hot, is_hot, "left_semi").join(hot_entries, keys, how)
-    other_rows = rows.join(hot, is_hot, "left_anti").join(table.hint("merge"), keys, how)
-    return hot_rows.unionByName(other_rows)
-
-
 def _row_bytes(table: DataFrame) -> str:
     columns = " + ".join(_bytes(quote(field.name), field.dataType) for field in table.schema)
     return f"{ROW_OVERHEAD_BYTES}L + {columns}"

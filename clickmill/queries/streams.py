@@ -67,7 +67,7 @@ def stream_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.select(KEY, *CATEGORIES),
         lambda stream: jobs.collect_new_tokens(stream, path, known, CATEGORIES, KEY),
     )
-    return Store(spark, path).read("new_tokens")
+    return jobs.new_tokens(Store(spark, path))
 
 
 NEW_TOKENS_SQL = f"""

@@ -1,7 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
 Every commit writes new folders and then publishes a manifest naming the folders that count.
-Nothing is overwritten, so a job that stops half-way leaves the last version intact.
+Nothing is overwritten, so a job that stops half-way leaves the last version intact. Appended
+folders are merged as they pile up, so the manifest grows with the logarithm of the commits.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ import bisect
 import itertools
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ from clickmill.sources import folders
 from clickmill.sources.workspace import QUICK_WRITE, cached, concurrently
 
 _PART = "_part"
+# So many appended folders of one tier become one folder of the next.
+FOLDERS_PER_TIER = 8
 
 
 class NotStored(LookupError):
@@ -40,30 +44,31 @@ class Change:
     part_by: str | None = None
     bulk: bool = False
 
-    def keeps(self, part: str | None, written: Collection[str | None]) -> bool:
-        """Whether a stored part still counts once the parts in ``written`` are added."""
-        raise NotImplementedError
-
 
 class Replace(Change):
     """The rows become the whole table."""
 
-    def keeps(self, part, written):
-        return False
-
 
+@dataclass(frozen=True)
 class ReplaceParts(Change):
-    """The rows replace the parts that they fall into; other parts stay untouched."""
+    """The rows replace the parts that they fall into and the ``emptied`` ones; others stay."""
 
-    def keeps(self, part, written):
-        return part not in written
+    emptied: Collection = ()
 
 
+@dataclass(frozen=True)
 class Append(Change):
-    """The rows are added to the table."""
+    """The rows are added to the table. When folders are merged, ``condense`` may reduce theirs."""
 
-    def keeps(self, part, written):
-        return True
+    condense: Callable[[DataFrame], DataFrame] | None = None
+
+
+class _Folder(NamedTuple):
+    """One ``part`` of a commit's rows, or all of them."""
+
+    part: str | None
+    name: str
+    tier: int = 0
 
 
 class Store:
@@ -85,16 +90,11 @@ class Store:
         """A stored table, or only the given parts of it."""
         if table not in self:
             raise NotStored(f"{self.path} holds no completely written table {table!r}")
-        wanted = None if parts is None else set(map(str, parts))
-        paths = [
-            f"{self.path}/{folder}"
-            for part, folder in self._tables[table]["folders"]
-            if wanted is None or part in wanted
-        ]
-        schema = StructType.fromJson(self._tables[table]["schema"])
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        held = self._folders(table)
+        if parts is not None:
+            wanted = set(map(str, parts))
+            held = [folder for folder in self._by_part(held) if folder.part in wanted]
+        return self._rows(table, held)
 
     def new_folder(self) -> str:
         """The name of an unused subfolder for files that the next commit will publish."""
@@ -116,7 +116,7 @@ class Store:
 
     def discard_superseded(self) -> None:
         """Free the folders that this very object has written and then replaced."""
-        current = (folder for table in self._tables.values() for _, folder in table["folders"])
+        current = (folder.name for table in self._tables for folder in self._folders(table))
         self._own_folders.discard(but={f"{self.path}/{name.split('/')[0]}" for name in current})
 
     def merge(
@@ -137,24 +137,51 @@ class Store:
             self.commit({table: ReplaceParts(combine(stored, arrivals), part_by)}, **notes)
 
     def _write(self, table: str, change: Change) -> dict:
+        rows, tier = change.rows, 0
+        kept = [] if isinstance(change, Replace) else self._folders(table)
+        if isinstance(change, Append):
+            while sum(folder.tier == tier for folder in kept) >= FOLDERS_PER_TIER - 1:
+                tier += 1
+            if tier:
+                rows = self._rows(table, [f for f in kept if f.tier < tier]).unionByName(rows)
+                rows = change.condense(rows) if change.condense else rows
+                kept = [folder for folder in kept if folder.tier >= tier]
+
         target = self._own_folders.new(self.path, f"v{self.version + 1:06d}-{table}")
-        folder, options = posixpath.basename(target), QUICK_WRITE if change.bulk else {}
         if change.part_by is None:
-            change.rows.write.options(**options).parquet(target)
-            written = {None: folder}
+            writer = rows.write
         else:
-            parted = change.rows.withColumn(_PART, F.expr(f"string({change.part_by})"))
-            if not change.bulk:
-                parted = parted.hint("rebalance", _PART)
-            parted.write.options(**options).partitionBy(_PART).parquet(target)
-            written = {
-                unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
-                for name in folders.children(self.spark, target)
-                if name.startswith(f"{_PART}=")
-            }
-        earlier = self._tables.get(table, {}).get("folders", [])
-        kept = [(part, path) for part, path in earlier if change.keeps(part, written)]
-        return {"schema": change.rows.schema.jsonValue(), "folders": [*kept, *written.items()]}
+            parted = rows.withColumn(_PART, F.expr(f"string({change.part_by})"))
+            parted = parted if change.bulk else parted.hint("rebalance", _PART)
+            writer = parted.write.partitionBy(_PART)
+        writer.options(**QUICK_WRITE if change.bulk else {}).parquet(target)
+
+        written = [_Folder(None, posixpath.basename(target), tier)]
+        if isinstance(change, ReplaceParts):
+            written = self._by_part(written)
+            replaced = {*(folder.part for folder in written), *map(str, change.emptied)}
+            kept = [folder for folder in self._by_part(kept) if folder.part not in replaced]
+        return {"schema": change.rows.schema.jsonValue(), "folders": [*kept, *written]}
+
+    def _folders(self, table: str) -> list[_Folder]:
+        return [_Folder(*entry) for entry in self._tables.get(table, {}).get("folders", [])]
+
+    def _by_part(self, held: Sequence[_Folder]) -> list[_Folder]:
+        """The folders, with those of whole commits divided into their parts."""
+        return [folder for folder in held if folder.part is not None] + [
+            _Folder(unquote(child.removeprefix(f"{_PART}=")), f"{name}/{child}", tier)
+            for part, name, tier in held
+            if part is None
+            for child in folders.children(self.spark, f"{self.path}/{name}")
+            if child.startswith(f"{_PART}=")
+        ]
+
+    def _rows(self, table: str, held: Sequence[_Folder]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[table]["schema"])
+        if not held:
+            return self.spark.createDataFrame([], schema).limit(0)
+        paths = (f"{self.path}/{folder.name}" for folder in held)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last of however many there are."""

@@ -17,22 +17,19 @@ from clickmill.functions.sql import expressions, quote, with_expressions
 from clickmill.models.scoring import Scorer
 from clickmill.operators.click_history import CLICK_COUNTS, COUNTABLE
 from clickmill.operators.counting import field_name, unpivot
+from clickmill.operators.joins import entries_for
 from clickmill.operators.vocabulary import logged_tokens
 from clickmill.plans.convert import sort_out_lines
 from clickmill.plans.inputs import log_schema
-from clickmill.session import unless_set
 from clickmill.sources.delimited import LOG_FILES
 from clickmill.sources.lines import stream_lines
-from clickmill.sources.store import Append, Store
+from clickmill.sources.store import Append, ReplaceParts, Store
+from clickmill.sources.workspace import cached
 from clickmill.spec import FeatureSpec
 from clickmill.streaming.runner import start_stream
 
 SHARDS_PER_PART = 100
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
+_TOKEN = ["field", "token"]
 
 
 def run_ingest(spark: SparkSession, config: JobConfig) -> None:
@@ -90,23 +87,33 @@ def collect_new_tokens(
     key: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``new_tokens``: those outside a stored vocabulary, with their rows and lowest key."""
-    first = f"first_{key}"
+    """Collect the tokens outside a stored vocabulary; :func:`new_tokens` reads them.
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        totals = expressions({"row_count": "sum(row_count)", first: f"min({quote(first)})"})
-        return stored.unionByName(new).groupBy("field", "token").agg(*totals)
+    A batch writes only its own counts, which are added up whenever stored folders are merged.
+    """
+    figures = {"row_count": "count(*)", f"first_{key}": f"min({quote(key)})"}
 
     def apply(store: Store, batch: DataFrame, **notes) -> None:
         # Counting first leaves one row per token for the join, however frequent the token is.
-        tokens = logged_tokens(batch, fields, [key]).groupBy("field", "token")
-        counts = tokens.agg(*expressions({"row_count": "count(*)", first: f"min({quote(key)})"}))
-        unknown = counts.join(vocabulary, ["field", "token"], "left_anti")
-        store.merge("new_tokens", unknown, "field", add_up, **notes)
+        tokens = logged_tokens(batch, fields, [key]).groupBy(_TOKEN)
+        with cached(tokens.agg(*expressions(figures))) as counts:
+            unknown = counts.join(entries_for(counts.select(_TOKEN), vocabulary), _TOKEN, "anti")
+            store.commit({"new_tokens": Append(unknown, condense=_token_totals)}, **notes)
 
     return start_stream(impressions, path, apply, every=every)
 
 
+def new_tokens(store: Store) -> DataFrame:
+    """Each collected token once, with the number of its rows and their lowest key."""
+    return _token_totals(store.read("new_tokens"))
+
+
+def _token_totals(counts: DataFrame) -> DataFrame:
+    first = counts.columns[-1]
+    totals = expressions({"row_count": "sum(row_count)", first: f"min({quote(first)})"})
+    return counts.groupBy(_TOKEN).agg(*totals)
+
+
 def score_impressions(
     impressions: DataFrame, path: str, scorer: Scorer, every: str | None = None
 ) -> StreamingQuery:
@@ -122,27 +129,25 @@ def score_impressions(
 def hourly_click_rates(log: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep ``click_rates`` per hour shown, channel and position, counting each impression once.
 
-    A copy can come at any time, so the ids seen so far are state that is kept on disk. A batch
-    rewrites only the days that its impressions were shown on.
+    A copy can come at any time, so the ids are stored as ``counted`` in the same commit. A batch reads
+    the ids, and rewrites the rates, only of the days that its impressions were shown on.
     """
-    key = ("hour_start", "channel_id", "ad_position")
+    key, day = ("hour_start", "channel_id", "ad_position"), "nvl(string(date(hour_start)), 'none')"
     hour = "timestampadd(HOUR, hour(shown_at), cast(date(shown_at) AS timestamp_ntz))"
-    # Unlike dropping duplicates, an aggregate merges copies before the shuffle. An impression is
-    # new if all its copies so far carry the time of one and the same batch.
-    first_copies = (
-        with_expressions(log.where(COUNTABLE), hour_start=hour, batch_time="current_timestamp()")
-        .groupBy("impression_id", "clicked", *key)
-        .agg(*expressions(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-    )
-
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        totals = expressions(imp="sum(imp)", clk="sum(clk)", ctr="sum(clk) / sum(imp)")
-        return stored.unionByName(new).groupBy(*key).agg(*totals)
+    countable = with_expressions(log.where(COUNTABLE), hour_start=hour)
+    totals = {"imp": "sum(imp)", "clk": "sum(clk)", "ctr": "sum(clk) / sum(imp)"}
 
     def apply(store: Store, batch: DataFrame, **notes) -> None:
-        counts = batch.groupBy(*key).agg(*expressions(CLICK_COUNTS, ctr="avg(clicked)"))
-        store.merge("click_rates", counts, "date(hour_start)", add_up, **notes)
-
-    with unless_set(log.sparkSession, STATE_ON_DISK):
-        return start_stream(first_copies, path, apply, "update", every)
+        with cached(batch.distinct()) as new:
+            days = [name for (name,) in new.selectExpr(day).distinct().collect()]
+            if "counted" in store:
+                counted = entries_for(new.select("impression_id"), store.read("counted", days))
+                new = new.join(counted, "impression_id", "anti")
+            counts = new.groupBy(*key).agg(*expressions(CLICK_COUNTS))
+            if "counted" in store:
+                counts = counts.unionByName(store.read("click_rates", days).drop("ctr"))
+            rates = ReplaceParts(counts.groupBy(*key).agg(*expressions(totals)), day)
+            ids = Append(new.select("impression_id", "hour_start"), day)
+            store.commit({"click_rates": rates, "counted": ids}, **notes)
+
+    return start_stream(countable.select("impression_id", "clicked", *key), path, apply, every=every)

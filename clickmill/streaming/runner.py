@@ -22,11 +22,15 @@ def start_stream(
     Spark delivers the last batch again after a stop. The notes carry the batch's number into the
     same atomic commit as its rows, so a repeat is recognized and skipped. The stream ends when it
     has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
+
+    Folders that this run has written and replaced are freed a batch later, so a reader of the latest
+    version has that long to finish.
     """
+    store = Store(stream.sparkSession, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store = Store(batch.sparkSession, path)
         if batch_id > store.notes.get("batch_id", -1):
+            store.discard_superseded()
             apply(store, batch, batch_id=batch_id)
         else:
             # Stateful operators save their state only if the batch is consumed.

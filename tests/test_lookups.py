@@ -12,7 +12,7 @@ from clickmill.sources.tables import read_table
 from clickmill.sources.workspace import materialize
 from clickmill.spec import FeatureSpec
 from tests import odd_tables
-from tests.comparison import assert_same_rows, assert_same_table, connect, values
+from tests.comparison import assert_same_rows, assert_same_table, connect, physical_plan, values
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +55,16 @@ def test_a_dictionary_finds_the_same_values_at_any_size(spark, table, configure,
     assert_same_rows(found.collect(), expected)
 
 
+def test_stored_counts_spread_a_hot_token_without_sampling_the_rows(spark, configure):
+    configure(BROADCAST_LIMIT, 0)
+    configure("spark.sql.adaptive.enabled", "false")
+    rows = materialize(spark.range(9000).selectExpr("id", "string(id * sign(id % 3)) AS a"), "wide")
+    counts = vocabulary.token_counts(rows, ["a"]).selectExpr("*", "length(token) AS value")
+    found = Dictionary(materialize(counts, "test")).look_up(rows, ["a"], ["id"])
+    assert physical_plan(found).count("ReadSchema: struct<id:bigint") == 2
+    assert sorted(found.collect()) == [(no, len(token)) for no, token in sorted(rows.collect())]
+
+
 def test_scores_do_not_depend_on_whether_the_weights_fit_a_broadcast(spark, odd_dir, configure):
     def scores():
         scorer = Scorer(ClickModel.from_tables(spark, odd_dir, DISPLAY))

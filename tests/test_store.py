@@ -21,6 +21,15 @@ def test_changes_replace_append_or_rewrite_only_their_parts(store, column):
     assert Store(store.spark, store.path).notes == {"note": 1}
 
 
+def test_appended_folders_are_merged_as_they_pile_up(store, column, monkeypatch):
+    monkeypatch.setattr("clickmill.sources.store.FOLDERS_PER_TIER", 3)
+    for value in range(10):
+        store.commit({"t": Append(column([value]), "x % 2")})
+    store.discard_superseded()
+    assert stored(store) == list(range(10)) and len(list(Path(store.path).glob("v0*"))) == 2
+    assert sorted(row.x for row in store.read("t", [1]).collect()) == [1, 3, 5, 7, 9]
+
+
 def test_a_dominant_part_is_written_by_several_tasks(spark, store, configure):
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
     ids = spark.range(0, 300_000, 1, 12)

@@ -1,6 +1,7 @@
 """Each stream is stopped after storing a batch but before Spark records it, and started again."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -80,13 +81,29 @@ def test_new_tokens_keep_their_lowest_id_whichever_came_first(
 ):
     rows = spark.readStream.csv(str(inbox), "row_id int, c string")
     known = table([("c", "old")], "field string, token string")
-    tokens = interrupted(
+    interrupted(
         lambda: jobs.collect_new_tokens(rows, store.path, known, ["c"], "row_id"),
         ["5,new", "6,old", "7,"],
         ["2,new", "3,newer"],
         "new_tokens",
     )
-    assert tokens == [("c", "new", 2, 2), ("c", "newer", 1, 3)]
+    tokens = jobs.new_tokens(Store(spark, store.path))
+    assert sorted(tokens.collect()) == [("c", "new", 2, 2), ("c", "newer", 1, 3)]
+
+
+def test_a_long_stream_keeps_few_folders_and_writes_in_proportion_to_its_batches(
+    spark, store, inbox, table
+):
+    for no in range(50):
+        (inbox / f"part{no}.txt").write_text(f"{no},always\n{no},only {no}")
+    rows = spark.readStream.option("maxFilesPerTrigger", 1).csv(str(inbox), "row_id int, c string")
+    known = table([], "field string, token string")
+    jobs.collect_new_tokens(rows, store.path, known, ["c"], "row_id").awaitTermination()
+
+    expected = [("c", "always", 50, 0), *(("c", f"only {no}", 1, no) for no in range(50))]
+    assert sorted(jobs.new_tokens(Store(spark, store.path)).collect()) == sorted(expected)
+    kept = sorted(Path(store.path).glob("v0*"))
+    assert [spark.read.parquet(str(folder)).count() for folder in kept] == [9] * 6 + [2] * 2
 
 
 def test_each_prediction_is_written_once(spark, store, inbox, interrupted, tmp_path):
