@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,12 +15,13 @@ from clickmill.operators.splitting import with_new_shard
 from clickmill.plans.inputs import log_schema
 from clickmill.sources.delimited import (
     LOG_FILES,
+    changed_tokens,
     log_line,
     parse_quoted,
     shard_folder,
     validate_logs,
 )
-from clickmill.sources.files import FILE, write_files
+from clickmill.sources.files import FILE, write_column
 from clickmill.sources.lines import glob_pattern, read_lines
 from clickmill.sources.records import write_record_files
 from clickmill.sources.store import Append, Change, Replace, Store
@@ -29,6 +30,7 @@ from clickmill.sources.workspace import cached, materialize
 from clickmill.spec import RecordField
 
 LINES_PER_RECORD_FILE = 200_000
+CHANGED_TOKENS = "changed_tokens"
 _LINE_IF_FAULTY = "if(reason IS NULL, NULL, line)"
 
 logger = logging.getLogger(__name__)
@@ -37,14 +39,23 @@ logger = logging.getLogger(__name__)
 def split_log(
     rows: DataFrame, output: str, lines: int, key: str, columns: Sequence[str]
 ) -> DataFrame:
-    """Write a log, in key order, as shard folders of ``lines`` lines; says where each row went."""
-    return _write_shards(rows, [key], log_line(columns), output, lines)
+    """Write a log, in key order, as shard folders of ``lines`` lines; says where each row went.
+
+    The originals of the tokens that the format cannot carry are stored beside the shards, in the
+    table ``changed_tokens``.
+    """
+    columns = {"_text": log_line(columns), "_changed": changed_tokens(columns)}
+    placed, path = _write_shards(rows, [key], columns, output, lines), f"{output}/{CHANGED_TOKENS}"
+    placed.selectExpr(quote(key), "new_shard", "new_line_no AS line_no", "inline(_changed)").write.parquet(path)
+    logger.info("recorded %d changed tokens in %s", rows.sparkSession.read.parquet(path).count(), path)
+    return placed.drop("_changed")
 
 
 def split_files(spark: SparkSession, root: str, pattern: str, output: str, lines: int) -> DataFrame:
     """Like :func:`split_log`, for the lines of the text files below ``root`` that match."""
     numbered = read_lines(spark, root, glob_pattern(pattern))
-    return _write_shards(numbered, ["path", "line_no"], r"concat(line, '\n')", output, lines)
+    text = {"_text": r"concat(line, '\n')"}
+    return _write_shards(numbered, ["path", "line_no"], text, output, lines)
 
 
 def run_validate(spark: SparkSession, config: JobConfig) -> Store:
@@ -133,17 +144,17 @@ def convert_lines(
 
 
 def _write_shards(
-    rows: DataFrame, key: Sequence[str], text: str, output: str, lines: int
+    rows: DataFrame, key: Sequence[str], columns: Mapping[str, str], output: str, lines: int
 ) -> DataFrame:
-    """Shuffle the lines only once.
+    """Shuffle and sort the lines, which are ``_text`` of the SQL ``columns``, only once.
 
     A shard that spans several slices of the sort gets a file from each, and the names of these
     files sort in line order.
     """
     sliced = with_slices(rows, (), [*map(quote, key)])
-    texts = sliced.select(*key, SLICE, *expressions(_file_no=SLICE, _text=text))
+    texts = sliced.select(*key, SLICE, *expressions(columns, _file_no=SLICE))
     placed, folder = with_new_shard(texts, key, lines), shard_folder("new_shard")
     name = f"concat({folder}, '/raw/', {folder}, '-', lpad(_file_no, 5, '0'), '.txt')"
     ordered = placed.sortWithinPartitions(*key)
-    write_files(ordered.select(*expressions({FILE: name}), "_text"), output)
-    return placed.select(*key, "new_shard", "new_line_no")
+    named = with_expressions(ordered, {FILE: name}).drop("_file_no")
+    return write_column(named, output, "_text")

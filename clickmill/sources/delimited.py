@@ -156,10 +156,28 @@ def log_line(columns: Sequence[str]) -> str:
 
     The format has no quoting, so a tab or line break inside a token is written as a space.
     """
-    texts = array_of(f"string({quote(column)})" for column in columns)
+    texts = _texts(columns)
     mended = rf"transform({texts}, text -> translate(text, '\t\n\r', '   '))"
-    needs_mending = " OR ".join(rf"contains(concat_ws('', {texts}), '\{c}')" for c in "tnr")
-    return rf"concat(array_join(if({needs_mending}, {mended}, {texts}), '\t', ''), '\n')"
+    return rf"concat(array_join(if({_holds_separator(texts)}, {mended}, {texts}), '\t', ''), '\n')"
+
+
+def changed_tokens(columns: Sequence[str]) -> str:
+    """SQL for the ``field`` and ``original`` of each token that :func:`log_line` cannot carry.
+
+    Those are the empty ones and those with a tab or line break. Null for a row without any.
+    """
+    texts = _texts(columns)
+    named = f"zip_with({literal(columns)}, {texts}, (field, original) -> struct(field, original))"
+    changed = rf"filter({named}, token -> token.original RLIKE '\\A\\z|[\\t\\n\\r]')"
+    return f"if(array_contains({texts}, '') OR {_holds_separator(texts)}, {changed}, NULL)"
+
+
+def _texts(columns: Sequence[str]) -> str:
+    return array_of(f"string({quote(column)})" for column in columns)
+
+
+def _holds_separator(texts: str) -> str:
+    return " OR ".join(rf"contains(concat_ws('', {texts}), '\{c}')" for c in "tnr")
 
 
 def _with_typed_columns(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -6,12 +6,14 @@ be exact, so here every task streams its rows into the files that they name.
 
 from __future__ import annotations
 
+import contextlib
 import itertools
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from clickmill.functions.sql import expressions
 from clickmill.sources import folders
 from clickmill.sources.buffers import flat_bytes
+from clickmill.sources.workspace import materialize
 
 FILE = "_file"
 COMPLETION_MARKER = "_SUCCESS"
@@ -52,47 +55,76 @@ def write_files(
     its name only when complete, so a retried task does no harm, and ``_SUCCESS`` marks the finished
     folder. Returns the number of rows written.
     """
-    spark = rows.sparkSession
-    if folders.children(spark, root):
+    target = _empty_folder(rows, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, begins_file in _written_runs(target, batches, encode or (lambda only: only[0])):
+            yield pa.record_batch({FILE: run[FILE][:1], "begins": [begins_file], "n": [len(run)]})
+
+    return _complete(rows.mapInArrow(write, f"{FILE} string, begins boolean, n bigint"), root)
+
+
+def write_column(rows: DataFrame, root: str, content: str) -> DataFrame:
+    """Like :func:`write_files` for the column ``content``; returns a stored table of the others."""
+    target = _empty_folder(rows, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, begins_file in _written_runs(target, batches, lambda batch: batch[content]):
+            begins = pa.array(np.arange(len(run)) < begins_file)
+            yield run.drop_columns([content]).append_column("_begins", begins)
+
+    schema = f"{rows.drop(content).schema.toDDL()}, _begins boolean"
+    others = materialize(rows.mapInArrow(write, schema), "written")
+    _complete(others.selectExpr(FILE, "_begins AS begins", "1L AS n"), root)
+    return others.drop(FILE, "_begins")
+
+
+def _empty_folder(rows: DataFrame, root: str) -> str:
+    if folders.children(rows.sparkSession, root):
         raise FileExistsError(f"{root} is not empty")
-    target = folders.qualified(spark, root)
+    return folders.qualified(rows.sparkSession, root)
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+
+def _complete(runs: DataFrame, root: str) -> int:
+    """Mark the folder as finished unless a file was begun twice, and count its rows."""
+    figures = expressions(
+        files="count_if(begins)", names=f"count(DISTINCT {FILE})", rows="coalesce(sum(n), 0)"
+    )
+    files, names, row_count = runs.agg(*figures).first()
+    if files != names:
+        raise ValueError("the rows of one file must follow each other in one partition")
+    totals = {"files": files, "rows": row_count}
+    folders.write_json(runs.sparkSession, f"{root}/{COMPLETION_MARKER}", totals)
+    return row_count
+
+
+def _written_runs(
+    root: str, batches: Iterator[pa.RecordBatch], encode: Callable[[pa.RecordBatch], pa.Array]
+) -> Iterator[tuple[pa.RecordBatch, bool]]:
+    """Write each run of one file's rows, and yield it with whether it began that file."""
+
+    def runs() -> Iterator[tuple[str, pa.RecordBatch, pa.Array]]:
         for batch in batches:
-            columns = batch.drop_columns([FILE])
-            encoded = encode(columns) if encode else columns.column(0)
-            names = pc.run_end_encode(batch.column(FILE))
+            encoded, names = encode(batch.drop_columns([FILE])), pc.run_end_encode(batch[FILE])
             bounds = itertools.pairwise([0, *names.run_ends.to_pylist()])
             for name, (start, end) in zip(names.values.to_pylist(), bounds):
-                yield name, encoded[start:end]
+                yield name, batch[start:end], encoded[start:end]
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, parts in itertools.groupby(runs(batches), key=lambda run: run[0]):
-            count = _write_file(target, name, (values for _, values in parts))
-            yield pa.record_batch({"name": [name], "row_count": [count]})
-
-    written = rows.mapInArrow(write, "name string, row_count bigint")
-    summary = written.agg(
-        *expressions(files="count(*)", names="count(DISTINCT name)", row_count="sum(row_count)")
-    ).first()
-    if summary.files != summary.names:
-        raise ValueError("the rows of one file must follow each other in one partition")
-    row_count = summary.row_count or 0
-    totals = {"files": summary.files, "rows": row_count}
-    folders.write_json(spark, f"{root}/{COMPLETION_MARKER}", totals)
-    return row_count
+    for name, parts in itertools.groupby(runs(), key=lambda run: run[0]):
+        with _new_file(root, name) as stream:
+            for no, (_, run, values) in enumerate(parts):
+                stream.write(flat_bytes(values)[0])
+                yield run, no == 0
 
 
-def _write_file(root: str, name: str, parts: Iterator[pa.Array]) -> int:
+@contextlib.contextmanager
+def _new_file(root: str, name: str) -> Iterator[pa.NativeFile]:
     if name is None or {"", ".", ".."} & set(name.split("/")):
         raise ValueError(f"{name!r} does not name a file below the output folder")
     file_system, path = locate(f"{root}/{name}")
     folder = posixpath.dirname(path)
     file_system.create_dir(folder)
-    draft, count = f"{folder}/.draft-{uuid.uuid4().hex}", 0
+    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as stream:
-        for values in parts:
-            stream.write(flat_bytes(values)[0])
-            count += len(values)
+        yield stream
     file_system.move(draft, path)
-    return count
