@@ -144,20 +144,23 @@ def fill_tokens(rows: DataFrame, fields: Sequence[str], token: str = MISSING_TOK
     return with_expressions(rows, {field: or_missing(quote(field), token) for field in fields})
 
 
-def label_modes(rows: DataFrame, fields: Sequence[str], label: str) -> dict[tuple[int, str], str]:
-    """The most frequent token by label (0 or 1) and field: at most two entries per field."""
-    counts = value_counts(rows.where(is_binary(quote(label))), fields, [label])
+def label_modes(counts: DataFrame, label: str) -> dict[tuple[int, str], str]:
+    """The most frequent token by label (0 or 1) and field, from value counts by label."""
     found = modes(counts.where("value IS NOT NULL"), [label]).collect()
     return {(row[label], row.field): row.mode for row in found}
 
 
-def fill_tokens_by_label(rows: DataFrame, fields: Sequence[str], label: str) -> DataFrame:
+def fill_tokens_by_label(
+    rows: DataFrame, fields: Sequence[str], label: str, found: Mapping | None = None
+) -> DataFrame:
     """Fill null categories with the most frequent token among rows of the same label.
 
     The label leaks into the features, so this suits training rows only. Rows whose label is not 0
-    or 1 keep their nulls.
+    or 1 keep their nulls. ``found`` may hold the :func:`label_modes` already.
     """
-    found = label_modes(rows, fields, label)
+    if found is None:
+        counts = value_counts(rows.where(is_binary(quote(label))), fields, [label])
+        found = label_modes(counts, label)
 
     def filled(field: str) -> str:
         fills = (f"WHEN {y} THEN {literal(found.get((y, field), MISSING_TOKEN))}" for y in (0, 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 from clickmill.functions.losses import is_binary
 from clickmill.functions.parsing import FLOATING_TYPES
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
+from clickmill.sources.workspace import materialize
 
 # Null percentages above which a field is dropped, or reduced to a presence flag.
 DROP_ABOVE_PCT = 70
 FLAG_ABOVE_PCT = 40
+_NULL_PERCENTAGE = "floor(try_divide(nulls, total) * 10000) / 100D"
 
 
 def field_name(fields: Sequence[str], field_no: str = "field_no") -> str:
@@ -42,6 +45,43 @@ def value_counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ())
     )
 
 
+@dataclass(frozen=True)
+class Census:
+    """The stored value counts of fields of any types, from which many summaries follow."""
+
+    counts: DataFrame
+    header: DataFrame  # the counted rows' columns, for their types
+
+    @classmethod
+    def of(cls, rows: DataFrame, fields: Sequence[str]) -> Census:
+        """Count all values in one scan. Every field gets a row, even if there are no values."""
+        texts = rows.select(*expressions({field: f"string({quote(field)})" for field in fields}))
+        counts = with_every_field(value_counts(texts, fields), fields)
+        return cls(materialize(counts, "value-counts"), rows.limit(0))
+
+    def texts(self, fields: Sequence[str]) -> DataFrame:
+        """``(field, value, row_count)`` of some fields."""
+        return self.counts.where(F.col("field").isin(*fields))
+
+    def numbers(self, fields: Sequence[str]) -> DataFrame:
+        """The same for numeric fields, with values of their common type."""
+        kind = common_type(self.header, fields)
+        return self.texts(fields).withColumn("value", F.col("value").try_cast(kind))
+
+    def nulls(self, fields: Sequence[str]) -> DataFrame:
+        """What :func:`null_counts` gives for the counted rows."""
+        sums = expressions(total="sum(row_count)", nulls="sum(if(value IS NULL, row_count, 0))")
+        field_no = f"int(array_position(cast({literal(fields)} AS array<string>), field) - 1)"
+        return with_expressions(self.texts(fields).groupBy("field").agg(*sums), field_no=field_no)
+
+
+def with_every_field(counts: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Value counts with one more row per field, which counts nothing."""
+    names = f"explode(cast({literal(fields)} AS array<string>)) AS field"
+    nothing = counts.sparkSession.sql(f"SELECT {names}, NULL AS value, 0L AS row_count")
+    return counts.unionByName(nothing)
+
+
 def label_counts(rows: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """``(by..., total, clicked, non_clicked)``; other labels count in the total only."""
     return rows.groupBy(*by).agg(
@@ -77,13 +117,17 @@ def null_counts(rows: DataFrame, fields: Sequence[str], count_nan: bool = False)
 
 def null_percentages(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The null counts with their ``null_pct``, which is truncated, not rounded, to two decimals."""
-    percentage = "floor(try_divide(nulls, total) * 10000) / 100D"
-    return with_expressions(null_counts(rows, fields), null_pct=percentage)
+    return with_expressions(null_counts(rows, fields), null_pct=_NULL_PERCENTAGE)
 
 
 def null_triage(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Rank fields by their null percentage and decide whether to drop, flag or fill each."""
-    return null_percentages(rows, fields).select(
+    return triage(null_counts(rows, fields))
+
+
+def triage(nulls: DataFrame) -> DataFrame:
+    """:func:`null_triage` from null counts."""
+    return with_expressions(nulls, null_pct=_NULL_PERCENTAGE).select(
         "field",
         "nulls",
         "null_pct",
@@ -135,12 +179,17 @@ def top_tokens(rows: DataFrame, fields: Sequence[str], keep: int = 20) -> DataFr
 
     Ties go by UTF-8 bytes. Spark keeps each task's own leaders before it gathers a field.
     """
-    return _leaders(_token_counts(rows, fields), keep)
+    return _leaders(_token_counts(value_counts(rows, fields)), keep)
 
 
 def top_token_coverage(rows: DataFrame, fields: Sequence[str], keep: int = 20) -> DataFrame:
     """The most frequent tokens with their ``share`` of the non-null rows and ``coverage_pct``."""
-    counts = _token_counts(rows, fields)
+    return leading_values(value_counts(rows, fields), keep)
+
+
+def leading_values(values: DataFrame, keep: int) -> DataFrame:
+    """:func:`top_token_coverage` from value counts."""
+    counts = _token_counts(values)
     totals = counts.groupBy("field").agg(F.sum("row_count").alias("present"))
     covered = "sum(row_count) OVER (PARTITION BY field ORDER BY token_rank)"
     return with_expressions(
@@ -155,8 +204,8 @@ def total_coverage(leaders: DataFrame) -> DataFrame:
     return leaders.groupBy("field").agg(F.max("coverage_pct").alias("coverage_pct"))
 
 
-def _token_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    counts = value_counts(rows, fields).where("value IS NOT NULL")
+def _token_counts(values: DataFrame) -> DataFrame:
+    counts = values.where("value IS NOT NULL")
     return counts.selectExpr("field", "string(value) AS token", "row_count")
 
 

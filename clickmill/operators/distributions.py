@@ -22,19 +22,38 @@ def histograms(rows: DataFrame, ranges: Ranges, resolutions: Sequence[int]) -> D
     Empty bins have a row, and fields without values have none. The log is counted once, on a grid
     fine enough to hold all resolutions.
     """
+    binned = unpivot(rows, _bins(ranges, math.lcm(*resolutions))).withColumn("row_count", F.lit(1))
+    return _histograms(binned, ranges, resolutions, common_type(rows, list(ranges)))
+
+
+def count_histograms(counts: DataFrame, ranges: Ranges, resolutions: Sequence[int]) -> DataFrame:
+    """:func:`histograms` from the value counts of the fields."""
+    value, finest = nan_as_null("value"), math.lcm(*resolutions)
+    bins = [
+        f"if(field = {literal(field)}, {equal_width_bin(value, *ends, finest)}, NULL)"
+        for field, ends in ranges.items()
+    ]
+    binned = with_expressions(
+        counts,
+        field_no=f"int(array_position(cast({literal(list(ranges))} AS array<string>), field) - 1)",
+        value=f"coalesce({', '.join([*bins, 'int(NULL)'])})",
+    )
+    return _histograms(binned, ranges, resolutions, dict(counts.dtypes)["value"])
+
+
+def _histograms(binned: DataFrame, ranges: Ranges, resolutions: Sequence[int], number: str) -> DataFrame:
     fields, finest = list(ranges), math.lcm(*resolutions)
     cells = (
-        unpivot(rows, _bins(ranges, finest))
-        .where("value IS NOT NULL")
+        binned.where("value IS NOT NULL")
         .groupBy("field_no", "value")
-        .count()
+        .agg(F.sum("row_count").alias("count"))
         .groupBy("field_no")
         .agg(*expressions(cells="collect_list(struct(int(value) AS cell, count))"))
     )
     grid = cells.selectExpr("*", f"explode({literal(resolutions)}) AS bins").selectExpr(
         "*", "explode(sequence(0, bins - 1)) AS bin"
     )
-    kind = f"array<{common_type(rows, fields)}>"
+    kind = f"array<{number}>"
     lows, highs = ([ends[side] for ends in ranges.values()] for side in (0, 1))
     in_bin = f"if(c.cell * bins div {finest} = bin, c.count, 0)"
     return grid.select(

@@ -53,7 +53,11 @@ def concatenate(parts: Sequence[DataFrame]) -> DataFrame:
 def balance_classes(rows: DataFrame, label: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Keep every click, and each non-click with the probability clicks / non-clicks."""
     counts = label_counts(rows, label).first()
-    rate = counts.clicked / max(counts.non_clicked, 1)
+    return thin_non_clicks(rows, label, key, counts.clicked / max(counts.non_clicked, 1), seed)
+
+
+def thin_non_clicks(rows: DataFrame, label: str, key: str, rate: float, seed: int) -> DataFrame:
+    """Keep every click, and each non-click with the probability ``rate``."""
     drawn = f"{uniform('balance', seed, key)} < {literal(rate)}"
     return labelled(rows, label).where(f"{quote(label)} = 1 OR {drawn}")
 

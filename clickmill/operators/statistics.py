@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from clickmill.functions.features import nan_as_null
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
-from clickmill.operators.counting import field_name, unpivot, value_counts
+from clickmill.operators.counting import Census, value_counts, with_every_field
 from clickmill.operators.joins import attach
 from clickmill.operators.ordering import SLICE, running_sums, with_slices
 from clickmill.sources.workspace import materialize
@@ -118,16 +118,18 @@ def column_profile(rows: DataFrame, numbers: Sequence[str], categories: Sequence
         unique_share="count(value) / sum(row_count) FILTER (WHERE value IS NOT NULL)",
         missing_share="try_divide(sum(if(value IS NULL, row_count, 0)), sum(row_count))",
     )
-    of_numbers, of_categories = (
-        _counts(rows, fields).groupBy("field").agg(*figures) for fields in (numbers, categories)
+    census = Census.of(rows, (*numbers, *categories))
+    counts = with_expressions(census.numbers(numbers), present="if(value IS NULL, 0, row_count)")
+    centre = expressions(mean="try_divide(sum(double(value) * present), sum(present))")
+    second, third = (f"sum(present * pow(value - mean, {n})) / sum(present)" for n in (2, 3))
+    shape = expressions(
+        zero_share="try_divide(sum(if(value = 0, row_count, 0)), sum(row_count))",
+        skewness=f"if(count(value) > 1, try_divide({third}, pow({second}, 1.5)), NULL)",
     )
-    shapes = (
-        unpivot(rows, [*map(quote, numbers)])
-        .groupBy("field_no")
-        .agg(*expressions(zero_share="count_if(value = 0) / count(*)", skewness="skewness(value)"))
-        .selectExpr(f"{field_name(numbers)} AS field", "zero_share", "skewness")
-    )
-    return of_numbers.unionByName(of_categories).join(shapes, "field", "left")
+    # The means have one row per field, which bounds the broadcast.
+    means = counts.groupBy("field").agg(*centre).hint("broadcast")
+    shapes = counts.join(means, "field").groupBy("field").agg(*shape)
+    return census.counts.groupBy("field").agg(*figures).join(shapes, "field", "left")
 
 
 def ranges(rows: DataFrame, fields: Sequence[str]) -> Mapping[str, tuple]:
@@ -141,11 +143,7 @@ def ranges(rows: DataFrame, fields: Sequence[str]) -> Mapping[str, tuple]:
 def _counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Value counts in which, without groups, every field appears even if there are no rows."""
     counts = value_counts(rows, fields, by)
-    if by:
-        return counts
-    names = f"explode(cast({literal(fields)} AS array<string>)) AS field"
-    nothing = rows.sparkSession.sql(f"SELECT {names}, NULL AS value, 0L AS row_count")
-    return counts.unionByName(nothing)
+    return counts if by else with_every_field(counts, fields)
 
 
 def _stored_without_nan(counts: DataFrame) -> DataFrame:

@@ -70,7 +70,12 @@ def token_counts(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def index_by_frequency(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``(field, token, row_count, idx)``: numbered from 0 by falling count, ties by UTF-8 bytes."""
-    counts = materialize(token_counts(rows, fields), "token-counts")
+    return index_counts(token_counts(rows, fields))
+
+
+def index_counts(counts: DataFrame) -> DataFrame:
+    """:func:`index_by_frequency` from token counts."""
+    counts = materialize(counts, "token-counts")
     return with_position(counts, ["-row_count", "token"], ["field"], "idx")
 
 

@@ -7,20 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.config import JobConfig
-from clickmill.functions.sql import array_of, expressions, quote, with_expressions
+from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
 from clickmill.operators import cleaning
-from clickmill.operators.counting import field_name, triage_actions
+from clickmill.operators.counting import Census, field_name, triage, value_counts
 from clickmill.operators.encoding import Layout, assemble, densify, with_slots
-from clickmill.operators.splitting import balance_classes, with_random_fold
-from clickmill.operators.statistics import describe
-from clickmill.operators.vocabulary import index_by_frequency
+from clickmill.operators.splitting import thin_non_clicks, with_random_fold
+from clickmill.operators.statistics import describe_counts
+from clickmill.operators.vocabulary import index_counts
 from clickmill.plans.folds import read_folds, write_folds
 from clickmill.plans.inputs import read_identified
 from clickmill.sources import folders
 from clickmill.sources.store import Replace, Store
-from clickmill.sources.tables import Effort
+from clickmill.sources.tables import Effort, small_table
 from clickmill.sources.workspace import materialize
-from clickmill.spec import FeatureSpec
+from clickmill.spec import MISSING_TOKEN, FeatureSpec
 
 
 @dataclass(frozen=True)
@@ -54,23 +54,30 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
     """Clean, balance and encode the configured log, and write its folds and their layout.
 
     What to drop or flag and the statistics of numbers come from the whole log. Modes and token
-    indexes come from the balanced rows, which are the ones that a model will see.
+    indexes come from the balanced rows, which are the ones that a model will see. So the log is
+    counted once before balancing and once after, and then read to be encoded.
     """
     label, seed = config.roles.label, config.training.seed
     log, key = read_identified(spark, config, Effort.LIGHT)
     log = log.drop("shard")
     if config.source != "table":
         log = materialize(log, "typed-log")
-    fields = FeatureSpec.from_schema(log.schema, label, [key]).fields
-    actions = triage_actions(log, fields)
+    logged = FeatureSpec.from_schema(log.schema, label, [key])
+    presence = {field: f"nvl2({quote(field)}, '', NULL)" for field in logged.categories}
+    census = Census.of(with_expressions(log, presence), (label, *logged.fields))
+    actions = dict(triage(census.nulls(logged.fields)).select("field", "action").collect())
     log = cleaning.flag_sparse(cleaning.drop_sparse(log, actions), actions)
     spec = FeatureSpec.from_schema(log.schema, label, [key])
 
-    kept = balance_classes(log, label, key, seed)
-    kept = cleaning.replace_outliers(kept, describe(log, spec.numbers), spec.numbers, "standard")
-    kept = materialize(with_random_fold(kept, key, config.folds, seed), "balanced")
-    kept = cleaning.fill_tokens_by_label(kept, spec.categories, label)
-    index = materialize(index_by_frequency(kept, spec.categories), "token-index")
+    classes = dict(census.numbers([label]).where("value IN (0, 1)").drop("field").collect())
+    kept = thin_non_clicks(log, label, key, classes.get(1, 0) / classes.get(0, 1), seed)
+    by_label = materialize(value_counts(kept, spec.categories, [label]), "tokens-by-label")
+    modes = cleaning.label_modes(by_label, label)
+    index = materialize(index_counts(_filled_counts(by_label, modes, label)), "token-index")
+    statistics = describe_counts(census.numbers(spec.numbers))
+    kept = cleaning.replace_outliers(kept, statistics, spec.numbers, "standard")
+    kept = cleaning.fill_tokens_by_label(kept, spec.categories, label, modes)
+    kept = with_random_fold(kept, key, config.folds, seed)
     layout = Layout.of(spec, index)
     tokens = f"cast({array_of(map(quote, spec.categories))} AS array<string>)"
     slotted = with_slots(with_expressions(kept, _tokens=tokens), index, layout, key)
@@ -89,6 +96,15 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
     return EncodedFolds(slotted, layout, folder)
 
 
+def _filled_counts(by_label: DataFrame, modes: dict[tuple[int, str], str], label: str) -> DataFrame:
+    """The token counts that the rows will have once their nulls are filled."""
+    entries = [(int(y), field, mode) for (y, field), mode in modes.items()]
+    fills = small_table(by_label.sparkSession, entries, f"{quote(label)} int, field string, mode string")
+    token = expressions(token=f"coalesce(string(value), mode, {literal(MISSING_TOKEN)})")
+    filled = by_label.join(fills, [label, "field"], "left")
+    return filled.groupBy("field", *token).agg(*expressions(row_count="sum(row_count)"))
+
+
 def _check_one_fold(vectors: DataFrame, root: str) -> None:
     fold = vectors.select("fold").first().fold
     # Records hold single precision, so both sides are compared in that.

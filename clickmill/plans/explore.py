@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.config import JobConfig
+from clickmill.functions.sql import quote
 from clickmill.operators import counting
-from clickmill.operators.distributions import correlations, histograms, pair_density
-from clickmill.operators.statistics import describe, ranges
+from clickmill.operators.distributions import correlations, count_histograms, pair_density
+from clickmill.operators.statistics import describe_counts
 from clickmill.plans.inputs import read_impressions
 from clickmill.sources.store import Replace, Store
 from clickmill.sources.workspace import materialize
@@ -29,21 +31,28 @@ def explore(store: Store, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Store the null triage of all fields, and the distributions of the fields to fill.
 
     Returns one row per field with its nulls and action, the fences of a number and the coverage of
-    a category's most frequent tokens.
+    a category's most frequent tokens. The rows are read once for the counts of all values, and once
+    for each of the two tables about pairs of numbers.
     """
-    triage = store.spark.createDataFrame(counting.null_triage(rows, spec.fields).toArrow())
+    spark, census = store.spark, counting.Census.of(rows, (spec.label, *spec.fields))
+    triage = spark.createDataFrame(counting.triage(census.nulls(spec.fields)).toArrow())
     to_fill = {row.field for row in triage.collect() if row.action == "fill"}
     numbers = [field for field in spec.numbers if field in to_fill]
     categories = [field for field in spec.categories if field in to_fill]
-    extremes = ranges(rows, numbers)
+    statistics = spark.createDataFrame(describe_counts(census.numbers(numbers)).toArrow())
+    ends = {row.field: (row.min_value, row.max_value) for row in statistics.collect()}
+    extremes = {field: ends[field] for field in numbers}
+    labels = census.numbers([spec.label]).where("row_count > 0")
+    labels = labels.selectExpr(f"value AS {quote(spec.label)}", "row_count")
+    ratio = F.col("row_count") / labels.agg(F.sum("row_count")).scalar()
     tables = {
         "triage": triage.coalesce(1),
-        "labels": counting.label_ratio(rows, spec.label),
-        "statistics": describe(rows, numbers),
-        "histograms": histograms(rows, extremes, [HISTOGRAM_BINS]),
+        "labels": labels.withColumn("ratio", ratio),
+        "statistics": statistics.coalesce(1),
+        "histograms": count_histograms(census.numbers(numbers), extremes, [HISTOGRAM_BINS]),
         "correlations": correlations(rows, numbers),
         "pair_density": pair_density(rows, extremes, HISTOGRAM_BINS),
-        "top_tokens": counting.top_token_coverage(rows, categories, TOP_TOKENS),
+        "top_tokens": counting.leading_values(census.texts(categories), TOP_TOKENS),
     }
     store.commit({name: Replace(table) for name, table in tables.items()})
 

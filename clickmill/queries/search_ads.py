@@ -13,6 +13,7 @@ from clickmill.queries.shared import new_store
 from clickmill.queries.statements import each
 from clickmill.sources.store import Replace
 from clickmill.sources.tables import read_table
+from clickmill.sources.workspace import materialize
 
 COUNTED_IMPRESSIONS = """(
     SELECT DISTINCT * FROM search_log WHERE clicked IN (0, 1) AND ad_position IS NOT NULL)"""
@@ -26,7 +27,7 @@ def conform_to_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     config, log = preset("search"), read_table(spark, data_dir, "search_log")
     fields = [field for field in config.records if field.name not in config.roles.numbers]
     impressions = click_history.distinct_impressions(log, "clicked", *click_history.KEY_COLUMNS)
-    conformed = conform(with_ad_details(impressions, data_dir), fields)
+    conformed = materialize(conform(with_ad_details(impressions, data_dir), fields), "conformed")
     rejected = conformed.select("impression_id", "rejected_field").dropna()
     new_store(spark, "conformed").commit({"rejected": Replace(rejected)})
     accepted = conformed.where("rejected_field IS NULL")
