@@ -109,7 +109,7 @@ def _history_by_day(keyed: DataFrame, key_sets: list[str]) -> DataFrame:
     """The counts and expected clicks of each key at the start of every day that it was shown.
 
     Impressions are counted per key, position and day first, so the windows of even the busiest ad
-    see one row per position and calendar day.
+    see a few rows per position and calendar day.
     """
     key = ["field_no", "value"]
     counted = with_expressions(keyed, ad_position=f"if({COUNTABLE}, ad_position, NULL)")
@@ -119,28 +119,7 @@ def _history_by_day(keyed: DataFrame, key_sets: list[str]) -> DataFrame:
         .groupBy(*key, "ad_position", "_day", "_known_from")
         .agg(*expressions(CLICK_COUNTS))
     )
-    calendars = (
-        cells.withColumn("days", F.collect_set("_day").over(Window.partitionBy(*key)))
-        .where("ad_position IS NOT NULL")
-        .groupBy(*key, "ad_position")
-        .agg(
-            *expressions(
-                days="any_value(days)",
-                first_known="min(_known_from)",
-                arrivals="collect_list(struct(_known_from AS day, imp, clk))",
-            )
-        )
-    )
-    known = {
-        count: f"aggregate(arrivals, 0L, (total, a) -> total + if(a.day <= _day, a.{count}, 0))"
-        for count in CLICK_COUNTS
-    }
-    so_far = materialize(
-        calendars.selectExpr("*", "explode(days) AS _day")
-        .where("_day >= first_known")
-        .select(*key, "ad_position", "_day", *expressions(known)),
-        "click-history-cells",
-    )
+    so_far = materialize(_known_by_day(cells, key), "click-history-cells")
     totals = (
         attach(so_far, _position_rates_by_day(keyed), ["ad_position", "_day"])
         .groupBy(*key, "_day")
@@ -155,13 +134,29 @@ def _history_by_day(keyed: DataFrame, key_sets: list[str]) -> DataFrame:
 
 def _position_rates_by_day(keyed: DataFrame) -> DataFrame:
     """The click rate of each position at the start of every day on which anything was shown."""
-    days = keyed.agg(F.collect_set("_day")).scalar()
-    arrivals = keyed.where(COUNTABLE).groupBy("ad_position", "_known_from")
-    known = arrivals.agg(*expressions(CLICK_COUNTS)).withColumn("days", days)
-    known = known.selectExpr("*", "explode(days) AS _day").where("_day >= _known_from")
+    counted = with_expressions(keyed, ad_position=f"if({COUNTABLE}, ad_position, NULL)", _all="0")
+    cells = counted.groupBy("_all", "ad_position", "_day", "_known_from")
+    known = _known_by_day(cells.agg(*expressions(CLICK_COUNTS)), ["_all"])
     return materialize(_position_rates(known, "_day"), "position-rates")
 
 
+def _known_by_day(cells: DataFrame, key: list[str]) -> DataFrame:
+    """A key's counts in each position at the start of every day that it was shown, as running sums."""
+    shown = cells.groupBy(*key).agg(
+        *expressions(days="collect_set(_day)", positions="collect_set(ad_position)")
+    )
+    asked = shown.selectExpr(*key, "days", "explode(positions) AS ad_position").selectExpr(
+        *key, "ad_position", "explode(days) AS _day", "true AS asked"
+    )
+    arrivals = cells.where("ad_position IS NOT NULL AND _known_from IS NOT NULL").selectExpr(
+        *key, "ad_position", "_known_from AS _day", "false AS asked", *CLICK_COUNTS
+    )
+    until_then = Window.partitionBy(*key, "ad_position").orderBy("_day")
+    sums = {count: F.sum(count).over(until_then) for count in CLICK_COUNTS}
+    events = asked.unionByName(arrivals, allowMissingColumns=True)
+    return events.withColumns(sums).where("asked AND imp > 0").drop("asked")
+
+
 def _position_rates(cells: DataFrame, *by: str) -> DataFrame:
     return cells.groupBy("ad_position", *by).agg(*expressions(position_ctr="sum(clk) / sum(imp)"))
 
