@@ -92,7 +92,7 @@ def evaluate_chunks(
     chunks = metrics.evaluate_chunks(
         scores, RUN_AND_FOLD, "score_id", chunk_rows, thresholds=5, drop_remainder=drop_remainder
     )
-    folder = "concat(left(url_encode(run_name), 64), '.fold', fold)"
+    folder = "concat_ws('.', sha2(run_name, 256), concat('fold', fold))"
     store.commit({"chunks": Replace(chunks, folder)})
     return store.read("chunks")
 
