@@ -1,9 +1,9 @@
 """One task's share of training or scoring: a block of rows, and only the weights that they use.
 
-All weights live in a table of ``(slot, state)``. A token's slot is a non-negative hash. Slot
-``-1 - f`` is the entry for the unknown tokens of category f, and the slots below those hold the
-layers, cut into pieces as wide as a token. A state is the weights followed by their two Adam
-moments, as packed 32-bit floats. A null state marks a token that must stay unknown.
+Token weights live in a table of ``(slot, step, state)``, in which a slot's latest step counts. A
+token's slot is a non-negative hash, and slot ``-1 - f`` stands for the unknown tokens of category f.
+A state is the weights followed by their two Adam moments, as packed 32-bit floats; a null state marks
+a token that must stay unknown. The layers have one long state of their own.
 """
 
 from __future__ import annotations
@@ -20,16 +20,15 @@ from clickmill.models.networks import Layer, Layers, Network, sigmoid
 from clickmill.models.settings import FoldPlan, Recipe
 from clickmill.sources.buffers import matrix, pack_rows, unpack_rows
 
-# Adam's decay rates for the two moments, and the term that keeps its divisor above zero.
+# Adam's decay rates for the two moments.
 ADAM_BETAS = (0.9, 0.999)
-ADAM_EPSILON = 1e-7
 INITIAL_SCALE = 0.05
 # Field interactions take far more memory than their rows, so larger batches go through in slices.
 ROWS_AT_ONCE = 128
 
 
 def shared_slots(network: Network) -> int:
-    """The number of negative slots, which every block needs."""
+    """The negative slots of a replica: the unknown tokens, and below them pieces of the layers."""
     layer_weights = sum(units * (inputs + 1) for units, inputs in network.layer_shapes().values())
     return network.categories + math.ceil(layer_weights / network.token_width)
 
@@ -48,17 +47,23 @@ def average_copies(copies: pa.Table) -> pa.Table:
 
 
 class Replica:
-    """A private copy of the weights in a table of ``(slot, state)``.
+    """A private copy of the token ``weights`` and of the ``layers``, if those are trained.
 
     Tokens in ``learn`` that the table lacks get starting weights; all others stay unknown.
     """
 
     def __init__(
-        self, recipe: Recipe, plan: FoldPlan, weights: pa.Table, learn: np.ndarray | None = None
+        self,
+        recipe: Recipe,
+        plan: FoldPlan,
+        weights: pa.Table,
+        layers: bytes = b"",
+        learn: np.ndarray | None = None,
     ) -> None:
         self.network, self.settings, self.plan = recipe.network, recipe.settings, plan
         width, shared = self.network.token_width, shared_slots(self.network)
-        trained = weights.select(["slot", "state"]).drop_null()
+        trained = weights.drop_null().sort_by([("step", "descending")])
+        trained = trained.take(np.unique(trained["slot"].to_numpy(), return_index=True)[1])
         self.slots = np.union1d(np.arange(-shared, 0), trained["slot"].to_numpy())
         if learn is not None:
             self.slots = np.union1d(self.slots, np.setdiff1d(learn, weights["slot"].to_numpy()))
@@ -68,14 +73,21 @@ class Replica:
         self.layers = self._as_layers(self._state[0, : self._pieces])
         self._layer_penalty, self._token_penalty = self._penalties()
         self._initialize()
+        if layers:
+            self._state[:, : self._pieces] = np.frombuffer(layers, "<f4").reshape(3, -1, width)
         if len(trained):
             places = np.searchsorted(self.slots, trained["slot"].to_numpy())
             states = unpack_rows(trained["state"]).reshape(-1, 3, width)
             self._state[:, places] = states.swapaxes(0, 1)
 
-    def states(self) -> pa.Array:
-        """The current state of each slot."""
-        return pack_rows(self._state.swapaxes(0, 1).reshape(len(self.slots), -1))
+    def token_states(self) -> tuple[np.ndarray, pa.Array]:
+        """The slots of the tokens, and the current state of each."""
+        slots, states = self.slots[self._pieces :], self._state[:, self._pieces :]
+        return slots, pack_rows(states.swapaxes(0, 1).reshape(-1, 3 * self.network.token_width))
+
+    def layer_state(self) -> np.ndarray:
+        """The current state of all layers."""
+        return self._state[:, : self._pieces].astype("<f4").ravel()
 
     def score(self, rows: pa.Table) -> np.ndarray:
         """The click probability of each row."""
@@ -86,12 +98,14 @@ class Replica:
         ]
         return sigmoid(np.concatenate(logits).astype(np.float64))
 
-    def train(self, rows: pa.Table, first_step: int) -> np.ndarray:
-        """Take one Adam step per batch; returns the scores before each update (steps x rows)."""
+    def train(self, rows: pa.Table) -> np.ndarray:
+        """Take an Adam step on the rows of each ``step``; returns their scores before that update."""
         numbers, tokens = self._inputs(rows)
-        labels = rows["label"].to_numpy()
-        batches = enumerate(chunks(len(rows), self.settings.batch_size), first_step)
-        return np.array([self._step(no, numbers[b], tokens[b], labels[b]) for no, b in batches])
+        labels, scores = rows["label"].to_numpy(), np.empty(len(rows))
+        steps, firsts = np.unique(rows["step"].to_numpy(), return_index=True)
+        for step, batch in zip(steps.tolist(), map(slice, firsts, [*firsts[1:], None])):
+            scores[batch] = self._step(step, numbers[batch], tokens[batch], labels[batch])
+        return scores
 
     def _step(
         self, step: int, numbers: np.ndarray, tokens: np.ndarray, labels: np.ndarray
@@ -140,7 +154,7 @@ class Replica:
         first += (1 - beta1) * (gradient - first)
         second += (1 - beta2) * (gradient * gradient - second)
         rate = self.settings.rate_at(step) * math.sqrt(1 - beta2**step) / (1 - beta1**step)
-        weights -= rate * first / (np.sqrt(second) + ADAM_EPSILON)
+        weights -= rate * first / (np.sqrt(second) + self.settings.epsilon)
 
     def _penalties(self) -> tuple[np.ndarray, np.ndarray]:
         """The penalty's slope per unit of each layer and token weight; biases and head are free."""

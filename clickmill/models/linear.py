@@ -1,44 +1,39 @@
 """The click model's linear part alone, fitted until it converges.
 
-The objective is the mean class-weighted log loss plus an L2 penalty on all weights but the bias.
-MLlib fits the numbers and as many frequent tokens as fit into one vector. If rarer tokens are left,
-all weights are then refined as a table, by joins, until the gradient shows that they are optimal.
+The objective is the mean class-weighted log loss plus an L2 penalty on all weights but the bias. The
+rows are packed into blocks, each with its own numbering of its distinct tokens. In every pass the
+weights are joined to those numbers, the blocks return their slopes, and Spark sums them per weight.
+No token is a hot key, and no process holds all weights; see :mod:`clickmill.models.quasi_newton`.
 """
 
 from __future__ import annotations
 
-import itertools
-import logging
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.features import or_missing
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
-from clickmill.models.blocks import chunks
-from clickmill.models.vectors import store_vectors
-from clickmill.operators.cleaning import fill_tokens, scale_numbers
+from clickmill.models.networks import sigmoid
+from clickmill.models.quasi_newton import minimize
+from clickmill.operators.cleaning import scale_numbers
 from clickmill.operators.counting import field_name, label_counts
-from clickmill.operators.joins import Dictionary
-from clickmill.operators.ordering import with_position
-from clickmill.operators.splitting import labelled, with_class_weight
+from clickmill.operators.splitting import labelled
 from clickmill.operators.statistics import moments
-from clickmill.operators.vocabulary import token_counts
+from clickmill.sources.buffers import matrix
 from clickmill.sources.tables import small_table
-from clickmill.sources.workspace import materialize
+from clickmill.sources.workspace import cached, materialize
 from clickmill.spec import FeatureSpec
 
 BIAS = "bias"
-MAX_VECTOR_TOKENS = 4_000_000
-WEIGHTS_PER_ROW = 50_000
-# The largest second derivative of the logistic loss.
-MAX_CURVATURE = 0.25
-BALLAST_SHARE = 1e-16
-
-logger = logging.getLogger(__name__)
+BLOCKS_PER_TASK = 32
+_FEATURE = "field_no int, token string, row_count bigint"
+_BLOCK = f"labels binary, numbers binary, places binary, features array<struct<{_FEATURE}>>"
+_SLOPES = "id bigint, slope double, curvature double, loss double"
 
 
 @dataclass(frozen=True)
@@ -57,160 +52,110 @@ class LinearProblem:
     """The features and the objective, which is to end within ``tolerance`` of its minimum."""
 
     spec: FeatureSpec
-    key: str
     class_weights: tuple[float, float] = (0.25, 0.75)
     l2: float = 0.0001
-    tolerance: float = 0.0005
-    max_vector_tokens: int = MAX_VECTOR_TOKENS
+    tolerance: float = 0.0008
+    max_passes: int = 300
 
     def fit(self, rows: DataFrame) -> LinearFit:
-        """Fit one weight per standardized number and per token of the labelled rows."""
-        spec = self.spec
+        """Fit one weight per standardized number and per token of the labelled rows.
+
+        All weights are 0 unless both labels occur. Raises ``NotConverged`` after ``max_passes``.
+        """
+        spark, spec = rows.sparkSession, self.spec
         rows = labelled(rows, spec.label)
-        counts = label_counts(rows, spec.label).first()
-        statistics = materialize(moments(rows, spec.numbers), "moments")
-        tokens = materialize(token_counts(rows, spec.categories), "token-counts")
-        present = dict(statistics.select("field", "present").collect()) | {BIAS: counts.total}
-        others = small_table(
-            rows.sparkSession,
-            [(name, "", present[name], no) for no, name in enumerate((BIAS, *spec.numbers), -1)],
-            "field string, token string, row_count bigint, slot bigint",
-        )
-        if not (counts.clicked and counts.non_clicked):
-            unfitted = with_expressions(others.drop("slot").unionByName(tokens), weight="0D")
-            return LinearFit(unfitted, [])
-
-        scaled = scale_numbers(rows, statistics, spec.numbers, "standard").fillna(0.0, spec.numbers)
-        filled = fill_tokens(scaled, spec.categories)
-        examples = with_class_weight(filled, spec.label, self.class_weights)
-        # At most max_vector_tokens tokens can each fill least_count of all category cells.
-        cells = counts.total * len(spec.categories)
-        all_fit = cells <= self.max_vector_tokens or tokens.count() <= self.max_vector_tokens
-        least_count = 1 if all_fit else math.ceil(cells / self.max_vector_tokens)
-        order = [f"array_position({literal(spec.categories)}, field)", "token"]
-        frequent = with_position(tokens.where(f"row_count >= {least_count}"), order, name="slot")
-        frequent = with_expressions(frequent, slot=f"slot + {len(spec.numbers)}")
-        frequent = materialize(frequent, "slots")
-
-        solution, objectives = self._fit_vector(examples, frequent, counts)
-        weights = others.unionByName(frequent).join(solution, "slot").drop("slot")
-        if not all_fit:
-            rare = with_expressions(tokens.where(f"row_count < {least_count}"), weight="0D")
-            weights = self._refine(examples, weights.unionByName(rare), counts.total, objectives)
-        for iteration, objective in enumerate(objectives):
-            logger.info("iteration %d: objective %.9f", iteration, objective)
-        return LinearFit(weights, objectives)
-
-    def _fit_vector(
-        self, examples: DataFrame, frequent: DataFrame, counts: Row
-    ) -> tuple[DataFrame, list[float]]:
-        """``(slot, weight)`` with the bias in slot -1, and the objective of each iteration."""
-        spec, numbers = self.spec, len(self.spec.numbers)
-        negative, positive = self.class_weights
-        total_weight = negative * counts.non_clicked + positive * counts.clicked
-        mean_weight, width = total_weight / counts.total, numbers + frequent.count()
-        # MLlib divides the loss by the sum of the row weights and halves the penalty.
-        penalty = 2 * self.l2 / mean_weight
-
-        dictionary = Dictionary(frequent.withColumnRenamed("slot", "value"))
-        slotted = dictionary.look_up(examples, spec.categories, [self.key])
-        listed = [*map(str, range(numbers)), *(f"nvl({quote(c)}, -1)" for c in spec.categories)]
-        ones = f"array_repeat(1D, size(slots) - {numbers})"
-        slotted = with_expressions(slotted, slots=f"array_remove({array_of(listed)}, -1)")
-        sparse = slotted.selectExpr(
-            f"{quote(spec.label)} AS label",
-            "weight",
-            "slots",
-            f"concat({array_of(map(quote, spec.numbers))}, {ones}) AS values",
-        )
-        ballast = _ballast(examples.sparkSession, width, total_weight, penalty / MAX_CURVATURE)
-        model = LogisticRegression(
-            weightCol="weight",
-            regParam=penalty,
-            standardization=False,
-            tol=self.tolerance / 10,
-            maxIter=1000,
-        ).fit(store_vectors(sparse.union(ballast), width, "slots", "values", ["label", "weight"]))
-        values = np.append(model.intercept, model.coefficients.toArray())
-        history = [objective * mean_weight for objective in model.summary.objectiveHistory]
-        return _numbered_weights(examples.sparkSession, values), history
-
-    def _refine(
-        self, examples: DataFrame, weights: DataFrame, row_count: int, objectives: list[float]
-    ) -> DataFrame:
-        """Accelerated gradient descent, each weight stepping by a bound on its own curvature."""
-        per_row = MAX_CURVATURE * max(self.class_weights) * (len(self.spec.fields) + 1)
-        curvature = literal(per_row / row_count)
-        penalty = f"if(field = {literal(BIAS)}, 0D, {literal(self.l2)})"
-        stepped = f"(weight - slope / ({curvature} * row_count + 2 * {penalty}))"
-        state = materialize(with_expressions(weights, settled="weight"), "linear-weights")
-        for momentum in (step / (step + 3) for step in itertools.count()):
-            sloped = with_expressions(
-                state.join(self._slopes(examples, state), ["field", "token"]),
-                slope=f"slope / {row_count} + 2 * {penalty} * weight",
-            )
-            sloped = materialize(sloped, "linear-slopes")
-            objective, steepness = sloped.selectExpr(
-                f"sum(loss) / {row_count} + sum({penalty} * weight * weight)", "sum(slope * slope)"
-            ).first()
-            objectives.append(objective)
-            # The penalty makes the objective strongly convex, which bounds what is left to gain.
-            if not steepness / (4 * self.l2) > self.tolerance * objective:
-                break
-            ahead = f"{stepped} + {literal(momentum)} * ({stepped} - settled)"
-            state = with_expressions(sloped, weight=ahead, settled=stepped).drop("slope", "loss")
-        return state.drop("settled")
-
-    def _slopes(self, examples: DataFrame, state: DataFrame) -> DataFrame:
-        """The summed slope of the loss per weight; the bias's row also carries the summed loss."""
-        spec, label = self.spec, quote(self.spec.label)
-        names = (BIAS, *spec.numbers)
-        dense = dict(state.where(F.col("field").isin(*names)).select("field", "weight").collect())
-        tokens = array_of([*["''"] * len(names), *map(quote, spec.categories)])
-        found = Dictionary(state.withColumnRenamed("weight", "value")).look_up(
-            with_expressions(examples, _tokens=tokens), spec.categories, [self.key]
-        )
-        terms = [f"{literal(dense[number])} * {quote(number)}" for number in spec.numbers]
-        logit = " + ".join([literal(dense[BIAS]), *terms, *map(quote, spec.categories)])
-        residuals = with_expressions(found, _z=logit).select(
-            "_tokens",
-            *expressions(
-                factors=array_of(["1D", *map(quote, spec.numbers)]),
-                residual=f"weight * (1 / (1 + exp(-_z)) - {label})",
-                loss=f"weight * (greatest(_z, 0) + log1p(exp(-abs(_z))) - {label} * _z)",
-            ),
-        )
-        sums = expressions(
-            slope="sum(residual * coalesce(get(factors, field_no), 1))",
-            loss="sum(if(field_no = 0, loss, 0))",
-        )
-        field = field_name((*names, *spec.categories))
-        return (
-            residuals.selectExpr("*", "posexplode(_tokens) AS (field_no, token)")
+        counts, blocks = label_counts(rows, spec.label).first(), self._blocks(rows)
+        uses = blocks.selectExpr("block", "posexplode(features) AS (place, feature)")
+        uses = uses.select("block", "place", "feature.*")
+        always = small_table(spark, [(no, "", 0) for no in range(1 + len(spec.numbers))], _FEATURE)
+        features = (
+            always.union(uses.select(always.columns))
             .groupBy("field_no", "token")
-            .agg(*sums)
-            .selectExpr(f"{field} AS field", "token", "slope", "loss")
+            .agg(F.sum("row_count").alias("row_count"))
+        )
+        features = materialize(features.withColumn("id", F.monotonically_increasing_id()), "features")
+        penalty = f"if(field_no = 0, 0D, {literal(float(self.l2))})"
+        weights, objectives = features.selectExpr("id", f"{penalty} AS l2", "0D AS weight"), []
+        if counts.clicked and counts.non_clicked:
+            links = uses.join(features, ["field_no", "token"]).select("id", "block", "place")
+            weights, objectives = self._solve(blocks, materialize(links, "links"), weights, counts.total)
+        named = with_expressions(features.join(weights, "id"), field=field_name((BIAS, *spec.fields)))
+        return LinearFit(named.select("field", "token", "row_count", "weight"), objectives)
+
+    def _blocks(self, rows: DataFrame) -> DataFrame:
+        spec = self.spec
+        present = array_of(f"{quote(number)} IS NOT NULL" for number in spec.numbers)
+        marked = with_expressions(rows, _present=f"cast({present} AS array<int>)")
+        scaled = scale_numbers(marked, moments(rows, spec.numbers), spec.numbers, "standard")
+        inputs = expressions(
+            label=f"tinyint({quote(spec.label)})",
+            numbers=f"cast({array_of(map(quote, spec.numbers))} AS array<double>)",
+            present="_present",
         )
+        tokens = [F.expr(or_missing(quote(category))) for category in spec.categories]
+        blocks = scaled.select(*inputs, *tokens).toDF(*map(str, range(3 + len(tokens))))
+        blocks = blocks.mapInArrow(_packed, _BLOCK)
+        return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
 
+    def _solve(
+        self, blocks: DataFrame, links: DataFrame, start: DataFrame, row_count: int
+    ) -> tuple[DataFrame, list[float]]:
+        shares = np.array(self.class_weights) / row_count
+        count, cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(count, cores), count // BLOCKS_PER_TASK)
+
+        def block_slopes(block: pa.Table, served: pa.Table) -> pa.Table:
+            return _slopes(block.to_pylist()[0], served.sort_by("place"), shares)
+
+        with cached(blocks.drop("features").repartition(tasks, "block")) as resident:
+
+            def slopes(weights: DataFrame) -> DataFrame:
+                served = links.join(weights, "id").selectExpr("block AS asker", "place", "id", "weight")
+                served = served.repartition(tasks, "asker").groupBy("asker")
+                return resident.groupBy("block").cogroup(served).applyInArrow(block_slopes, _SLOPES)
+
+            return minimize(slopes, start, self.l2, self.tolerance, self.max_passes)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per batch, whose ``features`` are the bias, the numbers and its distinct tokens."""
+    for batch in batches:
+        labels, numbers, present, *categories = batch.columns
+        width = len(numbers[0])
+        tokens = [pa.array([""], pa.string())] * (1 + width)
+        counts, places = [[len(batch)], matrix(present, width).sum(axis=0)], []
+        for coded in map(pa.Array.dictionary_encode, categories):
+            places.append(coded.indices.to_numpy() + sum(map(len, tokens)))
+            tokens.append(coded.dictionary.cast(pa.string()))
+            counts.append(np.bincount(coded.indices))
+        fields = np.repeat(np.arange(len(tokens), dtype=np.int32), [*map(len, tokens)])
+        columns = fields, pa.concat_arrays(tokens), np.concatenate(counts).astype(np.int64)
+        features = pa.StructArray.from_arrays(columns, ["field_no", "token", "row_count"])
+        values = np.insert(np.nan_to_num(matrix(numbers, width)), 0, 1, axis=1)
+        yield pa.record_batch(
+            {
+                "labels": [labels.to_numpy().tobytes()],
+                "numbers": [values.tobytes()],
+                "places": [np.array(places, np.int32).tobytes()],
+                "features": pa.ListArray.from_arrays([0, len(features)], features),
+            }
+        )
 
-def _numbered_weights(spark: SparkSession, weights: np.ndarray) -> DataFrame:
-    """``(slot, weight)`` from slot -1 on; the vector enters the plan as a few long rows."""
-    pieces = [(part.start - 1, weights[part]) for part in chunks(len(weights), WEIGHTS_PER_ROW)]
-    table = small_table(spark, pieces, "first_slot bigint, weights array<double>")
-    exploded = table.selectExpr("first_slot", "posexplode(weights) AS (place, weight)")
-    return exploded.selectExpr("first_slot + place AS slot", "weight")
 
+def _slopes(block: dict, served: pa.Table, shares: np.ndarray) -> pa.Table:
+    """The first and second derivatives of a block's loss; the bias's row also carries that loss."""
+    labels, weights = np.frombuffer(block["labels"], np.int8), served["weight"].to_numpy()
+    numbers = np.frombuffer(block["numbers"]).reshape(len(labels), -1)
+    places = np.frombuffer(block["places"], np.int32).reshape(-1, len(labels))
+    logits = numbers @ weights[: numbers.shape[1]] + weights[places].sum(axis=0)
+    scores, shares = sigmoid(logits), shares[labels]
 
-def _ballast(spark: SparkSession, width: int, total_weight: float, variance: float) -> DataFrame:
-    """A practically weightless row that adds the same variance to every feature.
+    def per_weight(amounts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        sums = np.bincount(places.ravel(), np.tile(amounts, len(places)), len(weights))
+        return np.concatenate([amounts @ factors, sums[factors.shape[1] :]])
 
-    MLlib scales each feature by its deviation before solving. That magnifies the penalty on rare
-    tokens, so the number of iterations would grow with the log. With the penalty's share of the
-    curvature added to each variance, the same scaling evens all weights out instead.
-    """
-    return spark.range(1, numPartitions=1).selectExpr(
-        "0 AS label",
-        f"{literal(total_weight * BALLAST_SHARE)} AS weight",
-        f"sequence(id, {width - 1}) AS slots",
-        f"array_repeat(id + {literal(math.sqrt(variance / BALLAST_SHARE))}, {width}) AS values",
-    )
+    loss = np.zeros(len(weights))
+    loss[0] = shares @ (np.logaddexp(0, logits) - labels * logits)
+    slope = per_weight(shares * (scores - labels), numbers)
+    curvature = per_weight(shares * scores * (1 - scores), np.square(numbers))
+    return pa.table({"id": served["id"], "slope": slope, "curvature": curvature, "loss": loss})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -17,9 +18,19 @@ class TrainingSettings:
     """Adam on class-weighted log loss with an L2 penalty.
 
     The rate is multiplied by ``decay`` every ``decay_steps`` steps, and each gradient tensor is
-    clipped to ``clip_norm`` unless that is 0. Up to ``max_workers`` tasks (0 means two per core)
-    each train a batch per step, and their weights are averaged and checkpointed every
-    ``sync_steps`` steps. Small inputs use fewer workers, to keep about ``min_steps`` steps.
+    clipped to ``clip_norm`` unless that is 0. A large ``epsilon`` in Adam's divisor keeps the steps
+    of weights with little evidence short.
+
+    So many ``workers`` each train a batch per step, and
+    their weights are averaged and checkpointed every ``sync_steps`` steps. The model depends on these
+    settings and the rows alone; the cores of a cluster only decide how many workers run at once.
+
+    With ``drop_remainder``, batches run on from one epoch into the next and a last short one is left
+    out; without it, every epoch ends in its own short batch. A ``shuffle_buffer`` reorders each run
+    of so many rows anew in every epoch.
+
+    The history is stored every ``history_steps`` steps, at a checkpoint, and held-out rows are
+    evaluated in chunks of ``evaluation_rows``.
     """
 
     class_weights: tuple[float, float] = (0.25, 0.75)
@@ -28,22 +39,25 @@ class TrainingSettings:
     decay: float = 0.96
     decay_steps: int = 100_000
     clip_norm: float = 1.0
+    epsilon: float = 1e-7
     batch_size: int = 128
     epochs: int = 1
     seed: int = DEFAULT_SEED
     thresholds: int = 5
+    workers: int = 8
     sync_steps: int = 100
-    min_steps: int = 100
-    max_workers: int = 0
+    drop_remainder: bool = True
+    shuffle_buffer: int = 0
+    history_steps: int = 100
+    evaluation_rows: int = 12_800
 
     def __post_init__(self) -> None:
-        for name in ("decay_steps", "batch_size", "epochs", "sync_steps", "min_steps"):
+        counts = "decay_steps batch_size epochs workers sync_steps history_steps evaluation_rows"
+        for name in counts.split():
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1")
-
-    def workers(self, batches: int, cores: int) -> int:
-        """How many batches of a run are trained side by side."""
-        return max(1, min(self.max_workers or 2 * cores, math.ceil(batches / self.min_steps)))
+        if not 0 <= self.shuffle_buffer < 2**31:
+            raise ValueError("shuffle_buffer must lie between 0 and 2 ** 31")
 
     def rate_at(self, step: int) -> float:
         """The learning rate of a step, counted from 1."""
@@ -76,48 +90,77 @@ class Recipe:
 
 
 class Stretch(NamedTuple):
-    """The stored positions ``[start, end)``; adding ``shift`` gives their running number."""
+    """The stored positions ``[start, end)`` within one shuffle buffer of one epoch.
+
+    A position's running number is ``base + ((position + shift) * factor + turn) % size``.
+    """
 
     start: int
     end: int
     shift: int
+    base: int
+    size: int
+    factor: int
+    turn: int
 
 
 @dataclass(frozen=True)
 class FoldPlan:
     """How the model that holds one fold out goes through the stored examples.
 
-    The examples are numbered fold by fold, so the training rows are all positions but one gap.
-    They are repeated for each epoch and only then cut into batches, which go to the workers in
-    turn. ``means``, ``deviations`` and ``prior_logit`` describe the training rows alone.
+    The examples are numbered fold by fold, so the training rows are all positions but one gap. They
+    get running numbers epoch by epoch, which are cut into batches that go to the workers in turn.
+    ``means``, ``deviations`` and ``prior_logit`` describe the training rows alone.
     """
 
     fold: int
     rows: int
     gap_start: int
     gap_rows: int
-    batches: int
-    workers: int
     prior_logit: float
     means: tuple[float, ...]
     deviations: tuple[float, ...]
 
-    @property
-    def steps(self) -> int:
+    def steps(self, settings: TrainingSettings) -> int:
         """The number of steps of the whole run."""
-        return math.ceil(self.batches / self.workers)
-
-    def stretches(self, done: int, until: int, batch_size: int) -> Iterator[Stretch]:
-        """The rows of the steps after ``done`` and up to ``until``."""
-        running = done * self.workers * batch_size
-        last = min(until * self.workers, self.batches) * batch_size
-        while running < last:
-            place = running % self.rows
-            before_gap = place < self.gap_start
-            start = place if before_gap else place + self.gap_rows
-            length = min((self.gap_start if before_gap else self.rows) - place, last - running)
-            yield Stretch(start, start + length, running - start)
-            running += length
+        return -(-self._running_numbers(settings) // (settings.workers * settings.batch_size))
+
+    def period(self, settings: TrainingSettings, done: int, until: int) -> range:
+        """The running numbers of the steps after ``done`` and up to ``until``."""
+        per_step = settings.workers * settings.batch_size
+        return range(done * per_step, min(until * per_step, self._running_numbers(settings)))
+
+    def stretches(self, settings: TrainingSettings, period: range) -> Iterator[Stretch]:
+        """The positions that can have a running number in the period."""
+        span, buffer = self._epoch_span(settings), settings.shuffle_buffer
+        for epoch in range(period.start // span, -(-period.stop // span)) if period else ():
+            base = epoch * span
+            first, end = max(period.start - base, 0), min(period.stop - base, self.rows)
+            for start in range(first - first % buffer, end, buffer) if buffer else [first]:
+                stop = min(start + buffer, self.rows) if buffer else end
+                seed = f"{settings.seed} {epoch} {start}"
+                order = _permutation(stop - start, seed) if buffer else (1, 0)
+                middle = min(max(self.gap_start, start), stop)
+                for low, high, gap in (start, middle, 0), (middle, stop, self.gap_rows):
+                    if low < high:
+                        place = low + gap, high + gap, -gap - start, base + start, stop - start
+                        yield Stretch(*place, *order)
+
+    def _epoch_span(self, settings: TrainingSettings) -> int:
+        unit = 1 if settings.drop_remainder else settings.workers * settings.batch_size
+        return -(-self.rows // unit) * unit
+
+    def _running_numbers(self, settings: TrainingSettings) -> int:
+        total = settings.epochs * self._epoch_span(settings)
+        return total - total % settings.batch_size
+
+
+def _permutation(size: int, seed: str) -> tuple[int, int]:
+    """A random factor and turn for which ``(n * factor + turn) % size`` is one to one."""
+    dice = random.Random(seed)
+    while math.gcd(factor := dice.randint(1, size), size) != 1:
+        continue
+    return factor, dice.randrange(size)
 
 
 def with_tuples(values: Mapping) -> dict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,20 @@ from pyspark.sql.types import StructType
 
 from clickmill.config import JobConfig
 from clickmill.functions.losses import is_binary
-from clickmill.functions.sql import quote, quote_all, with_expressions
+from clickmill.functions.sql import expressions, quote, quote_all, with_expressions
 from clickmill.operators.click_history import with_click_history
 from clickmill.operators.conforming import with_defaults
 from clickmill.operators.joins import attach
-from clickmill.sources.delimited import infer_schema, scan_logs
+from clickmill.sources.delimited import LOG_FILES, infer_schema, scan_logs, shard_of
+from clickmill.sources.lines import list_files
 from clickmill.sources.tables import Effort, read_parquet, read_table
 from clickmill.spec import FeatureSpec
 
 # What identifies a row of a text log, which has no key of its own.
 LINE_KEY = ("path", "line_no")
 COMBINED_KEY = "row_id"
+_FILE_STATE = "(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+SEARCH_TABLES = ("search_log", "ad_catalog", "keyword_vectors")
 
 
 def read_impressions(
@@ -43,6 +47,32 @@ def read_impressions(
     return scan_logs(spark, config.input, schema, without, numbered)
 
 
+def input_fingerprint(spark: SparkSession, config: JobConfig) -> str:
+    """A checksum of the names, sizes and modification times of the input's files."""
+    patterns = {"logs": LOG_FILES, "search": rf"({'|'.join(SEARCH_TABLES)})\.parquet(/.*)?"}
+    files = list_files(spark, config.input, patterns.get(config.source, ".*"))
+    return str(checksums(files, [_FILE_STATE], by=()).first().checksum)
+
+
+def shard_fingerprints(spark: SparkSession, config: JobConfig) -> DataFrame:
+    """``(shard, checksum)`` of the files that each shard is read from.
+
+    Text logs are not opened for this, and of a table only the column of shards is read.
+    """
+    if config.source == "logs":
+        files = with_expressions(list_files(spark, config.input, LOG_FILES), shard=shard_of("path"))
+        return checksums(files, [_FILE_STATE])
+    state = _FILE_STATE if config.source == "table" else f"'{input_fingerprint(spark, config)}'"
+    files = read_impressions(spark, config).selectExpr("shard", f"{state} AS state").distinct()
+    return checksums(files, ["state"])
+
+
+def checksums(rows: DataFrame, values: Sequence[str], by: Sequence[str] = ("shard",)) -> DataFrame:
+    """A ``checksum`` of SQL expressions over the rows of each group, whatever their order."""
+    total = f"sum(cast(xxhash64({', '.join(values)}) AS decimal(20, 0)))"
+    return rows.groupBy(*by).agg(*expressions(checksum=total))
+
+
 def log_schema(spark: SparkSession, config: JobConfig, labelled: bool = True) -> StructType:
     """The declared schema of the text logs, or else the roles' names with inferred types."""
     names = (config.roles.label, *config.roles.fields) if labelled else config.roles.fields
@@ -63,8 +93,8 @@ def read_identified(
 
 def with_ad_details(impressions: DataFrame, data_dir: str) -> DataFrame:
     """Add each search impression's business codes and headline and keyword vectors, where known."""
-    names = ("search_log", "ad_catalog", "keyword_vectors")
-    log, ads, keywords = (read_table(impressions.sparkSession, data_dir, name) for name in names)
+    spark = impressions.sparkSession
+    log, ads, keywords = (read_table(spark, data_dir, name) for name in SEARCH_TABLES)
     with_ads = attach(impressions, ads.drop("bid_keywords"), ["ad_id"], skewed_like=log)
     return attach(with_ads, keywords, ["keyword"], skewed_like=log)
 

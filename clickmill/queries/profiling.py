@@ -9,6 +9,7 @@ from clickmill.operators import counting, distributions, sketches, statistics
 from clickmill.operators.ordering import first_rows, with_position
 from clickmill.plans import profile
 from clickmill.plans.explore import explore
+from clickmill.plans.inputs import checksums
 from clickmill.presets import DISPLAY
 from clickmill.queries.shared import (
     CATEGORIES,
@@ -279,7 +280,7 @@ def refresh_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     middle = with_position(log.select(KEY), [KEY]).where(f"position = {log.count() // 2}").first()
     earlier = log.where(f"{KEY} < {middle[KEY]}") if middle else log
     for delivery, so_far in enumerate((earlier, log), 1):
-        profile.refresh_profile(store, so_far, DISPLAY, [KEY], delivery)
+        profile.refresh_profile(store, so_far, DISPLAY, checksums(so_far, [KEY]), delivery)
     deliveries = store.read("deliveries").select("shard", "last_delivery")
     report = profile.profile_report(store).join(deliveries, "shard")
     return report.select(

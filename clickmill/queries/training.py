@@ -5,7 +5,6 @@ Shards are dealt into ten folds. A query that trains a single model holds out fo
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +45,11 @@ from clickmill.sources.store import Replace, Store
 from clickmill.sources.tables import Effort, small_table
 from clickmill.sources.workspace import concurrently, scratch
 
+COUNTS_TREES = TreeSettings(trees=77)
+HASHED_TREES = TreeSettings(trees=507, feature_share=0.33)
+HASHED_ENCODING = CategoryEncoding("hashed", 1000)
+TUNING_FOLDS = 3
+
 
 def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare the log's records, then score each of ten folds with a model trained on the rest."""
@@ -68,7 +72,7 @@ def raw_to_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_report(spark, config, shard_folds(profiled, config.folds))
 
 
-def cross_validate(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Each fold's loss and ROC area under models that learn straight from the table."""
     config = table_config(spark, data_dir, train_from="input", folds=folds)
     run_cross_validation(spark, config)
@@ -109,13 +113,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from an unbroken run, beside those from a run that was stopped and started again."""
-    rows, recipe = _folded(spark, data_dir), preset("display_table").recipe
-    settings = recipe.settings
-    # Even a short run gets a checkpoint half-way, so that there is somewhere to stop.
-    batches = settings.epochs * rows.where(TRAINING).count() // settings.batch_size
-    steps = batches / settings.workers(batches, spark.sparkContext.defaultParallelism)
-    sync_steps = min(settings.sync_steps, max(1, math.ceil(steps / 2)))
-    recipe = replace(recipe, settings=replace(settings, sync_steps=sync_steps))
+    rows, recipe = _folded(spark, data_dir), preset("display_resumable").recipe
 
     def scores(name: str) -> DataFrame:
         run = start_training(new_store(spark, "run"), rows, recipe, [KEY])
@@ -130,7 +128,7 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One converged, readable weight per number and token, stored with the objective's history."""
-    fit = LinearProblem(DISPLAY, KEY).fit(train_log(spark, data_dir, Effort.MODERATE))
+    fit = LinearProblem(DISPLAY).fit(train_log(spark, data_dir, Effort.MODERATE))
     objectives = small_table(spark, enumerate(fit.objectives), "iteration int, objective double")
     store = new_store(spark, "linear-model")
     store.commit({"weights": Replace(fit.weights), "objectives": Replace(objectives.coalesce(1))})
@@ -153,14 +151,14 @@ def factorization_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_counts_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of gradient-boosted trees on the numbers alone."""
     rows, store = _folded(spark, data_dir), new_store(spark, "trees")
-    return baselines.boosted_baseline(store, rows, DISPLAY, KEY).select(KEY, LABEL, "score")
+    scores = baselines.boosted_baseline(store, rows, DISPLAY, KEY, settings=COUNTS_TREES)
+    return scores.select(KEY, LABEL, "score")
 
 
 def boosted_hashed_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out scores of gradient-boosted trees on the numbers and 1,000 hashed features."""
     rows, store = _folded(spark, data_dir), new_store(spark, "trees")
-    encoding, settings = CategoryEncoding("hashed", 1000), TreeSettings(feature_share=0.33)
-    scores = baselines.boosted_baseline(store, rows, DISPLAY, KEY, encoding, settings)
+    scores = baselines.boosted_baseline(store, rows, DISPLAY, KEY, HASHED_ENCODING, HASHED_TREES)
     return scores.select(KEY, LABEL, "score")
 
 
@@ -179,14 +177,10 @@ def boosted_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank category encodings and tree settings by cross-validated loss, and keep the best."""
-    encodings = [
-        CategoryEncoding("hashed", 32),
-        CategoryEncoding("hashed", 128),
-        CategoryEncoding("frequent", 5),
-    ]
-    candidates = [TreeSettings(trees=8, depth=2), TreeSettings(trees=4, depth=4)]
-    rows, store = _folded(spark, data_dir, folds=2), new_store(spark, "tree-search")
-    return model_search.tune_trees(store, rows, DISPLAY, encodings, candidates)
+    encodings = [CategoryEncoding("hashed", 128), HASHED_ENCODING, CategoryEncoding("frequent", 20)]
+    candidates = [HASHED_TREES, replace(HASHED_TREES, depth=2)]
+    rows, store = _folded(spark, data_dir, TUNING_FOLDS), new_store(spark, "tree-search")
+    return model_search.tune_trees(store, rows, DISPLAY, KEY, encodings, candidates)
 
 
 def compare_numeric_binnings(spark: SparkSession, data_dir: str) -> DataFrame:

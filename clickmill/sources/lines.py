@@ -20,6 +20,7 @@ from clickmill.sources.files import relative_to
 from clickmill.sources.workspace import materialize
 
 PIECE_MARK = "@"
+_LINE = "value AS line"
 _PIECE_SUFFIX = f"'{PIECE_MARK}([0-9]+)$'"
 
 
@@ -40,7 +41,7 @@ def read_lines(
 
     def scan() -> DataFrame:
         text = tuned(spark).read.option("recursiveFileLookup", True).text(root)
-        return _matching(text, root, pattern)
+        return _matching(text, root, pattern, _LINE)
 
     if not numbered:
         return scan().select("path", "line")
@@ -65,19 +66,23 @@ def read_lines(
     return lines.select("path", *expressions(line_no=line_no), "line")
 
 
+def list_files(spark: SparkSession, root: str, pattern: str = ".*") -> DataFrame:
+    """The ``path`` and ``_metadata`` of the matching files that are not empty; none is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return _matching(files, root, pattern)
+
+
 def stream_lines(
     spark: SparkSession, root: str, pattern: str = ".*", files_per_batch: int = 1000
 ) -> DataFrame:
     """``(path, line)`` of the matching files below a folder, as they arrive."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _matching(reader.text(root), root, pattern).select("path", "line")
+    return _matching(reader.text(root), root, pattern, _LINE).select("path", "line")
 
 
-def _matching(text: DataFrame, root: str, pattern: str) -> DataFrame:
+def _matching(files: DataFrame, root: str, pattern: str, *columns: str) -> DataFrame:
     """Filtering on the file's metadata alone lets Spark skip other files without opening them."""
     decoded = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    relative = relative_to(decoded, folders.qualified(text.sparkSession, root))
+    relative = relative_to(decoded, folders.qualified(files.sparkSession, root))
     path = f"regexp_replace({relative}, {_PIECE_SUFFIX}, '')"
-    return text.where(matches(path, pattern)).select(
-        F.expr(path).alias("path"), F.col("value").alias("line"), "_metadata"
-    )
+    return files.where(matches(path, pattern)).selectExpr(f"{path} AS path", *columns, "_metadata")

@@ -1,6 +1,6 @@
 """Queries that train: each must score exactly the right rows, however odd they are.
 
-These tables are too small to learn from; accuracy is tested with the models themselves.
+These tables are too small to learn from; ``test_learning`` has tables with a signal.
 """
 
 import math
@@ -85,7 +85,7 @@ def test_the_chain_evaluates_both_folds_of_the_raw_logs(rows, duck):
 
 @pytest.mark.parametrize("query", [training.cross_validate])
 def test_every_fold_of_the_table_is_reported(rows, read):
-    assert_fold_report(rows, read("train_log"), folds=3)
+    assert_fold_report(rows, read("train_log"), folds=10)
 
 
 @pytest.mark.parametrize("query", [training.training_history])

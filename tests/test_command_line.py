@@ -9,6 +9,8 @@ from pathlib import Path
 import pytest
 
 from clickmill.cli import main
+from clickmill.config import load_config
+from clickmill.plans.inputs import read_impressions
 from clickmill.sources import folders
 from clickmill.sources.store import Store
 from clickmill.sources.workspace import scratch
@@ -23,7 +25,7 @@ scaling = "standard"
 dense_vectors = true
 folds = 2
 model = {{ embedding = 2, cross = [2], deep = [4] }}
-training = {{ learning_rate = 0.05, batch_size = 16, epochs = 3 }}
+training = {{ learning_rate = 0.05, batch_size = 16, epochs = 3, workers = 1 }}
 inference = {{ input = "{folder}/next-day" }}
 """
 
@@ -104,6 +106,10 @@ def test_the_way_from_raw_logs_to_predictions_skips_finished_stages(spark, confi
     tokens = {row["token"] for row in csv_rows(exported / "vocabularies")}
     assert tokens == {"good", "bad", ' "a,b" ', "__MISSING__"}
 
+    write(tmp_path / "logs/part07/raw/part.txt", ["1\t4\tgood"] * 5)
+    main(["chain", config])
+    assert Store(spark, str(work / "evaluation")).read("scores").count() == 365
+
 
 @pytest.mark.parametrize("task", ["prepare", "vocab", "train", "infer"])
 def test_a_task_whose_input_is_not_stored_says_so(config, task):
@@ -128,6 +134,20 @@ def test_new_files_are_validated_ingested_and_profiled(spark, config, tmp_path):
     assert folders.children(spark, shared) == earlier_scratch
 
 
+def test_a_refresh_reads_only_changed_shards_and_forgets_removed_ones(spark, config, tmp_path):
+    main(["refresh", config])
+    write(tmp_path / "logs/part00/raw/part.txt", [])
+    write(tmp_path / "logs/part05/raw/part.txt", ["1\t4\tgood"])
+    main(["refresh", config])
+    counts = Store(spark, str(tmp_path / "work" / "profile")).read("counts")
+    assert sorted(counts.select("shard", "total").collect()) == [(1, 120), (2, 120), (5, 1)]
+
+    changed = read_impressions(spark, load_config(config)).where("shard IN (0, 5)")
+    changed.collect()
+    scan = changed._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
 def test_encoded_folds_come_with_their_layout(spark, config, tmp_path):
     main(["encode", config, "--work-dir", str(tmp_path / "elsewhere")])
     folder = published(spark, tmp_path / "elsewhere" / "encoded")
@@ -153,12 +173,17 @@ def test_exploring_stores_the_tables_behind_the_plots(spark, config, tmp_path):
 def test_shards_read_in_turn_give_back_the_ordered_log(spark, table, tmp_path):
     log, shards, again = (tmp_path / name for name in ("log", "shards", "again"))
     rows = [(no * 7, 99, no % 2, None, f"t\t{no}" if no == 3 else f"t {no}") for no in range(250)]
+    rows[204] = (*rows[204][:-1], "")
     schema = "row_id int, shard int, label int, n int, c string"
     table(rows[::-1], schema).write.parquet(str(log))
     lines = [f"{no % 2}\t\tt {no}" for no in range(250)]
+    lines[204] = "0\t\t"
 
     main(["split", str(log), str(shards), "--lines", "100"])
     assert shard_lines(shards) == {f"part0{k}": lines[100 * k : 100 * k + 100] for k in range(3)}
+    changed = spark.read.parquet(str(shards / "changed_tokens"))
+    assert changed.columns == ["row_id", "new_shard", "line_no", "field", "original"]
+    assert sorted(changed.collect()) == [(21, 0, 4, "c", "t\t3"), (1428, 2, 5, "c", "")]
     main(["split-text", str(shards), "part*/raw/*.txt", str(again), "--lines", "200"])
     assert shard_lines(again) == {"part00": lines[:200], "part01": lines[200:]}
 

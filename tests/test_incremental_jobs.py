@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 from clickmill.plans import daily_clicks, profile
+from clickmill.plans.inputs import checksums
 from clickmill.plans.vocabularies import VOCABULARY, extend_vocabulary
 from clickmill.sources.store import Store
 from clickmill.spec import FeatureSpec
@@ -19,7 +20,7 @@ def test_only_new_and_changed_shards_are_profiled_again(store, table):
 
     def refresh(rows, delivery):
         log = table(rows, "row_id int, shard int, label int, n int, c string")
-        return profile.refresh_profile(store, log, spec, ["row_id"], delivery)
+        return profile.refresh_profile(store, log, spec, checksums(log, ["row_id"]), delivery)
 
     assert refresh(first, 1) == [0, 1]
     untouched = files(store, "statistics", 0)
@@ -29,6 +30,10 @@ def test_only_new_and_changed_shards_are_profiled_again(store, table):
     medians = store.read("statistics").select("shard", "total", "median")
     assert sorted(medians.collect()) == [(0, 1, 5), (1, 2, 2), (2, 1, None)]
 
+    assert refresh(second[1:], 4) == [0]
+    for name in "counts", "statistics", "vocabularies", "vocabulary_sizes", "deliveries":
+        assert {row.shard for row in store.read(name).collect()} == {1, 2}
+
 
 def test_an_extended_vocabulary_never_changes_an_index(store, table):
     first = table([(0, "m"), (0, None), (1, "b")], "shard int, c string")

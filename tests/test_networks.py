@@ -11,7 +11,7 @@ from clickmill.sources.buffers import lists, pack_rows, unpack_rows
 from clickmill.spec import FeatureSpec
 
 SMALL = ClickNetwork(numbers=2, categories=3, embedding=2, cross=(7, 2, 3), deep=(4, 3))
-PLAN = FoldPlan(0, 0, 0, 0, 0, 1, 0.0, (0.0, 0.0), (1.0, 1.0))
+PLAN = FoldPlan(0, 0, 0, 0, 0.0, (0.0, 0.0), (1.0, 1.0))
 
 
 def layers_of(network, fill):
@@ -76,11 +76,11 @@ def test_the_first_adam_step_moves_each_weight_by_the_rate_against_its_mean_grad
     labels = np.repeat([1, 0, 0], blocks.ROWS_AT_ONCE)
     numbers = np.column_stack([np.ones_like(labels), 1 - labels]).astype(np.float32)
     rows = pa.table({"label": labels, "numbers": lists(numbers), "slots": lists(labels[:, None])})
-    nothing = pa.schema({"slot": pa.int64(), "state": pa.binary()}).empty_table()
+    nothing = pa.schema({"slot": pa.int64(), "step": pa.int64(), "state": pa.binary()}).empty_table()
     replica = blocks.Replica(recipe, PLAN, nothing, learn=np.array([0, 1]))
-    assert (replica.train(rows, first_step=1) == 0.5).all()
+    assert (replica.train(rows.append_column("step", [np.ones_like(labels)])) == 0.5).all()
     assert replica.layers["linear"].weights[0] == pytest.approx([0.01, -0.01], rel=1e-3)
-    token_weights = unpack_rows(pa.chunked_array([replica.states()]))[-2:, 0]
+    token_weights = unpack_rows(pa.chunked_array([replica.token_states()[1]]))[-2:, 0]
     assert token_weights == pytest.approx([-0.01, 0.01], rel=1e-3)
 
 
@@ -92,8 +92,27 @@ def test_each_slot_is_averaged_over_the_blocks_that_saw_it():
     assert unpack_rows(averaged["state"]).tolist() == [[5, 5], [2, 4]]
 
 
+def visits(**settings):
+    """The running number and position of every row that three epochs of a small run train on."""
+    settings = TrainingSettings(batch_size=4, epochs=3, workers=3, **settings)
+    plan, found = replace(PLAN, rows=23, gap_start=9, gap_rows=6), []
+    for done in range(0, plan.steps(settings), 2):
+        period = plan.period(settings, done, done + 2)
+        for s in plan.stretches(settings, period):
+            for position in range(s.start, s.end):
+                running = s.base + ((position + s.shift) * s.factor + s.turn) % s.size
+                found += [(running, position)] * (running in period)
+    return sorted(found)
+
+
 def test_periods_cover_every_epoch_without_the_held_out_gap():
-    plan = replace(PLAN, rows=23, gap_start=9, gap_rows=6, batches=3 * 23 // 4, workers=3)
-    periods = (plan.stretches(done, done + 2, batch_size=4) for done in range(0, plan.steps, 2))
-    visited = [(p + s.shift, p) for period in periods for s in period for p in range(*s[:2])]
-    assert visited == list(enumerate([*range(9), *range(15, 29)] * 3))[:68]
+    assert visits() == list(enumerate([*range(9), *range(15, 29)] * 3))[:68]
+
+
+@pytest.mark.parametrize("buffer", [10, 1000])
+def test_shuffled_epochs_hold_every_row_once_in_an_order_of_their_own(buffer):
+    found = visits(drop_remainder=False, shuffle_buffer=buffer)
+    epochs = [tuple(position for running, position in found if running // 24 == no) for no in range(3)]
+    assert [sorted(order) for order in epochs] == [[*range(9), *range(15, 29)]] * 3
+    assert len(set(epochs)) == 3
+    assert found != visits(drop_remainder=False, shuffle_buffer=buffer, seed=1)

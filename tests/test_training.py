@@ -5,10 +5,12 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from clickmill.models import training
 from clickmill.models.export import token_weights
 from clickmill.models.linear import LinearProblem
+from clickmill.models.quasi_newton import NotConverged
 from clickmill.models.scoring import Scorer
 from clickmill.models.settings import Recipe, TrainingSettings
 from clickmill.models.stored import ClickModel
@@ -26,9 +28,7 @@ from tests import brute_force
 from tests.comparison import values
 
 SPEC = FeatureSpec("label", ("n",), ("a", "b", "noise"))
-SETTINGS = TrainingSettings(
-    learning_rate=0.02, batch_size=32, epochs=4, sync_steps=30, min_steps=30, max_workers=3
-)
+SETTINGS = TrainingSettings(learning_rate=0.02, batch_size=32, epochs=4, sync_steps=30, workers=3)
 RECIPE = Recipe(SPEC, "click", {"embedding": 4, "cross": (5, 3), "deep": (8,)}, SETTINGS)
 
 
@@ -61,7 +61,7 @@ def held_out_auc(scored):
 
 
 def test_the_click_model_learns_the_interaction_on_several_workers(finished, log, scores):
-    assert finished.plans[0].workers == 3
+    assert set(values(finished.history(), "row_count", "step")) == {3 * 32}
     assert brute_force.auc(values(log.where(HELD_OUT), "label"), scores) > 0.85
     losses = values(finished.history(), "loss", "step")
     assert len(losses) == 100 and np.mean(losses[-5:]) < 0.7 * np.mean(losses[:5])
@@ -72,7 +72,7 @@ def test_a_factorization_machine_learns_it_and_a_logistic_regression_cannot(spar
     pairs, linear = (Store(spark, str(tmp_path / name)) for name in ("pairs", "linear"))
     paired = baselines.factorization_baseline(pairs, log, SPEC, "row_id", 2, settings)
     assert held_out_auc(paired) > 0.85
-    assert held_out_auc(baselines.logistic_baseline(linear, log, SPEC, "row_id", settings)) < 0.56
+    assert held_out_auc(baselines.logistic_baseline(linear, log, SPEC, "row_id")) < 0.56
     assert pairs.notes["summary"]["mean_loss"] < 0.45 < linear.notes["summary"]["min_loss"]
     assert linear.read("losses").count() == 4
 
@@ -84,11 +84,16 @@ def test_boosted_trees_learn_it_from_either_encoding(store, log, method):
     assert held_out_auc(scored) > 0.85 and store.notes["trees"] == 3
 
 
+def test_boosting_ends_when_the_validation_rows_stop_gaining(store, log):
+    baselines.boosted_baseline(store, log, SPEC.select("n"), "row_id")
+    assert store.notes["trees"] < 20
+
+
 def test_the_search_keeps_trees_that_are_deep_enough_for_it(store, log):
     rows, spec = log.withColumn("fold", log.fold % 2), SPEC.select("ab")
     candidates = [TreeSettings(trees=1, depth=depth) for depth in (1, 2)]
     encodings = [CategoryEncoding("frequent", 2)]
-    ranked = model_search.tune_trees(store, rows, spec, encodings, candidates)
+    ranked = model_search.tune_trees(store, rows, spec, "row_id", encodings, candidates)
     assert values(ranked, "depth", "loss_rank") == [2, 1]
     scored = model_search.score_with_best_trees(store, log.where(HELD_OUT), spec, "row_id")
     assert held_out_auc(scored.join(log, "row_id")) > 0.85
@@ -109,7 +114,10 @@ def test_an_absent_or_half_written_checkpoint_is_refused(spark, log, tmp_path):
             ClickModel.restore(spark, str(tmp_path), 0, step)
 
 
-def test_stops_storage_and_held_out_labels_change_no_score(spark, store, log, scores, monkeypatch):
+def test_stops_cores_storage_and_held_out_labels_change_no_score(
+    spark, store, log, scores, monkeypatch
+):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     monkeypatch.setattr(training, "ROWS_PER_PAGE", 700)
     flipped = log.withColumn("label", (log.label + (log.fold == 0).cast("int")) % 2).repartition(5)
     start_training(store, flipped, RECIPE, ["row_id"]).train(until_step=1)
@@ -142,12 +150,42 @@ def test_a_nan_loss_stops_the_run_without_being_recorded(store, log):
     assert np.isfinite(values(run.score_held_out(), "score")).all()
 
 
+def test_a_nan_within_a_period_keeps_the_weights_of_the_last_recorded_loss(store, log):
+    settings = replace(SETTINGS, decay=1e32, decay_steps=12, clip_norm=0)
+    recipe = replace(RECIPE, sizes=RECIPE.sizes | {"plain": True}, settings=settings)
+    run = start_training(store, log, recipe, ["row_id"]).train()
+    assert values(run.history(), "step", "step") == list(range(1, 14))
+    assert run.step_of(0) == 12 and run.weights([0]).count() > 0
+    assert np.isfinite(values(run.score_held_out(), "score")).all()
+
+
+def test_a_period_writes_only_its_own_tokens_and_short_batches_are_trained(spark, store, log):
+    settings = replace(SETTINGS, epochs=1, sync_steps=2, drop_remainder=False, batch_size=35)
+    rows = log.withColumn("noise", log.row_id.cast("string"))
+    start_training(store, rows, replace(RECIPE, settings=settings), ["row_id"])
+    known, written = set(), []
+    for step in range(2, 25, 2):
+        run = TrainingRun(Store(spark, store.path)).train(until_step=step)
+        files = set(run.weights([0]).inputFiles())
+        written.append(spark.read.parquet(*files - known).count())
+        known = files
+    # A period has 210 tokens of its own and 7 shared ones. Every eighth merges what came before.
+    assert written == [217] * 7 + [8 * 210 + 7] + [217] * 3 + [97]
+    assert sum(values(run.history(), "row_count", "step")) == 2400
+
+
 def test_a_fold_without_training_rows_is_skipped(store, log):
     run = TrainingRun.start(store, log.where(HELD_OUT), RECIPE, ["row_id"]).train()
     assert run.score_held_out().isEmpty() and run.history().isEmpty()
 
 
-def test_linear_weights_converge_when_rare_tokens_do_not_fit_one_vector(table):
+def test_a_linear_fit_that_runs_out_of_passes_says_so(log):
+    with pytest.raises(NotConverged, match="after 2 passes"):
+        LinearProblem(SPEC, max_passes=2).fit(log)
+
+
+def test_linear_weights_converge_with_hot_and_rare_tokens(table, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
     random = np.random.default_rng(3)
     tokens = np.array(["hot"] * 120 + [f"rare{no % 8}" for no in range(80)])
     numbers = random.normal(size=200)
@@ -155,7 +193,7 @@ def test_linear_weights_converge_when_rare_tokens_do_not_fit_one_vector(table):
     cells = zip(range(200), labels.tolist(), numbers.tolist(), tokens.tolist())
     rows = table(cells, "row_id int, label int, n double, c string")
     spec = FeatureSpec("label", ("n",), ("c",))
-    fit = LinearProblem(spec, "row_id", l2=0.05, max_vector_tokens=4).fit(rows)
+    fit = LinearProblem(spec, l2=0.05).fit(rows)
 
     found = {row.token or row.field: row.weight for row in fit.weights.collect()}
     columns = {"bias": np.ones(200), "n": (numbers - numbers.mean()) / numbers.std(ddof=1)}
