@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.sql import quote
 from clickmill.llm.exchange import COUNTS_SCHEMA, cluster, counted
 from clickmill.llm.texts import Words, slices, utf8, with_analysis
+from clickmill.operators.joins import attach
 from clickmill.sources.buffers import flat_bytes
 from clickmill.sources.workspace import materialize
 
@@ -162,8 +163,7 @@ def score_texts(
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     count = F.coalesce("count", F.lit(0))
     rest = (
-        scored.select("row", F.explode("unheld").alias("word"))
-        .join(model.vocabulary, "word", "left")
+        attach(scored.select("row", F.explode("unheld").alias("word")), model.vocabulary, ["word"])
         .groupBy("row")
         .agg(F.count("count"), *(F.sum(F.log10(count + smoothing)) for smoothing in smoothings))
         .toDF("row", "more_known", "more_base", "more_score")

@@ -1,8 +1,9 @@
 """Exchange clustering (Kneser and Ney, 1993) of the units of a table of bigram counts.
 
 A unit moves to the class that most raises the likelihood of the class bigram model. As in Uszkoreit
-and Brants (2008), tasks move their own units side by side while the others stand still; the class
-bigrams are then counted again, and a round is kept only if the likelihood really rose.
+and Brants (2008), tasks move their own units side by side while the others stand still. Since they
+cannot see each other's moves, ever fewer units may move in a round. The class bigrams are then counted
+again, and the round is kept only if the likelihood really rose.
 """
 
 from __future__ import annotations
@@ -43,17 +44,13 @@ def cluster(
     """
     contexts = _contexts(counts, len(start))
     assigned, bigrams = start, _class_bigrams(contexts, start, classes)
-    random, share = np.random.default_rng(0), 1.0
-    for _ in range(rounds):
-        movable = (assigned > 0) & (random.random(len(start)) < share)
+    random = np.random.default_rng(0)
+    for done in range(rounds if bigrams.any() else 0):
+        movable = (assigned > 0) & (random.random(len(start)) < 2 / (2 + done))
         proposed = _moved(contexts, assigned, bigrams, movable)
-        if np.array_equal(proposed, assigned):
-            break
         recounted = _class_bigrams(contexts, proposed, classes)
         if log_likelihood(recounted) > log_likelihood(bigrams):
             assigned, bigrams = proposed, recounted
-        else:
-            share /= 2
     return assigned, bigrams
 
 
