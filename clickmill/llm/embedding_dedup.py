@@ -1,13 +1,13 @@
 """Exact near-duplicate embeddings by dual traversal of cover trees.
 
 1. Equal vectors become one, weighted by their number.
-2. Each goes to the cell of its nearest pivot. The pivots are the top levels of a cover of a bounded
-   sample, and a crowded cell is split by hash, so that every block fits into a task.
+2. Each goes to its nearest pivot, one of a bounded cover of a sample. A pivot has two cells: a core,
+   so small that all its vectors link, and the rest. Cells are split by hash into blocks that fit a task.
 3. Every block gets a cover tree.
 4. Pairs of cells are pruned by their covering radii. For the blocks of the remaining pairs, tasks
    descend both trees together and prune pairs of nodes in the same way.
 
-Near copies are taken as whole nodes, so their pairs are counted and connected without being listed.
+Near copies are taken as whole cores and nodes, so their pairs are counted and connected without being listed.
 The sample only shapes the blocks: no link is ever lost. How much is pruned depends on the data; the
 work grows with the square of the vectors if they are spread evenly over many dimensions.
 """
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from clickmill.functions.sql import quote
+from clickmill.functions.sql import expressions, quote
 from clickmill.llm import cover_tree
 from clickmill.llm.components import connected_components, unite
 from clickmill.llm.cover_tree import CoverTree, chord, directions, linked_nodes
@@ -51,6 +51,57 @@ class _Block(NamedTuple):
     digests: np.ndarray
 
 
+class _Cells(NamedTuple):
+    """Distinct vectors by ``cell``: 2 p for the core of pivot p, and 2 p + 1 for the rest.
+
+    Vectors whose length n is not that of the pivots have the cell -n.
+    """
+
+    vectors: DataFrame
+    sizes: pa.Table  # the blocks, radius, rows and smallest id of each cell
+    pivots: np.ndarray
+    threshold: float
+
+    @classmethod
+    def of(cls, distinct: DataFrame, threshold: float, block_vectors: int) -> _Cells:
+        """Choose the pivots, and place every vector."""
+        if not -1 < threshold < 1:
+            raise ValueError("the threshold must lie strictly between -1 and 1")
+        core_radius = chord(threshold) / 2 - _MARGIN
+        pivots = _pivots(distinct, block_vectors, core_radius)
+        placed = materialize(_in_cells(distinct, pivots, core_radius), "cells")
+        figures = expressions(
+            blocks=f"ceil(count(*) / {block_vectors})",
+            radius="max(distance)",
+            rows="sum(copies)",
+            first="min(id)",
+        )
+        sizes = placed.groupBy("cell").agg(*figures).toArrow()
+        sized = placed.join(F.broadcast(distinct.sparkSession.createDataFrame(sizes)), "cell")
+        return cls(sized, sizes, pivots, threshold)
+
+    def core_tallies(self) -> DataFrame:
+        """What :func:`_tally` would find within the cores."""
+        cores = self.vectors.where("cell >= 0 AND cell % 2 = 0 AND rows > copies")
+        return cores.selectExpr("id", "digest", "rows - copies AS n_links", "first AS neighbour")
+
+    def neighbours(self, within_cores: bool) -> pa.Table:
+        """The ordered pairs of cells that their radii do not rule out, and their blocks."""
+        numbers, radii = self.sizes["cell"].to_numpy(), self.sizes["radius"].to_numpy()
+        usual, unusual = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
+        centres, radii = self.pivots[numbers[usual] // 2], radii[usual]
+        gaps = chord(centres @ centres.T) - radii - radii[:, None]
+        may_link = gaps <= chord(self.threshold) + _MARGIN
+        np.fill_diagonal(may_link, within_cores | (numbers[usual] % 2 == 1))
+        return pa.table(
+            {
+                f"{side}_{name}": self.sizes[name].take(np.append(usual[near], unusual))
+                for side, near in zip(("one", "other"), np.nonzero(may_link))
+                for name in ("cell", "blocks")
+            }
+        )
+
+
 def near_duplicates(
     rows: DataFrame,
     key: str = "vec_id",
@@ -71,7 +122,9 @@ def near_duplicates(
     """
     members, distinct = _without_copies(rows, key, vector)
     schema = "id bigint, digest binary, n_links bigint, neighbour bigint"
-    found = materialize(_traverse(distinct, threshold, block_vectors, _tally, schema), "tallies")
+    cells = _Cells.of(distinct, threshold, block_vectors)
+    found = _traverse(cells, _tally, schema, within_cores=False).unionByName(cells.core_tallies())
+    found = materialize(found, "tallies")
     links = found.groupBy("digest").agg(F.sum("n_links").alias("n_links"))
     firsts = distinct.selectExpr("digest", "id AS first", "copies").join(links, "digest", "left")
     firsts = materialize(firsts.where("copies > 1 OR n_links > 0"), "linked-vectors")
@@ -99,7 +152,8 @@ def near_pairs(
     ``representative`` of every row.
     """
     members, distinct = _without_copies(rows, key, vector)
-    pairs = _traverse(distinct, threshold, block_vectors, _list_pairs, "one bigint, other bigint")
+    cells = _Cells.of(distinct, threshold, block_vectors)
+    pairs = _traverse(cells, _list_pairs, "one bigint, other bigint", within_cores=True)
     firsts = distinct.where("copies > 1").selectExpr("digest", "id AS first")
     columns = f"id AS {quote(key)}", "coalesce(first, id) AS representative"
     return pairs, attach(members, firsts, ["digest"]).selectExpr(*columns)
@@ -125,27 +179,16 @@ def _without_copies(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame,
 
 
 def _traverse(
-    distinct: DataFrame,
-    threshold: float,
-    block_vectors: int,
+    cells: _Cells,
     report: Callable[[_Block, _Block, float], Iterator[pa.RecordBatch]],
     schema: str,
+    within_cores: bool,
 ) -> DataFrame:
     """What ``report`` yields for every pair of blocks that may hold a link."""
-    if not -1 < threshold < 1:
-        raise ValueError("the threshold must lie strictly between -1 and 1")
-    spark = distinct.sparkSession
-    pivots = _pivots(distinct, block_vectors)
-    placed = materialize(_in_cells(distinct, pivots), "cells")
-    extents = F.ceil(F.count("*") / block_vectors).alias("blocks"), F.max("distance").alias("radius")
-    # One row per pivot and per unusual vector length.
-    cells = placed.groupBy("cell").agg(*extents).toArrow()
-    blocks = placed.join(F.broadcast(spark.createDataFrame(cells)), "cell")
-    blocks = blocks.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-    trees = materialize(_trees(blocks), "cover-trees")
-
+    blocks = cells.vectors.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
+    trees, threshold = materialize(_trees(blocks), "cover-trees"), cells.threshold
     pairs = (
-        spark.createDataFrame(_neighbouring_cells(cells, pivots, threshold))
+        trees.sparkSession.createDataFrame(cells.neighbours(within_cores))
         .withColumn("one_block", F.expr("explode(sequence(0, one_blocks - 1))"))
         .repartition("one_cell", "one_block")
         .withColumn("other_block", F.expr("explode(sequence(0, other_blocks - 1))"))
@@ -166,25 +209,27 @@ def _traverse(
     return pairs.select("one", "other").mapInArrow(traverse, schema)
 
 
-def _pivots(distinct: DataFrame, block_vectors: int) -> np.ndarray:
-    """Unit vectors in farthest-first order, in which every level of a cover follows the last."""
-    count = min(max(math.ceil(1.5 * distinct.count() / block_vectors), MIN_PIVOTS), MAX_PIVOTS)
-    sample = distinct.orderBy("digest").limit(SAMPLES_PER_PIVOT * count).select("vector")
-    sample = materialize(sample, "pivot-sample").toArrow()["vector"]
+def _pivots(distinct: DataFrame, block_vectors: int, core_radius: float) -> np.ndarray:
+    """Unit vectors that cover a sample: in turn a random one, which finds crowds, and the furthest."""
+    total = distinct.count()
+    count = min(max(math.ceil(1.5 * total / block_vectors), MIN_PIVOTS), MAX_PIVOTS)
+    size = SAMPLES_PER_PIVOT * count
+    drawn = distinct.where(F.pmod(F.xxhash64("digest"), F.lit(max(total, 1))) < 2 * size)
+    sample = drawn.orderBy("digest").limit(size).toArrow()["vector"]
     if not len(sample):
         return np.zeros((0, 0))
     lengths = pc.list_value_length(sample)
     usual = pc.mode(lengths)[0]["mode"]
     points = directions(matrix(sample.filter(pc.equal(lengths, usual)), usual.as_py()))
     chosen, nearest = [], np.full(len(points), -np.inf)
-    while len(chosen) < count and nearest.min() < 1 - _MARGIN:
-        chosen.append(nearest.argmin())
+    while len(chosen) < count and (uncovered := chord(nearest) > max(core_radius, _MARGIN)).any():
+        chosen.append(nearest.argmin() if len(chosen) % 2 else uncovered.argmax())
         nearest = np.maximum(nearest, points @ points[chosen[-1]])
     return points[chosen]
 
 
-def _in_cells(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add the nearest pivot as ``cell``, and its ``distance``; another length n has the cell -n."""
+def _in_cells(distinct: DataFrame, pivots: np.ndarray, core_radius: float) -> DataFrame:
+    """Add every vector's ``cell``, and its ``distance`` from that cell's pivot."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +237,8 @@ def _in_cells(distinct: DataFrame, pivots: np.ndarray) -> DataFrame:
             if (usual := cells == -pivots.shape[1]).any():
                 vectors = matrix(batch["vector"].filter(usual), pivots.shape[1])
                 cosines = directions(vectors) @ pivots.T
-                cells[usual], distances[usual] = cosines.argmax(axis=1), chord(cosines.max(axis=1))
+                distances[usual] = chord(cosines.max(axis=1))
+                cells[usual] = 2 * cosines.argmax(axis=1) + (distances[usual] > core_radius)
             with_cell = batch.append_column("cell", pa.array(cells, pa.int32()))
             yield with_cell.append_column("distance", pa.array(distances))
 
@@ -219,7 +265,8 @@ def _trees(blocks: DataFrame) -> DataFrame:
 
     schema = """cell int, block bigint, id binary, copies binary, digest binary, vectors binary,
         dtype string, nodes binary"""
-    return blocks.groupBy("cell", "block").applyInArrow(plant, schema)
+    members = blocks.select("cell", "block", "id", "copies", "digest", "vector")
+    return members.groupBy("cell", "block").applyInArrow(plant, schema)
 
 
 def _unpacked(row: pa.StructScalar) -> _Block:
@@ -231,22 +278,6 @@ def _unpacked(row: pa.StructScalar) -> _Block:
     return _Block(CoverTree(vectors, nodes), ids, copies, digests)
 
 
-def _neighbouring_cells(cells: pa.Table, pivots: np.ndarray, threshold: float) -> pa.Table:
-    """The ordered pairs of cells that their radii do not rule out, with their numbers of blocks."""
-    numbers, radii = cells["cell"].to_numpy(), cells["radius"].to_numpy()
-    usual, unusual = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
-    centres, radii = pivots[numbers[usual]], radii[usual]
-    gaps = chord(centres @ centres.T) - radii - radii[:, None]
-    sides = zip(("one", "other"), np.nonzero(gaps <= chord(threshold) + _MARGIN))
-    return pa.table(
-        {
-            f"{side}_{name}": cells[name].take(np.append(usual[near], unusual))
-            for side, near in sides
-            for name in ("cell", "blocks")
-        }
-    )
-
-
 def _tally(one: _Block, other: _Block, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each linked point, the rows it links to in the other block, and an id it can reach."""
     sides = [one] if one is other else [one, other]
