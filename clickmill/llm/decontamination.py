@@ -53,7 +53,7 @@ def with_contamination(
     item_key: str = "item_id",
     item_texts: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_bytes: int = 1 << 20,
+    automaton_bytes: int = 512 << 10,
 ) -> DataFrame:
     """Add ``n_words``, ``spans``, ``item_ids``, ``n_hit`` and ``contaminated`` to every row.
 
