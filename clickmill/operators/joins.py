@@ -135,13 +135,17 @@ class Dictionary:
 
         entries = numbered(self.entries, "value AS _value")
         if self._counted is None:
-            hits = tokens(_sample(rows, HOT_KEY_SAMPLE // len(fields))).groupBy(token).count()
+            share = min(1.0, HOT_KEY_SAMPLE / max(rows.count() * len(fields), 1))
+            hits = tokens(rows.sample(share, seed=0)).groupBy(token).count()
+            if share == 1:
+                # So few rows, such as a stream's batch, are no reason to shuffle all entries.
+                entries = entries_for(hits.select(token), entries)
         else:
             counts = numbered(self._counted, "row_count")
             share = F.col("row_count") / counts.agg(F.sum("row_count")).scalar()
             hits = counts.withColumn("count", share * HOT_KEY_SAMPLE)
         hot = hits.where(f"count >= {HOT_KEY_HITS}").select(token)
-        hot = F.broadcast(materialize(hot, "hot-keys"))
+        hot = F.broadcast(rows.sparkSession.createDataFrame(hot.toArrow()))
         hot = hot.join(entries.join(hot, token, "semi"), token, "left")
         hot = F.broadcast(hot.selectExpr(*token, "_value AS _hot_value", "true AS _hot"))
         # A hot token has its value from the broadcast, and passes the join under its row's own key.

@@ -8,6 +8,7 @@ import functools
 import re
 import shutil
 import tempfile
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -31,10 +32,13 @@ _open_scopes: list[OwnFolders] = []
 def scratch(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder below the shared folder named by ``spark.checkpoint.dir``."""
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    is_cluster = not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if is_cluster:
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         shared = _single_machine_folder()
+    elif is_cluster and shared.startswith("file:"):
+        warnings.warn(f"{shared} must be mounted on every machine of the cluster", stacklevel=1)
     owner = _open_scopes[-1] if _open_scopes else OwnFolders(spark)
     return owner.new(f"{shared.rstrip('/')}/clickmill-{spark.sparkContext.applicationId}", purpose)
 
