@@ -86,7 +86,7 @@ class ClassModel:
         return int(self.bigrams.sum())
 
     def log_factors(self) -> np.ndarray:
-        """Previous class x class: log10 of a token's probability, without its own smoothed count."""
+        """Previous class x class: log10 of a token's probability over its smoothed count."""
         transitions = self.bigrams + self.settings.transition_smoothing
         outcomes = self.types + 1
         outcomes[BOUNDARY] = 1
@@ -122,13 +122,15 @@ def fit_class_model(
     classes, bigrams = cluster(unit_bigrams, start, settings.classes, settings.rounds)
     types[BOUNDARY] = bigrams.any()
     types = np.bincount(classes, types, settings.classes)
-    return ClassModel(vocabulary.select("word", "count"), lexicon, classes, bigrams, types, settings)
+    return ClassModel(
+        vocabulary.select("word", "count"), lexicon, classes, bigrams, types, settings
+    )
 
 
 def score_texts(
     docs: DataFrame, model: ClassModel, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The ``key``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of each row.
+    """Each row's ``key``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     ``score`` is the model's log10 probability of the whole text with its end, and ``base_score``
     that of a smoothed unigram model with the same counts. ``n_known`` counts the tokens seen in
@@ -216,13 +218,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
     size = max(settings.held_words, settings.clustered_words)
     short = vocabulary.where(F.length("word") <= MAX_HELD_WORD_BYTES).select("word", "count")
-    # N tokens have fewer than sqrt(2 N) different counts. They give the count of the last word held,
-    # so that of the rarer ones no task has to offer its best.
+    # N tokens have fewer than sqrt(2 N) different counts. They give the count of the last word
+    # held, so that of the rarer ones no task has to offer its best.
     spectrum = short.groupBy("count").agg(F.count("*").alias("words")).toArrow()
     spectrum = spectrum.sort_by([("count", "descending")])
     beyond = spectrum["count"].to_numpy()[np.cumsum(spectrum["words"]) >= size]
     least = F.lit(int(beyond.max(initial=0)))
-    top = short.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+    top = short.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
+    top = top.limit(size).toArrow()
     words, counts = top["word"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy()
     clustered = int((counts[: settings.clustered_words] >= settings.min_count).sum())
     return Lexicon(words, counts, clustered)

@@ -39,7 +39,7 @@ def directions(vectors: np.ndarray) -> np.ndarray:
 
 
 def build(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The depth-first order of the vectors, and the nodes; the root is first, a leaf its own child."""
+    """The vectors' depth-first order, and the nodes from the root on; a leaf is its own child."""
     points, order = directions(vectors), np.arange(len(vectors))
     ranges, nodes = [(0, len(points))], []
     for start, size in ranges:

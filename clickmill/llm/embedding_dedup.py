@@ -1,15 +1,17 @@
 """Exact near-duplicate embeddings by dual traversal of cover trees.
 
 1. Equal vectors become one, weighted by their number.
-2. Each goes to its nearest pivot, one of a bounded cover of a sample. A pivot has two cells: a core,
-   so small that all its vectors link, and the rest. Cells are split by hash into blocks that fit a task.
+2. Each goes to its nearest pivot, one of a bounded cover of a sample. A pivot has two cells: a
+   core, so small that all its vectors link, and the rest. Cells are split by hash into blocks that
+   fit a task.
 3. Every block gets a cover tree.
 4. Pairs of cells are pruned by their covering radii. For the blocks of the remaining pairs, tasks
    descend both trees together and prune pairs of nodes in the same way.
 
-Near copies are taken as whole cores and nodes, so their pairs are counted and connected without being listed.
-The sample only shapes the blocks: no link is ever lost. How much is pruned depends on the data; the
-work grows with the square of the vectors if they are spread evenly over many dimensions.
+Near copies are taken as whole cores and nodes, so their pairs are counted and connected without
+being listed. The sample only shapes the blocks: no link is ever lost. How much is pruned depends on
+the data; the work grows with the square of the vectors if they are spread evenly over many
+dimensions.
 """
 
 from __future__ import annotations
@@ -170,11 +172,8 @@ def _without_copies(rows: DataFrame, key: str, vector: str) -> tuple[DataFrame,
         AND forall(vector, x -> abs(x) < double('infinity'))"""
     digest = F.expr(f"if({can_link}, unhex(sha2(string(vector), 256)), NULL)")
     members = materialize(named.withColumn("digest", digest), "vectors")
-    distinct = (
-        members.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
-    )
+    figures = expressions(id="min(id)", copies="count(*)", vector="first(vector)")
+    distinct = members.where("digest IS NOT NULL").groupBy("digest").agg(*figures)
     return members.select("id", "digest"), materialize(distinct, "distinct-vectors")
 
 
@@ -192,7 +191,9 @@ def _traverse(
         .withColumn("one_block", F.expr("explode(sequence(0, one_blocks - 1))"))
         .repartition("one_cell", "one_block")
         .withColumn("other_block", F.expr("explode(sequence(0, other_blocks - 1))"))
-        .selectExpr(*(f"({n}_cell AS cell, {n}_block AS block) AS {n}_at" for n in ("one", "other")))
+        .selectExpr(
+            *(f"({n}_cell AS cell, {n}_block AS block) AS {n}_at" for n in ("one", "other"))
+        )
         # A coin keeps one of the two orders of a pair, which gives all blocks a like share of work.
         .where("one_at = other_at OR (one_at < other_at) = ((hash(one_at) ^ hash(other_at)) < 0)")
     )
@@ -210,7 +211,7 @@ def _traverse(
 
 
 def _pivots(distinct: DataFrame, block_vectors: int, core_radius: float) -> np.ndarray:
-    """Unit vectors that cover a sample: in turn a random one, which finds crowds, and the furthest."""
+    """Unit vectors that cover a sample: in turn a random one, to find crowds, and the furthest."""
     total = distinct.count()
     count = min(max(math.ceil(1.5 * total / block_vectors), MIN_PIVOTS), MAX_PIVOTS)
     size = SAMPLES_PER_PIVOT * count

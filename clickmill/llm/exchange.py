@@ -2,8 +2,8 @@
 
 A unit moves to the class that most raises the likelihood of the class bigram model. As in Uszkoreit
 and Brants (2008), tasks move their own units side by side while the others stand still. Since they
-cannot see each other's moves, ever fewer units may move in a round. The class bigrams are then counted
-again, and the round is kept only if the likelihood really rose.
+cannot see each other's moves, ever fewer units may move in a round. The class bigrams are then
+counted again, and the round is kept only if the likelihood really rose.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ COUNTS_SCHEMA = "shard int, pairs binary, counts binary"
 HELD_BIGRAMS = 2_000_000
 
 
-def counted(bigrams: Iterable[tuple[np.ndarray, np.ndarray]], units: int) -> Iterator[pa.RecordBatch]:
+def counted(
+    bigrams: Iterable[tuple[np.ndarray, np.ndarray]], units: int
+) -> Iterator[pa.RecordBatch]:
     """Sum batches of first and second units into rows of ``COUNTS_SCHEMA``."""
     held = []
     for first, second in bigrams:
@@ -92,19 +94,25 @@ def _sharded(pairs: np.ndarray, counts: np.ndarray, units: int) -> pa.RecordBatc
 
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(b"".join(batch[n].to_pylist()), np.int64) for n in ("pairs", "counts"))
+    return tuple(
+        np.frombuffer(b"".join(batch[n].to_pylist()), np.int64) for n in ("pairs", "counts")
+    )
 
 
 def _contexts(counts: DataFrame, units: int) -> DataFrame:
     """One row per shard: the bigrams that its units begin, and reversed, those that they end."""
 
-    def add_up(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_up(
+        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         pairs = sums = np.zeros(0, np.int64)
         for more, amounts in map(_unpacked, batches):
             pairs, positions = np.unique(np.append(pairs, more), return_inverse=True)
             sums = np.bincount(positions, np.append(sums, amounts)).astype(np.int64)
         shard = pa.array(key, pa.int32())
-        yield pa.record_batch({"shard": shard, "pairs": [pairs.tobytes()], "counts": [sums.tobytes()]})
+        yield pa.record_batch(
+            {"shard": shard, "pairs": [pairs.tobytes()], "counts": [sums.tobytes()]}
+        )
 
     def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +147,9 @@ def _from_shards(
                 own = np.arange(shard, units, SHARDS)
                 after, loops = by_class(*buffers[:2], len(own))
                 result = work(own, after, by_class(*buffers[2:], len(own))[0], loops)
-                yield pa.record_batch({"shard": [shard], "result": [result.astype(float).tobytes()]})
+                yield pa.record_batch(
+                    {"shard": [shard], "result": [result.astype(float).tobytes()]}
+                )
 
     results = contexts.mapInArrow(run, "shard bigint, result binary").collect()
     return {shard: np.frombuffer(result) for shard, result in results}
@@ -158,7 +168,9 @@ def _class_bigrams(contexts: DataFrame, assigned: np.ndarray, classes: int) -> n
 def _moved(
     contexts: DataFrame, assigned: np.ndarray, class_bigrams: np.ndarray, movable: np.ndarray
 ) -> np.ndarray:
-    def move(own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    def move(
+        own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
+    ) -> np.ndarray:
         bigrams, chosen = class_bigrams.copy(), assigned[own]
 
         def add(no: int, sign: int) -> None:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.sql import quote
+from clickmill.functions.sql import expressions, quote
 from clickmill.llm.page_slots import Slots, fullest_slot, nest
 from clickmill.llm.page_tokens import is_markup, parse
 from clickmill.llm.texts import as_bytes, utf8, with_analysis
@@ -44,7 +44,8 @@ def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     ``host`` is a hash of the name. ``class`` is the first token of the token's class, ``rank`` its
     place there, and ``around`` the class that it nests in. ``support`` counts the different pages
-    that hold the token, and ``votes`` those whose fullest slot it opens. Copies of a page count once.
+    that hold the token, and ``votes`` those whose fullest slot it opens. Copies of a page count
+    once.
     """
 
     def analyze(sources: pa.Array) -> list:
@@ -56,14 +57,17 @@ def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
     outlines = with_analysis(hosted, "html", schema, lambda: analyze).drop("html")
     outlines = materialize(outlines.distinct(), "page-tokens")
     classes = materialize(_equivalence_classes(outlines), "token-classes")
-    listed = classes.groupBy("host").agg(_as_json(F.array("token", "class", "rank")).alias("classes"))
-    checked = attach(outlines, materialize(listed, "host-classes"), ["host"]).dropna()
+    listed = classes.groupBy("host").agg(_as_json(F.array("token", "class", "rank")))
+    listed = materialize(listed.toDF("host", "classes"), "host-classes")
+    sums = expressions(votes="sum(votes)", contradictions="sum(contradictions)")
     findings = (
-        checked.mapInArrow(_findings, ", ".join(f"{name} bigint" for name in _FINDING.names))
+        attach(outlines, listed, ["host"])
+        .dropna()
+        .mapInArrow(_findings, ", ".join(f"{name} bigint" for name in _FINDING.names))
         .groupBy("host", "token")
-        .agg(*(F.sum(n).alias(n) for n in ("votes", "contradictions")), F.min("around").alias("around"))
+        .agg(*sums, F.min("around").alias("around"))
     )
-    judged = classes.join(findings, ["host", "token"], "left").fillna(0, ["votes", "contradictions"])
+    judged = classes.join(findings, ["host", "token"])
     return judged.where(f"contradictions <= {TOLERATED_SHARE} * support").drop("contradictions")
 
 
@@ -76,21 +80,23 @@ def extract_main_text(
 ) -> DataFrame:
     """The ``key``, ``url`` and main ``text`` of every page, by templates deduced from all of them.
 
-    The text has the article's blocks in page order, one to a line, with character references decoded
-    and white space reduced to single spaces. It is empty for a null page or one without an article.
-    A page without a host, or alone on it, is judged by its own markup. Repeated rows each get their
-    row, and other columns are ignored.
+    The text has the article's blocks in page order, one to a line, with character references
+    decoded and white space reduced to single spaces. It is empty for a null page or one without an
+    article. A page without a host, or alone on it, is judged by its own markup. Repeated rows each
+    get their row, and other columns are ignored.
     """
     templates = deduce_templates(pages, url, html) if templates is None else templates
     winner = F.when(2 * F.col("votes") >= F.col("support"), F.array(-F.col("votes"), "token"))
     listed = templates.groupBy("host").agg(_as_json(F.col("token")), _as_json(winner))
     listed = materialize(listed.toDF("host", "template", "winners"), "templates")
-    rows = pages.select(F.col(quote(key)).alias("id"), F.col(quote(url)).alias("url"), _host(url), utf8(html).alias("html"))
+    rows = pages.select(quote(key), quote(url), _host(url), utf8(html))
+    rows = rows.toDF("id", "url", "host", "html")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @functools.lru_cache(maxsize=256)
         def decoded(template: str | None, winners: str | None) -> tuple[set[int], list[int]]:
-            return set(json.loads(template or "[]")), [slot for _, slot in json.loads(winners or "[]")]
+            slots = [slot for _, slot in json.loads(winners or "[]")]
+            return set(json.loads(template or "[]")), slots
 
         def main_text(source: pa.Scalar, template: pa.Scalar, winners: pa.Scalar) -> str:
             page = parse(source.as_py().decode(errors="replace"))
@@ -116,11 +122,14 @@ def _as_json(value: Column) -> Column:
 
 def _equivalence_classes(outlines: DataFrame) -> DataFrame:
     """The frequent tokens that share their occurrence vector with others, among them a tag."""
-    # Two random numbers per page, summed over a token's occurrences, tell its vector from any other.
+    # Two random numbers per page, summed over a token's occurrences, tell its vector from any
+    # other.
     marks = [F.hash("tokens"), F.shiftright(F.xxhash64("tokens"), 32)]
     marked = outlines.select("host", "tokens", marks[0].alias("x"), marks[1].alias("y"))
     occurrences = marked.select("host", F.explode("tokens").alias("token"), "x", "y")
-    firsts = outlines.select("host", F.posexplode(F.array_distinct("tokens")).alias("place", "token"))
+    firsts = outlines.select(
+        "host", F.posexplode(F.array_distinct("tokens")).alias("place", "token")
+    )
     tokens = (
         occurrences.unionByName(firsts, allowMissingColumns=True)
         .groupBy("host", "token")
@@ -135,14 +144,15 @@ def _equivalence_classes(outlines: DataFrame) -> DataFrame:
 
     members = Window.partitionBy("host", "x", "y", "support")
     in_order = members.orderBy("place", "token")
-    return frequent.select(
+    classes = frequent.select(
         "host",
         "token",
         F.first("token").over(in_order).alias("class"),
         F.row_number().over(in_order).alias("rank"),
         "support",
         ((F.count("*").over(members) > 1) & F.max(is_tag).over(members)).alias("is_large"),
-    ).where("is_large").drop("is_large")
+    )
+    return classes.where("is_large").drop("is_large")
 
 
 def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

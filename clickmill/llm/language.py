@@ -61,8 +61,8 @@ class LanguageModel:
         by_length = np.argsort(-lengths, kind="stable")
         for first in range(0, len(by_length), LANES):
             lanes = by_length[first : first + LANES]
-            labelled = gru.probabilities(self.network, _windows(data, starts[lanes], lengths[lanes]))
-            np.add.at(pooled, owners[lanes], labelled.sum(axis=0).T)
+            windows = _windows(data, starts[lanes], lengths[lanes])
+            np.add.at(pooled, owners[lanes], gru.probabilities(self.network, windows).sum(axis=0).T)
         return np.minimum(pooled / np.maximum(sizes, 1)[:, None], 1)
 
 
@@ -78,7 +78,7 @@ def fit_languages(
     neither on the order of the rows nor on their partitions. Without rows it knows no language.
     """
     sample = _sample(labelled, text, label, settings)
-    languages, labels = np.unique(np.array(sample["label"].to_pylist(), object), return_inverse=True)
+    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
     random = np.random.default_rng(settings.seed)
     network = gru.initial(settings.units, len(languages), random)
     if len(languages) > 1:
@@ -88,11 +88,11 @@ def fit_languages(
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add the likeliest language of each whole text as ``lang_pred``, and its probability ``score``.
+    """Add each whole text's likeliest language as ``lang_pred``, and its probability ``score``.
 
-    A text that is null or has no letter gets ``und`` and 0, as does every text under a model without
-    languages. A tie goes to the first name. Every row is treated on its own and keeps its other
-    columns, unless they bear the name of a result.
+    A text that is null or has no letter gets ``und`` and 0, as does every text under a model
+    without languages. A tie goes to the first name. Every row is treated on its own and keeps its
+    other columns, unless they bear the name of a result.
     """
     names = np.array([UNDETERMINED, *model.languages], object)
 
@@ -102,7 +102,9 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
             pooled[:, 1:] = model.probabilities(texts)
         return names[pooled.argmax(axis=1)], pooled.max(axis=1)
 
-    return with_analysis(docs, _if_lettered(text), "lang_pred string, score double", lambda: analyze)
+    return with_analysis(
+        docs, _if_lettered(text), "lang_pred string, score double", lambda: analyze
+    )
 
 
 def _if_lettered(text: str) -> Column:
@@ -126,7 +128,8 @@ def _sample(labelled: DataFrame, text: str, label: str, settings: LanguageSettin
     )
     spare = F.greatest(F.length("text") - settings.excerpt_chars, F.lit(0))
     start = 1 + F.pmod(F.hash("draw"), spare + 1)
-    chosen = rows.withColumn("priority", F.col("draw") / rates[F.col("label")]).where("priority <= 1")
+    priority = F.col("draw") / rates[F.col("label")]
+    chosen = rows.withColumn("priority", priority).where("priority <= 1")
     excerpt = utf8(F.substring("text", start, settings.excerpt_chars)).alias("excerpt")
     distinct = chosen.select("priority", "label", excerpt).distinct()
     return distinct.orderBy("priority", "label").limit(settings.sample_rows).toArrow()

@@ -82,7 +82,9 @@ _GNU_FAMILY = {
     "AGPL": ("GNU Affero General Public License", ("3",)),
 }
 # The Creative Commons conditions, and the licences and versions made of them.
-_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+_CONDITIONS = {
+    "BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"
+}
 _COMMONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 _COMMONS_VERSIONS = ("3.0", "4.0")
 # How a one-line notice names the other licences, and the words with which any notice begins.

@@ -11,6 +11,7 @@ length. Nothing is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +47,9 @@ def with_licenses(
     """Add ``matches``, and the ``license`` and ``dice`` of the best one, or null without any.
 
     ``matches`` are passages that do not overlap, as half-open ranges of code points. The best come
-    first: those whose shared bigrams most outnumber the unshared, then the earlier passage, then the
-    earlier template. A null or empty text has no match. Every row is treated on its own and keeps
-    its other columns, unless they bear the name of a result.
+    first: those whose shared bigrams most outnumber the unshared, then the earlier passage, then
+    the earlier template. A null or empty text has no match. Every row is treated on its own and
+    keeps its other columns, unless they bear the name of a result.
     """
     templates = standard_templates() if templates is None else list(templates)
     if sum(len(template.text.encode()) for template in templates) > MAX_TEMPLATE_BYTES:
@@ -69,6 +70,16 @@ def _normalised(texts: pa.Array) -> Words:
     return Words.of(from_offsets(content, offsets), PUNCTUATION_AND_SPACE)
 
 
+class _Passage(NamedTuple):
+    """A match of a template; the better of two sorts first."""
+
+    deficit: int  # the unshared bigrams less the shared ones
+    first_word: int
+    template: int
+    last_word: int
+    dice: float
+
+
 class _Scanner:
     """An inverted index from bigrams to the templates that hold them."""
 
@@ -100,13 +111,13 @@ class _Scanner:
         for no, template in self._candidates(np.diff(bounds), bigrams):
             own = slice(bounds[no], bounds[no + 1])
             passages[no] += self._passages(template, at[own], self.codes[bigrams[own]])
-        return [[self._best(found, words, text) if found else [] for found, text in zip(passages, texts)]]
+        return [[found and self._best(found, words, text) for found, text in zip(passages, texts)]]
 
     def _bigrams(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where two words of the vocabulary follow each other in a text, and the pair's code."""
         numbers = pc.index_in(words.lowered, self.vocabulary).fill_null(-1).to_numpy()
-        owners = words.owners()
-        at = np.flatnonzero((np.minimum(numbers[:-1], numbers[1:]) >= 0) & (owners[:-1] == owners[1:]))
+        owners, is_known = words.owners(), numbers >= 0
+        at = np.flatnonzero(is_known[:-1] & is_known[1:] & (owners[:-1] == owners[1:]))
         return at, self.meanings[numbers[at]] * len(self.meanings) + self.meanings[numbers[at + 1]]
 
     def _candidates(self, counts: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -123,26 +134,27 @@ class _Scanner:
         enough = np.bincount(positions, shared) >= self.least_shared[templates]
         return zip(owners[enough].tolist(), templates[enough].tolist())
 
-    def _passages(self, template: int, at: np.ndarray, codes: np.ndarray) -> Iterator[tuple]:
+    def _passages(self, template: int, at: np.ndarray, codes: np.ndarray) -> Iterator[_Passage]:
         """The best matching passage from each shared bigram on; none starts or ends at another."""
         is_own = self.holders == template
         wanted = dict(zip(self.codes[is_own].tolist(), self.repeats[is_own].tolist()))
         hits = [(place, code) for place, code in zip(at.tolist(), codes.tolist()) if code in wanted]
         at = np.array([place for place, _ in hits])
-        ends, size = np.searchsorted(at, at + self.longest[template] - 1, "right"), self.sizes[template]
+        ends = np.searchsorted(at, at + self.longest[template] - 1, "right")
+        size = int(self.sizes[template])
         for first in np.flatnonzero(ends - np.arange(len(at)) >= self.least_shared[template]):
             left, shared, start, found = dict(wanted), 0, hits[first][0], []
             for place, code in hits[first : ends[first]]:
                 if left[code]:
                     left[code] -= 1
                     shared += 1
-                    both = place - start + 1 + int(size)
-                    if 2 * shared / both >= self.threshold:
-                        found.append((both - 3 * shared, start, template, place + 1, 2 * shared / both))
+                    both = place - start + 1 + size
+                    if (dice := 2 * shared / both) >= self.threshold:
+                        found.append(_Passage(both - 3 * shared, start, template, place + 1, dice))
             if found:
                 yield min(found)
 
-    def _best(self, passages: list[tuple], words: Words, text: pa.Scalar) -> list[tuple]:
+    def _best(self, passages: list[_Passage], words: Words, text: pa.Scalar) -> list[tuple]:
         chosen, taken = [], set()
         for _, first, template, last, dice in sorted(passages):
             if taken.isdisjoint(span := range(first, last + 1)):

@@ -49,8 +49,8 @@ def cut_pieces(
     ``ids`` are little-endian unsigned 32-bit numbers. Every row is cut on its own, whether its key
     is null or repeated, and other columns are ignored.
 
-    ``tokenizer`` is the JSON file of a ``tokenizers`` model, by default ``byte_bpe_50k.json`` in the
-    folder ``TOKENIZER_DIR``. Only the submitting machine needs it.
+    ``tokenizer`` is the JSON file of a ``tokenizers`` model, by default ``byte_bpe_50k.json`` in
+    the folder ``TOKENIZER_DIR``. Only the submitting machine needs it.
     """
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
@@ -82,8 +82,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id``, from 0, and the gapless ``offset`` in it to rows that have a ``length``.
 
     Every row gets a place of its own, also a repeated one, and keeps its other columns unless they
-    bear the name of a result. Equally long rows are ordered by a hash, so the result depends neither
-    on row order nor on partitions. A length that is null or outside 1 to ``capacity`` is an error.
+    bear the name of a result. Equally long rows are ordered by a hash, so the result depends
+    neither on row order nor on partitions. A length that is null or outside 1 to ``capacity`` is an
+    error.
     """
     kept = pieces.drop("sequence_id", "offset")
     rows = kept.select(F.col("length").cast("bigint").alias("length"), F.struct("*").alias("row"))
@@ -111,7 +112,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(placed: DataFrame) -> DataFrame:
-    """Join placed pieces into ``sequence_id``, the ``lengths`` of its pieces and all its ``ids``."""
+    """Each ``sequence_id`` of placed pieces, with their ``lengths`` and all their ``ids``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "length", "ids"))).alias("parts")
     return (
         placed.groupBy("sequence_id")

@@ -62,7 +62,7 @@ class Slots:
         self.headlines = [b for b in self.blocks if self.elements[b.element].name == "h1"]
 
     def candidates(self) -> list[tuple[int, int]]:
-        """The role of each container with prose, and its longest block's token; the fullest first."""
+        """The role and the longest block's token of each container with prose, fullest first."""
         holders = []
         for no, element in enumerate(self.elements):
             holds = element.name not in PARAGRAPHS and element.name not in LISTS
@@ -121,8 +121,9 @@ class Slots:
         """The blocks beside furniture; only those in ``main`` or ``article`` if the headline is."""
         blocks = [block for block in self.blocks if not self.is_furniture[block.element]]
         headlines = [b.element for b in self.headlines if not self.is_furniture[b.element]]
+        numbered = list(enumerate(self.elements))
         for name in "main", "article":
-            marks = [e.name == name and not gone for e, gone in zip(self.elements, self.is_furniture)]
+            marks = [e.name == name and not self.is_furniture[no] for no, e in numbered]
             if any(marks):
                 inside = self._within(marks)
                 if not headlines or any(inside[no] for no in headlines):
@@ -138,15 +139,19 @@ class Slots:
         for block in self.blocks:
             if self.elements[block.element].name != "h1":
                 prose[block.element] += len(block.text) - block.linked
-        holding = {"main": set(), "article": set(), "h1": set()}
         for no in range(len(self.elements) - 1, 0, -1):
             prose[self.elements[no].parent] += prose[no]
-            holders = holding.get(self.elements[no].name)
-            while holders is not None and no > 0 and (no := self.elements[no].parent) not in holders:
-                holders.add(no)
-        wrappers = {no for no in holding["h1"] if no in holding["article"] or 2 * prose[no] > prose[0]}
-        wrappers |= holding["main"]
-        return [element.is_marked and no not in wrappers for no, element in enumerate(self.elements)]
+        full = self._around("article") | {no for no, own in enumerate(prose) if 2 * own > prose[0]}
+        wrappers = self._around("main") | (self._around("h1") & full)
+        return [e.is_marked and no not in wrappers for no, e in enumerate(self.elements)]
+
+    def _around(self, name: str) -> set[int]:
+        """The elements that hold one of this name."""
+        found = set()
+        for no in range(len(self.elements) - 1, 0, -1):
+            if no in found or self.elements[no].name == name:
+                found.add(self.elements[no].parent)
+        return found
 
     def _within(self, marks: list[bool]) -> list[bool]:
         """Whether each element is, or lies in, a marked one."""

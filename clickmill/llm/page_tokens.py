@@ -14,10 +14,14 @@ import xxhash
 
 # Elements that hold a paragraph's worth of text, and elements that arrange other blocks.
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre address figcaption caption summary legend".split())
-LISTS = frozenset("ul ol dl li dt dd table thead tbody tfoot tr th blockquote figure details".split())
+LISTS = frozenset(
+    "ul ol dl li dt dd table thead tbody tfoot tr th blockquote figure details".split()
+)
 CONTAINERS = frozenset("body main article section div td center hgroup fieldset".split())
 # Elements, and words in a class, id or role, that mark page furniture.
-FURNITURE_ELEMENTS = frozenset("nav header footer aside form menu dialog button select label".split())
+FURNITURE_ELEMENTS = frozenset(
+    "nav header footer aside form menu dialog button select label".split()
+)
 FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar
     navigation menu breadcrumb breadcrumbs pagination pager masthead header footer contentinfo
@@ -40,7 +44,8 @@ MAX_DEPTH = 256
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|template|svg|iframe)(?=[\s>])(?:[^>]*/>|.*?(?:</\1\s*>|\Z))
+    | <(script|style|title|textarea|noscript|template|svg|iframe)(?=[\s>])
+      (?:[^>]*/>|.*?(?:</\1\s*>|\Z))
     | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
     | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -108,7 +113,8 @@ class _Reader:
         self.open, self.pieces, self.linked, self.in_link = [0], [], 0, False
 
     def text(self, raw: str) -> None:
-        self.pieces.append(piece := html.unescape(_shortened_references(raw)) if "&" in raw else raw)
+        piece = html.unescape(_shortened_references(raw))
+        self.pieces.append(piece)
         self.linked += len(piece) * self.in_link
 
     def tag(self, name: str, closing: bool, attributes: str) -> None:
@@ -130,8 +136,8 @@ class _Reader:
         return self.page
 
     def _open(self, name: str, attributes: str) -> None:
-        elements, closes = self.page.elements, CLOSES.get(name, ())
-        while (top := elements[self.open[-1]].name) == "p" or top in closes or len(self.open) > MAX_DEPTH:
+        elements, closes = self.page.elements, ("p", *CLOSES.get(name, ()))
+        while elements[self.open[-1]].name in closes or len(self.open) > MAX_DEPTH:
             self._pop()
         label, is_marked = _described(attributes) if attributes else ("", False)
         role = _token(f"{name}.{label}", elements[self.open[-1]].role)

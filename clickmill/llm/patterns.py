@@ -47,7 +47,8 @@ def full_patterns(occurs: np.ndarray) -> np.ndarray:
         rest = capacity - longest
         middle = np.arange((rest + 1) // 2, min(longest, rest) + 1)
         middle = middle[usable[middle] & usable[rest - middle]]
-        found.append(np.stack(np.broadcast_arrays(longest, middle, rest - middle), 1, dtype=np.int32))
+        lengths = np.broadcast_arrays(longest, middle, rest - middle)
+        found.append(np.stack(lengths, axis=1, dtype=np.int32))
     return np.concatenate(found)
 
 

@@ -42,7 +42,8 @@ _KINDS = (
     bytes(range(128)),
 )
 _KIND_OF_BYTE = np.array(
-    [next(1 << no for no, kind in enumerate(_KINDS) if byte in kind) for byte in range(256)], np.uint8
+    [next(1 << no for no, kind in enumerate(_KINDS) if byte in kind) for byte in range(256)],
+    np.uint8,
 )
 
 
@@ -156,7 +157,7 @@ def fit_hinge(
     width: int,
     settings: QualitySettings,
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias of a support vector machine on sparse rows, by dual coordinate descent."""
+    """The weights and bias of a linear support vector machine, by dual coordinate descent."""
     weights, bias, duals = np.zeros(width), 0.0, np.zeros(len(signs))
     curvatures = [float(row @ row) + 1 for row in values]
     random, everyone = np.random.default_rng(0), np.arange(len(signs))

@@ -1,8 +1,9 @@
 """The corpus operators with their production settings, over a folder of Parquet tables.
 
-``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` marks the ``quality`` of some of them;
-``benchmark`` holds test items; ``embeddings``, ``pages`` and ``conversations`` hold vectors, raw web
-pages and chat turns. Models learn from a share of the documents and mark the others ``held_out``.
+``documents`` has ``doc_id``, ``text`` and ``lang``; ``labels`` marks the ``quality`` of some of
+them; ``benchmark`` holds test items; ``embeddings``, ``pages`` and ``conversations`` hold vectors,
+raw web pages and chat turns. Models learn from a share of the documents and mark the others
+``held_out``.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Reply-ordered conversations from messages that quote each other, in Spark SQL alone.
 
 Lines are parsed into quote levels, the passages of every level are normalised and hashed, and the
-hashes of quoted passages are joined to the messages that first wrote them. Each message then answers
-the one it quotes, and the quotes themselves are removed.
+hashes of quoted passages are joined to the messages that first wrote them. Each message then
+answers the one it quotes, and the quotes themselves are removed.
 
 No step holds a whole conversation in one task or pairs its messages: messages are numbered in
 slices, each passage is reduced to its first author before the join, and threads are found by
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.sql import quote
+from clickmill.functions.sql import expressions, quote
 from clickmill.operators.joins import attach
 from clickmill.operators.ordering import with_position
 from clickmill.sources.workspace import materialize
@@ -54,7 +54,8 @@ def threaded_messages(
         f"coalesce(string({quote(text)}), '') AS text",
     )
     distinct = materialize(named.distinct(), "messages")
-    numbered = with_position(distinct, ["turn", "xxhash64(role, role IS NULL, text)"], ["scope"], "no")
+    order = ["turn", "xxhash64(role, role IS NULL, text)"]
+    numbered = with_position(distinct, order, ["scope"], "no")
     parsed = materialize(numbered.withColumn("lines", _lines(F.col("text"))).drop("text"), "lines")
 
     previous = F.when(F.col("no") > 0, F.col("no") - 1)
@@ -112,8 +113,8 @@ def _lines(text: Column) -> Column:
             following, next_but_one = F.get(lines, no + 1), F.get(lines, no + 2)
             after_gap = F.when(F.trim(following["body"]) == "", next_but_one["depth"])
             introduces = F.greatest(following["depth"], after_gap) > line["depth"]
-            body = F.when(introduces & line["body"].rlike(ATTRIBUTION), None).otherwise(line["body"])
-            return line.withField("body", body)
+            is_attribution = introduces & line["body"].rlike(ATTRIBUTION)
+            return line.withField("body", F.when(is_attribution, None).otherwise(line["body"]))
 
         return F.transform(lines, cleared)
 
@@ -132,7 +133,7 @@ def _own_text(lines: Column) -> Column:
 
 
 def _passages(parsed: DataFrame) -> DataFrame:
-    """The ``depth``, ``passage`` hash and ``length`` of each distinct line and sentence of a message.
+    """The ``depth``, ``passage`` hash and ``length`` of a message's distinct lines and sentences.
 
     Sentences run on across the lines of a paragraph, so they survive a new line wrapping.
     """
@@ -171,14 +172,11 @@ def _quoted_sources(parsed: DataFrame) -> DataFrame:
     A passage speaks for its first author by its length, divided among all who wrote the same.
     """
     passages = materialize(_passages(parsed), "passages")
-    author = F.when(F.col("depth") == 0, F.col("no"))
-    originals = (
-        passages.groupBy("scope", "passage")
-        .agg(F.min(author).alias("source"), F.count(author).alias("authors"), F.max("depth").alias("deepest"))
-        .where("authors > 0 AND deepest > 0")
-        .drop("deepest")
-    )
-    quotes = attach(passages.where("depth > 0"), materialize(originals, "originals"), ["scope", "passage"])
+    author = "if(depth = 0, no, NULL)"
+    uses = expressions(source=f"min({author})", authors=f"count({author})", deepest="max(depth)")
+    originals = passages.groupBy("scope", "passage").agg(*uses).where("authors > 0 AND deepest > 0")
+    originals = materialize(originals.drop("deepest"), "originals")
+    quotes = attach(passages.where("depth > 0"), originals, ["scope", "passage"])
     best = F.max(F.struct(-F.col("depth"), "weight", "source", "depth"))
     return (
         quotes.where("source < no")
@@ -190,8 +188,9 @@ def _quoted_sources(parsed: DataFrame) -> DataFrame:
 
 
 def _threads(links: DataFrame) -> DataFrame:
-    """The ``thread`` and ``position`` of every message. No message has two followers in a thread."""
-    followers = links.where("parent IS NOT NULL").groupBy("scope", "parent").agg(F.min("no").alias("no"))
+    """The ``thread`` and ``position`` of every message; none has two followers in a thread."""
+    answers = links.where("parent IS NOT NULL").groupBy("scope", "parent")
+    followers = answers.agg(F.min("no").alias("no"))
     state = links.select(_MESSAGE).join(followers, _MESSAGE, "left").selectExpr(
         *_MESSAGE, "coalesce(parent, no) AS thread", "bigint(parent IS NOT NULL) AS position"
     )

@@ -1,13 +1,14 @@
 """Token ids of many texts, encoding each distinct word only once.
 
 A byte-level BPE never merges across the start of a word or from a letter into punctuation. So texts
-are cut there, the tokenizer sees only chunks that are new to the task, and a text's ids are those of
-its chunks in turn. Any other kind of tokenizer gets whole texts. Either way the ids are its own.
+are cut there, the tokenizer sees only chunks that are new to the task, and a text's ids are those
+of its chunks in turn. Any other kind of tokenizer gets whole texts. Either way the ids are its own.
 """
 
 from __future__ import annotations
 
 import itertools
+import re
 import string
 
 import numpy as np
@@ -37,7 +38,9 @@ class Encoder:
         self._remembered: dict[bytes, bytes] = {}
         self._word_starts, self._punctuation = set(), set()
         if _keeps_words_apart(tokenizer):
-            added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+            added = [
+                token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()
+            ]
             unsafe = {*_WIDE_SPACE_LEADS, *(token[0] for token in added)}
             self._word_starts = set(range(ord("!"), 256)) - unsafe
             self._punctuation = set(string.punctuation.encode()) - set(b"".join(added))
@@ -56,7 +59,8 @@ class Encoder:
 
     def _cuts(self, data: bytes, offsets: np.ndarray) -> np.ndarray:
         def among(members) -> np.ndarray:
-            return np.frombuffer(data.translate(bytes(byte in members for byte in range(256))), bool)
+            marks = bytes(byte in members for byte in range(256))
+            return np.frombuffer(data.translate(marks), bool)
 
         is_cut, before_word = np.zeros(len(data) + 1, bool), among(self._word_starts)[1:]
         is_cut[:-2] = among(b" \n")[:-1] & before_word
@@ -70,7 +74,9 @@ class Encoder:
         new = [chunk for chunk, ids in zip(chunks, found) if ids is None]
         starts = {bytes([ord(" "), byte]) for byte in self._word_starts}
         encoded = self._in_strings([chunk for chunk in new if chunk[:2] in starts])
-        encoded |= {chunk: self._encoded([chunk]).tobytes() for chunk in new if chunk not in encoded}
+        encoded |= {
+            chunk: self._encoded([chunk]).tobytes() for chunk in new if chunk not in encoded
+        }
         if len(self._remembered) < REMEMBERED_CHUNKS:
             short = (pair for pair in encoded.items() if len(pair[0]) <= REMEMBERED_CHUNK_BYTES)
             self._remembered.update(short)
@@ -97,7 +103,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex
     spans_gaps = any(
-        token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
+        token.lstrip or token.rstrip or token.single_word or re.search(r"\s", token.content)
         for token in added
     )
     return is_byte_level and not (splitter.add_prefix_space or tokenizer.normalizer or spans_gaps)

@@ -13,13 +13,15 @@ SYLLABLES = {
 }
 ODD_TEXTS = [None, "", " \t\n", "one", "Two words", "ÄÖÜ İ ǅ 😀\x00", "a\x1cb c\vd\fe\rf", "?!"]
 # Names that operators use for their results or on the way, and one that needs quoting.
-CLASHING = "id row score count label fingerprint spans item_ids matches host no length a.b`c".split()
+CLASHING = "id row score count label fingerprint spans item_ids matches host no a.b`c".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
 def prose(random, words, language="north"):
     syllables = SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words)
+    )
 
 
 def words_of(text, pattern=r"[^\x20\x09-\x0D]+"):

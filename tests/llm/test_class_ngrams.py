@@ -74,7 +74,9 @@ def test_exchange_separates_the_kinds_of_words_so_that_order_matters(model, docu
     assert len(set.union(*kinds)) == sum(map(len, kinds))
     unseen = sentences(random.Random(2), 50)
     scored = score_texts(documents([unseen, " ".join(reversed(unseen.split()))]), model)
-    (fluent, backwards), (base, same) = values(scored, "score", "doc_id"), values(scored, "base_score", "doc_id")
+    (fluent, backwards), (base, same) = values(scored, "score", "doc_id"), values(
+        scored, "base_score", "doc_id"
+    )
     assert base == pytest.approx(same) and backwards < base < fluent - 150 * 0.4
 
 

@@ -37,7 +37,9 @@ def test_hits_and_their_places_are_those_of_trying_every_window(table, documents
     draw = random.Random(0)
     long, other, unnamed = (prose(draw, 25, "south") for _ in range(3))
     tail = " ".join(long.split()[12:])
-    items = [(10, long), (9, f"{tail} {other}"), (9, "Zwölf, Boxkämpfer!"), (3, "ja"), (None, unnamed)]
+    items = [
+        (10, long), (9, f"{tail} {other}"), (9, "Zwölf, Boxkämpfer!"), (3, "ja"), (None, unnamed)
+    ]
     items += [(4, None), (5, "..."), items[0], (11, long)]
     texts = [
         f"😀 {prose(draw, 9)} -- {long.replace(' ', ' ,\n').replace('a', 'A')}; {other}. ø {long}",

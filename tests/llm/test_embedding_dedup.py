@@ -30,8 +30,12 @@ def cosines(left, right):
 
 
 def linked_rows(vectors):
-    usable = {no: np.array([v]) for no, v in enumerate(vectors) if not any(v is u for u in UNLINKABLE)}
-    pairs = ((a, b) for a in usable for b in usable if a != b and usable[a].shape == usable[b].shape)
+    usable = {
+        no: np.array([v]) for no, v in enumerate(vectors) if not any(v is u for u in UNLINKABLE)
+    }
+    pairs = (
+        (a, b) for a in usable for b in usable if a != b and usable[a].shape == usable[b].shape
+    )
     return [(a, b) for a, b in pairs if cosines(usable[a], usable[b])[0, 0] >= 0.9]
 
 

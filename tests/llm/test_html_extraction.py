@@ -13,6 +13,8 @@ from clickmill.operators.joins import BROADCAST_LIMIT
 from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+FRAGMENTS = [*'< > </ = " <!-- &# x <script> <div> </div> <p> </p> <li> <h1>'.split(), " "]
+FRAGMENTS += ["<nav>", "<main>", "<article>", "<a href>"]
 
 
 def alone(source):
@@ -42,7 +44,9 @@ def article(no):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_the_template_of_each_host_is_removed(table, configure, broadcast_bytes):
     configure(BROADCAST_LIMIT, broadcast_bytes)
-    articles = [article(no) + ["A line that many articles share."] * (no % 3 > 0) for no in range(24)]
+    articles = [
+        article(no) + ["A line that many articles share."] * (no % 3 > 0) for no in range(24)
+    ]
     articles += [articles[1]] * 12 + [["Long", *[prose(random.Random(0), 50)] * 3000]]
     sources = [anonymous_page(no, own, 500 if no == 5 else 8) for no, own in enumerate(articles)]
     hosts = ["https://one.example/", "HTTP://user@ONE.example:80?page="]
@@ -65,8 +69,13 @@ def test_the_template_of_each_host_is_removed(table, configure, broadcast_bytes)
 
 def test_classes_share_an_occurrence_vector_and_nest(table):
     items = ["<li>Price<div>{}</div></li>".format] * 3
-    sources = [f"<ul>{''.join(f(no * 9 + n) for n, f in enumerate(items[no % 3 :]))}</ul>" for no in range(6)]
-    found = deduce_templates(table([(0, "//shop.example", each) for each in sources], PAGES)).collect()
+    sources = [
+        f"<ul>{''.join(f(no * 9 + n) for n, f in enumerate(items[no % 3 :]))}</ul>"
+        for no in range(6)
+    ]
+    found = deduce_templates(
+        table([(0, "//shop.example", each) for each in sources], PAGES)
+    ).collect()
     root = [row for row in found if row["class"] == 0]
     assert [(row.rank, row.around) for row in sorted(root, key=lambda row: row.rank)] == [
         (rank, None) for rank in (1, 2, 3, 4)
@@ -85,13 +94,28 @@ def test_tokens_out_of_order_and_classes_that_overlap_are_invalid():
 @pytest.mark.parametrize(
     ("source", "text"),
     [
-        ("<p>a &amp;amp; <b>b</b>&#x41;&nbsp;\n c<br>d<P>e &lt;p&gt; 1 < 2", "a &amp; bA c\nd\ne <p> 1 < 2"),
+        (
+            "<p>a &amp;amp; <b>b</b>&#x41;&nbsp;\n c<br>d<P>e &lt;p&gt; 1 < 2",
+            "a &amp; bA c\nd\ne <p> 1 < 2",
+        ),
         ('<title>t</title><script>"</p>"</script><!-- <p>x --><p title="a>b">ok<style>p{}', "ok"),
         ("<nav>menu</nav><footer>legal</footer><div class=cookieNotice>hi</div>", ""),
-        ("<article><header><h1>Title</h1>by</header><p>x<form>f</form><p hidden>h</p></article>", "Title\nx"),
-        ("<main><p>short</p></main><div id=comments><article>a much longer remark</article></div>", "short"),
-        ('<form><div class="with-sidebar"><h1>T</h1><p>the text</p><aside>s</aside></div></form>', "T\nthe text"),
-        ("<div><p>intro</p><ul><li>one<li>two</ul><blockquote>q</blockquote></div>", "intro\none\ntwo\nq"),
+        (
+            "<article><header><h1>Title</h1>by</header><p>x<form>f</form><p hidden>h</p></article>",
+            "Title\nx",
+        ),
+        (
+            "<main><p>short</p></main><div id=comments><article>a longer remark</article></div>",
+            "short",
+        ),
+        (
+            '<form><div class=with-sidebar><h1>T</h1><p>the text</p><aside>s</aside></div></form>',
+            "T\nthe text",
+        ),
+        (
+            "<div><p>intro</p><ul><li>one<li>two</ul><blockquote>q</blockquote></div>",
+            "intro\none\ntwo\nq",
+        ),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],
     ids=range(8),
@@ -101,9 +125,9 @@ def test_a_page_alone_is_judged_by_its_markup(source, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ = \" <!-- <div> </div> <p> </p> <li> <h1> <nav> <main> <article> <a|href> <script> x | &#".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
-    text = alone("".join(parts).replace("|", " "))
+    text = alone("".join(parts))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
 
 

@@ -20,7 +20,9 @@ TRAINING += [TRAINING[0]] * 200 + [(None, "void"), ("123", "void"), ("unlabelled
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_languages(with_clashing_columns(small_table(spark, TRAINING, LABELLED)), settings=SETTINGS)
+    return fit_languages(
+        with_clashing_columns(small_table(spark, TRAINING, LABELLED)), settings=SETTINGS
+    )
 
 
 def test_backpropagation_agrees_with_finite_differences():

@@ -23,9 +23,13 @@ def test_the_size_bounds_lose_no_text_with_a_matching_passage(documents, thresho
     found = with_licenses(docs, templates=[Template("T", " ".join(template))], threshold=threshold)
     for words, row in zip(texts, found.collect()):
         ranges = itertools.combinations(range(len(words) + 1), 2)
-        assert bool(row.matches) == (max(dice(words[a:b], template) for a, b in ranges) >= threshold)
+        assert bool(row.matches) == (
+            max(dice(words[a:b], template) for a, b in ranges) >= threshold
+        )
         for match in row.matches:
-            assert match.dice == dice(row.text[match.start : match.end].split(), template) >= threshold
+            assert match.dice == dice(
+                row.text[match.start : match.end].split(), template
+            ) >= threshold
 
 
 def test_every_template_is_told_from_its_relatives_within_other_text(documents):
@@ -39,7 +43,9 @@ def test_every_template_is_told_from_its_relatives_within_other_text(documents):
 def test_edits_comment_marks_and_typography_are_tolerated(documents):
     wording = standard_templates()[0].text.replace("\n", "\n * ").replace('"', "”").swapcase()
     edited = wording.replace("the authors or copyright holders", "example corp")
-    texts = [wording, edited, wording[:300], "Licenced under the MIT licence", "licensed under the law"]
+    texts = [
+        wording, edited, wording[:300], "Licenced under the MIT licence", "licensed under the law"
+    ]
     found = with_licenses(documents(texts))
     assert values(found, "license", "doc_id") == ["MIT", "MIT", None, "MIT", None]
     exact, close, *_ = values(found, "dice", "doc_id")
@@ -57,7 +63,9 @@ def test_all_notices_of_a_long_text_are_found_where_they_stand(documents):
 def test_odd_rows_have_no_match_and_keep_their_columns(documents):
     rows = [*ODD_TEXTS, (None, "all rights"), (None, "reserved"), (None, "reserved")]
     found = with_licenses(with_clashing_columns(documents(rows)).coalesce(1))
-    assert found.select("matches", "license", "dice", "row").collect() == [([], None, None, "extra")] * 11
+    assert found.select("matches", "license", "dice", "row").collect() == [
+        ([], None, None, "extra")
+    ] * 11
     assert with_licenses(documents([])).collect() == []
     for templates in [], [Template("one word", "reserved")]:
         assert with_licenses(documents(["all reserved"]), templates=templates).first().matches == []

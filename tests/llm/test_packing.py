@@ -29,7 +29,9 @@ def both(request):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1, max_size=5)
+)
 def test_cutting_texts_into_chunks_changes_no_id(both, texts):
     encoder, tokenizer = both
     ids, bounds = encoder.encode(pa.array(texts))

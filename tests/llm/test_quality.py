@@ -64,7 +64,9 @@ def test_coordinate_descent_reaches_the_minimum_of_the_hinge_objective():
     weights, bias = quality.fit_hinge([np.arange(2)] * 60, list(rows), signs, 2, settings)
 
     def objective(point):
-        return point @ point / 2 + 0.5 * np.maximum(1 - signs * (rows @ point[:2] + point[2]), 0).sum()
+        return point @ point / 2 + 0.5 * np.maximum(
+            1 - signs * (rows @ point[:2] + point[2]), 0
+        ).sum()
 
     found = np.append(weights, bias)
     nearby = found + draw.normal(size=(2000, 3)) * np.geomspace(1e-3, 1, 2000)[:, None]

@@ -54,7 +54,9 @@ def assert_equals_statement(rows, sql, folder):
 
 def test_embedding_duplicates_equal_their_statement(spark, read, tmp_path):
     given = np.array(list(read("embeddings", "vec_id", "embedding").values()))
-    noisy = given[np.arange(200) % 20] + np.random.default_rng(0).normal(0, 0.05, (200, given.shape[1]))
+    noisy = given[np.arange(200) % 20] + np.random.default_rng(0).normal(
+        0, 0.05, (200, given.shape[1])
+    )
     vectors = [*given.tolist(), *noisy.tolist(), given[0].tolist(), None, [0.0], [None], [math.nan]]
     table = {"vec_id": range(len(vectors)), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
     pq.write_table(pa.table(table), tmp_path / "embeddings.parquet")
@@ -83,18 +85,26 @@ def test_class_bigrams_beat_exact_word_counts_on_held_out_documents(spark, data_
 
 
 def test_simhash_duplicates_are_those_of_comparing_all_pairs(spark, data_dir, texts):
-    expected = [(no, f"{bits % 2**64:016x}", root) for no, bits, root in expected_rows(texts.items())]
+    expected = [
+        (no, f"{bits % 2**64:016x}", root) for no, bits, root in expected_rows(texts.items())
+    ]
     assert sorted(queries.simhash_duplicates(spark, data_dir).collect()) == expected
 
 
 def test_held_out_documents_get_their_language(spark, data_dir, read):
-    languages, rows = read("documents", "doc_id", "lang"), queries.document_languages(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == [(no, remainder(no, 4) == 2) for no in sorted(languages)]
+    languages, rows = read("documents", "doc_id", "lang"), queries.document_languages(
+        spark, data_dir
+    ).collect()
+    assert sorted(row[:2] for row in rows) == [
+        (no, remainder(no, 4) == 2) for no in sorted(languages)
+    ]
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in rows if row.held_out]) > 0.95
 
 
 def test_held_out_documents_get_their_quality(spark, data_dir, read, texts):
-    labels, rows = read("labels", "doc_id", "quality"), queries.document_quality(spark, data_dir).collect()
+    labels, rows = read("labels", "doc_id", "quality"), queries.document_quality(
+        spark, data_dir
+    ).collect()
     assert sorted(row[:2] for row in rows) == [(no, remainder(no, 5) == 0) for no in sorted(texts)]
     tested = [row for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.9
@@ -110,21 +120,31 @@ def test_page_texts_are_the_blocks_of_their_article_elements(spark, data_dir, re
 
 
 def test_packed_pieces_carry_the_checksums_of_their_ids(spark, data_dir, texts):
-    tokenizer, rows = Tokenizer.from_str(definition()), queries.packed_pieces(spark, data_dir).collect()
-    ids = {no: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for no, text in texts.items()}
+    tokenizer, rows = Tokenizer.from_str(definition()), queries.packed_pieces(
+        spark, data_dir
+    ).collect()
+    ids = {
+        no: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for no, text in texts.items()
+    }
     for row in rows:
-        assert row.ids_crc32 == zlib.crc32(np.array(ids[row.doc_id], "<u4")[row.start :][: row.length])
+        assert row.ids_crc32 == zlib.crc32(
+            np.array(ids[row.doc_id], "<u4")[row.start :][: row.length]
+        )
     total = sum(map(len, ids.values()))
     assert sum(row.length for row in rows) == total
     assert len({row.sequence_id for row in rows}) <= math.ceil(total / 2048) + 2
 
 
 def test_documents_with_a_notice_get_its_licence(spark, data_dir, texts):
-    clues = {"MIT": "MIT License", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "BY-NC"}
+    clues = {
+        "MIT": "MIT License", "Apache-2.0": "Apache", "GPL-3.0": "GNU", "CC-BY-NC-4.0": "BY-NC"
+    }
     clues["LicenseRef-All-Rights-Reserved"] = "rights reserved"
     found = dict(queries.document_licenses(spark, data_dir).select("doc_id", "licenses").collect())
     assert any(found.values())
-    assert found == {no: ",".join(sorted(n for n in clues if clues[n] in t)) for no, t in texts.items()}
+    assert found == {
+        no: ",".join(sorted(n for n in clues if clues[n] in t)) for no, t in texts.items()
+    }
 
 
 def test_turns_that_quote_nothing_stay_in_their_order(spark, data_dir):

@@ -18,15 +18,22 @@ LIST = [
     QUESTION,
     "On Monday, Kim wrote:\r\n> WHERE is the red\r\n> kite?\r\n\r\nIn the shed.",
     "Unrelated: 3 > 2, as she wrote:\n\nmany times.",
-    "Thanks!\n\nLee wrote:\n\n> Kim wrote:\n> > Where is the red kite? I left it by the gate.\n>\n> In the shed.",
+    "Thanks!\n\nLee wrote:\n\n> Kim wrote:\n> > Where is the red kite? "
+    "I left it by the gate.\n>\n> In the shed.",
     "> I left it by the gate.\nWhich gate?\n> Where is the red kite?\nWhich kite?",
     "> Nobody said this.\n>> In the shed.\nIt is locked.",
     "> See you later.\nThanks!",
     "See you later.",
 ]
-ODD = [(None, None, None, None), (None, 1, "user", ""), (None, 1, "user", ""), (None, 1, "bot", "> x")]
+ODD = [
+    (None, None, None, None), (None, 1, "user", ""), (None, 1, "user", ""), (None, 1, "bot", "> x")
+]
 ROWS = [(1, 10 * no, "user", text) for no, text in enumerate(LIST)] + ODD
-ROWS += [(2, 0, "user", LONG), (2, 1, "bot", "> In the shed.\nNo."), (2, 2, "bot", f"> {LONG.splitlines()[-1]}\nYes.")]
+ROWS += [
+    (2, 0, "user", LONG),
+    (2, 1, "bot", "> In the shed.\nNo."),
+    (2, 2, "bot", f"> {LONG.splitlines()[-1]}\nYes."),
+]
 
 
 @pytest.fixture(scope="module")
@@ -87,7 +94,9 @@ def test_threads_are_formatted_in_reply_order_and_go_on_in_parts(threaded):
 
 def test_a_long_chain_and_a_much_quoted_message_need_no_broadcast(table, configure):
     configure(BROADCAST_LIMIT, 0)
-    texts = ["Step 0", *(f"> Step {no}\nStep {no + 1}" for no in range(69)), *["> Step 0\nYes"] * 50]
+    texts = [
+        "Step 0", *(f"> Step {no}\nStep {no + 1}" for no in range(69)), *["> Step 0\nYes"] * 50
+    ]
     found = threaded_messages(table([(1, no, "user", t) for no, t in enumerate(texts)], MESSAGES))
     expected = [*((0, no) for no in range(70)), *((no, 0) for no in range(70, 120))]
     assert of(found, "true", "thread", "position") == expected

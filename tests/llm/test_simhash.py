@@ -46,11 +46,15 @@ def test_components_are_those_of_comparing_all_pairs(documents, configure, broad
     assert sorted(found.collect()) == expected
 
 
-@pytest.mark.parametrize(("limit", "crowd_size"), [(0, 9), (1, 9), (2, 999), (2, 6), (3, 6), (4, 30)])
+@pytest.mark.parametrize(
+    ("limit", "crowd_size"), [(0, 9), (1, 9), (2, 999), (2, 6), (3, 6), (4, 30)]
+)
 def test_links_are_true_and_connect_all_close_fingerprints(table, limit, crowd_size):
     draw = random.Random(limit)
     centres = [draw.getrandbits(64) for _ in range(12)]
-    flips = (draw.sample([0, 1, 7, 20, 21, 31, 32, 33, 42, 50, 62, 63], no % 6) for no in range(300))
+    flips = (
+        draw.sample([0, 1, 7, 20, 21, 31, 32, 33, 42, 50, 62, 63], no % 6) for no in range(300)
+    )
     prints = {signed(draw.choice(centres) ^ sum(1 << bit for bit in bits)) for bits in flips}
     close = [pair for pair in itertools.combinations(prints, 2) if distance(*pair) <= limit]
     distinct = table([(value,) for value in prints], "fingerprint bigint")
@@ -60,7 +64,9 @@ def test_links_are_true_and_connect_all_close_fingerprints(table, limit, crowd_s
 
 
 def test_one_row_of_each_group_is_kept_with_all_its_columns(documents):
-    rows = [(5, "a b c"), (3, "A b  c"), (3, "A b  c"), (None, "x"), (7, "d"), (7, "longer"), (8, None)]
+    rows = [
+        (5, "a b c"), (3, "A b  c"), (3, "A b  c"), (None, "x"), (7, "d"), (7, "longer"), (8, None)
+    ]
     docs = with_clashing_columns(documents([*rows, (9, "")]))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

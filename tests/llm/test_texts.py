@@ -33,7 +33,9 @@ def test_a_filter_on_an_analysis_does_not_repeat_it(documents):
         sizes = np.array([len(value) for value in as_bytes(values)])
         return sizes, sizes % 2 == 1
 
-    measured = with_analysis(documents([None, "éa"]), "text", "n bigint, odd boolean", lambda: measure)
+    measured = with_analysis(
+        documents([None, "éa"]), "text", "n bigint, odd boolean", lambda: measure
+    )
     odd = measured.where("odd AND n > 0")
     assert physical_plan(odd).count("ArrowEvalPython") == 1
     assert odd.collect() == [(1, "éa", 3, True)]
