@@ -1,9 +1,9 @@
 """One task's share of training or scoring: a block of rows, and only the weights that they use.
 
 Token weights live in a table of ``(slot, step, state)``, in which a slot's latest step counts. A
-token's slot is a non-negative hash, and slot ``-1 - f`` stands for the unknown tokens of category f.
-A state is the weights followed by their two Adam moments, as packed 32-bit floats; a null state marks
-a token that must stay unknown. The layers have one long state of their own.
+token's slot is a non-negative hash, and slot ``-1 - f`` stands for the unknown tokens of category
+f. A state is the weights followed by their two Adam moments, as packed 32-bit floats; a null state
+marks a token that must stay unknown. The layers have one long state of their own.
 """
 
 from __future__ import annotations
@@ -99,7 +99,7 @@ class Replica:
         return sigmoid(np.concatenate(logits).astype(np.float64))
 
     def train(self, rows: pa.Table) -> np.ndarray:
-        """Take an Adam step on the rows of each ``step``; returns their scores before that update."""
+        """Take an Adam step on the rows of each ``step``; returns their scores before it."""
         numbers, tokens = self._inputs(rows)
         labels, scores = rows["label"].to_numpy(), np.empty(len(rows))
         steps, firsts = np.unique(rows["step"].to_numpy(), return_index=True)

@@ -1,9 +1,10 @@
 """The click model's linear part alone, fitted until it converges.
 
-The objective is the mean class-weighted log loss plus an L2 penalty on all weights but the bias. The
-rows are packed into blocks, each with its own numbering of its distinct tokens. In every pass the
-weights are joined to those numbers, the blocks return their slopes, and Spark sums them per weight.
-No token is a hot key, and no process holds all weights; see :mod:`clickmill.models.quasi_newton`.
+The objective is the mean class-weighted log loss plus an L2 penalty on all weights but the bias.
+The rows are packed into blocks, each with its own numbering of its distinct tokens. In every pass
+the weights are joined to those numbers, the blocks return their slopes, and Spark sums them per
+weight. No token is a hot key, and no process holds all weights; see
+:mod:`clickmill.models.quasi_newton`.
 """
 
 from __future__ import annotations
@@ -73,13 +74,18 @@ class LinearProblem:
             .groupBy("field_no", "token")
             .agg(F.sum("row_count").alias("row_count"))
         )
-        features = materialize(features.withColumn("id", F.monotonically_increasing_id()), "features")
+        features = materialize(
+            features.withColumn("id", F.monotonically_increasing_id()), "features"
+        )
         penalty = f"if(field_no = 0, 0D, {literal(float(self.l2))})"
         weights, objectives = features.selectExpr("id", f"{penalty} AS l2", "0D AS weight"), []
         if counts.clicked and counts.non_clicked:
             links = uses.join(features, ["field_no", "token"]).select("id", "block", "place")
-            weights, objectives = self._solve(blocks, materialize(links, "links"), weights, counts.total)
-        named = with_expressions(features.join(weights, "id"), field=field_name((BIAS, *spec.fields)))
+            links = materialize(links, "links")
+            weights, objectives = self._solve(blocks, links, weights, counts.total)
+        named = with_expressions(
+            features.join(weights, "id"), field=field_name((BIAS, *spec.fields))
+        )
         return LinearFit(named.select("field", "token", "row_count", "weight"), objectives)
 
     def _blocks(self, rows: DataFrame) -> DataFrame:
@@ -110,7 +116,9 @@ class LinearProblem:
         with cached(blocks.drop("features").repartition(tasks, "block")) as resident:
 
             def slopes(weights: DataFrame) -> DataFrame:
-                served = links.join(weights, "id").selectExpr("block AS asker", "place", "id", "weight")
+                served = links.join(weights, "id").selectExpr(
+                    "block AS asker", "place", "id", "weight"
+                )
                 served = served.repartition(tasks, "asker").groupBy("asker")
                 return resident.groupBy("block").cogroup(served).applyInArrow(block_slopes, _SLOPES)
 

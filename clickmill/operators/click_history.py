@@ -141,7 +141,7 @@ def _position_rates_by_day(keyed: DataFrame) -> DataFrame:
 
 
 def _known_by_day(cells: DataFrame, key: list[str]) -> DataFrame:
-    """A key's counts in each position at the start of every day that it was shown, as running sums."""
+    """A key's counts in each position at the start of every day that it was shown."""
     shown = cells.groupBy(*key).agg(
         *expressions(days="collect_set(_day)", positions="collect_set(ad_position)")
     )

@@ -41,7 +41,9 @@ def count_histograms(counts: DataFrame, ranges: Ranges, resolutions: Sequence[in
     return _histograms(binned, ranges, resolutions, dict(counts.dtypes)["value"])
 
 
-def _histograms(binned: DataFrame, ranges: Ranges, resolutions: Sequence[int], number: str) -> DataFrame:
+def _histograms(
+    binned: DataFrame, ranges: Ranges, resolutions: Sequence[int], number: str
+) -> DataFrame:
     fields, finest = list(ranges), math.lcm(*resolutions)
     cells = (
         binned.where("value IS NOT NULL")

@@ -119,7 +119,7 @@ class Dictionary:
     def through_shuffle(
         self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
-        """Look up fields of any size, reading ``rows`` once for the tokens and once for the rest."""
+        """Look up fields of any size, with one scan of ``rows`` for them and one for the rest."""
         if not fields:
             return rows
         token = ["_field_no", "_token"]

@@ -99,7 +99,9 @@ def run_clean_encode(spark: SparkSession, config: JobConfig) -> EncodedFolds:
 def _filled_counts(by_label: DataFrame, modes: dict[tuple[int, str], str], label: str) -> DataFrame:
     """The token counts that the rows will have once their nulls are filled."""
     entries = [(int(y), field, mode) for (y, field), mode in modes.items()]
-    fills = small_table(by_label.sparkSession, entries, f"{quote(label)} int, field string, mode string")
+    fills = small_table(
+        by_label.sparkSession, entries, f"{quote(label)} int, field string, mode string"
+    )
     token = expressions(token=f"coalesce(string(value), mode, {literal(MISSING_TOKEN)})")
     filled = by_label.join(fills, [label, "field"], "left")
     return filled.groupBy("field", *token).agg(*expressions(row_count="sum(row_count)"))

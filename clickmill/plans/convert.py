@@ -46,8 +46,10 @@ def split_log(
     """
     columns = {"_text": log_line(columns), "_changed": changed_tokens(columns)}
     placed, path = _write_shards(rows, [key], columns, output, lines), f"{output}/{CHANGED_TOKENS}"
-    placed.selectExpr(quote(key), "new_shard", "new_line_no AS line_no", "inline(_changed)").write.parquet(path)
-    logger.info("recorded %d changed tokens in %s", rows.sparkSession.read.parquet(path).count(), path)
+    place = quote(key), "new_shard", "new_line_no AS line_no"
+    placed.selectExpr(*place, "inline(_changed)").write.parquet(path)
+    recorded = rows.sparkSession.read.parquet(path).count()
+    logger.info("recorded %d changed tokens in %s", recorded, path)
     return placed.drop("_changed")
 
 

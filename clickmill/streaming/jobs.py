@@ -129,8 +129,8 @@ def score_impressions(
 def hourly_click_rates(log: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
     """Keep ``click_rates`` per hour shown, channel and position, counting each impression once.
 
-    A copy can come at any time, so the ids are stored as ``counted`` in the same commit. A batch reads
-    the ids, and rewrites the rates, only of the days that its impressions were shown on.
+    A copy can come at any time, so the ids are stored as ``counted`` in the same commit. A batch
+    reads the ids, and rewrites the rates, only of the days that its impressions were shown on.
     """
     key, day = ("hour_start", "channel_id", "ad_position"), "nvl(string(date(hour_start)), 'none')"
     hour = "timestampadd(HOUR, hour(shown_at), cast(date(shown_at) AS timestamp_ntz))"
@@ -150,4 +150,6 @@ def hourly_click_rates(log: DataFrame, path: str, every: str | None = None) -> S
             ids = Append(new.select("impression_id", "hour_start"), day)
             store.commit({"click_rates": rates, "counted": ids}, **notes)
 
-    return start_stream(countable.select("impression_id", "clicked", *key), path, apply, every=every)
+    return start_stream(
+        countable.select("impression_id", "clicked", *key), path, apply, every=every
+    )

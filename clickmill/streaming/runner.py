@@ -23,8 +23,8 @@ def start_stream(
     same atomic commit as its rows, so a repeat is recognized and skipped. The stream ends when it
     has caught up, unless ``every`` gives an interval such as ``"1 minute"``.
 
-    Folders that this run has written and replaced are freed a batch later, so a reader of the latest
-    version has that long to finish.
+    Folders that this run has written and replaced are freed a batch later, so a reader of the
+    latest version has that long to finish.
     """
     store = Store(stream.sparkSession, path)
 

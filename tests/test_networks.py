@@ -76,7 +76,9 @@ def test_the_first_adam_step_moves_each_weight_by_the_rate_against_its_mean_grad
     labels = np.repeat([1, 0, 0], blocks.ROWS_AT_ONCE)
     numbers = np.column_stack([np.ones_like(labels), 1 - labels]).astype(np.float32)
     rows = pa.table({"label": labels, "numbers": lists(numbers), "slots": lists(labels[:, None])})
-    nothing = pa.schema({"slot": pa.int64(), "step": pa.int64(), "state": pa.binary()}).empty_table()
+    nothing = pa.schema(
+        {"slot": pa.int64(), "step": pa.int64(), "state": pa.binary()}
+    ).empty_table()
     replica = blocks.Replica(recipe, PLAN, nothing, learn=np.array([0, 1]))
     assert (replica.train(rows.append_column("step", [np.ones_like(labels)])) == 0.5).all()
     assert replica.layers["linear"].weights[0] == pytest.approx([0.01, -0.01], rel=1e-3)
@@ -112,7 +114,9 @@ def test_periods_cover_every_epoch_without_the_held_out_gap():
 @pytest.mark.parametrize("buffer", [10, 1000])
 def test_shuffled_epochs_hold_every_row_once_in_an_order_of_their_own(buffer):
     found = visits(drop_remainder=False, shuffle_buffer=buffer)
-    epochs = [tuple(position for running, position in found if running // 24 == no) for no in range(3)]
+    epochs = [
+        tuple(position for running, position in found if running // 24 == no) for no in range(3)
+    ]
     assert [sorted(order) for order in epochs] == [[*range(9), *range(15, 29)]] * 3
     assert len(set(epochs)) == 3
     assert found != visits(drop_remainder=False, shuffle_buffer=buffer, seed=1)
