@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 import xxhash
 
 # Elements that hold a paragraph's worth of text, and elements that arrange other blocks.
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 pre address figcaption caption summary legend".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p pre address figcaption caption summary legend".split())
 LISTS = frozenset(
     "ul ol dl li dt dd table thead tbody tfoot tr th blockquote figure details".split()
 )
@@ -139,7 +140,7 @@ class _Reader:
         elements, closes = self.page.elements, ("p", *CLOSES.get(name, ()))
         while elements[self.open[-1]].name in closes or len(self.open) > MAX_DEPTH:
             self._pop()
-        label, is_marked = _described(attributes) if attributes else ("", False)
+        label, is_marked = _described(name, attributes) if attributes else ("", False)
         role = _token(f"{name}.{label}", elements[self.open[-1]].role)
         elements.append(Element(name, role, self.open[-1], is_marked or name in FURNITURE_ELEMENTS))
         self.open.append(len(elements) - 1)
@@ -177,10 +178,11 @@ def _shortened_references(raw: str) -> str:
     return re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw
 
 
-def _described(attributes: str) -> tuple[str, bool]:
+def _described(element: str, attributes: str) -> tuple[str, bool]:
     """An element's first class or else its id, without numbers, and whether it is furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    is_named = not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+    words = FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+    is_named = bool(words - {"header"} if element in HEADINGS else words)
     return _DIGITS.sub("", "".join(names.split()[:1])), is_hidden or is_named
