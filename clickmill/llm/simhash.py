@@ -61,7 +61,7 @@ def near_duplicates(
     max_distance: int = 2,
     crowd_size: int = 256,
 ) -> DataFrame:
-    """The integer ``key``, ``fingerprint`` and ``component_id`` of every row.
+    """The ``key``, ``fingerprint`` and ``component_id`` of every row.
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by its
     smallest key. Null and blank texts link like any others with fingerprint 0. Repeated rows each
@@ -87,23 +87,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of every component of :func:`near_duplicates`: that with the smallest key.
 
-    A key names one document, so of several rows with one key the one with the longest text stands
-    for it. Rows with a null key are left out.
+    Null keys count as the largest, and rows that share a key are told apart by their texts. Rows
+    keep all their columns, and are shuffled only if the copies are too many to broadcast.
     """
-    identity = F.col(quote(key))
-    docs = docs.where(identity.isNotNull())
-    repeats = docs.groupBy(identity.alias("id")).count().where("count > 1")
-    repeats = materialize(repeats, "repeated-keys")
-    whole = docs.select(identity.alias("id"), F.struct("*").alias("row"))
-    if not repeats.isEmpty():
-        marked, content = attach(whole, repeats, ["id"]), F.col("row")[text]
-        best = F.max_by("row", F.struct(F.length(content), F.to_json("row"))).alias("row")
-        chosen = marked.where("count > 1").groupBy("id").agg(best)
-        whole = marked.where("count IS NULL").drop("count").unionByName(chosen)
-    texts = whole.select("id", F.col("row")[text].alias("text"))
-    copies = near_duplicates(texts, "id", **settings).where("id != component_id")
-    copies = materialize(copies.select("id", "component_id"), "copies")
-    return attach(whole, copies, ["id"]).where("component_id IS NULL").select("row.*")
+    identity, content = F.col(quote(key)), F.col(quote(text))
+    order = F.struct(identity.isNull(), identity.alias("key"), F.xxhash64(content)).alias("id")
+    found = near_duplicates(docs.select(order, content.alias("text")), "id", **settings)
+    verdicts = found.groupBy("id", F.expr("id = component_id AS kept")).count()
+    verdicts = materialize(verdicts.where("NOT kept OR count > 1"), "copies")
+    judged = attach(docs.select(order, F.struct("*").alias("row")), verdicts, ["id"])
+    kept = judged.where("kept IS NULL").select("row")
+    if not verdicts.where("kept").isEmpty():
+        repeated = judged.where("kept").groupBy("id").agg(F.min_by("row", F.to_json("row")))
+        kept = kept.union(repeated.drop("id"))
+    return kept.select("row.*")
 
 
 def fingerprint_links(distinct: DataFrame, max_distance: int, crowd_size: int) -> DataFrame:

@@ -63,14 +63,16 @@ def test_links_are_true_and_connect_all_close_fingerprints(table, limit, crowd_s
     assert components(prints, links) == components(prints, close)
 
 
-def test_one_row_of_each_group_is_kept_with_all_its_columns(documents):
-    rows = [
-        (5, "a b c"), (3, "A b  c"), (3, "A b  c"), (None, "x"), (7, "d"), (7, "longer"), (8, None)
-    ]
-    docs = with_clashing_columns(documents([*rows, (9, "")]))
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_one_row_of_each_group_is_kept_with_all_its_columns(documents, configure, broadcast_bytes):
+    configure(BROADCAST_LIMIT, broadcast_bytes)
+    originals = [(3, "A b  c"), (7, "d"), (7, "other"), (8, None), (None, "x")]
+    copies = [(5, "a b c"), *[originals[0]] * 30, (7, "D"), (9, ""), (None, "x"), (None, "other")]
+    docs = with_clashing_columns(documents(copies + originals))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert sorted(row[:2] for row in kept.collect()) == [(3, "A b  c"), (7, "longer"), (8, None)]
+    found = [(row.doc_id, row.text and row.text.replace("D", "d")) for row in kept.collect()]
+    assert sorted(found, key=repr) == originals
 
 
 def test_a_null_key_links_but_names_no_component(documents):
