@@ -113,7 +113,7 @@ def test_tokens_out_of_order_and_classes_that_overlap_are_invalid():
             "T\nthe text",
         ),
         (
-            "<div><h2 class=header>intro</h2><ul><li>one<li>two</ul><blockquote>q</blockquote></div>",
+            "<h2 class=header>intro</h2><ul><li>one<li>two</ul><blockquote>q</blockquote>",
             "intro\none\ntwo\nq",
         ),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
