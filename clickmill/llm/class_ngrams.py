@@ -44,7 +44,7 @@ class ClassSettings:
     """The size of the model and of its training."""
 
     classes: int = 64  # the first is the boundary's
-    rounds: int = 8  # of exchange
+    sweeps: int = 8  # of exchange
     clustered_words: int = 16_384  # the most words that are units of their own
     min_count: int = 30  # how often such a word must occur
     held_words: int = 200_000  # the most words that tasks hold; this never changes a score
@@ -119,7 +119,7 @@ def fit_class_model(
     start[1 + np.argsort(-counts[1:], kind="stable")] = np.arange(len(counts) - 1)
     start[1:] = 1 + start[1:] % (settings.classes - 1)
     unit_bigrams = texts.mapInArrow(bigram_counts, COUNTS_SCHEMA)
-    classes, bigrams = cluster(unit_bigrams, start, settings.classes, settings.rounds)
+    classes, bigrams = cluster(unit_bigrams, start, settings.classes, settings.sweeps)
     types[BOUNDARY] = bigrams.any()
     types = np.bincount(classes, types, settings.classes)
     return ClassModel(

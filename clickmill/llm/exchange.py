@@ -2,8 +2,8 @@
 
 A unit moves to the class that most raises the likelihood of the class bigram model. As in Uszkoreit
 and Brants (2008), tasks move their own units side by side while the others stand still. Since they
-cannot see each other's moves, ever fewer units may move in a round. The class bigrams are then
-counted again, and the round is kept only if the likelihood really rose.
+cannot see each other's moves, ever fewer units may move in a sweep. The class bigrams are then
+counted again, and the sweep is kept only if the likelihood really rose.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def counted(
 
 
 def cluster(
-    counts: DataFrame, start: np.ndarray, classes: int, rounds: int
+    counts: DataFrame, start: np.ndarray, classes: int, sweeps: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of every unit, and the bigram counts of the classes, after exchange from ``start``.
 
@@ -47,7 +47,7 @@ def cluster(
     contexts = _contexts(counts, len(start))
     assigned, bigrams = start, _class_bigrams(contexts, start, classes)
     random = np.random.default_rng(0)
-    for done in range(rounds if bigrams.any() else 0):
+    for done in range(sweeps if bigrams.any() else 0):
         movable = (assigned > 0) & (random.random(len(start)) < 2 / (2 + done))
         proposed = _moved(contexts, assigned, bigrams, movable)
         recounted = _class_bigrams(contexts, proposed, classes)

@@ -13,7 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 
 DEPTH = 3
-PRICING_ROUNDS = 30
+PRICING_PASSES = 30
 GRADIENT_STEPS = 150
 
 # The lengths in a sequence, each with how many pieces in a row have it.
@@ -56,7 +56,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """Non-negative repeats of the patterns that minimise the squared misfit to the histogram.
 
     A length's misfit weighs in proportion to that length, since short leftovers pack easily. Each
-    round lets in, for every length, the pattern that would lower the misfit fastest, and then takes
+    pass lets in, for every length, the pattern that would lower the misfit fastest, and then takes
     accelerated projected gradient steps on the patterns in use. This keeps them few.
     """
     weights = np.linspace(0, 1, len(histogram))
@@ -68,7 +68,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
         placed = np.bincount(used.ravel(), np.tile(amounts, DEPTH), len(histogram))
         return weights * (histogram - placed)
 
-    for _ in range(PRICING_ROUNDS if families else 0):
+    for _ in range(PRICING_PASSES if families else 0):
         active = np.flatnonzero(repeats)
         descents = pull(columns[:, active], repeats[active]).take(columns).sum(axis=0)
         entering = [first + descents[first:end].argmax() for first, end in families]

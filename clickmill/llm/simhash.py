@@ -93,12 +93,12 @@ def drop_near_duplicates(
     identity, content = F.col(quote(key)), F.col(quote(text))
     order = F.struct(identity.isNull(), identity.alias("key"), F.xxhash64(content)).alias("id")
     found = near_duplicates(docs.select(order, content.alias("text")), "id", **settings)
-    verdicts = found.groupBy("id", F.expr("id = component_id AS kept")).count()
-    verdicts = materialize(verdicts.where("NOT kept OR count > 1"), "copies")
-    judged = attach(docs.select(order, F.struct("*").alias("row")), verdicts, ["id"])
-    kept = judged.where("kept IS NULL").select("row")
-    if not verdicts.where("kept").isEmpty():
-        repeated = judged.where("kept").groupBy("id").agg(F.min_by("row", F.to_json("row")))
+    marks = found.groupBy("id", F.expr("id = component_id AS kept")).count()
+    marks = materialize(marks.where("NOT kept OR count > 1"), "copies")
+    marked = attach(docs.select(order, F.struct("*").alias("row")), marks, ["id"])
+    kept = marked.where("kept IS NULL").select("row")
+    if not marks.where("kept").isEmpty():
+        repeated = marked.where("kept").groupBy("id").agg(F.min_by("row", F.to_json("row")))
         kept = kept.union(repeated.drop("id"))
     return kept.select("row.*")
 

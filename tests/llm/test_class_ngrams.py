@@ -14,7 +14,7 @@ from clickmill.sources.tables import small_table
 from tests.comparison import assert_same_rows, values
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns, words_of
 
-SETTINGS = ClassSettings(classes=6, rounds=6, clustered_words=18, min_count=5, held_words=20)
+SETTINGS = ClassSettings(classes=6, sweeps=6, clustered_words=18, min_count=5, held_words=20)
 # A made-up grammar: a sentence takes one word of each kind in turn.
 KINDS = [[f"{kind}{no}" for no in range(6)] for kind in ("the", "cat", "runs")]
 END = " "
