@@ -76,11 +76,17 @@ def shard_folds(rows: DataFrame, folds: int, shard: str = "shard") -> DataFrame:
     return numbered.selectExpr(quote(shard), f"int(position % {folds}) AS fold")
 
 
-def with_shard_fold(rows: DataFrame, folds: int, shard: str = "shard") -> DataFrame:
-    """Add the ``fold`` of each row's shard, from 0; a shard is never divided."""
-    listed = sorted(rows.select(shard).distinct().take(MAX_LISTED_SHARDS + 1))
+def with_shard_fold(
+    rows: DataFrame, folds: int, shard: str = "shard", known: DataFrame | None = None
+) -> DataFrame:
+    """Add the ``fold`` of each row's shard, from 0; a shard is never divided.
+
+    If the rows are costly to read, ``known`` names a stored table with the same shards.
+    """
+    known = rows if known is None else known
+    listed = sorted(known.select(shard).distinct().take(MAX_LISTED_SHARDS + 1))
     if len(listed) > MAX_LISTED_SHARDS:
-        return attach(rows, materialize(shard_folds(rows, folds, shard), "shard-folds"), [shard])
+        return attach(rows, materialize(shard_folds(known, folds, shard), "shard-folds"), [shard])
     dealt = [(number, place % folds) for place, (number,) in enumerate(listed)]
     schema = f"{quote(shard)} {dict(rows.dtypes)[shard]}, fold int"
     return rows.join(F.broadcast(small_table(rows.sparkSession, dealt, schema)), shard, "left")
