@@ -31,8 +31,8 @@ from clickmill.sources.workspace import materialize
 
 # A tag is frequent if it occurs on so many different pages of its host, and on this share of them.
 MARKUP_PAGES, MARKUP_SHARE = 2, 0.1
-# A text needs more, since it is lost if it is wrongly taken for the template's.
-TEXT_PAGES, TEXT_SHARE = 4, 0.3
+# A text needs more, or the paragraphs of a much copied article would be taken for the template's.
+TEXT_PAGES, TEXT_SHARE = 4, 0.5
 # A token stays in its class if at most this share of its pages contradict its order or nesting.
 TOLERATED_SHARE = 0.05
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
@@ -50,10 +50,10 @@ def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     def analyze(sources: pa.Array) -> list:
         parsed = (parse(source.decode(errors="replace")) for source in as_bytes(sources))
-        return list(zip(*((page.tokens, Slots(page).candidates()) for page in parsed)))
+        return list(zip(*((page.tokens, Slots(page).credits()) for page in parsed)))
 
     hosted = pages.select(_host(url), utf8(html).alias("html")).where("host IS NOT NULL")
-    schema = "tokens array<bigint>, slots array<array<bigint>>"
+    schema = "tokens array<bigint>, credits array<bigint>"
     outlines = with_analysis(hosted, "html", schema, lambda: analyze).drop("html")
     outlines = materialize(outlines.distinct(), "page-tokens")
     classes = materialize(_equivalence_classes(outlines), "token-classes")
@@ -67,8 +67,8 @@ def deduce_templates(pages: DataFrame, url: str = "url", html: str = "html") ->
         .groupBy("host", "token")
         .agg(*sums, F.min("around").alias("around"))
     )
-    judged = classes.join(findings, ["host", "token"])
-    return judged.where(f"contradictions <= {TOLERATED_SHARE} * support").drop("contradictions")
+    checked = classes.join(findings, ["host", "token"])
+    return checked.where(f"contradictions <= {TOLERATED_SHARE} * support").drop("contradictions")
 
 
 def extract_main_text(
@@ -122,14 +122,11 @@ def _as_json(value: Column) -> Column:
 
 def _equivalence_classes(outlines: DataFrame) -> DataFrame:
     """The frequent tokens that share their occurrence vector with others, among them a tag."""
-    # Two random numbers per page, summed over a token's occurrences, tell its vector from any
-    # other.
+    # Two random numbers per page, summed over a token's occurrences, identify its vector.
     marks = [F.hash("tokens"), F.shiftright(F.xxhash64("tokens"), 32)]
     marked = outlines.select("host", "tokens", marks[0].alias("x"), marks[1].alias("y"))
     occurrences = marked.select("host", F.explode("tokens").alias("token"), "x", "y")
-    firsts = outlines.select(
-        "host", F.posexplode(F.array_distinct("tokens")).alias("place", "token")
-    )
+    firsts = outlines.selectExpr("host", "posexplode(array_distinct(tokens)) AS (place, token)")
     tokens = (
         occurrences.unionByName(firsts, allowMissingColumns=True)
         .groupBy("host", "token")
@@ -164,11 +161,11 @@ def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         skeletons, votes = Counter(), Counter()
-        columns = (batch[name].to_numpy(False) for name in ("host", "tokens", "slots", "classes"))
-        for host, tokens, slots, listed in zip(*columns):
+        columns = (batch[name].to_numpy(False) for name in ("host", "tokens", "credits", "classes"))
+        for host, tokens, credits, listed in zip(*columns):
             classes = decoded(listed)
             skeletons[host, listed, tuple(filter(classes.__contains__, tokens.tolist()))] += 1
-            votes[host, fullest_slot(slots, classes)] += 1
+            votes[host, fullest_slot(credits.tolist(), classes)] += 1
         found = [(host, slot, None, pages, 0) for (host, slot), pages in votes.items()]
         for (host, listed, skeleton), pages in skeletons.items():
             wrong, around = nest(skeleton, decoded(listed))

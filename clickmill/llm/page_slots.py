@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import bisect
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from clickmill.llm.page_tokens import LISTS, PARAGRAPHS, Block, Page
 
-# A block's prose counts fully for the container that holds it, and by these shares for the next.
-PROSE_SHARES = (1.0, 0.4, 0.2)
+# How often a block's prose counts for the container that holds it, and for the next two around it.
+PROSE_WEIGHTS = (5, 2, 1)
 # An element of the template is a menu entry if this share of its text is links.
 MENU_LINK_SHARE = 0.7
 
@@ -48,9 +48,13 @@ def nest(
     return wrong | {token for token in seen if classes[token][0] in broken}, around
 
 
-def fullest_slot(candidates: Iterable[Sequence[int]], template: Collection[int]) -> int | None:
-    """The first of :meth:`Slots.candidates` that is not filled by the template's own text."""
-    return next((role for role, longest in candidates if longest not in template), None)
+def fullest_slot(credits: Sequence[int], template: Collection[int]) -> int | None:
+    """The role of the container with most :meth:`Slots.credits` for text beside the template's."""
+    prose = defaultdict(int)
+    for container, role, token, amount in zip(*(credits[no::4] for no in range(4))):
+        if token not in template:
+            prose[container, role] += amount
+    return max(prose, key=prose.get)[1] if prose else None
 
 
 class Slots:
@@ -61,23 +65,21 @@ class Slots:
         self.is_furniture = self._within(self._furniture_marks())
         self.headlines = [b for b in self.blocks if self.elements[b.element].name == "h1"]
 
-    def candidates(self) -> list[tuple[int, int]]:
-        """The role and the longest block's token of each container with prose, fullest first."""
+    def credits(self) -> list[int]:
+        """What blocks add to containers, four numbers each: container, role, token and amount."""
         holders = []
         for no, element in enumerate(self.elements):
             holds = element.name not in PARAGRAPHS and element.name not in LISTS
             holders.append(no if holds else holders[element.parent])
-        prose, longest = defaultdict(float), {}
+        credits = []
         for block in self._declared_content():
             holder, amount = holders[block.element], len(block.text) - block.linked
-            for share in PROSE_SHARES if amount else ():
-                prose[holder] += share * amount
-                longest[holder] = max(longest.get(holder, ()), (share * amount, block.token))
+            for weight in PROSE_WEIGHTS if amount else ():
+                credits += holder, self.elements[holder].role, block.token, weight * amount
                 if holder == 0:
                     break
                 holder = holders[self.elements[holder].parent]
-        fullest = sorted(prose, key=prose.get, reverse=True)
-        return [(self.elements[no].role, longest[no][1]) for no in fullest]
+        return credits
 
     def main_text(self, template: Collection[int], slots: Sequence[int]) -> str:
         """The blocks in the first of the host's ``slots`` that the page has, or in its own fullest.
@@ -88,9 +90,8 @@ class Slots:
         """
         roles = {element.role for element in self.elements}
         slot = next((role for role in slots if role in roles), None)
-        if slot is None and (candidates := self.candidates()):
-            slot = fullest_slot(candidates, template)
-            slot = candidates[0][0] if slot is None else slot
+        for ignored in template, ():
+            slot = fullest_slot(self.credits(), ignored) if slot is None else slot
         chosen, articles = [False] * len(self.elements), {-1: None}
         for no, element in enumerate(self.elements):
             articles[no] = no if element.name == "article" else articles[element.parent]

@@ -141,6 +141,8 @@ class _Reader:
         while elements[self.open[-1]].name in closes or len(self.open) > MAX_DEPTH:
             self._pop()
         label, is_marked = _described(name, attributes) if attributes else ("", False)
+        # An article within an article is by convention a comment on it.
+        is_marked |= name == "article" and any(elements[no].name == name for no in self.open)
         role = _token(f"{name}.{label}", elements[self.open[-1]].role)
         elements.append(Element(name, role, self.open[-1], is_marked or name in FURNITURE_ELEMENTS))
         self.open.append(len(elements) - 1)

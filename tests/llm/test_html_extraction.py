@@ -13,6 +13,7 @@ from clickmill.operators.joins import BROADCAST_LIMIT
 from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
+NOTICE = "Read on after the break." * 30
 FRAGMENTS = [*'< > </ = " <!-- &# x <script> <div> </div> <p> </p> <li> <h1>'.split(), " "]
 FRAGMENTS += ["<nav>", "<main>", "<article>", "<a href>"]
 
@@ -25,7 +26,7 @@ def anonymous_page(no, paragraphs, comment_words=8):
     """A layout whose names tell nothing, so that only the other pages show what is template."""
     draw = random.Random(no)
     body = [f"<p>{text}</p>" for text in paragraphs[1:]]
-    body.insert(no % len(body), "<p>Read on after the break.</p>")
+    body.insert(no % len(body), f"<p>{NOTICE}</p>")
     links = "".join(f'<li><a href="/{n}">{prose(draw, 3)}</a></li>' for n in range(2 + no % 3))
     advert = f'<div class="k7">{prose(draw, 5)}</div>'
     remarks = f'<div class="q"><p>{prose(draw, comment_words)}</p></div>' * (1 + no % 2)
@@ -55,8 +56,13 @@ def test_the_template_of_each_host_is_removed(table, configure, broadcast_bytes)
     for no in range(5):
         mirrored = f"<div class='ad'>{no}</div><div><h1>Same</h1><p>on every page</p></div>"
         cases.append(("//mirror.example", mirrored, ["Same", "on every page"]))
-        own = [f"Story {no}", "Read on after the break."][: 1 + (no == 0)]
+        own = [f"Story {no}", NOTICE][: 1 + (no == 0)]
         cases.append(("//two.example", f"<main><p>{'<p>'.join(own)}</main>", own))
+    for no in range(15):
+        own = [*article(max(no, 4)), f"Edition {no}"]
+        tag = "blockquote" if no <= 4 else "p"
+        blocks = f"<h1>{own[0]}</h1><{tag}>{own[1]}</{tag}>"
+        cases.append(("//three.example", f"<div>{blocks}<p>{'<p>'.join(own[2:])}</div>", own))
     cases += [("//two.example", None, []), ("//two.example", "<div>Moved</div>", ["Moved"])]
     cases += [(None, "<p>No address", ["No address"]), ("nonsense", "", [])]
 
@@ -116,9 +122,10 @@ def test_tokens_out_of_order_and_classes_that_overlap_are_invalid():
             "<h2 class=header>intro</h2><ul><li>one<li>two</ul><blockquote>q</blockquote>",
             "intro\none\ntwo\nq",
         ),
+        ("<article><p>post</p><section><article>a longer comment</article></section>", "post"),
         ("<div>" * 5000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_alone_is_judged_by_its_markup(source, text):
     assert alone(source) == text
