@@ -35,7 +35,7 @@ FIRST_WORD_UNIT = 1 + ENDINGS
 # Tasks hold no longer words, which bounds the bytes that are sent to them.
 MAX_HELD_WORD_BYTES = 64
 # A task sums the counts of so many words in memory before it hands them on.
-SUMMED_WORDS = 1_000_000
+SUMMED_WORDS = 600_000
 UNIGRAM_SMOOTHING = 0.1
 
 

@@ -8,7 +8,7 @@ counted again, and the sweep is kept only if the likelihood really rose.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from clickmill.sources.workspace import materialize
 
 # A shard holds the bigrams of the units with one remainder, so frequent units are spread evenly.
 SHARDS = 256
+# A pair is first * units + second in 32 bits, and a row's counts have as few bytes as they need.
+MAX_UNITS = 2**16
 COUNTS_SCHEMA = "shard int, pairs binary, counts binary"
 # A task sums so many bigrams in memory before it hands them on.
 HELD_BIGRAMS = 2_000_000
@@ -29,7 +31,7 @@ def counted(
     """Sum batches of first and second units into rows of ``COUNTS_SCHEMA``."""
     held = []
     for first, second in bigrams:
-        held.append(first.astype(np.int64) * units + second)
+        held.append(first.astype(np.uint32) * units + second.astype(np.uint32))
         if sum(map(len, held)) >= HELD_BIGRAMS:
             yield _sharded(*np.unique(np.concatenate(held), return_counts=True), units)
             held = []
@@ -44,6 +46,8 @@ def cluster(
 
     Class 0 is closed: its units stay, and no other joins them.
     """
+    if len(start) > MAX_UNITS:
+        raise ValueError(f"at most {MAX_UNITS} units can be clustered")
     contexts = _contexts(counts, len(start))
     assigned, bigrams = start, _class_bigrams(contexts, start, classes)
     random = np.random.default_rng(0)
@@ -87,16 +91,19 @@ def _sharded(pairs: np.ndarray, counts: np.ndarray, units: int) -> pa.RecordBatc
     shards = (pairs // units % SHARDS).astype(np.int16)
     order = np.argsort(shards, kind="stable")
     numbers, firsts = np.unique(shards[order], return_index=True)
-    parts = np.split(order, firsts)[1:]
-    columns = ([values[part].tobytes() for part in parts] for values in (pairs, counts))
-    packed = (pa.array(column, pa.binary()) for column in columns)
-    return pa.record_batch([numbers.astype(np.int32), *packed], ["shard", "pairs", "counts"])
+    return _packed(numbers, [(pairs[part], counts[part]) for part in np.split(order, firsts)[1:]])
 
 
-def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(
-        np.frombuffer(b"".join(batch[n].to_pylist()), np.int64) for n in ("pairs", "counts")
-    )
+def _packed(shards: Sequence[int], parts: Sequence[tuple]) -> pa.RecordBatch:
+    pairs = [own.tobytes() for own, _ in parts]
+    counts = [own.astype(np.min_scalar_type(int(own.max()))).tobytes() for _, own in parts]
+    schema = pa.schema({"shard": pa.int32(), "pairs": pa.binary(), "counts": pa.binary()})
+    return pa.record_batch([shards, pairs, counts], schema)
+
+
+def _unpacked(pairs: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    codes, amounts = np.frombuffer(pairs.as_buffer(), np.uint32), counts.as_buffer()
+    return codes, np.frombuffer(amounts, f"u{len(amounts) // len(codes)}")
 
 
 def _contexts(counts: DataFrame, units: int) -> DataFrame:
@@ -105,19 +112,17 @@ def _contexts(counts: DataFrame, units: int) -> DataFrame:
     def add_up(
         key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        pairs = sums = np.zeros(0, np.int64)
-        for more, amounts in map(_unpacked, batches):
-            pairs, positions = np.unique(np.append(pairs, more), return_inverse=True)
-            sums = np.bincount(positions, np.append(sums, amounts)).astype(np.int64)
-        shard = pa.array(key, pa.int32())
-        yield pa.record_batch(
-            {"shard": shard, "pairs": [pairs.tobytes()], "counts": [sums.tobytes()]}
-        )
+        summed = []
+        for batch in batches:
+            parts = [*summed, *map(_unpacked, batch["pairs"], batch["counts"])]
+            pairs, amounts = map(np.concatenate, zip(*parts))
+            pairs, positions = np.unique(pairs, return_inverse=True)
+            summed = [(pairs, np.bincount(positions, amounts))]
+        yield _packed([key[0].as_py()], summed)
 
     def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for no in range(len(batch)):
-                pairs, amounts = _unpacked(batch[no : no + 1])
+            for pairs, amounts in map(_unpacked, batch["pairs"], batch["counts"]):
                 yield _sharded(pairs % units * units + pairs // units, amounts, units)
 
     begun = materialize(counts.groupBy("shard").applyInArrow(add_up, COUNTS_SCHEMA), "bigrams")
@@ -133,25 +138,25 @@ def _from_shards(
     """Call ``work`` with each shard's units, their neighbours by class and their loops."""
     units = len(assigned)
 
-    def by_class(pairs: bytes, counts: bytes, height: int) -> tuple[np.ndarray, np.ndarray]:
-        own, neighbours = np.divmod(np.frombuffer(pairs, np.int64), units)
+    def by_class(buffers: Sequence[pa.Scalar], height: int) -> tuple[np.ndarray, np.ndarray]:
+        pairs, counts = _unpacked(*buffers)
+        own, neighbours = np.divmod(pairs, units)
         columns = np.where(own == neighbours, classes, assigned[neighbours])
         cells, size = own // SHARDS * (classes + 1) + columns, height * (classes + 1)
-        sums = np.bincount(cells, np.frombuffer(counts, np.int64), size).reshape(height, -1)
+        sums = np.bincount(cells, counts, size).reshape(height, -1)
         return sums[:, :-1], sums[:, -1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*batch.columns):
-                shard, *buffers = (value.as_py() for value in row)
-                own = np.arange(shard, units, SHARDS)
-                after, loops = by_class(*buffers[:2], len(own))
-                result = work(own, after, by_class(*buffers[2:], len(own))[0], loops)
-                yield pa.record_batch(
-                    {"shard": [shard], "result": [result.astype(float).tobytes()]}
-                )
-
-    results = contexts.mapInArrow(run, "shard bigint, result binary").collect()
+            results = []
+            for shard, *buffers in zip(*batch.columns):
+                own = np.arange(shard.as_py(), units, SHARDS)
+                after, loops = by_class(buffers[:2], len(own))
+                before, _ = by_class(buffers[2:], len(own))
+                results.append(work(own, after, before, loops).astype(float).tobytes())
+            yield pa.record_batch({"shard": batch["shard"], "result": results})
+
+    results = contexts.mapInArrow(run, "shard int, result binary").collect()
     return {shard: np.frombuffer(result) for shard, result in results}
 
 

@@ -62,6 +62,8 @@ def slices(columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
         firsts = np.unique(starts // SLICE_BYTES, return_index=True)[1]
         for first, end in zip(firsts, [*firsts[1:], len(texts)]):
             yield texts[first:end]
+        # Workers outlive their tasks, and Arrow would keep what these slices have needed.
+        pa.default_memory_pool().release_unused()
 
 
 def as_bytes(values: pa.Array) -> list[bytes]:
