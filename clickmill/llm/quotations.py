@@ -4,9 +4,10 @@ Lines are parsed into quote levels, the passages of every level are normalised a
 hashes of quoted passages are joined to the messages that first wrote them. Each message then
 answers the one it quotes, and the quotes themselves are removed.
 
-No step holds a whole conversation in one task or pairs its messages: messages are numbered in
-slices, each passage is reduced to its first author before the join, and threads are found by
-pointer doubling.
+Texts are parsed where they are read, and only hashes are shuffled until the links are known. No
+step holds a whole conversation in one task or pairs its messages: messages are numbered in slices,
+each passage is reduced to its first author before the join, and threads are found by pointer
+doubling.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ QUOTE_MARKS = r"^[ \t]*+>[ \t>]*+"
 ATTRIBUTION = r"(?i)\b(wrote|writes|schrieb|a écrit|escribió)\b[^:]{0,80}:\s*$"
 # The key of a message: its conversation, wrapped so that nulls are equal, and its number there.
 _MESSAGE = ["scope", "no"]
+# Its key until it has a number: the turn and a hash of its content.
+_SENT = ["scope", "sent"]
 
 
 def threaded_messages(
@@ -53,19 +56,23 @@ def threaded_messages(
         f"string({quote(role)}) AS role",
         f"coalesce(string({quote(text)}), '') AS text",
     )
-    distinct = materialize(named.distinct(), "messages")
-    order = ["turn", "xxhash64(role, role IS NULL, text)"]
-    numbered = with_position(distinct, order, ["scope"], "no")
-    parsed = materialize(numbered.withColumn("lines", _lines(F.col("text"))).drop("text"), "lines")
+    sent = F.expr("struct(turn, xxhash64(role, role IS NULL, text) AS digest) AS sent")
+    split = named.select("scope", sent, "role", _lines(F.col("text")).alias("lines"))
+    contents = {"text": _own_text(F.col("lines")), "passages": _passages(F.col("lines"))}
+    parsed = materialize(split.withColumns(contents).drop("lines"), "messages")
+    hashed = parsed.select(*_SENT, "passages").dropDuplicates(_SENT)
+    numbered = with_position(materialize(hashed, "hashes"), ["sent"], ["scope"], "no")
+    numbered = materialize(numbered, "numbered")
 
     previous = F.when(F.col("no") > 0, F.col("no") - 1)
-    links = parsed.select(_MESSAGE).join(_quoted_sources(parsed), _MESSAGE, "left")
+    links = numbered.drop("passages").join(_quoted_sources(numbered), _MESSAGE, "left")
     links = materialize(links.withColumn("parent", F.coalesce("parent", previous)), "replies")
-    return parsed.join(links, _MESSAGE).join(_threads(links), _MESSAGE).select(
+    texts = parsed.drop("passages").dropDuplicates(_SENT)
+    return texts.join(links.join(_threads(links), _MESSAGE), _SENT).select(
         F.col("scope.id").alias("conv_id"),
-        "turn",
+        "sent.turn",
         "role",
-        _own_text(F.col("lines")).alias("text"),
+        "text",
         F.col("no").alias("message"),
         "parent",
         "quote_depth",
@@ -132,12 +139,11 @@ def _own_text(lines: Column) -> Column:
     return F.btrim(F.array_join(F.filter(lines, is_own)["body"], "\n"), F.lit(" \t\r\n"))
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The ``depth``, ``passage`` hash and ``length`` of a message's distinct lines and sentences.
+def _passages(lines: Column) -> Column:
+    """The ``depth``, ``passage`` hash and ``length`` of each line and each sentence.
 
     Sentences run on across the lines of a paragraph, so they survive a new line wrapping.
     """
-    lines = F.col("lines")
 
     def unwrapped(line: Column, no: Column) -> Column:
         earlier = F.get(lines, no - 1)
@@ -162,26 +168,25 @@ def _passages(parsed: DataFrame) -> DataFrame:
 
     paragraphs = F.split(F.array_join(F.transform(lines, unwrapped), ""), "\n")
     parts = F.concat(lines, F.flatten(F.transform(paragraphs, sentences)))
-    passages = parsed.select(*_MESSAGE, F.inline(F.transform(parts, hashed)))
-    return passages.where("length > 0").distinct()
+    return F.filter(F.transform(parts, hashed), lambda passage: passage["length"] > 0)
 
 
-def _quoted_sources(parsed: DataFrame) -> DataFrame:
+def _quoted_sources(numbered: DataFrame) -> DataFrame:
     """The ``parent`` and ``quote_depth`` of the messages that quote an earlier one.
 
-    A passage speaks for its first author by its length, divided among all who wrote the same.
+    A passage speaks for its first author by its length, divided by how often it was written.
     """
-    passages = materialize(_passages(parsed), "passages")
+    passages = numbered.select(*_MESSAGE, F.inline("passages"))
     author = "if(depth = 0, no, NULL)"
-    uses = expressions(source=f"min({author})", authors=f"count({author})", deepest="max(depth)")
-    originals = passages.groupBy("scope", "passage").agg(*uses).where("authors > 0 AND deepest > 0")
+    uses = expressions(source=f"min({author})", written=f"count({author})", deepest="max(depth)")
+    originals = passages.groupBy("scope", "passage").agg(*uses).where("written > 0 AND deepest > 0")
     originals = materialize(originals.drop("deepest"), "originals")
     quotes = attach(passages.where("depth > 0"), originals, ["scope", "passage"])
     best = F.max(F.struct(-F.col("depth"), "weight", "source", "depth"))
     return (
         quotes.where("source < no")
         .groupBy(*_MESSAGE, "depth", "source")
-        .agg(F.sum(F.expr("1000L * length DIV authors")).alias("weight"))
+        .agg(F.sum(F.expr("1000L * length DIV written")).alias("weight"))
         .groupBy(_MESSAGE)
         .agg(best["source"].alias("parent"), best["depth"].alias("quote_depth"))
     )
