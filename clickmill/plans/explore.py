@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.config import JobConfig
+from clickmill.functions.features import nan_as_null
 from clickmill.functions.sql import quote
 from clickmill.operators import counting
 from clickmill.operators.distributions import correlations, count_histograms, pair_density
@@ -39,8 +40,9 @@ def explore(store: Store, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     to_fill = {row.field for row in triage.collect() if row.action == "fill"}
     numbers = [field for field in spec.numbers if field in to_fill]
     categories = [field for field in spec.categories if field in to_fill]
-    statistics = spark.createDataFrame(describe_counts(census.numbers(numbers)).toArrow())
-    ends = {row.field: (row.min_value, row.max_value) for row in statistics.collect()}
+    value = F.expr(nan_as_null("value"))
+    ends = census.numbers(numbers).groupBy("field").agg(F.min(value), F.max(value))
+    ends = {field: (low, high) for field, low, high in ends.collect()}
     extremes = {field: ends[field] for field in numbers}
     labels = census.numbers([spec.label]).where("row_count > 0")
     labels = labels.selectExpr(f"value AS {quote(spec.label)}", "row_count")
@@ -48,7 +50,7 @@ def explore(store: Store, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     tables = {
         "triage": triage.coalesce(1),
         "labels": labels.withColumn("ratio", ratio),
-        "statistics": statistics.coalesce(1),
+        "statistics": describe_counts(census.numbers(numbers)),
         "histograms": count_histograms(census.numbers(numbers), extremes, [HISTOGRAM_BINS]),
         "correlations": correlations(rows, numbers),
         "pair_density": pair_density(rows, extremes, HISTOGRAM_BINS),
