@@ -25,7 +25,7 @@ ACTIVATIONS = {
     "relu": (lambda x: np.maximum(x, 0), lambda y: y > 0),
     "tanh": (np.tanh, lambda y: 1 - y * y),
     "sigmoid": (sigmoid, lambda y: y * (1 - y)),
-    "linear": (lambda x: x, np.ones_like),
+    "linear": (lambda x: x, lambda y: 1),
 }
 
 
@@ -47,6 +47,7 @@ class ClickNetwork:
 
     The normalized form scales every layer's output to length 1 and learns a final scale. The
     ``plain`` form does neither, embeds numbers without a shift and has biases on both outputs.
+    The dense layers use ``activation`` and the interactions ``cross_activation``, before scaling.
     """
 
     numbers: int
@@ -56,6 +57,11 @@ class ClickNetwork:
     deep: tuple[int, ...] = (400, 400)
     activation: str = "relu"
     plain: bool = False
+    cross_activation: str = "linear"
+
+    def __post_init__(self) -> None:
+        if unknown := {self.activation, self.cross_activation} - set(ACTIVATIONS):
+            raise ValueError(f"unknown activation {min(unknown)!r}; use one of {list(ACTIVATIONS)}")
 
     @property
     def token_width(self) -> int:
@@ -95,6 +101,7 @@ class ClickNetwork:
 
     def cross_logits(self, layers: Layers, fields: np.ndarray) -> tuple[np.ndarray, Backward]:
         """What each order of interaction adds to the logit (layers x rows), without a bias."""
+        activate, derivative = ACTIVATIONS[self.cross_activation]
         count, dimensions, rows = fields.shape
         base = below = fields.reshape(count, -1)
         first_units = np.cumsum((0, *self.cross))
@@ -103,19 +110,20 @@ class ClickNetwork:
             name, own = f"cross{no + 1}", slice(*first_units[no : no + 2])
             cube = layers[name].weights.reshape(units, count, len(below))
             products, unmix = _weighted_products(cube, base, below)
-            raw = products + layers[name].bias[:, None]
-            output, unscale = self._normalize(raw.reshape(-1, rows))
+            active = activate(products + layers[name].bias[:, None])
+            output, unscale = self._normalize(active.reshape(-1, rows))
             pooled = output.reshape(units, dimensions, rows).sum(axis=1)
             logits[no] = layers["cross_out"].weights[0, own] @ pooled
-            trail.append((name, own, unmix, unscale, pooled))
+            trail.append((name, own, unmix, active, unscale, pooled))
             below = output.reshape(units, -1)
 
         def backward(slope: np.ndarray, gradients: Layers) -> np.ndarray:
             d_fields, d_output = np.zeros_like(base), 0
-            for name, own, unmix, unscale, pooled in reversed(trail):
+            for name, own, unmix, active, unscale, pooled in reversed(trail):
                 gradients["cross_out"].weights[0, own] = pooled @ slope
                 d_pooled = np.outer(layers["cross_out"].weights[0, own], np.tile(slope, dimensions))
-                d_raw = unscale((d_output + d_pooled).reshape(-1, rows)).reshape(len(pooled), -1)
+                d_active = unscale((d_output + d_pooled).reshape(-1, rows)).reshape(active.shape)
+                d_raw = d_active * derivative(active)
                 d_cube, d_base, d_output = unmix(d_raw)
                 gradients[name].weights[:] = d_cube.reshape(len(pooled), -1)
                 gradients[name].bias[:] = d_raw.sum(axis=1)

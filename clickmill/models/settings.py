@@ -21,10 +21,9 @@ class TrainingSettings:
     clipped to ``clip_norm`` unless that is 0. A large ``epsilon`` in Adam's divisor keeps the steps
     of weights with little evidence short.
 
-    So many ``workers`` each train a batch per step, and
-    their weights are averaged and checkpointed every ``sync_steps`` steps. The model depends on
-    these settings and the rows alone; the cores of a cluster only decide how many workers run at
-    once.
+    So many ``workers`` each train a batch per step, and their weights are averaged and checkpointed
+    every ``sync_steps`` steps. The model depends on these settings and the rows alone; the cores of
+    a cluster only decide how many workers run at once.
 
     With ``drop_remainder``, batches run on from one epoch into the next and a last short one is
     left out; without it, every epoch ends in its own short batch. A ``shuffle_buffer`` reorders

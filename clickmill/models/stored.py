@@ -22,7 +22,7 @@ NUMBER_TREATMENTS = {
     "fenced": chain(MEDIAN_AND_FLOOR, WITHIN_FENCES),
 }
 _TABLES = ("token_weights", "layer_weights", "statistics")
-_OPTIONS = ("number_treatment", "plain", "activation", "training")
+_OPTIONS = ("number_treatment", "plain", "activation", "cross_activation", "training")
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class ClickModel:
     number_treatment: str = "raw"
     plain: bool = False
     activation: str = "relu"
+    cross_activation: str = "linear"
     training: Mapping = field(default_factory=dict)
 
     @classmethod

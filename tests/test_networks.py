@@ -26,10 +26,12 @@ def layers_of(network, fill):
         replace(SMALL, plain=True),
         replace(SMALL, activation="tanh"),
         replace(SMALL, activation="sigmoid", cross=()),
+        replace(SMALL, cross_activation="tanh"),
+        replace(SMALL, cross_activation="relu", plain=True),
         FactorizationNetwork(numbers=2, categories=3, rank=2),
         FactorizationNetwork(numbers=2, categories=3, rank=0),
     ],
-    ids=["normalized", "plain", "tanh", "sigmoid", "factorization", "logistic"],
+    ids="normalized plain tanh sigmoid cross-tanh cross-relu factorization logistic".split(),
 )
 def test_every_gradient_matches_finite_differences(network):
     random = np.random.default_rng(1)
@@ -58,6 +60,21 @@ def test_a_worked_interaction(plain, pooled):
     assert logits.item() == pytest.approx(pooled)
 
 
+@pytest.mark.parametrize(("activation", "pooled"), [("linear", -4 + 16), ("relu", 16)])
+def test_interactions_are_activated_before_they_are_pooled(activation, pooled):
+    network = ClickNetwork(0, 2, embedding=2, cross=(1,), plain=True, cross_activation=activation)
+    layers = layers_of(network, np.ones)
+    layers["cross1"].bias[:] = -20
+    logits, _ = network.cross_logits(layers, np.array([[[1.0], [2.0]], [[3.0], [4.0]]]))
+    assert logits.item() == pooled
+
+
+@pytest.mark.parametrize("setting", ["activation", "cross_activation"])
+def test_an_unknown_activation_is_refused(setting):
+    with pytest.raises(ValueError, match="swish"):
+        replace(SMALL, **{setting: "swish"})
+
+
 def test_a_factorization_machine_pairs_the_vectors_that_fields_hold_for_each_other():
     network = FactorizationNetwork(numbers=0, categories=4, rank=3)
     tokens = np.random.default_rng(2).normal(size=(1, 4, network.token_width))
