@@ -6,7 +6,8 @@
    fit a task.
 3. Every block gets a cover tree.
 4. Pairs of cells are pruned by their covering radii. For the blocks of the remaining pairs, tasks
-   descend both trees together and prune pairs of nodes in the same way.
+   descend both trees together and prune pairs of nodes in the same way. A task takes two bands of
+   consecutive blocks, so a tree travels once per band that it meets, not once per block.
 
 Near copies are taken as whole cores and nodes, so their pairs are counted and connected without
 being listed. The sample only shapes the blocks: no link is ever lost. How much is pruned depends on
@@ -34,14 +35,19 @@ from clickmill.llm.cover_tree import CoverTree, chord, directions, linked_nodes
 from clickmill.llm.texts import places
 from clickmill.operators.joins import attach
 from clickmill.sources.buffers import matrix, offsets_of
+from clickmill.sources.tables import small_table
 from clickmill.sources.workspace import materialize
 
 BLOCK_VECTORS = 8192
+# A band holds about so many bytes of vectors in double precision, and at most one block more.
+BAND_BYTES = 64 << 20
 MIN_PIVOTS = 4
 MAX_PIVOTS = 512
 SAMPLES_PER_PIVOT = 16
 # More than the rounding error of a distance in double precision.
 _MARGIN = 1e-5
+# What a tree holds per point beside its vector: id, copies, digest and nodes.
+_POINT_BYTES = 88
 
 
 class _Block(NamedTuple):
@@ -60,7 +66,7 @@ class _Cells(NamedTuple):
     """
 
     vectors: DataFrame
-    sizes: pa.Table  # the blocks, radius, rows and smallest id of each cell
+    sizes: pa.Table  # the blocks, bytes, radius, rows and smallest id of each cell, in order
     pivots: np.ndarray
     threshold: float
 
@@ -74,11 +80,12 @@ class _Cells(NamedTuple):
         placed = materialize(_in_cells(distinct, pivots, core_radius), "cells")
         figures = expressions(
             blocks=f"ceil(count(*) / {block_vectors})",
+            bytes=f"sum(8L * size(vector) + {_POINT_BYTES})",
             radius="max(distance)",
             rows="sum(copies)",
             first="min(id)",
         )
-        sizes = placed.groupBy("cell").agg(*figures).toArrow()
+        sizes = placed.groupBy("cell").agg(*figures).toArrow().sort_by("cell")
         sized = placed.join(F.broadcast(distinct.sparkSession.createDataFrame(sizes)), "cell")
         return cls(sized, sizes, pivots, threshold)
 
@@ -87,20 +94,42 @@ class _Cells(NamedTuple):
         cores = self.vectors.where("cell >= 0 AND cell % 2 = 0 AND rows > copies")
         return cores.selectExpr("id", "digest", "rows - copies AS n_links", "first AS neighbour")
 
-    def neighbours(self, within_cores: bool) -> pa.Table:
-        """The ordered pairs of cells that their radii do not rule out, and their blocks."""
+    def neighbours(self, within_cores: bool) -> dict[int, np.ndarray]:
+        """For each cell, the cells that the radii of both do not rule out."""
         numbers, radii = self.sizes["cell"].to_numpy(), self.sizes["radius"].to_numpy()
-        usual, unusual = np.flatnonzero(numbers >= 0), np.flatnonzero(numbers < 0)
-        centres, radii = self.pivots[numbers[usual] // 2], radii[usual]
-        gaps = chord(centres @ centres.T) - radii - radii[:, None]
-        may_link = gaps <= chord(self.threshold) + _MARGIN
-        np.fill_diagonal(may_link, within_cores | (numbers[usual] % 2 == 1))
-        return pa.table(
-            {
-                f"{side}_{name}": self.sizes[name].take(np.append(usual[near], unusual))
-                for side, near in zip(("one", "other"), np.nonzero(may_link))
-                for name in ("cell", "blocks")
-            }
+        usual, radii = numbers[numbers >= 0], radii[numbers >= 0]
+        centres = self.pivots[usual // 2]
+        gaps = chord(centres @ centres.T) - (radii + radii[:, None])
+        may_link = np.minimum(gaps, gaps.T) <= chord(self.threshold) + _MARGIN
+        np.fill_diagonal(may_link, within_cores | (usual % 2 == 1))
+        alone = {cell: np.array([cell]) for cell in numbers[numbers < 0].tolist()}
+        return alone | {cell: usual[near] for cell, near in zip(usual.tolist(), may_link)}
+
+    def with_bands(self, trees: DataFrame, neighbours: dict[int, np.ndarray]) -> DataFrame:
+        """Every tree with its ``band``, once for each ``other_band`` that holds a neighbour.
+
+        Blocks are laid end to end, and lie in the band in which they start. Bands are narrower than
+        ``BAND_BYTES`` where their pairs would otherwise be too few for the cores.
+        """
+        spark = trees.sparkSession
+        cells, blocks, sizes = (self.sizes[name].to_numpy() for name in ("cell", "blocks", "bytes"))
+        fewest = math.isqrt(2 * spark.sparkContext.defaultParallelism)
+        width = min(BAND_BYTES, int(sizes.sum()) // fewest + 1)
+        # A block that is wider than a band fills just one, so that no band is empty.
+        steps = np.minimum(sizes // blocks, width)
+        starts = offsets_of(steps * blocks)[:-1]
+        spans = np.column_stack([starts, starts + steps * (blocks - 1)]) // width
+        routes = (
+            (cell, start, step, np.unique(spans[np.isin(cells, neighbours[cell])], axis=0).tolist())
+            for cell, start, step in zip(cells.tolist(), starts.tolist(), steps.tolist())
+        )
+        # A row per cell, with at most two spans per pivot.
+        schema = "cell int, start bigint, step bigint, spans array<array<bigint>>"
+        met = "array_distinct(flatten(transform(spans, span -> sequence(span[0], span[1]))))"
+        return trees.join(F.broadcast(small_table(spark, routes, schema)), "cell").selectExpr(
+            *trees.columns,
+            f"(start + block * step) DIV {width} AS band",
+            f"explode({met}) AS other_band",
         )
 
 
@@ -186,28 +215,24 @@ def _traverse(
     """What ``report`` yields for every pair of blocks that may hold a link."""
     blocks = cells.vectors.withColumn("block", F.pmod(F.xxhash64("digest"), F.col("blocks")))
     trees, threshold = materialize(_trees(blocks), "cover-trees"), cells.threshold
-    pairs = (
-        trees.sparkSession.createDataFrame(cells.neighbours(within_cores))
-        .withColumn("one_block", F.expr("explode(sequence(0, one_blocks - 1))"))
-        .repartition("one_cell", "one_block")
-        .withColumn("other_block", F.expr("explode(sequence(0, other_blocks - 1))"))
-        .selectExpr(
-            *(f"({n}_cell AS cell, {n}_block AS block) AS {n}_at" for n in ("one", "other"))
-        )
-        # A coin keeps one of the two orders of a pair, which gives all blocks a like share of work.
-        .where("one_at = other_at OR (one_at < other_at) = ((hash(one_at) ^ hash(other_at)) < 0)")
-    )
-    for side in "one", "other":
-        named = trees.selectExpr(f"(cell, block) AS {side}_at", f"struct(*) AS {side}")
-        pairs = pairs.join(named.hint("merge"), f"{side}_at")
+    neighbours = cells.neighbours(within_cores)
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for one, other in zip(batch["one"], batch["other"]):
-                ours = _unpacked(one)
-                yield from report(ours, ours if one == other else _unpacked(other), threshold)
-
-    return pairs.select("one", "other").mapInArrow(traverse, schema)
+        """Hold the lower of two bands, and pass the trees of the higher one by it."""
+        rows = [row for batch in batches for row in batch.to_struct_array()]
+        lower = []
+        for row in sorted(rows, key=lambda row: row["band"].as_py()):
+            band, other_band, cell = (row[name].as_py() for name in ("band", "other_band", "cell"))
+            block = _unpacked(row)
+            if band <= other_band:
+                lower.append((cell, block))
+            for other_cell, other in lower if band >= other_band else ():
+                if other_cell in neighbours[cell]:
+                    yield from report(block, other, threshold)
+
+    bands = {"low": F.least("band", "other_band"), "high": F.greatest("band", "other_band")}
+    paired = cells.with_bands(trees, neighbours).withColumns(bands)
+    return paired.groupBy(*bands).applyInArrow(traverse, schema)
 
 
 def _pivots(distinct: DataFrame, block_vectors: int, core_radius: float) -> np.ndarray:

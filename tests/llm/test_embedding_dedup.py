@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from clickmill.llm import cover_tree
+from clickmill.llm import cover_tree, embedding_dedup
 from clickmill.llm.embedding_dedup import near_duplicates, near_pairs
 from tests.comparison import physical_plan
 from tests.llm.corpora import components, with_clashing_columns
@@ -88,6 +88,14 @@ def test_counts_components_and_pairs_are_those_of_comparing_all_vectors(table):
     assert sorted(pairs.collect()) == sorted((a, b) for a, b in different if a < b)
 
 
+@pytest.mark.parametrize("band_bytes", [1, 3000])
+def test_narrow_bands_list_every_link_once(table, band_bytes, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BAND_BYTES", band_bytes)
+    vectors = [*clustered(3, 160, 6).tolist(), *clustered(4, 40, 3).tolist()]
+    pairs, _ = near_pairs(table(enumerate(vectors), VECTORS), block_vectors=12)
+    assert sorted(pairs.collect()) == [(a, b) for a, b in linked_rows(vectors) if a < b]
+
+
 def test_ties_extreme_sizes_repeated_rows_and_null_keys(table):
     rows = [(1, [1.0, 0, 0, 0]), (2, [9.0, 3, 3, 1]), (3, [8.99999999, -3, -3, -1])]
     rows += [(4, [0, 0, 0, -1e300]), (4, [0, 0, 0, -1e300]), (5, [0, 0, 0, -1e-300])]
