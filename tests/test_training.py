@@ -107,6 +107,18 @@ def test_a_published_model_scores_raw_rows_as_its_run_does(finished, log, scores
     assert model.training["seed"] == SETTINGS.seed
 
 
+def test_a_published_model_keeps_the_activation_of_its_interactions(store, log, tmp_path):
+    sizes, rows = {**RECIPE.sizes, "cross_activation": "sigmoid"}, log.where(HELD_OUT)
+    recipe = replace(RECIPE, sizes=sizes, settings=replace(SETTINGS, epochs=1))
+    run = start_training(store, log, recipe, ["row_id"]).train()
+    vocabulary = build_vocabulary(log.where(TRAINING), SPEC.categories)
+    model = publish(run, vocabulary, str(tmp_path / "model"))
+    expected = pytest.approx(values(run.score_held_out(), "score"), abs=1e-4)
+    assert values(Scorer(model).probabilities(rows), "score") == expected
+    without = replace(model, cross_activation="linear")
+    assert values(Scorer(without).probabilities(rows), "score") != expected
+
+
 def test_an_absent_or_half_written_checkpoint_is_refused(spark, log, tmp_path):
     log.write.parquet(str(tmp_path / "fold0" / "step5" / "v000001-draft" / "token_weights"))
     for step in (4, 5):
