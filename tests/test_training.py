@@ -67,6 +67,14 @@ def test_the_click_model_learns_the_interaction_on_several_workers(finished, log
     assert len(losses) == 100 and np.mean(losses[-5:]) < 0.7 * np.mean(losses[:5])
 
 
+def test_workers_without_a_batch_sit_out_the_last_period(store, log):
+    recipe = replace(RECIPE, settings=replace(SETTINGS, epochs=1, sync_steps=1))
+    rows = log.where("row_id = 0 OR fold != 0 AND row_id BETWEEN 0 AND 175")
+    run = start_training(store, rows, recipe, ["row_id"]).train()
+    assert values(run.history(), "row_count", "step") == [3 * 32, 32]
+    assert run.score_held_out().count() == 1
+
+
 def test_a_factorization_machine_learns_it_and_a_logistic_regression_cannot(spark, log, tmp_path):
     settings = replace(SETTINGS, class_weights=(1.0, 1.0), sync_steps=100, learning_rate=0.05)
     pairs, linear = (Store(spark, str(tmp_path / name)) for name in ("pairs", "linear"))
