@@ -110,7 +110,8 @@ class FoldPlan:
 
     The examples are numbered fold by fold, so the training rows are all positions but one gap. They
     get running numbers epoch by epoch, which are cut into batches that go to the workers in turn.
-    ``means``, ``deviations`` and ``prior_logit`` describe the training rows alone.
+    ``means``, ``deviations`` and ``prior_logit`` describe the training rows alone. A model that
+    goes on with other examples keeps these three, and counts on from its ``earlier_steps``.
     """
 
     fold: int
@@ -120,15 +121,18 @@ class FoldPlan:
     prior_logit: float
     means: tuple[float, ...]
     deviations: tuple[float, ...]
+    earlier_steps: int = 0
 
     def steps(self, settings: TrainingSettings) -> int:
         """The number of steps of the whole run."""
-        return -(-self._running_numbers(settings) // (settings.workers * settings.batch_size))
+        per_step = settings.workers * settings.batch_size
+        return self.earlier_steps + -(-self._running_numbers(settings) // per_step)
 
     def period(self, settings: TrainingSettings, done: int, until: int) -> range:
         """The running numbers of the steps after ``done`` and up to ``until``."""
         per_step = settings.workers * settings.batch_size
-        return range(done * per_step, min(until * per_step, self._running_numbers(settings)))
+        first, end = ((step - self.earlier_steps) * per_step for step in (done, until))
+        return range(first, min(end, self._running_numbers(settings)))
 
     def stretches(self, settings: TrainingSettings, period: range) -> Iterator[Stretch]:
         """The positions that can have a running number in the period."""

@@ -72,16 +72,17 @@ def evaluate(
     return _with_means(totals)
 
 
-def exact_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def exact_auc(scored: DataFrame, by: Sequence[str] = (), row_count: int | None = None) -> DataFrame:
     """Per group: positives, negatives and the exact ROC area ``auc``, a tie counting one half.
 
-    Equal scores are counted together first, so that ties never pile up in one task.
+    Equal scores are counted together first, so that ties never pile up in one task. Passing a known
+    ``row_count`` saves counting the rows.
     """
     usable = scored.select(
         *by, *expressions(label=f"if({_USABLE}, label, NULL)", score=f"if({_USABLE}, score, NULL)")
     )
     ties = (
-        with_slices(usable, by, ["score"])
+        with_slices(usable, by, ["score"], row_count)
         .groupBy(*by, SLICE, "score")
         .agg(*expressions(positives="count_if(label = 1)", negatives="count_if(label = 0)"))
     )

@@ -109,10 +109,16 @@ class Store:
         names = [name for name, change in changes.items() if change is not None]
         entries = concurrently(self.spark, lambda name: self._write(name, changes[name]), names)
         unchanged = {name: entry for name, entry in self._tables.items() if name not in changes}
-        manifest = {"notes": self.notes | notes, "tables": unchanged | dict(zip(names, entries))}
-        folders.write_json(self.spark, self._manifest_path(self.version + 1), manifest)
-        self.version += 1
-        self.notes, self._tables = manifest["notes"], manifest["tables"]
+        self._publish(self.notes | notes, unchanged | dict(zip(names, entries)))
+
+    def revert(self, version: int) -> None:
+        """Make the tables and notes of an earlier version the latest again; 0 is the empty store.
+
+        That version must be the last that its writer made, or its folders may have been freed.
+        """
+        if version != self.version:
+            earlier = Store(self.spark, self.path, version)
+            self._publish(earlier.notes, earlier._tables)
 
     def discard_superseded(self) -> None:
         """Free the folders that this very object has written and then replaced."""
@@ -136,6 +142,12 @@ class Store:
             stored = self.read(table, [part for (part,) in touched])
             self.commit({table: ReplaceParts(combine(stored, arrivals), part_by)}, **notes)
 
+    def _publish(self, notes: dict, tables: dict) -> None:
+        manifest = {"notes": notes, "tables": tables}
+        folders.write_json(self.spark, self._manifest_path(self.version + 1), manifest)
+        self.version += 1
+        self.notes, self._tables = notes, tables
+
     def _write(self, table: str, change: Change) -> dict:
         rows, tier = change.rows, 0
         kept = [] if isinstance(change, Replace) else self._folders(table)
