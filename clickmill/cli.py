@@ -10,15 +10,18 @@ from pyspark.sql import SparkSession
 
 from clickmill.config import load_config
 from clickmill.plans import convert
+from clickmill.plans.calibrate import apply_calibration, store_calibration
 from clickmill.plans.chain import run_chain
 from clickmill.plans.clean_encode import run_clean_encode
 from clickmill.plans.cross_validate import run_cross_validation
+from clickmill.plans.epochs import run_epochs
 from clickmill.plans.explore import run_explore
 from clickmill.plans.history_report import HISTORY_FILES, learning_curves
 from clickmill.plans.inspect_records import import_records, infer_record_fields
 from clickmill.plans.predict import run_inference
 from clickmill.plans.prepare import run_prepare
 from clickmill.plans.profile import run_export_profile, run_profile, run_refresh_profile
+from clickmill.plans.update import run_update
 from clickmill.plans.vocabularies import run_merge_vocabularies
 from clickmill.session import get_session
 from clickmill.sources.lines import read_lines
@@ -38,6 +41,8 @@ CONFIGURED_TASKS = {
     "prepare": run_prepare,
     "vocab": run_merge_vocabularies,
     "train": run_cross_validation,
+    "epochs": run_epochs,
+    "update": run_update,
     "chain": run_chain,
     "infer": run_inference,
     "encode": run_clean_encode,
@@ -103,6 +108,18 @@ def _curves(spark: SparkSession, arguments: argparse.Namespace) -> None:
     learning_curves(lines).write.parquet(arguments.output)
 
 
+def _fit_calibration(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the function that turns a model's scores into calibrated click probabilities."""
+    scored = read_parquet(spark, arguments.scores)
+    store_calibration(Store(spark, arguments.store), scored, arguments.by)
+
+
+def _calibrate(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write scores with the click probability that a stored calibration gives them."""
+    scored = read_parquet(spark, arguments.scores)
+    apply_calibration(Store(spark, arguments.store), scored).write.parquet(arguments.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickmill", description="Click-log analytics on Spark.")
     tasks = parser.add_subparsers(dest="task", metavar="task", required=True)
@@ -138,4 +155,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--spec", help="a JSON record specification; inferred if left out")
 
     task("curves", _curves, _curves.__doc__, root="the folder of the runs", output=output)
+
+    places = {"scores": "a Parquet table with a score", "store": "the folder of the calibration"}
+    task("calibrate", _calibrate, _calibrate.__doc__, **places, output=output)
+    places["scores"] += " and a label"
+    command = task("fit-calibration", _fit_calibration, _fit_calibration.__doc__, **places)
+    command.add_argument("--by", nargs="+", default=[], help="the columns that tell models apart")
     return parser

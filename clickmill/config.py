@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql.types import StructType
 
+from clickmill.functions.draws import DEFAULT_SEED
 from clickmill.models.settings import Recipe, TrainingSettings, with_tuples
 from clickmill.spec import FeatureSpec, RecordField, load_record_fields, load_schema
 
@@ -23,12 +24,14 @@ class InferenceSettings:
     """The unlabelled ``input`` to score, which is laid out like the training input, and the model.
 
     The model is the pair of tables in the folder ``weights``, or else the ``fold`` and ``step``
-    under ``checkpoints``, or else the latest weights of that fold in the work folder.
+    under ``checkpoints``, or else the one that the epochs or update task has ``published`` in the
+    named folder, or else the latest weights of that fold in the work folder.
     """
 
     input: str = ""
     weights: str = ""
     checkpoints: str = ""
+    published: str = ""
     fold: int = 0
     step: int = 0
 
@@ -41,8 +44,9 @@ class JobConfig:
     a shard column, or a folder with the three ``search`` tables. The types of text logs are
     inferred if there is no ``schema``. ``key`` names the columns that identify and order the rows
     of a shard; they are carried into the training records. Models learn from the prepared
-    ``records`` or straight from the ``input``, as ``train_from`` says. Every job stores its results
-    below ``work_dir``.
+    ``records`` or straight from the ``input``, as ``train_from`` says. With ``reshuffle``, the
+    epochs task draws a new order of all rows for each epoch from ``shuffle_seed``. Every job stores
+    its results below ``work_dir``.
     """
 
     roles: FeatureSpec
@@ -59,6 +63,8 @@ class JobConfig:
     dense_vectors: bool = False
     folds: int = 10
     train_from: str = "records"
+    reshuffle: bool = True
+    shuffle_seed: int = DEFAULT_SEED
     model: Mapping = field(default_factory=dict)
     training: TrainingSettings = TrainingSettings()
     inference: InferenceSettings = InferenceSettings()

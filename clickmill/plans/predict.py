@@ -13,7 +13,7 @@ from clickmill.models.stored import ClickModel
 from clickmill.models.training import TrainingRun
 from clickmill.plans.inputs import model_input, read_identified
 from clickmill.plans.prepare import fill_like_latest_shard
-from clickmill.plans.train import publish
+from clickmill.plans.train import publish, published_model
 from clickmill.plans.vocabularies import VOCABULARY
 from clickmill.sources.store import Store
 from clickmill.sources.tables import Effort
@@ -38,6 +38,8 @@ def run_inference(spark: SparkSession, config: JobConfig) -> DataFrame:
         model = ClickModel.from_tables(spark, wanted.weights, config.roles)
     elif wanted.checkpoints:
         model = ClickModel.restore(spark, wanted.checkpoints, wanted.fold, wanted.step)
+    elif wanted.published:
+        model, rows = published_model(Store(spark, wanted.published)), model_input(rows, config)
     else:
         model, rows = _own_model(spark, config), _as_in_training(rows, config)
     scored = Scorer(model, key).probabilities(rows)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.operators import metrics
+from clickmill.plans.calibrate import apply_calibration, store_calibration
 from clickmill.plans.history_report import best_of_runs, learning_curves
 from clickmill.queries.shared import CLASS_WEIGHTS, KEY, LABEL, new_store, train_log
 from clickmill.sources.store import Replace
@@ -132,6 +133,13 @@ JOIN (SELECT run_name, avg({ROW_LOSS}) AS baseline_loss FROM constant GROUP BY 1
 """
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each run's isotonic calibration, and turn its scores into click probabilities."""
+    scores, store = read_table(spark, data_dir, "holdout_scores"), new_store(spark, "calibration")
+    store_calibration(store, scores, ["run_name"])
+    return apply_calibration(store, scores).select("score_id", "run_name", "calibrated")
+
+
 def trivial_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log loss of always predicting a click, never predicting one, and tossing a coin."""
     return metrics.trivial_baselines(train_log(spark, data_dir), LABEL, KEY)

@@ -29,8 +29,10 @@ from clickmill.operators.vocabulary import build_vocabulary
 from clickmill.plans import baselines, model_search
 from clickmill.plans.chain import run_chain
 from clickmill.plans.cross_validate import fold_report, run_cross_validation
+from clickmill.plans.epochs import train_epochs
 from clickmill.plans.predict import run_inference
 from clickmill.plans.train import publish, start_training
+from clickmill.plans.update import update_model
 from clickmill.presets import DISPLAY, preset
 from clickmill.queries.shared import (
     FOLDS,
@@ -49,6 +51,11 @@ COUNTS_TREES = TreeSettings(trees=77)
 HASHED_TREES = TreeSettings(trees=507, feature_share=0.33)
 HASHED_ENCODING = CategoryEncoding("hashed", 1000)
 TUNING_FOLDS = 3
+SHARDS_PER_DELIVERY = 4
+_EPOCH_ROWS = "epoch int, row_id bigint, label int, place bigint, score double, best_epoch int"
+_DELIVERY_SCORES = (
+    "row_id bigint, delivery int, label int, trained_rows bigint, unknown_fields int, score double"
+)
 
 
 def cross_validate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +133,34 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return unbroken.join(resumed.drop(LABEL), KEY)
 
 
+def train_epochs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five reshuffled epochs: each training row's place, each held-out score, and the best one."""
+    config, store = preset("display_epochs"), new_store(spark, "epochs")
+    train_epochs(store, _folded(spark, data_dir), config.recipe, KEY, config.shuffle_seed)
+    if "epochs" not in store:
+        return small_table(spark, [], _EPOCH_ROWS)
+    rows = concatenate([store.read("orders"), store.read("scores")])
+    return rows.withColumn("best_epoch", F.lit(store.notes["best_epoch"]).cast("int"))
+
+
+def update_model_job(
+    spark: SparkSession, data_dir: str, shards_per_delivery: int = SHARDS_PER_DELIVERY
+) -> DataFrame:
+    """Deliver the log a few shards at a time; a stored model scores each lot, then learns it."""
+    log, recipe = train_log(spark, data_dir), preset("display_table", features=[]).recipe
+    shards = sorted(shard for (shard,) in log.select("shard").distinct().collect())
+    store = new_store(spark, "current-model")
+    for number, first in enumerate(range(0, len(shards), shards_per_delivery)):
+        own = shards[first : first + shards_per_delivery]
+        delivery = log.where(F.col("shard").between(own[0], own[-1]))
+        store = update_model(store.path, delivery, str(number), recipe, KEY)
+    if "scores" not in store:
+        return small_table(spark, [], _DELIVERY_SCORES)
+    return store.read("scores").selectExpr(
+        KEY, "int(delivery) AS delivery", LABEL, "trained_rows", "unknown_fields", "score"
+    )
+
+
 def fit_linear_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One converged, readable weight per number and token, stored with the objective's history."""
     fit = LinearProblem(DISPLAY).fit(train_log(spark, data_dir, Effort.MODERATE))

@@ -34,6 +34,17 @@ def log_loss(labels, scores):
     return -np.log(np.where(np.asarray(labels) == 1, clipped, 1 - clipped)).mean()
 
 
+def isotonic(labels, scores):
+    """The best non-decreasing fit as a function, by the max-min formula over all ranges."""
+    levels, places = np.unique(scores, return_inverse=True)
+    rows, clicks = (np.r_[0, np.bincount(places, weights).cumsum()] for weights in (None, labels))
+    fitted = np.zeros(len(levels))
+    for start in range(len(levels)):
+        means = (clicks[start + 1 :] - clicks[start]) / (rows[start + 1 :] - rows[start])
+        fitted[start:] = np.maximum(fitted[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return lambda score: fitted[max(np.searchsorted(levels, score, "right") - 1, 0)]
+
+
 def logistic_objective(features, labels, class_weights, l2):
     """The penalized loss as a function of the weights, bias first, and its minimum."""
     labels = np.asarray(labels)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from clickmill.presets import DISPLAY
-from clickmill.queries import training
+from clickmill.queries import evaluation, training
 from clickmill.queries.statements import RAW_LOG
 from tests import brute_force
 
@@ -71,6 +71,53 @@ def test_a_restarted_run_ends_where_an_unbroken_one_does(rows):
     assert all(row["score"] == row["resumed_score"] for row in rows)
 
 
+@pytest.mark.parametrize("query", [training.train_epochs_job])
+def test_every_epoch_has_its_own_order_and_the_lowest_loss_wins(rows, read):
+    log = sorted(folded(read("train_log")), key=lambda row: row["row_id"])
+    trained = [row["row_id"] for row in log if row["fold"]]
+    orders, losses = [list(range(len(trained)))], []
+    for epoch in range(5):
+        own = [row for row in rows if row["epoch"] == epoch]
+        places = {row["row_id"]: row["place"] for row in own if row["score"] is None}
+        orders.append([places[row_id] for row_id in trained])
+        assert sorted(orders[-1]) == orders[0] and len(own) == len(log)
+        held = [{n: r[n] for n in ("row_id", "label", "score")} for r in own if r["place"] is None]
+        assert_scored(held, [row for row in log if row["fold"] == 0])
+        labels, scores = np.transpose([(row["label"], row["score"]) for row in held])
+        losses.append(-np.where(labels, 0.75 * np.log(scores), 0.25 * np.log1p(-scores)).mean())
+    assert np.abs(np.corrcoef(orders) - np.eye(6)).max() <= 5 / math.sqrt(len(trained))
+    assert {row["best_epoch"] for row in rows} == {np.argmin(losses)}
+
+
+@pytest.mark.parametrize("query", [training.update_model_job])
+def test_each_delivery_is_scored_knowing_only_the_earlier_ones(rows, read):
+    log = read("train_log")
+    log = [row | {"delivery": row["fold"] // 4} for row in folded(log, folds=len(log))]
+    expected, seen, trained_rows = [], set(), 0
+    for number in sorted({row["delivery"] for row in log}):
+        own = [row for row in log if row["delivery"] == number]
+        tokens = [{(f, row[f]) for f in DISPLAY.categories if row[f] is not None} for row in own]
+        for row, held in zip(own, tokens) if trained_rows else ():
+            counts = {"trained_rows": trained_rows, "unknown_fields": len(held - seen)}
+            expected.append(row | counts)
+        seen, trained_rows = seen.union(*tokens), trained_rows + len(own)
+    assert_scored(rows, expected)
+
+
+@pytest.mark.parametrize("query", [evaluation.calibrate_scores])
+def test_every_run_is_calibrated_by_its_best_rising_fit(rows, read):
+    logged = read("holdout_scores")
+    valid = [row for row in logged if row["score"] is not None and 0 <= row["score"] <= 1]
+    expected = dict.fromkeys(row["score_id"] for row in logged)
+    for run in {row["run_name"] for row in valid if row["label"] in (0, 1)}:
+        own = [row for row in valid if row["run_name"] == run]
+        usable = [(row["label"], row["score"]) for row in own if row["label"] in (0, 1)]
+        fit = brute_force.isotonic(*zip(*usable))
+        expected |= {row["score_id"]: fit(row["score"]) for row in own}
+    assert len(rows) == len(logged)
+    assert {row["score_id"]: row["calibrated"] for row in rows} == expected
+
+
 @pytest.mark.parametrize("query", [training.export_predictions])
 def test_the_prediction_file_covers_the_next_day(rows, read):
     assert sorted(row["Id"] for row in rows) == sorted(row["row_id"] for row in read("test_log"))
