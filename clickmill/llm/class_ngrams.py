@@ -1,16 +1,18 @@
 """Scoring texts with a class-based bigram model (Brown et al., 1992).
 
 P(word | previous word) = P(class | previous class) * P(word | class), both additively smoothed.
-Exchange clustering assigns the classes. Each frequent word is a unit of that clustering. The other
-words have too few neighbours to be placed alone, so those with one ending move as one unit; an
-unknown word gets its class in the same way, and the mass of one unseen word of that class.
+Exchange clustering assigns the classes. Every word that occurs ``min_count`` times is a unit of
+that clustering, however many there are. Rarer words have too few neighbours to be placed alone, so
+those with one ending move as one unit; an unknown word gets its class in the same way, and the mass
+of one unseen word of that class.
 
-Every word keeps its exact count. The vocabulary is a table of any size: tasks hold the frequent
-words, and the others are joined.
+Every word keeps its exact count. The vocabulary and the classes are tables of any size: tasks hold
+the most frequent words, and the others are joined.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +22,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.sql import quote
-from clickmill.llm.exchange import COUNTS_SCHEMA, cluster, counted
-from clickmill.llm.texts import Words, slices, utf8, with_analysis
+from clickmill.functions.sql import expressions, quote
+from clickmill.llm.exchange import COUNTS_SCHEMA, Layout, cluster, counted
+from clickmill.llm.texts import Words, as_bytes, slices, utf8, with_analysis
 from clickmill.operators.joins import attach
+from clickmill.operators.ordering import running_sums, with_slices
 from clickmill.sources.buffers import flat_bytes
 from clickmill.sources.workspace import materialize
 
@@ -37,6 +40,10 @@ MAX_HELD_WORD_BYTES = 64
 # A task sums the counts of so many words in memory before it hands them on.
 SUMMED_WORDS = 600_000
 UNIGRAM_SMOOTHING = 0.1
+# The size of the filter that spares most rare words a join. It never changes a score.
+MARK_BITS = 2**24
+# Bigrams that await a join. A side is spelled out if its word may be a unit that tasks do not hold.
+PENDING_SCHEMA = "first bigint, second bigint, first_word binary, second_word binary"
 
 
 @dataclass(frozen=True)
@@ -45,8 +52,7 @@ class ClassSettings:
 
     classes: int = 64  # the first is the boundary's
     sweeps: int = 8  # of exchange
-    clustered_words: int = 16_384  # the most words that are units of their own
-    min_count: int = 30  # how often such a word must occur
+    min_count: int = 30  # how often a word must occur to be a unit of its own
     held_words: int = 200_000  # the most words that tasks hold; this never changes a score
     emission_smoothing: float = 0.5
     transition_smoothing: float = 0.5
@@ -59,23 +65,33 @@ class Lexicon:
     words: pa.Array
     counts: np.ndarray
     clustered: int
+    marks: np.ndarray | None  # a bit at the checksum of each further word that is a unit, if any
 
-    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The rank of each word, or -1 if it is not held, and its unit."""
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The rank of each word, or -1 if it is not held, its unit, and whether that is pending.
+
+        A pending word has the unit of its ending unless a join finds one of its own.
+        """
         coded = words.lowered.dictionary_encode()
         ranks = pc.index_in(coded.dictionary, self.words).fill_null(-1).to_numpy()
         is_unit = (ranks >= 0) & (ranks < self.clustered)
         units = np.where(is_unit, FIRST_WORD_UNIT + ranks, ending_units(coded.dictionary))
-        return ranks[coded.indices], units[coded.indices]
+        pending = np.zeros(len(ranks), bool)
+        if self.marks is not None:
+            unheld = as_bytes(coded.dictionary.filter(ranks < 0))
+            bits = np.fromiter(map(zlib.crc32, unheld), np.int64) % MARK_BITS
+            pending[ranks < 0] = (self.marks[bits // 64] >> (bits % 64)) & 1
+        return ranks[coded.indices], units[coded.indices], pending[coded.indices]
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A fitted model. Its size is bounded by its settings, but for the table of ``vocabulary``."""
+    """A fitted model. Its size is bounded by its settings, but for its two tables."""
 
     vocabulary: DataFrame  # word and count
+    word_classes: DataFrame  # word, unit and class of every word that is a unit
     lexicon: Lexicon
-    classes: np.ndarray  # of each unit
+    classes: np.ndarray  # of the boundary, the endings and the units in the lexicon
     bigrams: np.ndarray  # class x class
     types: np.ndarray  # the distinct tokens of each class
     settings: ClassSettings
@@ -107,23 +123,21 @@ def fit_class_model(
     partial = texts.mapInArrow(_word_counts, "word binary, count bigint, unit int")
     vocabulary = partial.groupBy("word", "unit").agg(F.sum("count").alias("count"))
     vocabulary = materialize(vocabulary, "vocabulary")
-    lexicon = _lexicon(vocabulary, settings)
-    counts, types = _unit_sizes(vocabulary, lexicon)
-
-    def bigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = map(Words.of, slices(batch["text"] for batch in batches))
-        bigrams = (_bigrams(lexicon.look_up(words)[1], words.bounds) for words in split)
-        return counted(bigrams, len(counts))
-
-    start = np.zeros(len(counts), np.int64)
-    start[1 + np.argsort(-counts[1:], kind="stable")] = np.arange(len(counts) - 1)
-    start[1:] = 1 + start[1:] % (settings.classes - 1)
-    unit_bigrams = texts.mapInArrow(bigram_counts, COUNTS_SCHEMA)
-    classes, bigrams = cluster(unit_bigrams, start, settings.classes, settings.sweeps)
+    units = _units(vocabulary, settings)
+    layout = Layout.of(*units.agg(F.count("*"), F.sum("count")).first())
+    lexicon = _lexicon(vocabulary, units, settings)
+    unit_bigrams = _unit_bigrams(texts, units, lexicon, layout)
+    assigned, bigrams = cluster(unit_bigrams, units, layout, settings.classes, settings.sweeps)
+    units = materialize(units.drop("class").join(assigned.hint("merge"), "unit"), "word-classes")
+
+    held = units.where(F.col("unit") < FIRST_WORD_UNIT + lexicon.clustered)
+    classes = held.select("unit", "class").toArrow().sort_by("unit")["class"].to_numpy()
+    sizes = units.groupBy("class").agg(F.sum("types")).toArrow()
+    types = np.bincount(sizes[0], sizes[1], settings.classes)
     types[BOUNDARY] = bigrams.any()
-    types = np.bincount(classes, types, settings.classes)
+    word_classes = _word_units(units).select("word", "unit", "class")
     return ClassModel(
-        vocabulary.select("word", "count"), lexicon, classes, bigrams, types, settings
+        vocabulary.select("word", "count"), word_classes, lexicon, classes, bigrams, types, settings
     )
 
 
@@ -146,29 +160,40 @@ def score_texts(
         terms = [counts > 0, *(np.log10(counts + smoothing) for smoothing in smoothings)]
 
         def analyze(texts: pa.Array) -> list:
-            words, numbers = Words.of(texts), np.arange(len(texts))
-            ranks, units = lexicon.look_up(words)
+            words = Words.of(texts)
+            token_bounds = words.bounds + np.arange(len(words.bounds))
+            ranks, units, is_pending = lexicon.look_up(words)
             held, others = np.flatnonzero(ranks >= 0), np.flatnonzero(ranks < 0)
             owners, ranks = words.owners()[held], ranks[held]
             known, base, own = (np.bincount(owners, of[ranks], len(texts)) + of[-1] for of in terms)
             steps = factors[_bigrams(classes[units], words.bounds)]
-            score = own + np.add.reduceat(steps, words.bounds[:-1] + numbers)
+            places, pending = _pending_bigrams(words, classes[units], is_pending)
+            steps[places] = 0
+            score = own + np.add.reduceat(steps, token_bounds[:-1])
             unheld = words.lowered.take(others).cast(pa.binary())
             unheld = pa.ListArray.from_arrays(np.searchsorted(others, words.bounds), unheld)
-            return [words.counts() + 1, known, base, score, unheld]
+            pending = pa.ListArray.from_arrays(np.searchsorted(places, token_bounds), pending)
+            return [words.counts() + 1, known, base, score, unheld, pending]
 
         return analyze
 
     rows = docs.select(F.col(quote(key)).alias("id"), utf8(text).alias("text"))
-    schema = "n_tokens bigint, known bigint, base double, score double, unheld array<binary>"
+    schema = (
+        "n_tokens bigint, known bigint, base double, score double, unheld array<binary>,"
+        f" pending array<struct<{PENDING_SCHEMA}>>"
+    )
     scored = with_analysis(rows, "text", schema, start).drop("text")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     count = F.coalesce("count", F.lit(0))
     rest = (
         attach(scored.select("row", F.explode("unheld").alias("word")), model.vocabulary, ["word"])
-        .groupBy("row")
-        .agg(F.count("count"), *(F.sum(F.log10(count + smoothing)) for smoothing in smoothings))
-        .toDF("row", "more_known", "more_base", "more_score")
+        .select("row", "count", *(F.log10(count + smoothing) for smoothing in smoothings))
+        .toDF("row", "count", "base", "score")
+    )
+    if lexicon.marks is not None:
+        rest = rest.unionByName(_pending_steps(scored, model), allowMissingColumns=True)
+    rest = rest.groupBy("row").agg(
+        *expressions(more_known="count(count)", more_base="sum(base)", more_score="sum(score)")
     )
     unigram_mass = model.tokens + UNIGRAM_SMOOTHING * (int(model.types.sum()) + 1)
     totals = scored.join(rest, "row", "left").selectExpr(
@@ -197,6 +222,73 @@ def _bigrams(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(values, bounds[:-1], BOUNDARY), np.insert(values, bounds[1:], BOUNDARY)
 
 
+def _pending_bigrams(
+    words: Words, values: np.ndarray, is_pending: np.ndarray
+) -> tuple[np.ndarray, pa.StructArray]:
+    """The places of the bigrams that have a pending word, and their rows of ``PENDING_SCHEMA``."""
+    sides = _bigrams(is_pending, words.bounds)
+    places = np.flatnonzero(sides[0] | sides[1])
+    columns = [side[places].astype(np.int64) for side in _bigrams(values, words.bounds)]
+    for side, numbers in zip(sides, _bigrams(np.arange(len(values)), words.bounds)):
+        spelled = words.lowered.take(pa.array(numbers[places], mask=~side[places]))
+        columns.append(spelled.cast(pa.binary()))
+    names = ["first", "second", "first_word", "second_word"]
+    return places, pa.StructArray.from_arrays(columns, names)
+
+
+def _settled(pending: DataFrame, values: DataFrame) -> DataFrame:
+    """Stored pending bigrams, in which the words of a table of words and values have their own."""
+    found = pending
+    for side in "first", "second":
+        word = f"{side}_word"
+        found = attach(found, values.toDF(word, "own"), [word], skewed_like=pending)
+        found = found.withColumn(side, F.coalesce("own", side)).drop(word, "own")
+    return found
+
+
+def _pending_steps(scored: DataFrame, model: ClassModel) -> DataFrame:
+    """The ``row`` of each pending bigram, and what it adds to the ``score``."""
+    unheld = _word_units(model.word_classes, model.lexicon.clustered).select("word", "class")
+    bigrams = _settled(scored.select("row", F.inline("pending")), unheld)
+    first, second = np.indices(model.bigrams.shape).reshape(2, -1)
+    factors = pa.table({"first": first, "second": second, "score": model.log_factors().ravel()})
+    factors = F.broadcast(scored.sparkSession.createDataFrame(factors))
+    return bigrams.join(factors, ["first", "second"]).select("row", "score")
+
+
+def _unit_bigrams(
+    texts: DataFrame, units: DataFrame, lexicon: Lexicon, layout: Layout
+) -> DataFrame:
+    """All bigrams of units in the texts, as rows of ``COUNTS_SCHEMA``."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+        return map(Words.of, slices(batch["text"] for batch in batches))
+
+    def certain(words: Words) -> tuple[np.ndarray, ...]:
+        _, own, is_pending = lexicon.look_up(words)
+        kept = ~np.logical_or(*_bigrams(is_pending, words.bounds))
+        return tuple(side[kept] for side in _bigrams(own, words.bounds))
+
+    def pending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in split(batches):
+            _, rows = _pending_bigrams(words, *lexicon.look_up(words)[1:])
+            yield pa.RecordBatch.from_struct_array(rows)
+
+    def count_certain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return counted(map(certain, split(batches)), layout)
+
+    def count_settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sides = ((batch["first"].to_numpy(), batch["second"].to_numpy()) for batch in batches)
+        return counted(sides, layout)
+
+    counts = texts.mapInArrow(count_certain, COUNTS_SCHEMA)
+    if lexicon.marks is None:
+        return counts
+    others = materialize(texts.mapInArrow(pending, PENDING_SCHEMA), "pending-bigrams")
+    others = _settled(others, _word_units(units, lexicon.clustered).select("word", "unit"))
+    return counts.unionByName(others.mapInArrow(count_settled, COUNTS_SCHEMA))
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(held: list[pa.StructArray]) -> pa.RecordBatch:
         words, counts = pa.concat_arrays(held).flatten()
@@ -215,8 +307,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield summed(held)
 
 
-def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
-    size = max(settings.held_words, settings.clustered_words)
+def _lexicon(vocabulary: DataFrame, units: DataFrame, settings: ClassSettings) -> Lexicon:
+    size = settings.held_words
     short = vocabulary.where(F.length("word") <= MAX_HELD_WORD_BYTES).select("word", "count")
     # N tokens have fewer than sqrt(2 N) different counts. They give the count of the last word
     # held, so that of the rarer ones no task has to offer its best.
@@ -227,17 +319,43 @@ def _lexicon(vocabulary: DataFrame, settings: ClassSettings) -> Lexicon:
     top = short.where(F.col("count") >= least).orderBy(F.desc("count"), "word")
     top = top.limit(size).toArrow()
     words, counts = top["word"].combine_chunks().cast(pa.large_binary()), top["count"].to_numpy()
-    clustered = int((counts[: settings.clustered_words] >= settings.min_count).sum())
-    return Lexicon(words, counts, clustered)
-
-
-def _unit_sizes(vocabulary: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """The words and the distinct words of each unit."""
-    endings = vocabulary.groupBy("unit").agg(F.sum("count"), F.count("*")).toArrow()
-    sizes = np.zeros((2, FIRST_WORD_UNIT + lexicon.clustered), np.int64)
-    sizes[:, endings[0].to_numpy()] = endings[1].to_numpy(), endings[2].to_numpy()
-    own_endings = ending_units(lexicon.words[: lexicon.clustered])
-    for size, own in zip(sizes, (lexicon.counts[: lexicon.clustered], 1)):
-        size[FIRST_WORD_UNIT:] = own
-        np.subtract.at(size, own_endings, own)
-    return sizes[0], sizes[1]
+    clustered = int((counts >= settings.min_count).sum())
+    return Lexicon(words, counts, clustered, _marks(_word_units(units, clustered)))
+
+
+def _marks(words: DataFrame) -> np.ndarray | None:
+    bits = words.selectExpr(f"int(crc32(word) % {MARK_BITS}) AS bit")
+    found = bits.groupBy(F.expr("bit div 64")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))"))
+    places, values = found.toArrow().columns
+    marks = np.zeros(MARK_BITS // 64, np.int64)
+    marks[places.to_numpy()] = values.to_numpy()
+    return marks if len(places) else None
+
+
+def _units(vocabulary: DataFrame, settings: ClassSettings) -> DataFrame:
+    """Every ``unit`` with its ``count``, its distinct words (``types``) and a starting ``class``.
+
+    The ``word`` of the boundary and the endings is empty. Words are numbered in the order of the
+    lexicon, and those too long for it come last. Classes are dealt in turn by falling count.
+    """
+    spark, is_unit = vocabulary.sparkSession, F.col("count") >= settings.min_count
+    words = vocabulary.withColumn("types", F.lit(1))
+    shared = spark.range(FIRST_WORD_UNIT).selectExpr("id AS unit", "0 AS count", "0 AS types")
+    shared = shared.unionByName(words.where(~is_unit).drop("word")).groupBy("unit")
+    shared = shared.agg(*expressions(word="X''", count="sum(count)", types="sum(types)"))
+    units = materialize(shared.unionByName(words.where(is_unit)), "unit-sizes")
+    order = [f"length(word) > {MAX_HELD_WORD_BYTES}", "-count", "word", "unit"]
+    amounts = {"turn": f"unit != {BOUNDARY}", "word_no": "length(word) > 0"}
+    numbered = running_sums(with_slices(units, [], order), [], order, amounts).selectExpr(
+        "word",
+        "count",
+        "types",
+        f"if(length(word) > 0, {FIRST_WORD_UNIT} + word_no - 1, unit) AS unit",
+        f"int(if(unit = {BOUNDARY}, 0, 1 + (turn - 1) % {settings.classes - 1})) AS class",
+    )
+    return materialize(numbered, "units")
+
+
+def _word_units(units: DataFrame, skipped: int = 0) -> DataFrame:
+    """The units that are words, without the first ``skipped`` of them."""
+    return units.where(F.col("unit") >= FIRST_WORD_UNIT + skipped)

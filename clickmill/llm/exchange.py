@@ -4,60 +4,114 @@ A unit moves to the class that most raises the likelihood of the class bigram mo
 and Brants (2008), tasks move their own units side by side while the others stand still. Since they
 cannot see each other's moves, ever fewer units may move in a sweep. The class bigrams are then
 counted again, and the sweep is kept only if the likelihood really rose.
+
+Bigrams and classes are tables with one row per shard, and there are more shards for more data. The
+classes are sent to all tasks only if they measure small; otherwise each shard joins those it needs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from clickmill.operators.joins import fits_broadcast
 from clickmill.sources.workspace import materialize
 
-# A shard holds the bigrams of the units with one remainder, so frequent units are spread evenly.
-SHARDS = 256
-# A pair is first * units + second in 32 bits, and a row's counts have as few bytes as they need.
-MAX_UNITS = 2**16
+MIN_SHARDS = 256
+UNITS_PER_SHARD = 4096
+BIGRAMS_PER_SHARD = 1_000_000
+# A row's pairs and counts have as few bytes as they need.
 COUNTS_SCHEMA = "shard int, pairs binary, counts binary"
 # A task sums so many bigrams in memory before it hands them on.
 HELD_BIGRAMS = 2_000_000
 
 
+class Layout(NamedTuple):
+    """A shard holds the units with one remainder, so frequent units are spread evenly.
+
+    A pair in a shard is the place of its first unit there, times ``units``, plus its second unit.
+    """
+
+    units: int
+    shards: int
+
+    @classmethod
+    def of(cls, units: int, bigrams: int) -> Layout:
+        """Enough shards to keep each of them small."""
+        needed = math.ceil(max(units / UNITS_PER_SHARD, bigrams / BIGRAMS_PER_SHARD))
+        return cls(units, max(MIN_SHARDS, needed))
+
+    @property
+    def span(self) -> int:
+        """The number of pairs that are possible in a shard."""
+        return math.ceil(self.units / self.shards) * self.units
+
+    def codes(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The shard of each bigram, times ``span``, plus its pair."""
+        places, shards = np.divmod(first.astype(np.int64), self.shards)
+        return shards * self.span + places * self.units + second
+
+
+class _Shard(NamedTuple):
+    """The classes of a shard's units, their neighbours by class and their loops."""
+
+    number: int
+    classes: np.ndarray
+    after: np.ndarray
+    before: np.ndarray
+    loops: np.ndarray
+
+
+# Passes the shards of each task through a function, whose batches have the given schema.
+_ShardMap = Callable[[Callable[[Iterator[_Shard]], Iterator[pa.RecordBatch]], str], DataFrame]
+
+
 def counted(
-    bigrams: Iterable[tuple[np.ndarray, np.ndarray]], units: int
+    bigrams: Iterable[tuple[np.ndarray, np.ndarray]], layout: Layout
 ) -> Iterator[pa.RecordBatch]:
     """Sum batches of first and second units into rows of ``COUNTS_SCHEMA``."""
+
+    def summed() -> pa.RecordBatch:
+        codes = np.concatenate(held)
+        held.clear()
+        return _sharded(*np.unique(codes, return_counts=True), layout)
+
     held = []
     for first, second in bigrams:
-        held.append(first.astype(np.uint32) * units + second.astype(np.uint32))
+        held.append(layout.codes(first, second))
         if sum(map(len, held)) >= HELD_BIGRAMS:
-            yield _sharded(*np.unique(np.concatenate(held), return_counts=True), units)
-            held = []
+            yield summed()
     if held:
-        yield _sharded(*np.unique(np.concatenate(held), return_counts=True), units)
+        yield summed()
 
 
 def cluster(
-    counts: DataFrame, start: np.ndarray, classes: int, sweeps: int
-) -> tuple[np.ndarray, np.ndarray]:
+    counts: DataFrame, start: DataFrame, layout: Layout, classes: int, sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
     """The class of every unit, and the bigram counts of the classes, after exchange from ``start``.
 
-    Class 0 is closed: its units stay, and no other joins them.
+    Both tables of classes have a ``class`` for each ``unit`` from 0. Class 0 is closed: its units
+    stay, and no other joins them.
     """
-    if len(start) > MAX_UNITS:
-        raise ValueError(f"at most {MAX_UNITS} units can be clustered")
-    contexts = _contexts(counts, len(start))
-    assigned, bigrams = start, _class_bigrams(contexts, start, classes)
-    random = np.random.default_rng(0)
+    contexts = _contexts(counts, layout)
+    by_shard = start.groupBy(F.expr(f"int(unit % {layout.shards})").alias("shard"))
+    assigned = materialize(by_shard.agg(_in_unit_order()["class"].alias("classes")), "classes")
+    under = _with_sent_classes if fits_broadcast(assigned) else _with_joined_classes
+    shards = under(contexts, assigned, layout, classes)
+    bigrams = _class_bigrams(shards, classes)
     for done in range(sweeps if bigrams.any() else 0):
-        movable = (assigned > 0) & (random.random(len(start)) < 2 / (2 + done))
-        proposed = _moved(contexts, assigned, bigrams, movable)
-        recounted = _class_bigrams(contexts, proposed, classes)
+        proposed = _moved(shards, layout, bigrams, done)
+        proposed_shards = under(contexts, proposed, layout, classes)
+        recounted = _class_bigrams(proposed_shards, classes)
         if log_likelihood(recounted) > log_likelihood(bigrams):
-            assigned, bigrams = proposed, recounted
-    return assigned, bigrams
+            assigned, shards, bigrams = proposed, proposed_shards, recounted
+    return _by_unit(assigned, layout), bigrams
 
 
 def log_likelihood(bigrams: np.ndarray) -> float:
@@ -87,26 +141,45 @@ def _xlogx(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _sharded(pairs: np.ndarray, counts: np.ndarray, units: int) -> pa.RecordBatch:
-    shards = (pairs // units % SHARDS).astype(np.int16)
-    order = np.argsort(shards, kind="stable")
-    numbers, firsts = np.unique(shards[order], return_index=True)
-    return _packed(numbers, [(pairs[part], counts[part]) for part in np.split(order, firsts)[1:]])
+def _sharded(codes: np.ndarray, counts: np.ndarray, layout: Layout) -> pa.RecordBatch:
+    """Ascending codes and their counts as one row for each shard that has any."""
+    span = layout.span
+    bounds = np.searchsorted(codes, np.fromiter(range(0, layout.shards * span + 1, span), np.int64))
+    shards = np.flatnonzero(np.diff(bounds))
+    parts = map(slice, bounds[shards], bounds[shards + 1])
+    return _packed(shards, ((codes[part] % span, counts[part]) for part in parts), layout)
 
 
-def _packed(shards: Sequence[int], parts: Sequence[tuple]) -> pa.RecordBatch:
-    pairs = [own.tobytes() for own, _ in parts]
-    counts = [own.astype(np.min_scalar_type(int(own.max()))).tobytes() for _, own in parts]
+def _packed(shards: Sequence[int], parts: Iterable[tuple], layout: Layout) -> pa.RecordBatch:
+    pairs, counts = [], []
+    for own, amounts in parts:
+        pairs.append(own.astype(np.min_scalar_type(layout.span)).tobytes())
+        counts.append(amounts.astype(np.min_scalar_type(int(amounts.max()))).tobytes())
     schema = pa.schema({"shard": pa.int32(), "pairs": pa.binary(), "counts": pa.binary()})
     return pa.record_batch([shards, pairs, counts], schema)
 
 
-def _unpacked(pairs: pa.Scalar, counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    codes, amounts = np.frombuffer(pairs.as_buffer(), np.uint32), counts.as_buffer()
+def _unpacked(pairs: pa.Scalar, counts: pa.Scalar, layout: Layout) -> tuple[np.ndarray, np.ndarray]:
+    if not pairs.is_valid:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    codes = np.frombuffer(pairs.as_buffer(), np.min_scalar_type(layout.span))
+    amounts = counts.as_buffer()
     return codes, np.frombuffer(amounts, f"u{len(amounts) // len(codes)}")
 
 
-def _contexts(counts: DataFrame, units: int) -> DataFrame:
+def _split(pairs: pa.Scalar, counts: pa.Scalar, layout: Layout) -> tuple[np.ndarray, ...]:
+    """For each bigram of a row: the place of its first unit, its second unit and its count."""
+    codes, amounts = _unpacked(pairs, counts, layout)
+    places = codes // layout.units
+    return places.astype(np.int64), (codes - places * layout.units).astype(np.int64), amounts
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, ...]]:
+    for batch in batches:
+        yield from zip(*batch.columns)
+
+
+def _contexts(counts: DataFrame, layout: Layout) -> DataFrame:
     """One row per shard: the bigrams that its units begin, and reversed, those that they end."""
 
     def add_up(
@@ -114,82 +187,133 @@ def _contexts(counts: DataFrame, units: int) -> DataFrame:
     ) -> Iterator[pa.RecordBatch]:
         summed = []
         for batch in batches:
-            parts = [*summed, *map(_unpacked, batch["pairs"], batch["counts"])]
-            pairs, amounts = map(np.concatenate, zip(*parts))
+            parts = (_unpacked(*row, layout) for row in zip(batch["pairs"], batch["counts"]))
+            pairs, amounts = map(np.concatenate, zip(*summed, *parts))
             pairs, positions = np.unique(pairs, return_inverse=True)
             summed = [(pairs, np.bincount(positions, amounts))]
-        yield _packed([key[0].as_py()], summed)
+        yield _packed([key[0].as_py()], summed, layout)
 
     def reverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pairs, amounts in map(_unpacked, batch["pairs"], batch["counts"]):
-                yield _sharded(pairs % units * units + pairs // units, amounts, units)
+        for shard, *buffers in _rows(batches):
+            places, second, amounts = _split(*buffers, layout)
+            codes = layout.codes(second, places * layout.shards + shard.as_py())
+            order = np.argsort(codes)
+            yield _sharded(codes[order], amounts[order], layout)
 
     begun = materialize(counts.groupBy("shard").applyInArrow(add_up, COUNTS_SCHEMA), "bigrams")
     ended = begun.mapInArrow(reverse, COUNTS_SCHEMA)
     ended = ended.groupBy("shard").applyInArrow(add_up, COUNTS_SCHEMA)
     ended = ended.toDF("shard", "reversed_pairs", "reversed_counts")
-    return materialize(begun.join(ended.hint("merge"), "shard"), "contexts")
+    contexts = counts.sparkSession.range(layout.shards).selectExpr("int(id) AS shard")
+    for side in begun, ended:
+        contexts = contexts.join(side.hint("merge"), "shard", "left")
+    return materialize(contexts, "contexts")
 
 
-def _from_shards(
-    contexts: DataFrame, assigned: np.ndarray, classes: int, work: Callable[..., np.ndarray]
-) -> dict[int, np.ndarray]:
-    """Call ``work`` with each shard's units, their neighbours by class and their loops."""
-    units = len(assigned)
+def _in_unit_order() -> Column:
+    return F.sort_array(F.collect_list(F.struct("unit", "class")))
 
-    def by_class(buffers: Sequence[pa.Scalar], height: int) -> tuple[np.ndarray, np.ndarray]:
-        pairs, counts = _unpacked(*buffers)
-        own, neighbours = np.divmod(pairs, units)
-        columns = np.where(own == neighbours, classes, assigned[neighbours])
-        cells, size = own // SHARDS * (classes + 1) + columns, height * (classes + 1)
-        sums = np.bincount(cells, counts, size).reshape(height, -1)
-        return sums[:, :-1], sums[:, -1]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = []
-            for shard, *buffers in zip(*batch.columns):
-                own = np.arange(shard.as_py(), units, SHARDS)
-                after, loops = by_class(buffers[:2], len(own))
-                before, _ = by_class(buffers[2:], len(own))
-                results.append(work(own, after, before, loops).astype(float).tobytes())
-            yield pa.record_batch({"shard": batch["shard"], "result": results})
+def _by_unit(assigned: DataFrame, layout: Layout) -> DataFrame:
+    places = assigned.selectExpr("shard", "posexplode(classes) AS (place, class)")
+    return places.selectExpr(f"bigint(place) * {layout.shards} + shard AS unit", "class")
+
+
+def _shard(
+    context: Sequence[pa.Scalar], class_of: Callable, layout: Layout, classes: int
+) -> _Shard:
+    number = context[0].as_py()
+    own = np.arange(number, layout.units, layout.shards)
+
+    def by_class(pairs: pa.Scalar, counts: pa.Scalar) -> np.ndarray:
+        places, neighbours, amounts = _split(pairs, counts, layout)
+        columns = np.where(own[places] == neighbours, classes, class_of(neighbours))
+        sums = np.bincount(places * (classes + 1) + columns, amounts, len(own) * (classes + 1))
+        return sums.reshape(len(own), classes + 1)
+
+    after, before = by_class(*context[1:3]), by_class(*context[3:])
+    return _Shard(number, class_of(own), after[:, :-1], before[:, :-1], after[:, -1])
+
+
+def _with_sent_classes(
+    contexts: DataFrame, assigned: DataFrame, layout: Layout, classes: int
+) -> _ShardMap:
+    """The shards, in tasks that hold the classes of all units."""
+    held = np.zeros(layout.units, np.min_scalar_type(classes))
+    for shard, own in _rows(assigned.toArrow().to_batches()):
+        held[shard.as_py() :: layout.shards] = own.values
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+        return (_shard(context, held.take, layout, classes) for context in _rows(batches))
 
-    results = contexts.mapInArrow(run, "shard int, result binary").collect()
-    return {shard: np.frombuffer(result) for shard, result in results}
+    return lambda work, schema: contexts.mapInArrow(lambda batches: work(shards(batches)), schema)
 
 
-def _class_bigrams(contexts: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
-    def count(own: np.ndarray, after: np.ndarray, _: np.ndarray, loops: np.ndarray) -> np.ndarray:
-        bigrams = np.diag(np.bincount(assigned[own], loops, classes))
-        np.add.at(bigrams, assigned[own], after)
-        return bigrams
+def _with_joined_classes(
+    contexts: DataFrame, assigned: DataFrame, layout: Layout, classes: int
+) -> _ShardMap:
+    """The shards, each joined to the classes of just its units and their neighbours."""
 
-    parts = _from_shards(contexts, assigned, classes, count).values()
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, *buffers in _rows(batches):
+            own = np.arange(shard.as_py(), layout.units, layout.shards)
+            neighbours = (_split(*side, layout)[1] for side in (buffers[:2], buffers[2:]))
+            units = np.unique(np.concatenate([own, *neighbours]))
+            yield pa.record_batch({"shard": pa.repeat(shard, len(units)), "unit": units})
+
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+        for *context, known in _rows(batches):
+            units, theirs = (column.to_numpy() for column in known.values.flatten())
+            yield _shard(context, lambda asked: theirs[units.searchsorted(asked)], layout, classes)
+
+    found = contexts.mapInArrow(needed, "shard int, unit bigint")
+    found = found.join(_by_unit(assigned, layout).hint("merge"), "unit")
+    found = found.groupBy("shard").agg(_in_unit_order().alias("known"))
+    joined = contexts.join(materialize(found, "neighbour-classes").hint("merge"), "shard")
+    return lambda work, schema: joined.mapInArrow(lambda batches: work(shards(batches)), schema)
+
+
+def _class_bigrams(map_shards: _ShardMap, classes: int) -> np.ndarray:
+    def count(shards: Iterator[_Shard]) -> Iterator[pa.RecordBatch]:
+        bigrams = np.zeros((classes, classes))
+        for shard in shards:
+            np.add.at(bigrams, (shard.classes, shard.classes), shard.loops)
+            np.add.at(bigrams, shard.classes, shard.after)
+        yield pa.record_batch({"bigrams": [bigrams.tobytes()]})
+
+    parts = (np.frombuffer(part) for (part,) in map_shards(count, "bigrams binary").collect())
     return sum(parts, np.zeros(classes * classes)).reshape(classes, classes)
 
 
 def _moved(
-    contexts: DataFrame, assigned: np.ndarray, class_bigrams: np.ndarray, movable: np.ndarray
-) -> np.ndarray:
-    def move(
-        own: np.ndarray, after: np.ndarray, before: np.ndarray, loops: np.ndarray
-    ) -> np.ndarray:
-        bigrams, chosen = class_bigrams.copy(), assigned[own]
+    map_shards: _ShardMap, layout: Layout, class_bigrams: np.ndarray, done: int
+) -> DataFrame:
+    """The classes of each shard after one more sweep than the ``done`` ones."""
+
+    def move(shard: _Shard) -> pa.RecordBatch:
+        number, classes, after, before, loops = shard
+        bigrams, chosen = class_bigrams.copy(), classes.astype(np.int32)
 
         def add(no: int, sign: int) -> None:
             bigrams[chosen[no]] += sign * after[no]
             bigrams[:, chosen[no]] += sign * before[no]
             bigrams[chosen[no], chosen[no]] += sign * loops[no]
 
-        for no in np.flatnonzero(movable[own] & after.any(axis=1)):
+        drawn = np.fromiter(_draws(number, layout, done), float, len(chosen)) < 2 / (2 + done)
+        for no in np.flatnonzero(drawn & (chosen > 0) & after.any(axis=1)):
             add(no, -1)
             chosen[no] = 1 + gains(bigrams, after[no], before[no], loops[no])[1:].argmax()
             add(no, 1)
-        return chosen
+        return pa.record_batch({"shard": pa.array([number], pa.int32()), "classes": [chosen]})
+
+    moved = map_shards(lambda shards: map(move, shards), "shard int, classes array<int>")
+    return materialize(moved, "classes")
 
-    proposed = assigned.copy()
-    for shard, chosen in _from_shards(contexts, assigned, len(class_bigrams), move).items():
-        proposed[shard::SHARDS] = chosen
-    return proposed
+
+def _draws(shard: int, layout: Layout, done: int) -> Iterator[float]:
+    """A shard's share of one random sequence that has a number for every sweep and unit."""
+    random = np.random.default_rng(0)
+    random.bit_generator.advance(done * layout.units + shard)
+    while True:
+        yield random.random()
+        random.bit_generator.advance(layout.shards - 1)

@@ -7,14 +7,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickmill.llm import exchange
-from clickmill.llm.class_ngrams import ClassSettings, fit_class_model, score_texts
+from clickmill.llm import class_ngrams, exchange
+from clickmill.llm.class_ngrams import ClassSettings, ending_units, fit_class_model, score_texts
 from clickmill.llm.texts import Words
+from clickmill.operators.joins import BROADCAST_LIMIT
 from clickmill.sources.tables import small_table
 from tests.comparison import assert_same_rows, values
 from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns, words_of
 
-SETTINGS = ClassSettings(classes=6, sweeps=6, clustered_words=18, min_count=5, held_words=20)
+SETTINGS = ClassSettings(classes=6, sweeps=6, min_count=5, held_words=20)
 # A made-up grammar: a sentence takes one word of each kind in turn.
 KINDS = [[f"{kind}{no}" for no in range(6)] for kind in ("the", "cat", "runs")]
 END = " "
@@ -34,23 +35,37 @@ def model(spark):
     return fit_class_model(with_clashing_columns(docs), settings=SETTINGS)
 
 
-def classes_of(model, text):
-    words = Words.of(pa.array([text or ""]))
-    return model.classes[model.lexicon.look_up(words)[1]].tolist()
+def classifier(model):
+    """Gives the classes of a text's words: each word's own, or else that of its ending."""
+    own = {bytes(word): its for word, its in model.word_classes.select("word", "class").collect()}
+
+    def classes_of(text):
+        words = Words.of(pa.array([text or ""])).lowered
+        return list(map(own.get, words.to_pylist(), model.classes[ending_units(words)].tolist()))
+
+    return classes_of
+
+
+def assert_same_model(one, other):
+    shared = slice(class_ngrams.FIRST_WORD_UNIT + min(m.lexicon.clustered for m in (one, other)))
+    assert np.array_equal(one.classes[shared], other.classes[shared])
+    assert sorted(one.word_classes.collect()) == sorted(other.word_classes.collect())
+    assert np.array_equal(one.bigrams, other.bigrams)
 
 
 def expected_scores(model, texts):
     """Counts everything again token by token, given only the class of each word."""
+    classes_of = classifier(model)
     counts, steps, sizes, types = Counter(), Counter(), Counter(), Counter()
     for text in TRAINING:
-        classes = [0, *classes_of(model, text), 0]
+        classes = [0, *classes_of(text), 0]
         steps.update(zip(classes, classes[1:]))
         for word, own in zip([*words_of(text), END], classes[1:]):
             types[own] += word not in counts
             counts[word] += 1
             sizes[own] += 1
     for doc_id, text in texts:
-        tokens, classes = [*words_of(text), END], [0, *classes_of(model, text), 0]
+        tokens, classes = [*words_of(text), END], [0, *classes_of(text), 0]
         mass = counts.total() + 0.1 * (len(counts) + 1)
         base = math.fsum(math.log10((counts[token] + 0.1) / mass) for token in tokens)
         score = math.fsum(
@@ -70,7 +85,8 @@ def test_scores_equal_a_count_token_by_token(model, documents):
 
 
 def test_exchange_separates_the_kinds_of_words_so_that_order_matters(model, documents):
-    kinds = [set(classes_of(model, " ".join(kind))) for kind in KINDS]
+    classes_of = classifier(model)
+    kinds = [set(classes_of(" ".join(kind))) for kind in KINDS]
     assert len(set.union(*kinds)) == sum(map(len, kinds))
     unseen = sentences(random.Random(2), 50)
     scored = score_texts(documents([unseen, " ".join(reversed(unseen.split()))]), model)
@@ -83,10 +99,53 @@ def test_exchange_separates_the_kinds_of_words_so_that_order_matters(model, docu
 def test_neither_partitions_nor_the_words_held_by_tasks_change_the_model(model, documents):
     shuffled = documents(TRAINING[::-1]).repartition(5)
     other = fit_class_model(shuffled, settings=replace(SETTINGS, held_words=1000))
-    assert np.array_equal(other.classes, model.classes)
+    assert_same_model(other, model)
     assert_same_rows(*(score_texts(shuffled, each).collect() for each in (model, other)))
 
 
+def test_every_frequent_word_is_placed_by_its_own_neighbours(documents):
+    # Made-up words with one ending: more than 16 bits can number, and two too long to be held.
+    words = [f"{no}-word" for no in (*range(70_000), "x" * 99, "y" * 99)]
+    frames = "a {} b", "c {} d"
+    fluent = [frames[no % 2].format(word) for no, word in enumerate(words)]
+    training = [" ".join(fluent[no::99]) for no in range(99)] * 2
+    settings = ClassSettings(classes=12, min_count=2, held_words=30_000)
+    fitted = fit_class_model(documents(training), settings=settings)
+
+    # Equally frequent words that had to share a class would score alike in one frame.
+    scored = score_texts(documents(map(frames[0].format, words)), fitted)
+    scores = values(scored, "score", "doc_id")
+    assert min(scores[::2]) > max(scores[1::2]) + 1
+    assert fitted.word_classes.select("unit").distinct().count() == len([*words, *"abcd"])
+    assert fitted.tokens == 2 * 3 * len(words) + len(training)
+
+
+def test_joining_all_words_and_classes_gives_the_same_model(model, documents, configure):
+    configure(BROADCAST_LIMIT, 0)
+    other = fit_class_model(documents(TRAINING), settings=replace(SETTINGS, held_words=0))
+    assert_same_model(other, model)
+    found = score_texts(documents(TRAINING), other).collect()
+    assert_same_rows(found, expected_scores(model, enumerate(TRAINING)))
+
+
+def test_rare_and_unknown_words_that_are_joined_in_vain_keep_their_endings(model, documents):
+    lexicon = replace(model.lexicon, marks=np.full(class_ngrams.MARK_BITS // 64, -1))
+    rows = list(enumerate([*TRAINING, "unseen the0 never seen"]))
+    found = score_texts(documents(rows), replace(model, lexicon=lexicon))
+    assert_same_rows(found.collect(), expected_scores(model, rows))
+
+
+def test_shards_multiply_and_pairs_widen_with_the_units():
+    layout = exchange.Layout.of(units=50_000_000, bigrams=10**9)
+    assert layout.units / layout.shards <= exchange.UNITS_PER_SHARD and layout.span > 2**32
+    last = np.full(3, layout.units - 1, np.int32)
+    (batch,) = exchange.counted([(last, last - 1)], layout)
+    (row,) = batch.to_pylist()
+    place, second = divmod(np.frombuffer(row["pairs"], np.uint64).item(), layout.units)
+    assert (place * layout.shards + row["shard"], second) == (last[0], last[0] - 1)
+    assert list(row["counts"]) == [3]
+
+
 def test_the_gain_of_a_move_is_the_change_of_the_likelihood():
     draw = np.random.default_rng(0)
     bigrams, (after, before) = draw.integers(9, size=(5, 5)), draw.integers(3, size=(2, 5))
