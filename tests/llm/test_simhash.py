@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from clickmill.llm import simhash
+from clickmill.operators import joins
 from clickmill.operators.joins import BROADCAST_LIMIT
 from tests.llm.corpora import ODD_TEXTS, components, prose, with_clashing_columns, words_of
 
@@ -82,3 +83,27 @@ def test_a_null_key_links_but_names_no_component(documents):
 
 def test_an_empty_table_has_no_duplicates(documents):
     assert simhash.drop_near_duplicates(documents([])).collect() == []
+
+
+@pytest.fixture
+def broadcast_rows(monkeypatch):
+    """The number of rows of every table that is marked for a broadcast."""
+    sizes, broadcast = [], joins.F.broadcast
+
+    def counted(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(joins.F, "broadcast", counted)
+    return sizes
+
+
+@pytest.fixture
+def many_pairs(spark):
+    return spark.range(200_000).selectExpr("id AS doc_id", "string(id div 2) AS text")
+
+
+def test_the_classes_of_many_documents_are_not_broadcast(many_pairs, broadcast_rows):
+    found = simhash.near_duplicates(many_pairs)
+    assert found.where("component_id = doc_id - doc_id % 2").count() == 200_000
+    assert max(broadcast_rows) < 20_000
