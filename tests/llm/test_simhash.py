@@ -107,3 +107,9 @@ def test_the_classes_of_many_documents_are_not_broadcast(many_pairs, broadcast_r
     found = simhash.near_duplicates(many_pairs)
     assert found.where("component_id = doc_id - doc_id % 2").count() == 200_000
     assert max(broadcast_rows) < 20_000
+
+
+def test_a_long_list_of_copies_is_dropped_without_a_broadcast(many_pairs, broadcast_rows):
+    kept = simhash.drop_near_duplicates(many_pairs)
+    assert kept.selectExpr("count(*)", "max(doc_id % 2)").first() == (100_000, 0)
+    assert max(broadcast_rows) < 20_000
