@@ -222,3 +222,20 @@ def test_linear_weights_converge_with_hot_and_rare_tokens(table, configure):
     objective, minimum = brute_force.logistic_objective(features, labels, (0.25, 0.75), 0.05)
     reached = objective(np.array([found[name] for name in columns]))
     assert fit.objectives[-1] == pytest.approx(reached) and reached <= 1.001 * minimum
+
+
+def test_the_weight_table_is_read_once_for_many_periods(spark, log, tmp_path, monkeypatch):
+    recipe = replace(RECIPE, settings=replace(SETTINGS, epochs=1, sync_steps=5))
+    # A period has 480 rows, so these tokens come back after skipping one or two periods.
+    rows = log.withColumn("noise", (log.row_id % 1500).cast("string"))
+    reads, weights = [], TrainingRun.weights
+    monkeypatch.setattr(TrainingRun, "weights", lambda *args: reads.append(1) or weights(*args))
+
+    def trained(name):
+        run = start_training(Store(spark, str(tmp_path / name)), rows, recipe, ["row_id"]).train()
+        return sorted(training.latest_weights(weights(run, [0])).collect()), run.layers([0])
+
+    handed_on = trained("one-span")
+    assert len(reads) == 1
+    monkeypatch.setattr(training, "PERIODS_PER_SPAN", 1)
+    assert trained("five-spans") == handed_on and len(reads) == 1 + 5
