@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark import SparkContext
 
-from clickmill.models import training
+from clickmill.models import logistic, training
 from clickmill.models.export import token_weights
 from clickmill.models.linear import LinearProblem
 from clickmill.models.quasi_newton import NotConverged
@@ -239,3 +239,16 @@ def test_the_weight_table_is_read_once_for_many_periods(spark, log, tmp_path, mo
     assert len(reads) == 1
     monkeypatch.setattr(training, "PERIODS_PER_SPAN", 1)
     assert trained("five-spans") == handed_on and len(reads) == 1 + 5
+
+
+def test_a_logistic_fit_takes_few_tasks_for_few_rows(log, monkeypatch):
+    tasks, fit = [], logistic.LogisticRegression.fit
+
+    def counted(learner, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(learner, rows)
+
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", counted)
+    indicators = logistic.hashed_indicators(log.where(HELD_OUT), SPEC.categories, 64, ["label"])
+    logistic.fit_logistic(indicators.repartition(30), 30)
+    assert tasks == [1]
