@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from clickmill.functions.sql import expressions, literal, quote, quote_all, with_expressions
+from clickmill.operators import block_lookup
 from clickmill.sources.workspace import materialize
 
 BROADCAST_LIMIT = "spark.clickmill.broadcastBytes"
@@ -92,7 +93,7 @@ def probably_among(table: DataFrame, hashes: DataFrame, name: str) -> DataFrame:
 class Dictionary:
     """A stored table with one ``value`` per ``field`` and ``token``, for use on wide rows.
 
-    If the entries have a ``row_count``, it tells the hot tokens and saves sampling the rows.
+    If the entries have a ``row_count``, it tells the hot tokens and saves storing the rows.
     """
 
     def __init__(self, entries: DataFrame) -> None:
@@ -142,7 +143,11 @@ class Dictionary:
     def through_shuffle(
         self, rows: DataFrame, fields: Sequence[str], key: Sequence[str]
     ) -> DataFrame:
-        """Look up fields of any size, with one scan of ``rows`` for them and one for the rest."""
+        """Look up fields of any size.
+
+        With counts, ``rows`` is scanned once for these fields and once for the rest. Without them,
+        it is stored in blocks; see :mod:`clickmill.operators.block_lookup`.
+        """
         if not fields:
             return rows
         token = ["_field_no", "_token"]
@@ -158,15 +163,16 @@ class Dictionary:
 
         entries = numbered(self.entries, "value AS _value")
         if self._counted is None:
-            share = min(1.0, HOT_KEY_SAMPLE / max(rows.count() * len(fields), 1))
-            hits = tokens(rows.sample(share, seed=0)).groupBy(token).count()
-            if share == 1:
+            blocks = block_lookup.store_blocks(rows, fields)
+            asked = block_lookup.asked_tokens(blocks)
+            if (blocks.selectExpr("sum(token_count)").first()[0] or 0) <= HOT_KEY_SAMPLE:
                 # So few rows, such as a stream's batch, are no reason to shuffle all entries.
-                entries = entries_for(hits.select(token), entries)
-        else:
-            counts = numbered(self._counted, "row_count")
-            share = F.col("row_count") / counts.agg(F.sum("row_count")).scalar()
-            hits = counts.withColumn("count", share * HOT_KEY_SAMPLE)
+                entries = entries_for(asked.select(token), entries)
+            served = asked.join(entries.hint("merge"), token)
+            return block_lookup.with_values(blocks, served, rows.schema, fields)
+        counts = numbered(self._counted, "row_count")
+        share = F.col("row_count") / counts.agg(F.sum("row_count")).scalar()
+        hits = counts.withColumn("count", share * HOT_KEY_SAMPLE)
         hot = hits.where(f"count >= {HOT_KEY_HITS}").select(token)
         hot = F.broadcast(rows.sparkSession.createDataFrame(hot.toArrow()))
         hot = hot.join(entries.join(hot, token, "semi"), token, "left")

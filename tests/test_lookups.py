@@ -4,7 +4,7 @@ import pytest
 
 from clickmill.models.scoring import Scorer
 from clickmill.models.stored import ClickModel
-from clickmill.operators import encoding, vocabulary
+from clickmill.operators import block_lookup, encoding, vocabulary
 from clickmill.operators.joins import BROADCAST_LIMIT, Dictionary, attach, fits_broadcast
 from clickmill.presets import DISPLAY
 from clickmill.queries import search_ads
@@ -105,3 +105,23 @@ def test_a_dense_vector_holds_the_numbers_and_then_a_block_by_frequency(table):
     sparse = encoding.assemble(encoding.with_slots(rows, index, layout, "row_id"), layout)
     dense = values(encoding.densify(sparse, layout), "features")
     assert dense == [[2.5, 0, 0, 1], [0, 0, 1, 0], [0, 1, 0, 0], [-1, 1, 0, 0]]
+
+
+def test_a_large_dictionary_reads_its_rows_once_and_asks_once_per_token(spark, table, configure):
+    configure(BROADCAST_LIMIT, 0)
+    seen = spark.sparkContext.accumulator(0)
+
+    def tally(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 9000, 1, 2).selectExpr("id", "string(nullif(id % 4, 3)) AS a")
+    entries = [("a", "0", [0.5]), ("a", "1", [])]
+    dictionary = Dictionary(table(entries, "field string, token string, value array<float>"))
+    found = dictionary.look_up(rows.mapInArrow(tally, rows.schema), ["a"], ["id"])
+    assert sorted(found.collect()) == [(no, [[0.5], [], None, None][no % 4]) for no in range(9000)]
+    assert seen.value == 9000
+    assert block_lookup.asked_tokens(block_lookup.store_blocks(rows, ["a"])).count() == 2 * 3
+    assert dictionary.look_up(rows.where("id < 0"), ["a"], ["id"]).collect() == []
+    assert dictionary.look_up(rows.where("id = 3"), ["a"], ["id"]).collect() == [(3, None)]
