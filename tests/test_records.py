@@ -1,5 +1,7 @@
 """Record files byte by byte. All damage in here is made up for the tests."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from pyspark import TaskContext
 
 from clickmill.sources import records
 from clickmill.sources.files import FILE, write_files
-from clickmill.sources.records import framing
+from clickmill.sources.records import framing, reader
 from clickmill.sources.records.decoder import Examples
 from clickmill.sources.records.encoder import encode
 from clickmill.spec import RecordField
@@ -149,3 +151,36 @@ def test_many_tasks_share_a_large_file_even_if_payloads_look_like_frames(spark,
     assert sum(row.id == row.record_no for row in shared) == 40 + 39 + 20
     faults = [row[:3] for row in shared if row.fault]
     assert faults == [("bad", 21, "bad_payload"), ("cut", 40, "truncated")]
+
+
+def stretches_of(contents):
+    rows = [
+        {"path": str(no), "before": 0, "status": "ok", "content": content}
+        for no, content in enumerate(contents)
+    ]
+    return [pa.RecordBatch.from_pylist(rows)]
+
+
+def test_checking_a_long_file_takes_less_memory_than_the_file():
+    content = frame(bytes(1000)) * 64_000
+    batches = stretches_of([content])
+    tracemalloc.start()
+    count = sum(len(payloads) for _, payloads, _ in reader._unframed(batches))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 64_000 and peak < len(content) / 2
+
+
+@pytest.mark.parametrize("at_once", [1, 16, 50, 333, 5000])
+def test_parts_of_any_size_give_the_same_records_and_faults(monkeypatch, at_once):
+    monkeypatch.setattr(reader, "BYTES_AT_ONCE", at_once)
+    sound = b"".join(frame(bytes([no]) * no**2) for no in range(12))
+    contents = [b"", sound, sound[:-3], sound[:17], sound + b"!"]
+    contents += [sound[:at] + b"!" + sound[at + 1 :] for at in (33, 40, 300, 650)]
+    payloads, faults = [], []
+    for part, own, walks in reader._unframed(stretches_of(contents)):
+        payloads += own.to_pylist()
+        faults += [tuple(fault.values()) for fault in reader._damage(part, walks)]
+    whole, walks = framing.unframe(contents)
+    ends = [(str(no), walk.records + 1, walk.status) for no, walk in enumerate(walks)]
+    assert payloads == whole.to_pylist() and faults == [end for end in ends if end[2] != "ok"]
