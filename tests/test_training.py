@@ -252,3 +252,17 @@ def test_a_logistic_fit_takes_few_tasks_for_few_rows(log, monkeypatch):
     indicators = logistic.hashed_indicators(log.where(HELD_OUT), SPEC.categories, 64, ["label"])
     logistic.fit_logistic(indicators.repartition(30), 30)
     assert tasks == [1]
+
+
+def test_a_long_span_keeps_only_its_last_few_outcomes_on_disk(store, log, monkeypatch):
+    kept, checkpoint = [], TrainingRun._checkpoint
+
+    def counted(run, outcome, *args):
+        span = Path(outcome.inputFiles()[0].removeprefix("file://")).parents[1]
+        kept.append(sum(own.name not in ("rows", "routes") for own in span.iterdir()))
+        checkpoint(run, outcome, *args)
+
+    monkeypatch.setattr(TrainingRun, "_checkpoint", counted)
+    recipe = replace(RECIPE, settings=replace(SETTINGS, epochs=1, sync_steps=4))
+    start_training(store, log, recipe, ["row_id"]).train()
+    assert len(kept) == 7 and max(kept) <= training.PENDING_CHECKPOINTS + 1
