@@ -266,3 +266,12 @@ def test_a_long_span_keeps_only_its_last_few_outcomes_on_disk(store, log, monkey
     recipe = replace(RECIPE, settings=replace(SETTINGS, epochs=1, sync_steps=4))
     start_training(store, log, recipe, ["row_id"]).train()
     assert len(kept) == 7 and max(kept) <= training.PENDING_CHECKPOINTS + 1
+
+
+def test_merging_wide_states_shuffles_only_repeated_slots(table, monkeypatch):
+    rows = [(0, slot, b"old", 1) for slot in range(-2, 50)] + [(0, 7, b"new", 2), (0, 99, None, 0)]
+    weights = table(rows, "fold int, slot bigint, state binary, step bigint")
+    sizes, latest = [], training.latest_weights
+    monkeypatch.setattr(training, "latest_weights", lambda w: sizes.append(w.count()) or latest(w))
+    merged = set(map(tuple, training._latest_in_place(weights).collect()))
+    assert merged == set(rows) - {(0, 7, b"old", 1)} and sizes == [2]
