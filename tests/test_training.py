@@ -275,3 +275,14 @@ def test_merging_wide_states_shuffles_only_repeated_slots(table, monkeypatch):
     monkeypatch.setattr(training, "latest_weights", lambda w: sizes.append(w.count()) or latest(w))
     merged = set(map(tuple, training._latest_in_place(weights).collect()))
     assert merged == set(rows) - {(0, 7, b"old", 1)} and sizes == [2]
+
+
+def test_the_history_of_a_period_takes_one_job(spark, table):
+    rows = [("scores", 0, [1, 2], [no % 2] * 2, [0.5, 0.5]) for no in range(4)]
+    schema = "kind string, fold int, steps array<bigint>, labels array<int>, scores array<double>"
+    outcome, context = materialize(table(rows, schema), "test"), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "history")
+    history, failed = training._step_metrics(outcome, SETTINGS, 1)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert history == [(0, step, 4, 0.02, pytest.approx(np.log(2) / 2), 1.0) for step in (1, 2)]
+    assert not failed and len(context.statusTracker().getJobIdsForGroup("history")) == 1
