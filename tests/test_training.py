@@ -286,3 +286,7 @@ def test_the_history_of_a_period_takes_one_job(spark, table):
     context.setLocalProperty("spark.jobGroup.id", None)
     assert history == [(0, step, 4, 0.02, pytest.approx(np.log(2) / 2), 1.0) for step in (1, 2)]
     assert not failed and len(context.statusTracker().getJobIdsForGroup("history")) == 1
+
+
+def test_a_short_period_is_checkpointed_in_one_file(finished):
+    assert len(finished.weights([0]).inputFiles()) == 4
