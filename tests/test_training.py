@@ -290,3 +290,10 @@ def test_the_history_of_a_period_takes_one_job(spark, table):
 
 def test_a_short_period_is_checkpointed_in_one_file(finished):
     assert len(finished.weights([0]).inputFiles()) == 4
+
+
+def test_an_export_shuffles_the_weights_once(finished, table, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    token_weights(finished, 0, table([("a", "x")], "field string, token string")).explain()
+    # One shuffle is that of the vocabulary.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
