@@ -23,6 +23,9 @@ from clickmill.sources.buffers import matrix, pack_rows, unpack_rows
 # Adam's decay rates for the two moments.
 ADAM_BETAS = (0.9, 0.999)
 INITIAL_SCALE = 0.05
+# The penalty shrinks unused weights without end. Below this size they and their moments become 0,
+# before they turn into subnormal floats, which a processor multiplies many times more slowly.
+NEGLIGIBLE = 1e-28
 # Field interactions take far more memory than their rows, so larger batches go through in slices.
 ROWS_AT_ONCE = 128
 
@@ -156,6 +159,7 @@ class Replica:
         second += (1 - beta2) * (gradient * gradient - second)
         rate = self.settings.rate_at(step) * math.sqrt(1 - beta2**step) / (1 - beta1**step)
         weights -= rate * first / (np.sqrt(second) + self.settings.epsilon)
+        np.copyto(state, 0, where=np.abs(state) < NEGLIGIBLE)
 
     def _penalties(self) -> tuple[np.ndarray, np.ndarray]:
         """The penalty's slope per unit of each layer and token weight; biases and head are free."""

@@ -137,3 +137,16 @@ def test_shuffled_epochs_hold_every_row_once_in_an_order_of_their_own(buffer):
     assert [sorted(order) for order in epochs] == [[*range(9), *range(15, 29)]] * 3
     assert len(set(epochs)) == 3
     assert found != visits(drop_remainder=False, shuffle_buffer=buffer, seed=1)
+
+
+def test_unused_weights_fade_to_zero_and_never_become_subnormal():
+    recipe = Recipe(FeatureSpec("y", ("a", "b"), ("c",)), "factorization", {"rank": 0})
+    steps, nothing = np.arange(1, 3001), pa.array([], pa.int64())
+    zeros = np.zeros((len(steps), 2), np.int64)
+    features = {"numbers": lists(np.float32(zeros)), "slots": lists(zeros[:, :1])}
+    replica = blocks.Replica(recipe, PLAN, pa.table({"slot": nothing, "step": nothing}))
+    replica.layers["linear"].weights[:] = 0.01
+    replica.train(pa.table({"step": steps, "label": steps % 2, **features}))
+    sizes = np.abs(replica.layer_state())
+    assert not replica.layers["linear"].weights.any()
+    assert sizes[sizes > 0].min() >= np.finfo(np.float32).smallest_normal
