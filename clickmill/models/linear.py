@@ -1,40 +1,51 @@
 """The click model's linear part alone, fitted until it converges.
 
 The objective is the mean class-weighted log loss plus an L2 penalty on all weights but the bias.
-The rows are packed into blocks, each with its own numbering of its distinct tokens. In every pass
-the weights are joined to those numbers, the blocks return their slopes, and Spark sums them per
-weight. No token is a hot key, and no process holds all weights; see
-:mod:`clickmill.models.quasi_newton`.
+The rows are packed into blocks, each with its own numbering of its distinct tokens, and the weights
+are dealt into shards. Which weights a block takes from a shard is worked out once. In every pass
+only those values travel, as arrays, and their slopes come back. No token is a hot key, and no
+process holds all weights; see :mod:`clickmill.models.quasi_newton`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickmill.functions.features import or_missing
 from clickmill.functions.sql import array_of, expressions, literal, quote, with_expressions
 from clickmill.models.networks import sigmoid
-from clickmill.models.quasi_newton import minimize
+from clickmill.models.quasi_newton import minimize, side_by_side
 from clickmill.operators.cleaning import scale_numbers
 from clickmill.operators.counting import field_name, label_counts
 from clickmill.operators.splitting import labelled
 from clickmill.operators.statistics import moments
 from clickmill.sources.buffers import matrix
 from clickmill.sources.tables import small_table
-from clickmill.sources.workspace import cached, materialize
+from clickmill.sources.workspace import PACKED_WRITE, materialize
 from clickmill.spec import FeatureSpec
 
 BIAS = "bias"
-BLOCKS_PER_TASK = 32
+BATCHES_PER_BLOCK = 10
+BLOCKS_PER_TASK = 4
+# A shard serves about so many weights to all blocks together, and holds no more than that.
+USES_PER_SHARD = 250_000
 _FEATURE = "field_no int, token string, row_count bigint"
-_BLOCK = f"labels binary, numbers binary, places binary, features array<struct<{_FEATURE}>>"
-_SLOPES = "id bigint, slope double, curvature double, loss double"
+_FEATURES = f"features array<struct<{_FEATURE}>>"
+_BLOCK = f"labels binary, numbers binary, places binary, {_FEATURES}"
+# A link pairs the ``places`` of features in a block with their ``offsets`` in a shard.
+_LINK = pa.struct({"block": pa.string(), "places": pa.binary(), "offsets": pa.binary()})
+_LINKS = "links array<struct<block: string, places: binary, offsets: binary>>"
+_SHARD = f"shard int, {_FEATURES}, penalized binary, {_LINKS}"
+_WRITE = PACKED_WRITE | {"compression": "zstd"}
 
 
 @dataclass(frozen=True)
@@ -68,24 +79,14 @@ class LinearProblem:
         counts, blocks = label_counts(rows, spec.label).first(), self._blocks(rows)
         uses = blocks.selectExpr("block", "posexplode(features) AS (place, feature)")
         uses = uses.select("block", "place", "feature.*")
-        always = small_table(spark, [(no, "", 0) for no in range(1 + len(spec.numbers))], _FEATURE)
-        features = (
-            always.union(uses.select(always.columns))
-            .groupBy("field_no", "token")
-            .agg(F.sum("row_count").alias("row_count"))
-        )
-        features = materialize(
-            features.withColumn("id", F.monotonically_increasing_id()), "features"
-        )
-        penalty = f"if(field_no = 0, 0D, {literal(float(self.l2))})"
-        weights, objectives = features.selectExpr("id", f"{penalty} AS l2", "0D AS weight"), []
         if counts.clicked and counts.non_clicked:
-            links = uses.join(features, ["field_no", "token"]).select("id", "block", "place")
-            links = materialize(links, "links")
-            weights, objectives = self._solve(blocks, links, weights, counts.total)
-        named = with_expressions(
-            features.join(weights, "id"), field=field_name((BIAS, *spec.fields))
-        )
+            weights, objectives = self._solve(blocks, uses, counts.total)
+        else:
+            always = [(no, "", 0) for no in range(1 + len(spec.numbers))]
+            features = small_table(spark, always, _FEATURE).union(uses.drop("block", "place"))
+            zeros = expressions(row_count="sum(row_count)", weight="0D")
+            weights, objectives = features.groupBy("field_no", "token").agg(*zeros), []
+        named = with_expressions(weights, field=field_name((BIAS, *spec.fields)))
         return LinearFit(named.select("field", "token", "row_count", "weight"), objectives)
 
     def _blocks(self, rows: DataFrame) -> DataFrame:
@@ -101,34 +102,54 @@ class LinearProblem:
         tokens = [F.expr(or_missing(quote(category))) for category in spec.categories]
         blocks = scaled.select(*inputs, *tokens).toDF(*map(str, range(3 + len(tokens))))
         blocks = blocks.mapInArrow(_packed, _BLOCK)
-        return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
+        named = with_expressions(blocks, block="string(monotonically_increasing_id())")
+        return materialize(named, "blocks", _WRITE)
 
     def _solve(
-        self, blocks: DataFrame, links: DataFrame, start: DataFrame, row_count: int
+        self, blocks: DataFrame, uses: DataFrame, row_count: int
     ) -> tuple[DataFrame, list[float]]:
-        shares = np.array(self.class_weights) / row_count
-        count, cores = blocks.count(), blocks.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(count, cores), count // BLOCKS_PER_TASK)
+        spark, l2, shares = blocks.sparkSession, self.l2, np.array(self.class_weights) / row_count
+        count, used = blocks.selectExpr("count(*)", "sum(size(features.field_no))").first()
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // BLOCKS_PER_TASK)
+        parts = math.ceil(used / USES_PER_SHARD)
+        dealt = with_expressions(uses, shard=f"int(pmod(xxhash64(field_no, token), {parts}))")
+        shards = dealt.repartitionById(parts, "shard").groupBy("shard")
+        shards = materialize(shards.applyInArrow(_indexed, _SHARD), "shards", _WRITE)
 
-        def block_slopes(block: pa.Table, served: pa.Table) -> pa.Table:
-            return _slopes(block.to_pylist()[0], served.sort_by("place"), shares)
+        def resident(table: DataFrame, partitions: int) -> RDD:
+            keyed = table.rdd.keyBy(lambda row: row[0]).partitionBy(partitions)
+            held = side_by_side(keyed).persist(StorageLevel.MEMORY_AND_DISK)
+            # A task that filled several caches at once would need a Python process for each.
+            held.count()
+            return held
 
-        with cached(blocks.drop("features").repartition(tasks, "block")) as resident:
+        links = shards.selectExpr("shard", "inline(links)")
+        owners = resident(shards.drop("features"), parts)
+        examples = resident(blocks.select("block", "labels", "numbers", "places"), tasks)
+        routes = resident(links.select("block", "shard", "places"), tasks)
 
-            def slopes(weights: DataFrame) -> DataFrame:
-                served = links.join(weights, "id").selectExpr(
-                    "block AS asker", "place", "id", "weight"
-                )
-                served = served.repartition(tasks, "asker").groupBy("asker")
-                return resident.groupBy("block").cogroup(served).applyInArrow(block_slopes, _SLOPES)
+        def slopes(weights: RDD) -> RDD:
+            served = side_by_side(owners, weights).values().flatMap(_serve).partitionBy(tasks)
+            inputs = side_by_side(examples, routes, served).values()
+            found = inputs.flatMap(lambda own: _answer(own, shares)).partitionBy(parts)
+            return side_by_side(owners, weights, found).mapValues(lambda own: _summed(own, l2))
 
-            return minimize(slopes, start, self.l2, self.tolerance, self.max_passes)
+        start = owners.mapValues(lambda own: np.zeros(len(own[0].penalized)))
+        try:
+            found, objectives = minimize(spark, slopes, start, l2, self.tolerance, self.max_passes)
+        finally:
+            for held in (owners, examples, routes):
+                held.unpersist()
+        both = shards.select("shard", "features").join(found.hint("merge"), "shard")
+        pairs = both.selectExpr("inline(arrays_zip(features, weights)) AS (feature, weight)")
+        return pairs.select("feature.*", "weight"), objectives
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch, whose ``features`` are the bias, the numbers and its distinct tokens."""
-    for batch in batches:
-        labels, numbers, present, *categories = batch.columns
+    """One row per block, whose ``features`` are the bias, the numbers and its distinct tokens."""
+    while held := list(itertools.islice(batches, BATCHES_PER_BLOCK)):
+        batch = pa.Table.from_batches(held)
+        labels, numbers, present, *categories = (own.combine_chunks() for own in batch.columns)
         width = len(numbers[0])
         tokens = [pa.array([""], pa.string())] * (1 + width)
         counts, places = [[len(batch)], matrix(present, width).sum(axis=0)], []
@@ -143,18 +164,86 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(
             {
                 "labels": [labels.to_numpy().tobytes()],
-                "numbers": [values.tobytes()],
-                "places": [np.array(places, np.int32).tobytes()],
+                "numbers": [_compressed(values)],
+                "places": [_compressed(np.array(places, np.int32))],
                 "features": pa.ListArray.from_arrays([0, len(features)], features),
             }
         )
 
 
-def _slopes(block: dict, served: pa.Table, shares: np.ndarray) -> pa.Table:
-    """The first and second derivatives of a block's loss; the bias's row also carries that loss."""
-    labels, weights = np.frombuffer(block["labels"], np.int8), served["weight"].to_numpy()
-    numbers = np.frombuffer(block["numbers"]).reshape(len(labels), -1)
-    places = np.frombuffer(block["places"], np.int32).reshape(-1, len(labels))
+def _compressed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _expanded(content: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(pa.input_stream(pa.py_buffer(content), compression="zstd").read(), kind)
+
+
+def _indexed(uses: pa.Table) -> pa.Table:
+    """One row of a shard's distinct ``features``, and a link to every block that uses some."""
+    uses = uses.sort_by([("block", "ascending"), ("place", "ascending")])
+    tokens, blocks = (uses[n].combine_chunks().dictionary_encode() for n in ("token", "block"))
+    fields, places = uses["field_no"].to_numpy(), uses["place"].to_numpy()
+    codes = fields.astype(np.int64) << 32 | tokens.indices.to_numpy()
+    _, firsts, offsets = np.unique(codes, return_index=True, return_inverse=True)
+    counts = np.bincount(offsets, uses["row_count"].to_numpy()).astype(np.int64)
+    features = uses.select(["field_no", "token"]).take(firsts).append_column("row_count", [counts])
+    ends = np.cumsum(np.bincount(blocks.indices))
+    pieces = blocks.dictionary.to_pylist(), np.split(places, ends), np.split(offsets, ends)
+    links = [
+        {"block": block, "places": own.tobytes(), "offsets": served.astype(np.int32).tobytes()}
+        for block, own, served in zip(*pieces)
+    ]
+    columns = [column.combine_chunks() for column in features.columns]
+    listed = pa.StructArray.from_arrays(columns, features.column_names)
+    return pa.table(
+        {
+            "shard": uses["shard"][:1],
+            "features": pa.ListArray.from_arrays([0, len(listed)], listed),
+            "penalized": [(fields[firsts] > 0).tobytes()],
+            "links": pa.array([links], pa.list_(_LINK)),
+        }
+    )
+
+
+def _serve(inputs: Sequence) -> Iterator[tuple]:
+    """``(block, (shard, weights))`` for every block that uses some of a shard's weights."""
+    (owner,), weights = inputs
+    for link in owner.links:
+        yield link.block, (owner.shard, weights[np.frombuffer(link.offsets, np.int32)])
+
+
+def _answer(inputs: Sequence, shares: np.ndarray) -> Iterator[tuple]:
+    """``(shard, (block, derivatives))`` of a block; the shard of the bias also gets its loss."""
+    (block,), routes, *served = inputs
+    places = {route.shard: np.frombuffer(route.places, np.int32) for route in routes}
+    weights = np.empty(sum(map(len, places.values())))
+    for shard, own in served:
+        weights[places[shard]] = own
+    slope, curvature, loss = _slopes(block, weights, shares)
+    for shard, own in places.items():
+        yield shard, (block.block, (slope[own], curvature[own], 0.0 if own[0] else loss))
+
+
+def _summed(inputs: Sequence, l2: float) -> tuple:
+    """A shard's weights, penalty factors and derivatives, always summed in the order of links."""
+    (owner,), weights, answers = *inputs[:2], dict(inputs[2:])
+    (slope, curvature), loss = np.zeros((2, len(owner.penalized))), 0.0
+    for link in owner.links:
+        offsets, answer = np.frombuffer(link.offsets, np.int32), answers[link.block]
+        slope[offsets] += answer[0]
+        curvature[offsets] += answer[1]
+        loss += answer[2]
+    return weights, l2 * np.frombuffer(owner.penalized, bool), slope, curvature, loss
+
+
+def _slopes(
+    block: Row, weights: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The first and second derivatives of a block's loss, and that loss."""
+    labels = np.frombuffer(block.labels, np.int8)
+    numbers = _expanded(block.numbers, np.float64).reshape(len(labels), -1)
+    places = _expanded(block.places, np.int32).reshape(-1, len(labels))
     logits = numbers @ weights[: numbers.shape[1]] + weights[places].sum(axis=0)
     scores, shares = sigmoid(logits), shares[labels]
 
@@ -162,8 +251,7 @@ def _slopes(block: dict, served: pa.Table, shares: np.ndarray) -> pa.Table:
         sums = np.bincount(places.ravel(), np.tile(amounts, len(places)), len(weights))
         return np.concatenate([amounts @ factors, sums[factors.shape[1] :]])
 
-    loss = np.zeros(len(weights))
-    loss[0] = shares @ (np.logaddexp(0, logits) - labels * logits)
+    loss = shares @ (np.logaddexp(0, logits) - labels * logits)
     slope = per_weight(shares * (scores - labels), numbers)
     curvature = per_weight(shares * scores * (1 - scores), np.square(numbers))
-    return pa.table({"id": served["id"], "slope": slope, "curvature": curvature, "loss": loss})
+    return slope, curvature, loss

@@ -297,3 +297,18 @@ def test_an_export_shuffles_the_weights_once(finished, table, configure, capsys)
     token_weights(finished, 0, table([("a", "x")], "field string, token string")).explain()
     # One shuffle is that of the vocabulary.
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_linear_passes_write_no_tables_and_shards_change_no_weight(log, monkeypatch):
+    problem, written, parquet = LinearProblem(SPEC, l2=0.001), [], type(log.write).parquet
+    monkeypatch.setattr(type(log.write), "parquet", lambda *a: written.append(1) or parquet(*a))
+    rows = log.withColumn("label", log.label * log.a.isNull().cast("int"))
+    whole = problem.fit(rows)
+    assert len(written) < len(whole.objectives)
+
+    monkeypatch.setattr("clickmill.models.linear.USES_PER_SHARD", 12)
+    monkeypatch.setattr("clickmill.models.quasi_newton.PASSES_PER_CHECKPOINT", 5)
+    sharded = problem.fit(rows)
+    assert sharded.objectives == pytest.approx(whole.objectives) and len(whole.objectives) > 5
+    expected = {row[:3]: pytest.approx(row.weight) for row in whole.weights.collect()}
+    assert {row[:3]: row.weight for row in sharded.weights.collect()} == expected
