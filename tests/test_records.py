@@ -184,3 +184,22 @@ def test_parts_of_any_size_give_the_same_records_and_faults(monkeypatch, at_once
     whole, walks = framing.unframe(contents)
     ends = [(str(no), walk.records + 1, walk.status) for no, walk in enumerate(walks)]
     assert payloads == whole.to_pylist() and faults == [end for end in ends if end[2] != "ok"]
+
+
+def test_a_task_holds_only_a_piece_of_a_long_file(spark, tmp_path):
+    content = frame(bytes(1000)) * 64_000
+    (tmp_path / "long.tfrecord").write_bytes(content)
+    sent = reader.read_stretches(spark, str(tmp_path)).toArrow()
+    tracemalloc.start()
+    count = sum(len(payloads) for _, payloads, _ in reader._unframed(sent.to_batches()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 64_000 and sent.nbytes + peak < len(content) / 2
+
+
+def test_files_that_only_spark_can_open_come_with_their_content(spark, tmp_path, monkeypatch):
+    (tmp_path / "short.tfrecord").write_bytes(frame(b"") * 3 + b"!")
+    monkeypatch.setattr("clickmill.sources.records.stretches.can_locate", lambda uri: False)
+    assert reader.read_stretches(spark, str(tmp_path)).first().content is not None
+    faults = [row.fault for row in records.read_records(spark, str(tmp_path), ID).collect()]
+    assert faults == [None, None, None, "truncated"]
