@@ -26,6 +26,8 @@ from clickmill.sources.workspace import materialize
 
 FILE = "_file"
 COMPLETION_MARKER = "_SUCCESS"
+# Encoding rows as records takes some ten times their size in memory.
+ENCODED_AT_ONCE = 1 << 20
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -113,7 +115,7 @@ def _written_runs(
     """Write each run of one file's rows, and yield it with whether it began that file."""
 
     def runs() -> Iterator[tuple[str, pa.RecordBatch, pa.Array]]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_in_slices, batches)):
             encoded, names = encode(batch.drop_columns([FILE])), pc.run_end_encode(batch[FILE])
             bounds = itertools.pairwise([0, *names.run_ends.to_pylist()])
             for name, (start, end) in zip(names.values.to_pylist(), bounds):
@@ -126,6 +128,15 @@ def _written_runs(
                 yield run, no == 0
 
 
+def _in_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of at most ``ENCODED_AT_ONCE`` bytes, or of one longer row."""
+    if len(batch) <= 1 or batch.nbytes <= ENCODED_AT_ONCE:
+        yield batch
+    else:
+        yield from _in_slices(batch[: len(batch) // 2])
+        yield from _in_slices(batch[len(batch) // 2 :])
+
+
 @contextlib.contextmanager
 def _new_file(root: str, name: str) -> Iterator[pa.NativeFile]:
     if name is None or {"", ".", ".."} & set(name.split("/")):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from clickmill.sources import records
+from clickmill.sources import files, records
 from clickmill.sources.files import FILE, write_files
 from clickmill.sources.records import framing, reader
 from clickmill.sources.records.decoder import Examples
@@ -203,3 +203,17 @@ def test_files_that_only_spark_can_open_come_with_their_content(spark, tmp_path,
     assert reader.read_stretches(spark, str(tmp_path)).first().content is not None
     faults = [row.fault for row in records.read_records(spark, str(tmp_path), ID).collect()]
     assert faults == [None, None, None, "truncated"]
+
+
+def test_writing_a_batch_takes_less_memory_than_the_batch(tmp_path):
+    texts = [b"%d" % no * 200 for no in range(20_000)]
+    batch = pa.record_batch({FILE: ["a"] * 15_001 + ["b"] * 4999, "text": texts})
+    tracemalloc.start()
+    runs = files._written_runs(f"file:{tmp_path}", [batch], lambda own: framing.frame(encode(own)))
+    begun = sum(begins_file for _, begins_file in runs)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert begun == 2 and peak < batch.nbytes / 2
+    payloads, walks = framing.unframe([(tmp_path / name).read_bytes() for name in "ab"])
+    assert payloads == encode(batch.select(["text"]))
+    assert [(walk.records, walk.status) for walk in walks] == [(15_001, "ok"), (4999, "ok")]
