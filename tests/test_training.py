@@ -4,10 +4,11 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 
-from clickmill.models import logistic, training
+from clickmill.models import logistic, parcels, training
 from clickmill.models.export import token_weights
 from clickmill.models.linear import LinearProblem
 from clickmill.models.quasi_newton import NotConverged
@@ -25,7 +26,7 @@ from clickmill.sources.tables import small_table
 from clickmill.sources.workspace import materialize
 from clickmill.spec import FeatureSpec
 from tests import brute_force
-from tests.comparison import values
+from tests.comparison import physical_plan, values
 
 SPEC = FeatureSpec("label", ("n",), ("a", "b", "noise"))
 SETTINGS = TrainingSettings(learning_rate=0.02, batch_size=32, epochs=4, sync_steps=30, workers=3)
@@ -312,3 +313,29 @@ def test_linear_passes_write_no_tables_and_shards_change_no_weight(log, monkeypa
     assert sharded.objectives == pytest.approx(whole.objectives) and len(whole.objectives) > 5
     expected = {row[:3]: pytest.approx(row.weight) for row in whole.weights.collect()}
     assert {row[:3]: row.weight for row in sharded.weights.collect()} == expected
+
+
+def test_rows_are_packed_for_all_folds_where_they_are_read(store, log):
+    run = TrainingRun.start(store, log, RECIPE, ["row_id"])
+    dealt = run._deal({fold: plan.period(SETTINGS, 0, 50) for fold, plan in run.plans.items()}, 3)
+    assert "Exchange" not in physical_plan(dealt) and "Generate" not in physical_plan(dealt)
+    packed, stored = dealt.where(f"kind = '{parcels.ROWS}'").collect(), store.read("examples")
+    for fold in run.plans:
+        pieces = [pa.ipc.open_stream(own.content).read_all() for own in packed if own.fold == fold]
+        rows = pa.concat_tables(pieces).sort_by("position")
+        epoch = values(stored.where(f"fold != {fold}"), "slots", "position")
+        assert rows["slots"].to_pylist() == (2 * epoch)[:4800]
+        assert rows["step"].to_pylist() == [no // 96 + 1 for no in range(4800)]
+
+
+def test_a_block_trains_alike_from_any_number_of_pieces(spark, log, tmp_path, configure):
+    settings = replace(SETTINGS, epochs=2, sync_steps=20, shuffle_buffer=700, drop_remainder=False)
+    recipe = replace(RECIPE, settings=settings)
+
+    def trained(name):
+        run = start_training(Store(spark, str(tmp_path / name)), log, recipe, ["row_id"]).train()
+        return sorted(training.latest_weights(run.weights([0])).collect()), run.layers([0])
+
+    whole = trained("one-file")
+    configure("spark.sql.files.maxRecordsPerFile", 250)
+    assert trained("many-files") == whole
