@@ -125,3 +125,22 @@ def test_a_large_dictionary_reads_its_rows_once_and_asks_once_per_token(spark, t
     assert block_lookup.asked_tokens(block_lookup.store_blocks(rows, ["a"])).count() == 2 * 3
     assert dictionary.look_up(rows.where("id < 0"), ["a"], ["id"]).collect() == []
     assert dictionary.look_up(rows.where("id = 3"), ["a"], ["id"]).collect() == [(3, None)]
+
+
+@pytest.mark.parametrize("small_fields", [0, 20])
+def test_linear_logits_take_only_their_sums_into_a_shuffle(
+    spark, odd_dir, monkeypatch, small_fields
+):
+    scorer = Scorer(ClickModel.from_tables(spark, odd_dir, DISPLAY))
+    log, waiting, store = read_table(spark, odd_dir, "train_log"), [], block_lookup.store_blocks
+    broadcast = scorer.linear_logits(log, ["label"]).collect()
+    small, large = DISPLAY.categories[:small_fields], DISPLAY.categories[small_fields:]
+
+    def noted(rows, fields):
+        waiting.extend(rows.columns)
+        return store(rows, fields)
+
+    monkeypatch.setattr(block_lookup, "store_blocks", noted)
+    monkeypatch.setattr(Dictionary, "split_by_size", lambda *_: (list(small), list(large)))
+    assert_same_rows(scorer.linear_logits(log, ["label"]).collect(), broadcast)
+    assert waiting == ["row_id", "label", *large, "linear_logit", "unknown_fields"]
