@@ -150,3 +150,26 @@ def test_unused_weights_fade_to_zero_and_never_become_subnormal():
     sizes = np.abs(replica.layer_state())
     assert not replica.layers["linear"].weights.any()
     assert sizes[sizes > 0].min() >= np.finfo(np.float32).smallest_normal
+
+
+def test_a_step_neither_sorts_places_nor_lays_out_the_layers_again(monkeypatch):
+    sizes = {"embedding": 2, "cross": (3,), "deep": (4,)}
+    recipe = Recipe(FeatureSpec("y", ("a", "b"), ("c", "d")), "click", sizes)
+    random, nothing, calls = np.random.default_rng(0), pa.array([], pa.int64()), []
+    features = {"numbers": random.random((40, 2)), "slots": random.integers(30, size=(40, 2))}
+    columns = {name: lists(cells) for name, cells in features.items()}
+    rows = pa.table({"step": np.arange(40) // 8 + 1, "label": np.arange(40) % 2, **columns})
+    weights, layers, learn = pa.table({"slot": nothing, "step": nothing}), b"", np.arange(25)
+    unbroken = blocks.Replica(recipe, PLAN, weights, learn=learn)
+    for batch in blocks.chunks(len(rows), 8):
+        fresh = blocks.Replica(recipe, PLAN, weights, layers, learn)
+        fresh.train(rows[batch])
+        (slots, states), layers = fresh.token_states(), fresh.layer_state().tobytes()
+        weights = pa.table({"slot": slots, "step": np.zeros_like(slots), "state": states})
+
+    unique, as_layers = np.unique, blocks.Replica._as_layers
+    monkeypatch.setattr(np, "unique", lambda *a, **k: calls.append(1) or unique(*a, **k))
+    monkeypatch.setattr(blocks.Replica, "_as_layers", lambda *a: calls.append(1) or as_layers(*a))
+    unbroken.train(rows)
+    assert unbroken.token_states()[1] == states and unbroken.layer_state().tobytes() == layers
+    assert len(calls) == 1
